@@ -46,6 +46,11 @@ class Rows(Enum):
     AFTER = ("DESC", "1 PRECEDING")
     ALL = ("ASC", "UNBOUNDED FOLLOWING")
 
+    @property
+    def across_blocks(self) -> "Rows":
+        """The blocks whose totals a block inherits."""
+        return {Rows.SO_FAR: Rows.BEFORE, Rows.FROM_HERE: Rows.AFTER}.get(self, self)
+
     def window(self, keys: Sequence[str], order: Sequence[str]) -> str:
         """The OVER clause for these rows."""
         direction, end = self.value
@@ -68,8 +73,7 @@ class Sum:
 
     @staticmethod
     def combine(inherited: str, own: str, kind: DataType) -> str:
-        terms = (addable(f"coalesce({column}, 0)", kind) for column in (inherited, own))
-        return f"cast({' + '.join(terms)} AS {kind.simpleString()})"
+        return " + ".join(addable(f"coalesce({column}, 0)", kind) for column in (inherited, own))
 
 
 @dataclass(frozen=True)
@@ -171,12 +175,13 @@ class OrderedGroups:
             .groupBy(*self._block_keys)
             .agg(*named(**{name: value.of_block(self.order) for name, value in values.items()}))
         )
-        across = {f"_inherited_{name}": replace(value, value=name) for name, value in values.items()}
+        across = {f"_inherited_{name}": type(value)(name, value.rows.across_blocks) for name, value in values.items()}
         frame = self._hand_out(frame, self._blocks(totals).scan(**across).rows.drop(*values))
-        combined = {
-            name: value.combine(f"_inherited_{name}", name, frame.schema[name].dataType)
-            for name, value in values.items()
-        }
+        combined = {}
+        for inherited, (name, value) in zip(across, values.items()):
+            kind = frame.schema[name].dataType
+            whole = f"coalesce({inherited}, {name})" if value.rows is Rows.ALL else value.combine(inherited, name, kind)
+            combined[name] = f"cast({whole} AS {kind.simpleString()})" if isinstance(kind, DecimalType) else whole
         return replace(self, frame=derive(frame, **combined).drop(*across))
 
     def accumulate(self, name: str, effect: str, compose: Compose) -> "OrderedGroups":

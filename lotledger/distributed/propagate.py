@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from lotledger.distributed.batches import to_list, to_tuples
 from lotledger.distributed.joins import lookup
 from lotledger.distributed.ordered import OrderedGroups
+from lotledger.errors import InputError
 from lotledger.functions.columns import derive, stack
 from lotledger.sources.scratch import materialize
 
@@ -65,16 +66,28 @@ WEIGHTED_SUM = Algebra(
 )
 
 
-def _sweep(algebra: Algebra, max_edges: int, batch: pa.RecordBatch, blocks: list[range]) -> pa.RecordBatch:
+def _sweep(
+    algebra: Algebra, max_edges: int, identity: list[str], batch: pa.RecordBatch, blocks: list[range]
+) -> pa.RecordBatch:
+    """Simplify every node's terms, and count its remaining `edges` unless the node continues in another block."""
     nodes, divided, via = (to_list(batch[column]) for column in ("node", "divided", "via"))
-    given = list(zip(to_list(batch["parent"]), to_list(batch["weight"]), to_tuples(batch["value"])))
+    parents, weights, values = to_list(batch["parent"]), to_list(batch["weight"]), to_tuples(batch["value"])
+
+    def term_at(row: int) -> Term:
+        """An edge may have brought its parent's final `value`, and a row may be inherited `via` a skipped edge."""
+        if values[row] is None:
+            term = parents[row], weights[row], None
+        else:
+            term = None, None, values[row] if weights[row] is None else algebra.scale(values[row], weights[row])
+        return term if via[row] is None else algebra.through(term, via[row])
+
     results = []
     for block in blocks:
         skippable: dict[str, list[Term]] = {}
         for node, rows in itertools.groupby(block, nodes.__getitem__):
             terms = []
             for row in rows:
-                parent, weight, _ = term = given[row] if via[row] is None else algebra.through(given[row], via[row])
+                parent, weight, _ = term = term_at(row)
                 if parent in skippable:
                     terms.extend(algebra.through(inherited, weight) for inherited in skippable[parent])
                 else:
@@ -86,12 +99,26 @@ def _sweep(algebra: Algebra, max_edges: int, batch: pa.RecordBatch, blocks: list
             results.extend((row, *term, edges) for term in terms)
     sources, *columns = zip(*results)
     fields = [*(batch.schema.field(name) for name in ("parent", "weight", "value")), pa.field("edges", pa.int32())]
-    result = batch.drop_columns(["parent", "weight", "value", "via", "divided"]).take(list(sources))
-    for field, values in zip(fields, columns):
-        result = result.append_column(field, pa.array(values, field.type))
+    result = batch.select(identity).take(list(sources))
+    for field, column in zip(fields, columns):
+        result = result.append_column(field, pa.array(column, field.type))
     return result
 
 
+def _advance(swept: DataFrame, keys: Sequence[str], max_edges: int) -> DataFrame:
+    """The terms of unfinished nodes, with skippable parents replaced and the values of finished ones attached."""
+    edge = [*keys, "parent"]
+    terms = derive(swept.where("edges IS DISTINCT FROM 0"), via="double(NULL)").drop("edges")
+    if max_edges:
+        skippable = swept.where(f"edges BETWEEN 1 AND {max_edges}")
+        own = "struct(parent, weight, value)"
+        joined = lookup(terms, skippable.selectExpr(*keys, "node AS parent", f"{own} AS inherited"), edge)
+        replaced = derive(joined, term=f"coalesce(inherited, {own})", via="if(inherited IS NULL, NULL, weight)")
+        terms = replaced.select(*keys, "time", "node", "term.*", "via")
+    finals = swept.where("edges = 0").selectExpr(*keys, "node AS parent", "value AS final")
+    return derive(lookup(terms, finals, edge), value="coalesce(value, final)").drop("final")
+
+
 def propagate(nodes: DataFrame, edges: DataFrame, keys: Sequence[str], algebra: Algebra) -> DataFrame:
     """Merge into each node's value the final values of its parents.
 
@@ -106,16 +133,11 @@ def propagate(nodes: DataFrame, edges: DataFrame, keys: Sequence[str], algebra:
     while True:
         max_edges = min(len(finished) // 2, _MAX_SKIPPED_EDGES)
         groups = OrderedGroups.of(pending, keys, ["time", "node", "parent"]).mark_divided("divided", ["time", "node"])
-        swept = groups.map_blocks(partial(_sweep, algebra, max_edges), schema)
+        swept = groups.map_blocks(partial(_sweep, algebra, max_edges, identity), schema)
         if not groups.is_cut:
             return stack(*finished, swept.select(*identity, "value"))
         swept = materialize(swept)
+        if swept.where("coalesce(edges, 0) = 0").isEmpty():
+            raise InputError("some edges form a cycle or name a parent that is not a node")
         finished.append(swept.where("edges = 0").select(*identity, "value"))
-        skippable = swept.where(f"edges <= {max_edges}").selectExpr(
-            *keys, "node AS parent", "struct(parent, weight, value) AS inherited"
-        )
-        joined = lookup(swept.where("edges IS DISTINCT FROM 0"), skippable, [*keys, "parent"])
-        terms = derive(
-            joined, term="coalesce(inherited, struct(parent, weight, value))", via="if(inherited IS NULL, NULL, weight)"
-        )
-        pending = materialize(terms.select(*identity, "term.*", "via"))
+        pending = materialize(_advance(swept, keys, max_edges))
