@@ -1,9 +1,10 @@
 """Pushing values along the edges of an acyclic graph, to the end of every chain.
 
 Nodes are sorted so that parents come first, and each block of that order is evaluated in one sweep. A group that fits
-one block is finished after a single pass, however deep its chains are. In a larger group, whatever depends on another
-block stays pending, and the next pass gets the values found meanwhile. If that goes on for long, pending nodes also
-skip over pending parents that have few parents themselves, so a long narrow chain takes logarithmically many passes.
+one block is finished after a single pass, however deep its chains are. In a larger group, the sweep leaves a node
+pending if it depends on another block, and rewrites it in terms of those outside nodes where they are few. The next
+pass takes only the pending nodes that some other node still awaits; the rest are filled in afterwards. So a narrow
+chain of any length shrinks to a few nodes per block at once, and any other graph loses both ends in every pass.
 """
 
 import itertools
@@ -23,7 +24,7 @@ from lotledger.functions.columns import derive, stack
 from lotledger.sources.scratch import materialize
 
 # Skipping a parent copies its edges to all its children, so only parents with this many edges at most are skipped.
-_MAX_SKIPPED_EDGES = 4
+_MAX_SKIPPED_EDGES = 8
 
 # One addend of a node's value: (parent, weight, None) for an edge, or (None, None, value) for a known part.
 Term = tuple[str | None, float | None, tuple | None]
@@ -66,37 +67,28 @@ WEIGHTED_SUM = Algebra(
 )
 
 
-def _sweep(
-    algebra: Algebra, max_edges: int, identity: list[str], batch: pa.RecordBatch, blocks: list[range]
-) -> pa.RecordBatch:
+def _sweep(algebra: Algebra, identity: list[str], batch: pa.RecordBatch, blocks: list[range]) -> pa.RecordBatch:
     """Simplify every node's terms, and count its remaining `edges` unless the node continues in another block."""
-    nodes, divided, via = (to_list(batch[column]) for column in ("node", "divided", "via"))
-    parents, weights, values = to_list(batch["parent"]), to_list(batch["weight"]), to_tuples(batch["value"])
-
-    def term_at(row: int) -> Term:
-        """An edge may have brought its parent's final `value`, and a row may be inherited `via` a skipped edge."""
-        if values[row] is None:
-            term = parents[row], weights[row], None
-        else:
-            term = None, None, values[row] if weights[row] is None else algebra.scale(values[row], weights[row])
-        return term if via[row] is None else algebra.through(term, via[row])
-
+    nodes, divided, parents, weights = (to_list(batch[name]) for name in ("node", "divided", "parent", "weight"))
+    values = to_tuples(batch["value"])
     results = []
     for block in blocks:
         skippable: dict[str, list[Term]] = {}
         for node, rows in itertools.groupby(block, nodes.__getitem__):
             terms = []
             for row in rows:
-                parent, weight, _ = term = term_at(row)
-                if parent in skippable:
-                    terms.extend(algebra.through(inherited, weight) for inherited in skippable[parent])
+                parent, weight, value = parents[row], weights[row], values[row]
+                if value is not None:
+                    terms.append((None, None, value if parent is None else algebra.scale(value, weight)))
+                elif parent in skippable:
+                    terms += [algebra.through(inherited, weight) for inherited in skippable[parent]]
                 else:
-                    terms.append(term)
+                    terms.append((parent, weight, None))
             terms = algebra.simplify(terms)
             edges = None if divided[row] else len(terms) - 1
-            if edges is not None and edges <= max_edges:
+            if edges is not None and edges <= _MAX_SKIPPED_EDGES:
                 skippable[node] = terms
-            results.extend((row, *term, edges) for term in terms)
+            results += [(row, *term, edges) for term in terms]
     sources, *columns = zip(*results)
     fields = [*(batch.schema.field(name) for name in ("parent", "weight", "value")), pa.field("edges", pa.int32())]
     result = batch.select(identity).take(list(sources))
@@ -105,18 +97,37 @@ def _sweep(
     return result
 
 
-def _advance(swept: DataFrame, keys: Sequence[str], max_edges: int) -> DataFrame:
-    """The terms of unfinished nodes, with skippable parents replaced and the values of finished ones attached."""
-    edge = [*keys, "parent"]
-    terms = derive(swept.where("edges IS DISTINCT FROM 0"), via="double(NULL)").drop("edges")
-    if max_edges:
-        skippable = swept.where(f"edges BETWEEN 1 AND {max_edges}")
-        own = "struct(parent, weight, value)"
-        joined = lookup(terms, skippable.selectExpr(*keys, "node AS parent", f"{own} AS inherited"), edge)
-        replaced = derive(joined, term=f"coalesce(inherited, {own})", via="if(inherited IS NULL, NULL, weight)")
-        terms = replaced.select(*keys, "time", "node", "term.*", "via")
-    finals = swept.where("edges = 0").selectExpr(*keys, "node AS parent", "value AS final")
-    return derive(lookup(terms, finals, edge), value="coalesce(value, final)").drop("final")
+def _with_parent_values(terms: DataFrame, finished: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Put the value of every finished parent on the edges that await it."""
+    finals = finished.selectExpr(*keys, "node AS parent", "value AS final")
+    return derive(lookup(terms, finals, [*keys, "parent"]), value="coalesce(value, final)").drop("final")
+
+
+def _solve(terms: DataFrame, keys: Sequence[str], algebra: Algebra) -> DataFrame:
+    """The values of nodes given as rows of terms. No edge that still awaits a value leaves its `shard`."""
+    identity = [*keys, "shard", "time", "node"]
+    schema = terms.selectExpr(*identity, "parent", "weight", "value", "int(NULL) AS edges").schema
+    finished, postponed = [], []
+    while True:
+        groups = OrderedGroups.of(terms, [*keys, "shard"], ["time", "node", "parent"])
+        swept = groups.mark_divided("divided", ["time", "node"]).map_blocks(partial(_sweep, algebra, identity), schema)
+        if not groups.is_cut:
+            break
+        swept = materialize(swept)
+        finished.append(swept.where("edges = 0"))
+        pending = _with_parent_values(swept.where("edges IS DISTINCT FROM 0").drop("edges"), finished[-1], keys)
+        awaited = swept.where("parent IS NOT NULL").selectExpr(*keys, "parent AS node", "true AS awaited").distinct()
+        pending = materialize(lookup(pending, awaited, [*keys, "node"]))
+        if swept.where("coalesce(edges, 0) = 0").isEmpty():
+            raise InputError("some edges form a cycle or name a parent that is not a node")
+        terms = pending.where("awaited").drop("awaited")
+        postponed.append(pending.where("awaited IS NULL").drop("awaited"))
+    later = []
+    for terms in reversed(postponed):
+        later.append(materialize(swept))
+        ready = derive(_with_parent_values(terms, stack(*later), keys), shard="hash(node)")
+        swept = _solve(materialize(ready), keys, algebra)
+    return stack(*finished, *later, swept)
 
 
 def propagate(nodes: DataFrame, edges: DataFrame, keys: Sequence[str], algebra: Algebra) -> DataFrame:
@@ -126,18 +137,5 @@ def propagate(nodes: DataFrame, edges: DataFrame, keys: Sequence[str], algebra:
     with the same keys that sorts earlier by time and node, and a double `weight`. Returns `nodes` with final values.
     """
     identity = [*keys, "time", "node"]
-    own = nodes.selectExpr(*identity, "value", "double(NULL) AS via")
-    pending = materialize(stack(edges.select(*identity, "parent", "weight"), own))
-    schema = pending.selectExpr(*identity, "parent", "weight", "value", "int(NULL) AS edges").schema
-    finished = []
-    while True:
-        max_edges = min(len(finished) // 2, _MAX_SKIPPED_EDGES)
-        groups = OrderedGroups.of(pending, keys, ["time", "node", "parent"]).mark_divided("divided", ["time", "node"])
-        swept = groups.map_blocks(partial(_sweep, algebra, max_edges, identity), schema)
-        if not groups.is_cut:
-            return stack(*finished, swept.select(*identity, "value"))
-        swept = materialize(swept)
-        if swept.where("coalesce(edges, 0) = 0").isEmpty():
-            raise InputError("some edges form a cycle or name a parent that is not a node")
-        finished.append(swept.where("edges = 0").select(*identity, "value"))
-        pending = materialize(_advance(swept, keys, max_edges))
+    terms = stack(edges.select(*identity, "parent", "weight"), nodes.select(*identity, "value"))
+    return _solve(materialize(derive(terms, shard="0")), keys, algebra).select(*identity, "value")

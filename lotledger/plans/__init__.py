@@ -1,5 +1,5 @@
 """Named queries over a folder of input tables.
 
-Each takes a session and the folder and returns a DataFrame. Queries that save something do so in a fresh place in the
-shared scratch folder and return what they read back; call the job behind them to choose a lasting location.
+Each takes a session and the folder and returns a DataFrame. Those that run a job also take an `output` location, save
+their results there and return what they read back. Without one they use scratch space that ends with the application.
 """

@@ -6,7 +6,7 @@ from lotledger.jobs import maintenance, reports
 from lotledger.operators import ledger, lots, strategies, transactions
 from lotledger.operators.strategies import HIGHEST_COST_FIRST, NEWEST_FIRST, LotStrategy
 from lotledger.plans.inputs import Inputs
-from lotledger.sources.scratch import materialize, new_location
+from lotledger.sources.scratch import materialize
 
 
 def asset_movements(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,10 +21,10 @@ def fifo_allocations(spark: SparkSession, folder: str) -> DataFrame:
     return lots.fifo_allocations(inputs.transactions)
 
 
-def fifo_inventory(spark: SparkSession, folder: str) -> DataFrame:
+def fifo_inventory(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Every transaction with the lots that fund it."""
-    inputs = Inputs(spark, folder)
-    return reports.save_inventory(inputs.ledger, new_location(spark, "inventory"))["inventory"]
+    inputs = Inputs(spark, folder, output)
+    return reports.save_inventory(inputs.ledger, inputs.output)["inventory"]
 
 
 def lot_balances(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,8 +66,8 @@ def average_cost_basis(spark: SparkSession, folder: str) -> DataFrame:
     return strategies.average_cost(inputs.priced_movements)
 
 
-def year_end_lot_rollover(spark: SparkSession, folder: str) -> DataFrame:
+def year_end_lot_rollover(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The lots open at each year's end, every year closed from the one before."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs(spark, folder, output)
     trades = transactions.build_transactions(inputs.ledger)
-    return maintenance.close_years(trades, new_location(spark, "closing-lots"))
+    return maintenance.close_years(trades, inputs.output)

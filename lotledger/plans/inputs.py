@@ -9,7 +9,7 @@ from lotledger.jobs.reports import priced_transactions
 from lotledger.operators import gains, lots, pricing
 from lotledger.operators.transactions import build_transactions
 from lotledger.sources.candles import asset_candles, parse_candle_lines
-from lotledger.sources.scratch import materialize
+from lotledger.sources.scratch import materialize, new_location
 from lotledger.sources.tables import read_table, stream_table
 
 
@@ -35,9 +35,15 @@ class Inputs:
     candle_sources = _Table("candle_sources", schemas.CANDLE_SOURCES)
     asset_pairs = _Table("asset_pairs", schemas.ASSET_PAIRS)
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, output: str | None = None):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._output = output
+
+    @cached_property
+    def output(self) -> str:
+        """Where a job saves its results: the location given, or else a fresh one in the shared scratch folder."""
+        return self._output or new_location(self.spark, "output")
 
     def location(self, table: _Table) -> str:
         """Where a table lies, for example `inputs.location(Inputs.ledger)`."""

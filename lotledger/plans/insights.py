@@ -8,7 +8,6 @@ from lotledger.models import anomalies, entry_types, price_gaps, segments
 from lotledger.operators import estimates, pricing
 from lotledger.operators.transactions import build_transactions
 from lotledger.plans.inputs import Inputs
-from lotledger.sources.scratch import new_location
 
 # Models learn from the time before this, so that the time after it tests them.
 LEARN_BEFORE = datetime(2023, 1, 1)
@@ -20,18 +19,22 @@ def approx_active_accounts(spark: SparkSession, folder: str) -> DataFrame:
     return estimates.active_accounts(inputs.ledger)
 
 
-def entry_type_model(spark: SparkSession, folder: str, learn_before: datetime = LEARN_BEFORE) -> DataFrame:
+def entry_type_model(
+    spark: SparkSession, folder: str, output: str | None = None, learn_before: datetime = LEARN_BEFORE
+) -> DataFrame:
     """The predicted type of every entry that the model did not learn from."""
-    inputs = Inputs(spark, folder)
-    return entry_types.restore_types(inputs.ledger, learn_before, new_location(spark, "model"))
+    inputs = Inputs(spark, folder, output)
+    return entry_types.restore_types(inputs.ledger, learn_before, inputs.output)
 
 
-def price_gap_model(spark: SparkSession, folder: str, learn_before: datetime = LEARN_BEFORE) -> DataFrame:
+def price_gap_model(
+    spark: SparkSession, folder: str, output: str | None = None, learn_before: datetime = LEARN_BEFORE
+) -> DataFrame:
     """The estimated price of every acquisition that the model did not learn from."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs(spark, folder, output)
     trades = build_transactions(inputs.ledger)
     cases = price_gaps.describe_cases(trades, inputs.price_book, inputs.ticks, inputs.asset_pairs)
-    return price_gaps.estimate_prices(cases, learn_before, new_location(spark, "model"))
+    return price_gaps.estimate_prices(cases, learn_before, inputs.output)
 
 
 def account_segments(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,20 +6,19 @@ from lotledger.jobs import imports, reports
 from lotledger.jobs.maintenance import LedgerStore
 from lotledger.operators import ledger, transactions
 from lotledger.plans.inputs import Inputs
-from lotledger.sources.scratch import new_location
 from lotledger.sources.uploads import validate_uploads
 
 
-def ledger_load(spark: SparkSession, folder: str) -> DataFrame:
+def ledger_load(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The normalized ledger, as saved for later jobs."""
-    inputs = Inputs(spark, folder)
-    return imports.load_ledger(inputs.ledger, new_location(spark, "ledger"))["entries"]
+    inputs = Inputs(spark, folder, output)
+    return imports.load_ledger(inputs.ledger, inputs.output)["entries"]
 
 
-def ledger_csv_import(spark: SparkSession, folder: str) -> DataFrame:
+def ledger_csv_import(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The typed entries in uploaded ledger files, with their line numbers."""
-    inputs = Inputs(spark, folder)
-    return imports.import_ledger_files(inputs.uploads, new_location(spark, "entries"))["entries"]
+    inputs = Inputs(spark, folder, output)
+    return imports.import_ledger_files(inputs.uploads, inputs.output)["entries"]
 
 
 def export_file_validation(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,10 +27,10 @@ def export_file_validation(spark: SparkSession, folder: str) -> DataFrame:
     return validate_uploads(inputs.uploads)
 
 
-def ledger_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def ledger_upsert(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The saved ledger after the revisions have been merged into it."""
-    inputs = Inputs(spark, folder)
-    store = LedgerStore(spark, new_location(spark, "ledger"))
+    inputs = Inputs(spark, folder, output)
+    store = LedgerStore(spark, inputs.output)
     store.create(inputs.ledger)
     store.revise(inputs.revisions)
     return store.read()
@@ -43,10 +42,10 @@ def account_assets(spark: SparkSession, folder: str) -> DataFrame:
     return ledger.account_assets(inputs.ledger, inputs.asset_pairs)
 
 
-def trade_transactions(spark: SparkSession, folder: str) -> DataFrame:
+def trade_transactions(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """One transaction per refid, with a single fee."""
-    inputs = Inputs(spark, folder)
-    return reports.save_transactions(inputs.ledger, new_location(spark, "trades"))["transactions"]
+    inputs = Inputs(spark, folder, output)
+    return reports.save_transactions(inputs.ledger, inputs.output)["transactions"]
 
 
 def rejected_refids(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,13 +7,12 @@ from lotledger.jobs.maintenance import TickArchive
 from lotledger.operators import market
 from lotledger.operators.transactions import build_transactions
 from lotledger.plans.inputs import Inputs
-from lotledger.sources.scratch import new_location
 
 
-def candle_import(spark: SparkSession, folder: str) -> DataFrame:
+def candle_import(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The valid candles of each asset, and the base currency's."""
-    inputs = Inputs(spark, folder)
-    run = imports.import_candles(inputs.candle_lines, inputs.candle_sources, new_location(spark, "candles"))
+    inputs = Inputs(spark, folder, output)
+    run = imports.import_candles(inputs.candle_lines, inputs.candle_sources, inputs.output)
     return run["candles"]
 
 
@@ -23,25 +22,25 @@ def daily_candles(spark: SparkSession, folder: str) -> DataFrame:
     return market.daily_candles(inputs.candles)
 
 
-def tick_response_import(spark: SparkSession, folder: str) -> DataFrame:
+def tick_response_import(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The market trades in the saved answers of the price service."""
-    inputs = Inputs(spark, folder)
-    return imports.import_tick_responses(inputs.responses, new_location(spark, "ticks"))["ticks"]
+    inputs = Inputs(spark, folder, output)
+    return imports.import_tick_responses(inputs.responses, inputs.output)["ticks"]
 
 
-def tick_archive_merge(spark: SparkSession, folder: str) -> DataFrame:
+def tick_archive_merge(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The saved tick archive after the trades in service answers have been added, each once."""
-    inputs = Inputs(spark, folder)
-    archive = TickArchive(spark, new_location(spark, "tick-archive"))
+    inputs = Inputs(spark, folder, output)
+    archive = TickArchive(spark, inputs.output)
     archive.create(inputs.ticks)
     archive.add(inputs.responses)
     return archive.read()
 
 
-def first_tick_per_minute(spark: SparkSession, folder: str) -> DataFrame:
+def first_tick_per_minute(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The saved lookup table of the first trade per pair and minute."""
-    inputs = Inputs(spark, folder)
-    return reports.save_first_ticks(inputs.ticks, new_location(spark, "ticks"))["first_ticks"]
+    inputs = Inputs(spark, folder, output)
+    return reports.save_first_ticks(inputs.ticks, inputs.output)["first_ticks"]
 
 
 def tick_gaps(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,19 +9,19 @@ from lotledger.operators.transactions import build_transactions
 from lotledger.plans.inputs import Inputs
 from lotledger.schemas import TRADE
 from lotledger.sources.responses import parse_responses, settle_requests
-from lotledger.sources.scratch import materialize, new_location
+from lotledger.sources.scratch import materialize
 
 
-def stored_prices_csv_import(spark: SparkSession, folder: str) -> DataFrame:
+def stored_prices_csv_import(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The typed prices in uploaded price files, with their line numbers."""
-    inputs = Inputs(spark, folder)
-    return imports.import_price_files(inputs.uploads, new_location(spark, "prices"))["prices"]
+    inputs = Inputs(spark, folder, output)
+    return imports.import_price_files(inputs.uploads, inputs.output)["prices"]
 
 
-def price_book(spark: SparkSession, folder: str) -> DataFrame:
+def price_book(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """One usable stored price per account, asset and time."""
-    inputs = Inputs(spark, folder)
-    return reports.save_price_book(inputs.stored_prices, new_location(spark, "prices"))["price_book"]
+    inputs = Inputs(spark, folder, output)
+    return reports.save_price_book(inputs.stored_prices, inputs.output)["price_book"]
 
 
 def priced_transactions(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,22 +32,22 @@ def priced_transactions(spark: SparkSession, folder: str) -> DataFrame:
     return valued.select(*TRADE, "time", "asset_buy", "asset_sell", "fee_on", *prices)
 
 
-def ledger_prices_from_ticks(spark: SparkSession, folder: str) -> DataFrame:
+def ledger_prices_from_ticks(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Every entry priced by the first market trade since the start of its minute."""
-    inputs = Inputs(spark, folder)
-    return reports.save_tick_prices(inputs.ledger, inputs.ticks, inputs.asset_pairs, new_location(spark, "prices"))
+    inputs = Inputs(spark, folder, output)
+    return reports.save_tick_prices(inputs.ledger, inputs.ticks, inputs.asset_pairs, inputs.output)
 
 
-def ledger_prices_from_candles(spark: SparkSession, folder: str) -> DataFrame:
+def ledger_prices_from_candles(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Every entry priced by the close of the nearest candle."""
-    inputs = Inputs(spark, folder)
-    return reports.save_candle_prices(inputs.ledger, inputs.candles, new_location(spark, "prices"))["prices"]
+    inputs = Inputs(spark, folder, output)
+    return reports.save_candle_prices(inputs.ledger, inputs.candles, inputs.output)["prices"]
 
 
-def price_store_backfill(spark: SparkSession, folder: str) -> DataFrame:
+def price_store_backfill(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The saved price store after its holes have been filled from ticks and then candles."""
-    inputs = Inputs(spark, folder)
-    store = PriceStore(spark, new_location(spark, "price-store"))
+    inputs = Inputs(spark, folder, output)
+    store = PriceStore(spark, inputs.output)
     store.create(inputs.stored_prices)
     store.backfill(inputs.ledger, inputs.ticks, inputs.asset_pairs, inputs.candles)
     return store.read()
@@ -69,10 +69,10 @@ def approx_price_staleness(spark: SparkSession, folder: str) -> DataFrame:
     return estimates.price_staleness(by_ticks, pricing.with_candle_prices(entries, inputs.candles))
 
 
-def request_prices(spark: SparkSession, folder: str) -> DataFrame:
+def request_prices(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The price that each request to the price service settled on, after all its attempts."""
-    inputs = Inputs(spark, folder)
-    return imports.settle_price_requests(inputs.responses, new_location(spark, "requests"))["requests"]
+    inputs = Inputs(spark, folder, output)
+    return imports.settle_price_requests(inputs.responses, inputs.output)["requests"]
 
 
 def price_request_backlog(spark: SparkSession, folder: str) -> DataFrame:

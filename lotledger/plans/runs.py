@@ -4,24 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotledger.jobs.tax_run import run_taxes_at, run_taxes_on_ticks, run_taxes_on_uploads
 from lotledger.plans.inputs import Inputs
-from lotledger.sources.scratch import new_location
 
 
-def tax_run(spark: SparkSession, folder: str) -> DataFrame:
+def tax_run(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Save and audit the cost report, gains and rewards of all ledgers, and say what was saved per account."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs(spark, folder, output)
     ledger, prices = inputs.location(Inputs.ledger), inputs.location(Inputs.stored_prices)
-    return run_taxes_at(spark, ledger, prices, new_location(spark, "tax-run"))
+    return run_taxes_at(spark, ledger, prices, inputs.output)
 
 
-def tax_run_from_files(spark: SparkSession, folder: str) -> DataFrame:
+def tax_run_from_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Run the job on uploaded ledger and price files, and return the saved gains."""
-    inputs = Inputs(spark, folder)
-    return run_taxes_on_uploads(inputs.uploads, new_location(spark, "tax-run"))["realized_gains"]
+    inputs = Inputs(spark, folder, output)
+    return run_taxes_on_uploads(inputs.uploads, inputs.output)["realized_gains"]
 
 
-def tax_run_tick_prices(spark: SparkSession, folder: str) -> DataFrame:
+def tax_run_tick_prices(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Run the job with prices looked up in market trades, and return the saved gains."""
-    inputs = Inputs(spark, folder)
-    run = run_taxes_on_ticks(inputs.ledger, inputs.ticks, inputs.asset_pairs, new_location(spark, "tax-run"))
+    inputs = Inputs(spark, folder, output)
+    run = run_taxes_on_ticks(inputs.ledger, inputs.ticks, inputs.asset_pairs, inputs.output)
     return run["realized_gains"]

@@ -3,49 +3,62 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lotledger.plans.inputs import Inputs
-from lotledger.sources.scratch import new_location
 from lotledger.streaming import aggregates, books, ingest, pricing
 
 
-def stream_export_ingest(spark: SparkSession, folder: str) -> DataFrame:
+def stream_export_ingest(
+    spark: SparkSession, folder: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """The ledger built from arriving uploads, without repeated entries."""
-    inputs = Inputs(spark, folder)
-    return ingest.follow_uploads(inputs.stream(Inputs.uploads), new_location(spark, "stream")).finish()
+    inputs = Inputs(spark, folder, output)
+    return ingest.follow_uploads(inputs.stream(Inputs.uploads), inputs.output, every).finish()
 
 
-def stream_trade_pairing(spark: SparkSession, folder: str) -> DataFrame:
+def stream_trade_pairing(
+    spark: SparkSession, folder: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """The transactions built from legs that arrive separately and out of order."""
-    inputs = Inputs(spark, folder)
-    return books.follow_transactions(inputs.stream(Inputs.ledger), new_location(spark, "stream")).finish()
+    inputs = Inputs(spark, folder, output)
+    return books.follow_transactions(inputs.stream(Inputs.ledger), inputs.output, every).finish()
 
 
-def stream_fifo_allocations(spark: SparkSession, folder: str) -> DataFrame:
+def stream_fifo_allocations(
+    spark: SparkSession, folder: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """The oldest-first allocations, kept right as entries arrive."""
-    inputs = Inputs(spark, folder)
-    return books.follow_allocations(inputs.stream(Inputs.ledger), new_location(spark, "stream")).finish()
+    inputs = Inputs(spark, folder, output)
+    return books.follow_allocations(inputs.stream(Inputs.ledger), inputs.output, every).finish()
 
 
-def stream_positions(spark: SparkSession, folder: str) -> DataFrame:
+def stream_positions(
+    spark: SparkSession, folder: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Every account's holding of each asset, kept current as entries arrive."""
-    inputs = Inputs(spark, folder)
-    return aggregates.follow_positions(inputs.stream(Inputs.ledger), new_location(spark, "stream")).finish()
+    inputs = Inputs(spark, folder, output)
+    return aggregates.follow_positions(inputs.stream(Inputs.ledger), inputs.output, every).finish()
 
 
-def stream_minute_candles(spark: SparkSession, folder: str) -> DataFrame:
+def stream_minute_candles(
+    spark: SparkSession, folder: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """One-minute candles built from the feed of market trades."""
-    inputs = Inputs(spark, folder)
-    return aggregates.follow_minute_candles(inputs.stream(Inputs.ticks), new_location(spark, "stream")).finish()
+    inputs = Inputs(spark, folder, output)
+    return aggregates.follow_minute_candles(inputs.stream(Inputs.ticks), inputs.output, every).finish()
 
 
-def stream_entry_pricing(spark: SparkSession, folder: str) -> DataFrame:
+def stream_entry_pricing(
+    spark: SparkSession, folder: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Arriving entries priced from arriving market trades."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs(spark, folder, output)
     entries, ticks = inputs.stream(Inputs.ledger), inputs.stream(Inputs.ticks)
-    return pricing.follow_entry_prices(entries, ticks, inputs.asset_pairs, new_location(spark, "stream")).finish()
+    return pricing.follow_entry_prices(entries, ticks, inputs.asset_pairs, inputs.output, every).finish()
 
 
-def stream_staking_income(spark: SparkSession, folder: str) -> DataFrame:
+def stream_staking_income(
+    spark: SparkSession, folder: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Monthly staking income, kept current as rewards arrive."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs(spark, folder, output)
     entries = inputs.stream(Inputs.ledger)
-    return aggregates.follow_staking_income(entries, inputs.stored_prices, new_location(spark, "stream")).finish()
+    return aggregates.follow_staking_income(entries, inputs.stored_prices, inputs.output, every).finish()

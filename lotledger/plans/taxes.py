@@ -12,27 +12,29 @@ from lotledger.operators import estimates, gains, inventory, lineage, staking, s
 from lotledger.operators.revisions import apply_revisions
 from lotledger.operators.transactions import build_transactions
 from lotledger.plans.inputs import Inputs
-from lotledger.sources.scratch import materialize, new_location
+from lotledger.sources.scratch import materialize
 
 
-def cost_report(spark: SparkSession, folder: str) -> DataFrame:
+def cost_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Proceeds, cost basis and fees in EUR for every transaction and funding lot."""
-    inputs = Inputs(spark, folder)
-    return reports.save_cost_report(inputs.ledger, inputs.stored_prices, new_location(spark, "report"))["cost_report"]
+    inputs = Inputs(spark, folder, output)
+    return reports.save_cost_report(inputs.ledger, inputs.stored_prices, inputs.output)["cost_report"]
 
 
-def report_csv_export(spark: SparkSession, folder: str) -> DataFrame:
+def report_csv_export(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The main columns of the cost report, as read back from its CSV export."""
-    inputs = Inputs(spark, folder)
-    lines = reports.export_report_csv(inventory.cost_report(inputs.priced), new_location(spark, "csv"))
+    inputs = Inputs(spark, folder, output)
+    lines = reports.export_report_csv(inventory.cost_report(inputs.priced), inputs.output)
     shown = ("refid", "refid_foundings", "time", "asset_buy", "asset_sell", "quantity", "buy_cost", "sell_cost")
     return lines.select("account_id", "row_no", *shown)
 
 
-def realized_gains(spark: SparkSession, folder: str, exempt: Sequence[str] = EXEMPT_ASSETS) -> DataFrame:
+def realized_gains(
+    spark: SparkSession, folder: str, output: str | None = None, exempt: Sequence[str] = EXEMPT_ASSETS
+) -> DataFrame:
     """The declarable gain per account and asset sold."""
-    inputs = Inputs(spark, folder)
-    run = reports.save_realized_gains(inputs.ledger, inputs.stored_prices, new_location(spark, "gains"), exempt)
+    inputs = Inputs(spark, folder, output)
+    run = reports.save_realized_gains(inputs.ledger, inputs.stored_prices, inputs.output, exempt)
     return run["realized_gains"]
 
 
@@ -47,17 +49,17 @@ def disposal_gains(spark: SparkSession, folder: str) -> DataFrame:
     return Inputs(spark, folder).sales
 
 
-def staking_rewards(spark: SparkSession, folder: str) -> DataFrame:
+def staking_rewards(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Each staking reward in EUR, with the total of its account and staked asset."""
-    inputs = Inputs(spark, folder)
-    run = reports.save_staking_rewards(inputs.ledger, inputs.stored_prices, new_location(spark, "rewards"))
+    inputs = Inputs(spark, folder, output)
+    run = reports.save_staking_rewards(inputs.ledger, inputs.stored_prices, inputs.output)
     return run["staking_rewards"]
 
 
-def annual_tax_statement(spark: SparkSession, folder: str) -> DataFrame:
+def annual_tax_statement(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """One statement per account and tax year, with gains, losses and staking income."""
-    inputs = Inputs(spark, folder)
-    return reports.save_annual_statements(inputs.ledger, inputs.stored_prices, new_location(spark, "statements"))
+    inputs = Inputs(spark, folder, output)
+    return reports.save_annual_statements(inputs.ledger, inputs.stored_prices, inputs.output)
 
 
 def loss_carryforward(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,10 +123,10 @@ def carryover_basis_gains(spark: SparkSession, folder: str) -> DataFrame:
     return lineage.carryover_gains(inputs.priced)
 
 
-def gains_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
+def gains_incremental_refresh(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The saved gains after recomputing only the accounts that revisions touch."""
-    inputs = Inputs(spark, folder)
-    store = GainsStore(spark, new_location(spark, "gains"))
+    inputs = Inputs(spark, folder, output)
+    store = GainsStore(spark, inputs.output)
     store.create(inputs.ledger, inputs.stored_prices)
     store.refresh(apply_revisions(inputs.ledger, inputs.revisions), inputs.stored_prices, inputs.revisions)
     return store.read()
