@@ -4,8 +4,8 @@ Cuts are values of the sort key, found from a sample. The sample only decides ho
 processed, and any choice of cuts gives the same result.
 """
 
-import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +18,8 @@ BLOCK = "_block"
 BLOCK_ROWS_SETTING = "spark.lotledger.blockRows"
 DEFAULT_BLOCK_ROWS = 250_000
 
-# Blocks grow beyond the setting rather than exceed this number, which bounds every table with one row per block.
-MAX_BLOCKS = 200_000
+# A table with a row per block is broadcast up to this many rows, and joined through a shuffle beyond.
+MAX_BROADCAST_ROWS = 200_000
 
 _SAMPLES_PER_BLOCK = 32
 _SEARCH_FAN_OUT = 16
@@ -30,44 +30,60 @@ def block_rows(spark: SparkSession) -> int:
     return max(2, int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS))))
 
 
-def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], size: int) -> DataFrame:
-    """The first sort key of each block, numbered from 0, for the groups that need more than one block."""
-    stride = min(size, _SAMPLES_PER_BLOCK)
-    group = f"PARTITION BY {', '.join(keys)}"
-    sample = rows.select(*keys, *named(_cut=struct(order))).sample(stride / size, seed=0)
-    ranked = derive(sample, _rank=f"row_number() OVER ({group} ORDER BY _cut) - 1", _drawn=f"count(*) OVER ({group})")
-    chosen = ranked.where(f"_drawn > {stride} AND _rank % {stride} = 0")
-    return materialize(chosen.selectExpr(*keys, "_cut", f"_rank div {stride} AS _number"))
-
-
-def _search(rows: DataFrame, cuts: DataFrame, keys: Sequence[str], order: Sequence[str], last_block: int) -> DataFrame:
-    """Place each row by descending a search tree of the cuts, so that it meets only a few of them."""
-    spans = [1]
-    while spans[0] * _SEARCH_FAN_OUT <= last_block:
-        spans.insert(0, spans[0] * _SEARCH_FAN_OUT)
-    rows = derive(rows, _position=struct(order), **{BLOCK: "0L"})
-    for span in spans:
-        offset = f"_number % {span * _SEARCH_FAN_OUT}"
-        nodes = (
-            cuts.where(f"_number % {span} = 0")
-            .groupBy(*keys, *named(**{BLOCK: f"_number - {offset}"}))
-            .agg(*named(_cuts=f"collect_list(if({offset} > 0, _cut, NULL))"))
+def broadcast_if_small(table: DataFrame, most_rows: int) -> DataFrame:
+    """Mark a table for broadcast if the number of rows that it is known not to exceed allows it."""
+    return F.broadcast(table) if most_rows <= MAX_BROADCAST_ROWS else table
+
+
+@dataclass(frozen=True)
+class Cuts:
+    """Where the large groups are cut. `table` has the first sort key and the number of each of their blocks."""
+
+    table: DataFrame
+    keys: Sequence[str]
+    order: Sequence[str]
+    groups: int
+    blocks: int
+    most_blocks: int
+
+    @classmethod
+    def find(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Cuts | None":
+        """Measure the groups; None if each fits one block."""
+        size = block_rows(rows.sparkSession)
+        if rows.count() <= size:
+            return None
+        stride = min(size, _SAMPLES_PER_BLOCK)
+        group = f"PARTITION BY {', '.join(keys)}"
+        sample = derive(
+            rows.select(*keys, *named(_cut=struct(order))).sample(stride / size, seed=0),
+            _rank=f"row_number() OVER ({group} ORDER BY _cut) - 1",
+            _drawn=f"count(*) OVER ({group})",
         )
-        descent = f"{BLOCK} + {span} * array_size(filter(_cuts, cut -> cut <= _position))"
-        rows = derive(lookup(rows, F.broadcast(nodes), [*keys, BLOCK]), **{BLOCK: descent}).drop("_cuts")
-    return rows.drop("_position")
-
-
-def with_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Number the blocks of each large group in the column `BLOCK`, which is null in the other groups.
-
-    If no group is large, `rows` come back without that column. They are read more than once, so they should be
-    cheap to read.
-    """
-    count = rows.count()
-    size = max(block_rows(rows.sparkSession), math.ceil(2 * count / MAX_BLOCKS))
-    if count <= size:
-        return rows
-    cuts = _find_cuts(rows, keys, order, size)
-    last_block = cuts.agg(F.max("_number")).first()[0]
-    return rows if last_block is None else _search(rows, cuts, keys, order, last_block)
+        chosen = sample.where(f"_drawn > {stride} AND _rank % {stride} = 0")
+        table = materialize(chosen.selectExpr(*keys, "_cut", f"_rank div {stride} AS _number"))
+        groups, blocks, most_blocks = table.selectExpr("count_if(_number = 0)", "count(*)", "max(_number) + 1").first()
+        return cls(table, keys, order, groups, blocks, most_blocks) if groups else None
+
+    def separate(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of the groups that stay whole, and those of the groups that are cut."""
+        large = self.table.where("_number = 0").selectExpr(*self.keys, "true AS _large")
+        marked = lookup(rows, broadcast_if_small(large, self.groups), self.keys)
+        return marked.where("_large IS NULL").drop("_large"), marked.where("_large").drop("_large")
+
+    def place(self, rows: DataFrame) -> DataFrame:
+        """Add each row's `BLOCK`. It descends a search tree of the cuts, so that it meets only a few of them."""
+        spans = [1]
+        while spans[0] * _SEARCH_FAN_OUT < self.most_blocks:
+            spans.insert(0, spans[0] * _SEARCH_FAN_OUT)
+        rows = derive(rows, _position=struct(self.order), **{BLOCK: "0L"})
+        for span in spans:
+            offset = f"_number % {span * _SEARCH_FAN_OUT}"
+            nodes = (
+                self.table.where(f"_number % {span} = 0")
+                .groupBy(*self.keys, *named(**{BLOCK: f"_number - {offset}"}))
+                .agg(*named(_cuts=f"collect_list(if({offset} > 0, _cut, NULL))"))
+            )
+            rows = lookup(rows, broadcast_if_small(nodes, self.groups + self.blocks // span), [*self.keys, BLOCK])
+            passed = "coalesce(array_size(filter(_cuts, cut -> cut <= _position)), 0)"
+            rows = derive(rows, **{BLOCK: f"{BLOCK} + {span} * {passed}"}).drop("_cuts")
+        return rows.drop("_position")

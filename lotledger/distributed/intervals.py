@@ -1,30 +1,31 @@
 """Overlaps between two sets of intervals, found by one sweep instead of a range join."""
 
-from pyspark.sql import DataFrame
-
 from lotledger.distributed.ordered import Nearest, OrderedGroups
-from lotledger.functions.columns import derive
 
 
-def overlaps(intervals: OrderedGroups, left: str, right: str) -> DataFrame:
+def overlaps(intervals: OrderedGroups, left: str, right: str) -> OrderedGroups:
     """Pair the intervals of two sides wherever they overlap.
 
-    Each row is an interval from `start` to `stop`, ordered by `start` first. It belongs to one side, whose column
-    (`left` or `right`) describes it while the other is null. Intervals of one side must not overlap each other.
+    Each row is an interval from `start` to `stop`, and rows are ordered by `start`. A row belongs to one side, whose
+    column (`left` or `right`) describes it while the other is null. Intervals of one side must not overlap each other.
 
     Two intervals overlap exactly if one starts inside the other, so every row has at most one pair to report. It comes
-    back with the other side filled in and the length `overlap`, or else unchanged with a null `overlap`.
+    back with the other side filled in and the length `overlap`, or else unchanged with a null `overlap`. For a pair,
+    `<side>_start` is where each of the two intervals starts.
     """
+    sides = (left, right)
     swept = intervals.scan(
         **{
-            f"_open_{side}": Nearest(f"if({side} IS NOT NULL AND stop > start, struct(stop, {side} AS owner), NULL)")
-            for side in (left, right)
+            f"_{side}": Nearest(f"if({side} IS NOT NULL AND stop > start, struct(start, stop, {side} AS owner), NULL)")
+            for side in sides
         }
     )
-    measured = derive(
-        swept.rows,
-        _length=f"least(stop, coalesce(_open_{left}.stop, start), coalesce(_open_{right}.stop, start)) - start",
+    measured = swept.derive(
+        _length=f"least(stop, coalesce(_{left}.stop, start), coalesce(_{right}.stop, start)) - start",
         overlap="if(_length > 0, _length, NULL)",
     )
-    sides = [f"if(overlap IS NULL, {side}, _open_{side}.owner) AS {side}" for side in (left, right)]
-    return measured.selectExpr(*intervals.keys, "start", "stop", *sides, "overlap")
+    paired = measured.derive(
+        **{side: f"if(overlap IS NULL, {side}, _{side}.owner)" for side in sides},
+        **{f"{side}_start": f"_{side}.start" for side in sides},
+    )
+    return paired.keep("start", "stop", "overlap", *sides, *(f"{side}_start" for side in sides))

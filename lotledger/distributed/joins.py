@@ -10,9 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotledger.functions.columns import named
+
 
 def _join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    aliases = {key: f"_other_{key}" for key in keys}
+    # Keys run from general to specific. Sorting is fastest if the first one already tells most rows apart.
+    aliases = {key: f"_other_{key}" for key in reversed(keys)}
     condition = " AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items())
     return rows.join(other.withColumnsRenamed(aliases), F.expr(condition), how).drop(*aliases.values())
 
@@ -30,3 +33,8 @@ def having(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
 def lacking(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep the rows whose key does not occur in `other`."""
     return _join(rows, other.select(*keys).distinct(), keys, "left_anti")
+
+
+def with_totals(rows: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
+    """Repeat aggregates over each key on its rows. Unlike a window, this never gathers a key's rows in one task."""
+    return lookup(rows, rows.groupBy(*keys).agg(*named(**aggregates)), keys)

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, StructType
 
 from lotledger.distributed.batches import to_tuples, whole_groups, with_tuples
-from lotledger.distributed.blocks import BLOCK, with_blocks
-from lotledger.distributed.joins import lookup
+from lotledger.distributed.blocks import BLOCK, Cuts, broadcast_if_small
+from lotledger.distributed.joins import lookup, with_totals
 from lotledger.functions.columns import derive, named, struct
 from lotledger.sources.scratch import materialize
 
@@ -118,88 +118,110 @@ Running = Sum | Min | Nearest
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows grouped by `keys` and sorted by the ascending columns `order`, which should have few ties."""
+    """Rows grouped by `keys` and sorted by the ascending columns `order`, which should have few ties.
 
-    frame: DataFrame
-    keys: tuple[str, ...]
-    order: tuple[str, ...]
+    `small` holds the groups that fit one task. `large` holds the others, if any, in so many `blocks`.
+    """
+
+    small: DataFrame
+    keys: Sequence[str]
+    order: Sequence[str]
+    large: DataFrame | None = None
+    blocks: int = 0
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
         """Measure the groups and cut the large ones. `rows` are read several times, so materialize costly ones."""
-        return cls(with_blocks(rows, keys, order), tuple(keys), tuple(order))
+        cuts = Cuts.find(rows, keys, order)
+        if cuts is None:
+            return cls(rows, keys, order)
+        small, large = cuts.separate(rows)
+        return cls(small, keys, order, materialize(cuts.place(large)), cuts.blocks)
 
     @property
     def is_cut(self) -> bool:
         """Whether any group is too large for one task."""
-        return BLOCK in self.frame.columns
+        return self.large is not None
 
     @property
     def rows(self) -> DataFrame:
         """The rows with all columns computed so far."""
-        return self.frame.drop(BLOCK)
-
-    @property
-    def _block_keys(self) -> list[str]:
-        return [*self.keys, BLOCK] if self.is_cut else list(self.keys)
-
-    def separate(self) -> tuple["OrderedGroups", DataFrame | None]:
-        """The groups that fit one task, and the rows of the other groups if there are any."""
-        if not self.is_cut:
-            return self, None
-        small, large = (self.frame.where(f"{BLOCK} {test}").drop(BLOCK) for test in ("IS NULL", "IS NOT NULL"))
-        return replace(self, frame=small), large
+        return self.small.unionByName(self.large.drop(BLOCK)) if self.is_cut else self.small
 
     def derive(self, **expressions: str) -> "OrderedGroups":
         """Add or replace columns other than the keys and the order."""
-        return replace(self, frame=derive(self.frame, **expressions))
+        return self._each(lambda rows: derive(rows, **expressions))
 
     def keep(self, *columns: str) -> "OrderedGroups":
         """Drop all columns but the keys and these."""
-        return replace(self, frame=self.frame.select(*self._block_keys, *columns))
+        unwanted = [column for column in self.small.columns if column not in (*self.keys, *columns)]
+        return self._each(lambda rows: rows.drop(*unwanted))
+
+    def where(self, condition: str) -> "OrderedGroups":
+        """Keep the rows that meet a condition."""
+        return self._each(lambda rows: rows.where(condition))
 
     def reordered(self, order: Sequence[str]) -> "OrderedGroups":
-        """The same groups in another order. If none is cut, this costs a sort but no shuffle."""
-        if self.is_cut:
-            return OrderedGroups.of(materialize(self.rows), self.keys, order)
-        return replace(self, order=tuple(order))
+        """The same groups in another order. For the small ones this costs a sort but no shuffle."""
+        if not self.is_cut:
+            return replace(self, order=order)
+        large = materialize(self.large.drop(BLOCK))
+        cuts = Cuts.find(large, self.keys, order)
+        if cuts is None:
+            return replace(self, order=order, large=derive(large, **{BLOCK: "0L"}))
+        return replace(self, order=order, large=cuts.place(large), blocks=self.blocks + cuts.blocks)
 
     def scan(self, **values: Running) -> "OrderedGroups":
         """Add one column per running value."""
-        local = {name: value.over(value.rows.window(self._block_keys, self.order)) for name, value in values.items()}
-        frame = derive(self.frame, **local)
+        windows = {name: value.over(value.rows.window(self.keys, self.order)) for name, value in values.items()}
+        scanned = replace(self, small=derive(self.small, **windows))
         if not self.is_cut:
-            return replace(self, frame=frame)
-        totals = (
-            self.frame.where(f"{BLOCK} IS NOT NULL")
-            .groupBy(*self._block_keys)
-            .agg(*named(**{name: value.of_block(self.order) for name, value in values.items()}))
+            return scanned
+        totals = self.large.groupBy(*self.keys, BLOCK).agg(
+            *named(**{name: value.of_block(self.order) for name, value in values.items()})
         )
         across = {f"_inherited_{name}": type(value)(name, value.rows.across_blocks) for name, value in values.items()}
-        frame = self._hand_out(frame, self._blocks(totals).scan(**across).rows.drop(*values))
+        inheritance = self._across_blocks(totals).scan(**across).rows.drop(*values)
+        large = self._hand_out(self._within_blocks().scan(**values).rows, inheritance)
         combined = {}
         for inherited, (name, value) in zip(across, values.items()):
-            kind = frame.schema[name].dataType
-            whole = f"coalesce({inherited}, {name})" if value.rows is Rows.ALL else value.combine(inherited, name, kind)
+            kind = large.schema[name].dataType
+            whole = inherited if value.rows is Rows.ALL else value.combine(inherited, name, kind)
             combined[name] = f"cast({whole} AS {kind.simpleString()})" if isinstance(kind, DecimalType) else whole
-        return replace(self, frame=derive(frame, **combined).drop(*across))
+        return replace(scanned, large=derive(large, **combined).drop(*across))
+
+    def subtotals(self, by: str, **amounts: str) -> DataFrame:
+        """The rows, each with sums over the rows of its group that have the same value in the column `by`."""
+        subgroup = [*self.keys, by]
+        sums = {name: f"sum({amount})" for name, amount in amounts.items()}
+        window = f"OVER (PARTITION BY {', '.join(subgroup)})"
+        small = derive(self.small, **{name: f"{total} {window}" for name, total in sums.items()})
+        if not self.is_cut:
+            return small
+        return small.unionByName(with_totals(materialize(self.large.drop(BLOCK)), subgroup, **sums))
 
     def accumulate(self, name: str, effect: str, compose: Compose) -> "OrderedGroups":
         """Add the composition of the struct `effect` over all earlier rows; null in a group's first row.
 
         This covers recurrences that no built-in window aggregate can express.
         """
-        groups = self.derive(_effect=effect, **{name: "if(false, _effect, NULL)"})
-        if self.is_cut:
-            large = replace(groups, frame=groups.frame.where(f"{BLOCK} IS NOT NULL")).keep(*self.order, "_effect")
-            totals = large.map_blocks(partial(_compose_blocks, compose), large.frame.schema).drop(*self.order)
-            inherited = self._blocks(totals).accumulate(name, "_effect", compose).rows
-            groups = replace(self, frame=self._hand_out(groups.frame.drop(name), inherited))
-        frame = groups.map_blocks(partial(_compose_prefixes, compose, name), groups.frame.schema)
-        return replace(self, frame=frame.drop("_effect"))
-
-    def map_blocks(self, function: BlockFunction, schema: StructType | str) -> DataFrame:
-        """Run Python code over sorted blocks. One call gets many small blocks, so they cost little each."""
+
+        def prefixes(groups: OrderedGroups) -> DataFrame:
+            return groups.map_blocks(partial(_compose_prefixes, compose, name), groups.small.schema).drop("_effect")
+
+        effects = self.derive(_effect=effect)
+        small = derive(effects.small, **{name: "if(false, _effect, NULL)"})
+        accumulated = replace(self, small=prefixes(OrderedGroups(small, self.keys, self.order)))
+        if not self.is_cut:
+            return accumulated
+        blocks = effects._within_blocks()
+        narrow = blocks.keep(*self.order, "_effect")
+        totals = narrow.map_blocks(partial(_compose_blocks, compose), narrow.small.schema).drop(*self.order)
+        inheritance = self._across_blocks(totals).accumulate(name, "_effect", compose).rows
+        return replace(accumulated, large=prefixes(replace(blocks, small=self._hand_out(blocks.small, inheritance))))
+
+    def map_blocks(self, function: BlockFunction, schema: StructType) -> DataFrame:
+        """Run Python code over sorted blocks. A small group is one block, and one call gets many of them."""
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch, blocks in whole_groups(batches, "_first"):
@@ -207,29 +229,35 @@ class OrderedGroups:
                     result = function(batch.drop_columns("_first"), blocks)
                 yield result
 
-        # The window gathers each block in one partition, without a shuffle if an earlier step already did.
-        marked = derive(self.frame, _first=f"row_number() {Rows.SO_FAR.window(self._block_keys, self.order)} = 1")
-        return marked.sortWithinPartitions(*self._block_keys, *self.order).mapInArrow(run, schema)
+        # The window gathers each group in one partition, without a shuffle if an earlier step already did.
+        marked = derive(self.small, _first=f"row_number() {Rows.SO_FAR.window(self.keys, self.order)} = 1")
+        mapped = marked.sortWithinPartitions(*self.keys, *self.order).mapInArrow(run, schema)
+        return mapped.unionByName(self._within_blocks().map_blocks(function, schema)) if self.is_cut else mapped
 
     def mark_divided(self, name: str, prefix: Sequence[str]) -> "OrderedGroups":
         """Add whether the rows that share these leading order columns lie in more than one block."""
+        marked = replace(self, small=derive(self.small, **{name: "false"}))
         if not self.is_cut:
-            return self.derive(**{name: "false"})
+            return marked
         bounds = f"array_distinct(array(min({struct(prefix)}), max({struct(prefix)})))"
-        blocks = self.frame.where(f"{BLOCK} IS NOT NULL").groupBy(*self._block_keys).agg(*named(bounds=bounds))
+        blocks = self.large.groupBy(*self.keys, BLOCK).agg(*named(bounds=bounds))
         ends = blocks.selectExpr(*self.keys, "inline(bounds)").groupBy(*self.keys, *prefix)
-        divided = materialize(ends.agg(*named(**{name: "count(*) > 1"})).where(name))
-        marked = lookup(self.frame, F.broadcast(divided), [*self.keys, *prefix])
-        return replace(self, frame=marked.fillna(False, [name]))
-
-    def _blocks(self, totals: DataFrame) -> "OrderedGroups":
-        """One row per block, as ordered groups of their own. There are too few of them to need cutting."""
-        return OrderedGroups(totals.withColumnRenamed(BLOCK, "_number"), self.keys, ("_number",))
-
-    def _hand_out(self, frame: DataFrame, per_block: DataFrame) -> DataFrame:
-        """Give each row its block's values. The broadcast has at most `MAX_BLOCKS` rows."""
-        values = materialize(per_block.withColumnRenamed("_number", BLOCK))
-        return lookup(frame, F.broadcast(values), self._block_keys)
+        divided = broadcast_if_small(materialize(ends.agg(*named(**{name: "count(*) > 1"})).where(name)), self.blocks)
+        return replace(marked, large=lookup(self.large, divided, [*self.keys, *prefix]).fillna(False, [name]))
+
+    def _each(self, change: Callable[[DataFrame], DataFrame]) -> "OrderedGroups":
+        return replace(self, small=change(self.small), large=change(self.large) if self.is_cut else None)
+
+    def _within_blocks(self) -> "OrderedGroups":
+        """The blocks of the large groups, each as a small group of its own."""
+        return OrderedGroups(self.large, [*self.keys, BLOCK], self.order)
+
+    def _across_blocks(self, totals: DataFrame) -> "OrderedGroups":
+        """One row per block, in the order of the blocks."""
+        return OrderedGroups(totals, self.keys, [BLOCK])
+
+    def _hand_out(self, large: DataFrame, per_block: DataFrame) -> DataFrame:
+        return lookup(large, broadcast_if_small(materialize(per_block), self.blocks), [*self.keys, BLOCK])
 
 
 def _compose_blocks(compose: Compose, batch: pa.RecordBatch, blocks: list[range]) -> pa.RecordBatch:

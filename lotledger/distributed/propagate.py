@@ -107,27 +107,28 @@ def _solve(terms: DataFrame, keys: Sequence[str], algebra: Algebra) -> DataFrame
     """The values of nodes given as rows of terms. No edge that still awaits a value leaves its `shard`."""
     identity = [*keys, "shard", "time", "node"]
     schema = terms.selectExpr(*identity, "parent", "weight", "value", "int(NULL) AS edges").schema
-    finished, postponed = [], []
+    passes = []
     while True:
         groups = OrderedGroups.of(terms, [*keys, "shard"], ["time", "node", "parent"])
         swept = groups.mark_divided("divided", ["time", "node"]).map_blocks(partial(_sweep, algebra, identity), schema)
         if not groups.is_cut:
             break
         swept = materialize(swept)
-        finished.append(swept.where("edges = 0"))
-        pending = _with_parent_values(swept.where("edges IS DISTINCT FROM 0").drop("edges"), finished[-1], keys)
-        awaited = swept.where("parent IS NOT NULL").selectExpr(*keys, "parent AS node", "true AS awaited").distinct()
-        pending = materialize(lookup(pending, awaited, [*keys, "node"]))
         if swept.where("coalesce(edges, 0) = 0").isEmpty():
             raise InputError("some edges form a cycle or name a parent that is not a node")
+        finished = swept.where("edges = 0")
+        pending = _with_parent_values(swept.where("edges IS DISTINCT FROM 0").drop("edges"), finished, keys)
+        awaited = swept.where("parent IS NOT NULL").selectExpr(*keys, "parent AS node", "true AS awaited").distinct()
+        pending = materialize(lookup(pending, awaited, [*keys, "node"]))
+        passes.append((finished, pending.where("awaited IS NULL").drop("awaited")))
         terms = pending.where("awaited").drop("awaited")
-        postponed.append(pending.where("awaited IS NULL").drop("awaited"))
-    later = []
-    for terms in reversed(postponed):
-        later.append(materialize(swept))
-        ready = derive(_with_parent_values(terms, stack(*later), keys), shard="hash(node)")
+    known = []
+    for finished, postponed in reversed(passes):
+        known.append(materialize(swept))
+        ready = derive(_with_parent_values(postponed, stack(*known), keys), shard="hash(node)")
         swept = _solve(materialize(ready), keys, algebra)
-    return stack(*finished, *later, swept)
+        known.append(finished)
+    return stack(*known, swept)
 
 
 def propagate(nodes: DataFrame, edges: DataFrame, keys: Sequence[str], algebra: Algebra) -> DataFrame:

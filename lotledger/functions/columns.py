@@ -13,7 +13,7 @@ def named(**expressions: str) -> list[Column]:
 
 
 def derive(frame: DataFrame, /, **expressions: str) -> DataFrame:
-    """Add or replace columns. An expression may use the new columns that stand before it."""
+    """Add or replace columns. A new column may use the new ones that stand before it."""
     return frame.withColumns({name: F.expr(expression) for name, expression in expressions.items()})
 
 

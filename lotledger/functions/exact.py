@@ -1,18 +1,13 @@
 """Money without any rounding, for the few decisions that hinge on two amounts being equal.
 
-A quantity times a price has up to 40 digits and Spark's decimals hold 38. An exact amount is therefore kept as two
-terms, a coarse one with 10 decimals and a fine one with 20. Terms can be summed separately, in any order, and
-`amount` turns two terms into a single comparable value.
-"""
-
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+A quantity times a price has 20 decimals and up to 40 digits. Spark's decimals hold 38, so it would round the product.
+There are two ways around that here.
 
-from lotledger.functions.columns import derive
+* Terms keep an amount as a coarse and a fine part. They can be summed separately at any size.
+* Units count an amount in its last decimal. That is cheaper, and gives null from 10^18 euros on.
+"""
 
-_BASE = "10000000000BD"
-DIGIT_GROUPS = 4
+_DIGIT_GROUP = 15
 
 
 def _fraction(value: str, scale: int) -> str:
@@ -25,48 +20,47 @@ def product_terms(quantity: str, price: str) -> tuple[str, str]:
 
 
 def amount(coarse: str, fine: str) -> str:
-    """The sum of two terms as `struct<whole, fraction>`, which groups and sorts like the number itself."""
+    """The sum of two terms as `struct<whole, fraction>`, which sorts like the number itself."""
     coarse, fine = f"cast({coarse} AS decimal(35,10))", f"cast({fine} AS decimal(35,20))"
     rest = f"({_fraction(coarse, 10)} + {fine})"
     return f"struct(floor({coarse}) + floor({rest}) AS whole, {_fraction(rest, 20)} AS fraction)"
 
 
-def product(quantity: str, price: str) -> str:
-    """Quantity times price as an exact amount; its fields are null if a factor is."""
-    return amount(*product_terms(quantity, price))
-
-
 def to_double(exact: str) -> str:
-    """An exact amount as ordinary money."""
+    """An `amount` as ordinary money."""
     return f"(double({exact}.whole) + double({exact}.fraction))"
 
 
-def weighted_digit_groups(exact: str, weight: str) -> list[str]:
-    """An exact product times a quantity, as one summable term per ten digits of the product, highest first."""
-    shifted = f"({exact}.fraction * {_BASE})"
-    billions = f"floor({exact}.whole * 0.0000000001)"
-    groups = (
-        billions,
-        f"{exact}.whole - {billions} * {_BASE}",
-        f"floor({shifted})",
-        f"{_fraction(shifted, 10)} * {_BASE}",
-    )
-    return [f"(cast({group} AS decimal(11,0)) * {weight})" for group in groups]
+def units(value: str) -> str:
+    """A quantity or a price as a whole number of its tenth decimal."""
+    return f"cast({value} * 1E10BD AS decimal(22,0))"
+
+
+def product_units(quantity: str, price: str) -> str:
+    """Quantity times price as a whole number of its twentieth decimal."""
+    return f"try_multiply({units(quantity)}, {units(price)})"
+
+
+def weighted_units(product: str, weight: str) -> tuple[str, str]:
+    """`product_units` times a quantity, as two summable numbers for the product's high and low digits."""
+    high = f"floor({product}, -{_DIGIT_GROUP})"
+    groups = f"cast({high} * 1E-{_DIGIT_GROUP}BD AS decimal(24,0))", f"{product} - {high}"
+    return tuple(f"try_multiply({group}, {units(weight)})" for group in groups)
 
 
-def with_quotient(frame: DataFrame, name: str, digit_groups: Sequence[str], divisor: str) -> DataFrame:
-    """Divide sums of `weighted_digit_groups` by a positive quantity, by long division.
+def long_division(name: str, high: str, low: str, divisor: str) -> dict[str, str]:
+    """The columns that divide sums of `weighted_units` by a positive quantity, ending in `struct<units, beyond>`.
 
-    The new column is meant for grouping: equal quotients give equal values however they were summed, and quotients
-    that differ within 36 decimals give different ones.
+    Equal quotients give equal values however they were summed, and those that differ within 36 decimals do not.
     """
-    steps: dict[str, str] = {}
-    rest = "0"
-    for place, group in enumerate(digit_groups):
-        steps[f"_dividend{place}"] = f"{rest} * {_BASE} + cast({group} AS decimal(34,10))"
-        steps[f"_rest{place}"] = f"pmod(_dividend{place}, {divisor})"
-        steps[f"_digits{place}"] = f"cast((_dividend{place} - _rest{place}) div {divisor} AS decimal(12,0))"
-        rest = f"_rest{place}"
-    quotient = amount(f"_digits0 * {_BASE} + _digits1 + _digits2 * 1E-10BD", "_digits3 * 1E-20BD")
-    beyond = f"cast({rest} * {_BASE} AS decimal(22,0)) / cast({divisor} * {_BASE} AS decimal(22,0))"
-    return derive(frame, **steps, **{name: f"struct({quotient} AS quotient, {beyond} AS beyond)"}).drop(*steps)
+    return {
+        "_size": units(divisor),
+        "_upper": f"cast({high} / _size AS decimal(24,0))",
+        "_dividend": f"try_subtract({high}, try_multiply(_upper, _size)) * 1E{_DIGIT_GROUP}BD + {low}",
+        "_lower": "cast(_dividend / _size AS decimal(17,0))",
+        # Both quotients were rounded to the nearest whole number, so the rest may be negative.
+        "_rest": "cast(_dividend - _lower * _size AS decimal(22,0))",
+        "_units": f"_upper * 1E{_DIGIT_GROUP}BD + _lower - int(_rest < 0)",
+        "_beyond": "cast(if(_rest < 0, _rest + _size, _rest) AS decimal(22,0)) / _size",
+        name: "if(_units IS NULL, NULL, struct(_units AS units, _beyond AS beyond))",
+    }

@@ -31,6 +31,7 @@ BASIS = worth("quantity", "lot.price_buy")
 SHARE_OF_SALE = ratio("quantity", "sale.quantity")
 _LOT_FEE = worth("lot.fee", "lot.fee_price")
 
+_AMOUNTS = ("proceeds", "sale_fee", "basis", "lot_fee")
 _COST_FACTORS = ("amount_buy", "price_buy", "fee", "fee_price")
 _FULLY_PRICED = " AND ".join(f"{factor} IS NOT NULL" for factor in _COST_FACTORS)
 
@@ -67,40 +68,56 @@ def disposal_gains(matches: DataFrame, **extra: str) -> DataFrame:
         gross_gain=f"if({_FULLY_PRICED}, proceeds - basis, NULL)",
         net_gain="proceeds - basis - sale_fee - lot_fee",
     )
-    money = ("gross_gain", "proceeds", "sale_fee", "basis", "lot_fee", "net_gain")
-    return valued.select(*TRADE, "time", "asset_sell", "quantity_sold", *money, *extra)
+    return valued.select(*TRADE, "time", "asset_sell", "quantity_sold", "gross_gain", *_AMOUNTS, "net_gain", *extra)
+
+
+def _exact_total(term: str, priced: str) -> str:
+    """Sum exact terms over the priced matches; null if a term or the sum is too large to be exact."""
+    return f"if(count({term}) = count({priced}), try_sum(coalesce({term}, 0)), NULL)"
 
 
 def _distinct_sales(matches: DataFrame) -> DataFrame:
-    """The amounts that default arithmetic adds up. Sales are compared by exact values, as doubles would mislead."""
-    coarse, fine = exact.product_terms("quantity", "lot.price_buy")
-    fee_digits = {
-        f"fee_digits{place}": total(term)
-        for place, term in enumerate(exact.weighted_digit_groups("whole_lot_fee", "quantity"))
-    }
-    sales = _by_sale(derive(matches, whole_lot_fee=exact.product("lot.fee", "lot.fee_price"))).agg(
+    """The four amounts that default arithmetic adds up, once for each combination.
+
+    Sales are compared by exact values: doubles would join sales that differ and part sales that are equal. Only an
+    amount too large to be exact is compared as a double.
+    """
+    high, low = exact.weighted_units("fee_units", "quantity")
+    pieces = derive(
+        matches,
+        cost=BASIS,
+        fee_share=f"{_LOT_FEE} * {SHARE_OF_SALE}",
+        cost_units=exact.product_units("quantity", "lot.price_buy"),
+        fee_units=exact.product_units("lot.fee", "lot.fee_price"),
+        high=high,
+        low=low,
+    )
+    sums = _by_sale(pieces).agg(
         *named(
-            coarse=total(coarse),
-            fine=total(fine),
-            lot_fee=total(f"{_LOT_FEE} * {SHARE_OF_SALE}"),
+            cost=total("cost"),
+            fee_share=total("fee_share"),
+            cost_units=_exact_total("cost_units", "cost"),
+            high=_exact_total("high", "fee_share"),
+            low=_exact_total("low", "fee_share"),
             first_lot="min(lot.time)",
-            **fee_digits,
         )
     )
-    twins = exact.with_quotient(sales, "fee_share", list(fee_digits), "quantity_sold").groupBy(
-        *ASSET_SOLD,
-        *named(
-            exact_proceeds=exact.product("amount_buy", "price_buy"),
-            exact_sale_fee=exact.product("fee", "fee_price"),
-            exact_basis=f"if({_FULLY_PRICED}, {exact.amount('coarse', 'fine')}, NULL)",
-            exact_lot_fee=f"if({_FULLY_PRICED}, fee_share, NULL)",
-        ),
-    )
-    distinct = twins.agg(
-        *named(time="max(time)", first_lot="min(first_lot)", lot_fee=f"max(if({_FULLY_PRICED}, lot_fee, 0))")
+    sales = derive(
+        sums,
+        proceeds=worth("amount_buy", "price_buy"),
+        sale_fee=worth("fee", "fee_price"),
+        basis=f"if({_FULLY_PRICED}, cost, NULL)",
+        lot_fee=f"if({_FULLY_PRICED}, fee_share, NULL)",
+        exact_proceeds=exact.product_units("amount_buy", "price_buy"),
+        exact_sale_fee=exact.product_units("fee", "fee_price"),
+        exact_basis=f"if({_FULLY_PRICED}, cost_units, NULL)",
+        **exact.long_division("fee_quotient", "high", "low", "quantity_sold"),
+        exact_lot_fee=f"if({_FULLY_PRICED}, fee_quotient, NULL)",
     )
-    money = {name: f"coalesce({exact.to_double(f'exact_{name}')}, 0)" for name in ("proceeds", "sale_fee", "basis")}
-    return derive(distinct, **money)
+    identity = {f"huge_{name}": f"if(exact_{name} IS NULL, {name}, NULL)" for name in _AMOUNTS}
+    twins = sales.groupBy(*ASSET_SOLD, *(f"exact_{name}" for name in _AMOUNTS), *named(**identity))
+    amounts = {name: f"coalesce(max({name}), 0)" for name in _AMOUNTS}
+    return twins.agg(*named(time="max(time)", first_lot="min(first_lot)", **amounts))
 
 
 def realized_gains(matches: DataFrame, arithmetic: Arithmetic = "default") -> DataFrame:

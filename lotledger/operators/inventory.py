@@ -4,45 +4,62 @@ Column names follow the two sides of a transaction. A `founding` is a funding lo
 received, so a sale's proceeds; `sell_cost` is what the units given up were worth when acquired, so its cost basis.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
-from lotledger.distributed.joins import lacking, lookup
-from lotledger.functions.columns import derive, named, struct
-from lotledger.functions.money import ratio, total, worth
-from lotledger.operators.lots import match_oldest_first, movements
+from lotledger.distributed.joins import lacking, lookup, with_totals
+from lotledger.functions.columns import derive, named, stack, struct
+from lotledger.functions.money import ratio, worth
+from lotledger.operators.lots import matched_books, movements
 from lotledger.operators.pricing import with_cost_prices
 from lotledger.schemas import INVENTORY_COLUMNS, TRADE, TRANSACTION_COLUMNS, require
 from lotledger.sources.scratch import materialize
 
+_LOT_COLUMNS = {
+    "refid_foundings": "lot.refid",
+    "time_founding": "lot.time",
+    "quantity_pct": f"-100 * {ratio('quantity', 'amount_sell')}",
+}
 
-def funding(transactions: DataFrame, allocations: DataFrame | None = None) -> DataFrame:
-    """The inventory, plus the funding transaction's whole row as the struct `lot`.
 
-    Lots are matched oldest first unless the `allocations` of another strategy are given. Oldest-first matching carries
-    both transactions along with it and needs no join.
-    """
-    columns = require(transactions, TRANSACTION_COLUMNS, "transactions").columns
+def _fund_oldest_first(transactions: DataFrame, of_lot: Sequence[str], costs: dict[str, str]) -> DataFrame:
+    """Both transactions travel with the matching, so this needs no join."""
+    carried = [column for column in transactions.columns if column not in (*TRADE, "time")]
+    books = matched_books(movements(transactions, carried), [column for column in carried if column not in of_lot])
+    own = {column: f"sale.{column}" for column in ("refid", "time", *carried)}
+    sales = books.where("sale IS NOT NULL").derive(**own, **_LOT_COLUMNS, **costs)
+    sales = sales.keep("lot", "quantity", *own, *_LOT_COLUMNS, *costs)
+    rows = sales.subtotals("refid", **{f"{cost}_agg": cost for cost in costs}) if costs else sales.rows
+    return stack(rows, transactions.where("asset_sell IS NULL"))
+
+
+def _fund_as_allocated(
+    transactions: DataFrame, allocations: DataFrame, of_lot: Sequence[str], costs: dict[str, str]
+) -> DataFrame:
+    takes = allocations.select(*TRADE, "refid_foundings", "quantity")
+    lots = transactions.select("account_id", *named(refid_foundings="refid", lot=struct(["refid", "time", *of_lot])))
+    joined = lookup(lookup(takes, lots, ["account_id", "refid_foundings"]), transactions, TRADE)
+    rows = derive(joined, **_LOT_COLUMNS, **costs)
+    if costs:
+        rows = with_totals(materialize(rows), TRADE, **{f"{cost}_agg": f"sum({cost})" for cost in costs})
+    return stack(rows, lacking(transactions, takes, TRADE))
+
+
+def _fund(transactions: DataFrame, allocations: DataFrame | None, of_lot: Sequence[str] = (), **costs: str) -> DataFrame:
+    """The inventory, with the columns `of_lot` in the struct `lot`, and with `costs` and their `_agg` per sale."""
+    require(transactions, TRANSACTION_COLUMNS, "transactions")
     if allocations is None:
-        own = [column for column in columns if column not in (*TRADE, "time")]
-        sales = match_oldest_first(movements(transactions, own)).where("sale IS NOT NULL")
-        rows = sales.select("account_id", *(f"sale.{column}" for column in ("refid", "time", *own)), "lot", "quantity")
-        rows = rows.unionByName(transactions.where("asset_sell IS NULL"), allowMissingColumns=True)
-    else:
-        takes = allocations.select(*TRADE, "refid_foundings", "quantity")
-        lots = transactions.selectExpr("account_id", "refid AS refid_foundings", f"{struct(columns)} AS lot")
-        rows = lookup(lookup(takes, lots, ["account_id", "refid_foundings"]), transactions, TRADE)
-        rows = rows.unionByName(lacking(transactions, takes, TRADE), allowMissingColumns=True)
-    return derive(
-        rows,
-        refid_foundings="lot.refid",
-        time_founding="lot.time",
-        quantity_pct=f"-100 * {ratio('quantity', 'amount_sell')}",
-    )
+        return _fund_oldest_first(transactions, of_lot, costs)
+    return _fund_as_allocated(transactions, allocations, of_lot, costs)
 
 
 def build_inventory(transactions: DataFrame, allocations: DataFrame | None = None) -> DataFrame:
-    """One row per transaction and funding lot. A deposit or an unfunded sale has one row with null lot columns."""
-    return funding(transactions, allocations).select(*INVENTORY_COLUMNS)
+    """One row per transaction and funding lot. A deposit or an unfunded sale has one row with null lot columns.
+
+    Lots are matched oldest first unless the `allocations` of another strategy are given.
+    """
+    return _fund(transactions, allocations).select(*INVENTORY_COLUMNS)
 
 
 def unfunded_disposals(inventory: DataFrame) -> DataFrame:
@@ -58,7 +75,12 @@ def cost_report(priced: DataFrame, allocations: DataFrame | None = None) -> Data
     unpriced ones as 0, and are null if the transaction's own proceeds or fee have no price.
     """
     require(priced, ["price_buy", "fee_price"], "priced transactions")
-    costs = funding(priced, allocations).select(
+    costs = {
+        "sell_cost": worth("quantity", "lot.price_buy"),
+        "sell_fee_cost": f"quantity_pct / 100 * {worth('lot.fee', 'lot.fee_price')}",
+    }
+    totals = {f"{cost}_agg": f"if(buy_cost + buy_fee_cost IS NULL, NULL, coalesce({cost}_agg, 0))" for cost in costs}
+    return _fund(priced, allocations, ["price_buy", "fee_price", "fee"], **costs).select(
         *INVENTORY_COLUMNS,
         *named(
             price_sell="lot.price_buy",
@@ -69,21 +91,10 @@ def cost_report(priced: DataFrame, allocations: DataFrame | None = None) -> Data
             fee_buy="fee",
             buy_cost=worth("amount_buy", "price_buy"),
             buy_fee_cost=worth("fee", "fee_price"),
-            sell_cost=worth("quantity", "lot.price_buy"),
-            sell_fee_cost=f"quantity_pct / 100 * {worth('lot.fee', 'lot.fee_price')}",
         ),
+        *costs,
+        *named(**totals),
     )
-    costs = materialize(costs)
-    totals = (
-        costs.where("quantity IS NOT NULL")
-        .groupBy(*TRADE)
-        .agg(*named(sell_cost_agg=total("sell_cost"), sell_fee_cost_agg=total("sell_fee_cost")))
-    )
-    shown = {
-        column: f"if(buy_cost IS NULL OR buy_fee_cost IS NULL, NULL, coalesce({column}, 0))"
-        for column in ("sell_cost_agg", "sell_fee_cost_agg")
-    }
-    return derive(lookup(costs, totals, TRADE), **shown)
 
 
 def value_inventory(inventory: DataFrame, book: DataFrame) -> DataFrame:

@@ -55,28 +55,37 @@ def running_books(moves: DataFrame) -> OrderedGroups:
     )
 
 
-def _details(moves: DataFrame) -> str:
-    return struct(column for column in (*moves.columns, "start") if column not in (*BOOK, "side"))
-
-
-def match_oldest_first(moves: DataFrame) -> DataFrame:
+def matched_books(moves: DataFrame, sale_only: Sequence[str] = ()) -> OrderedGroups:
     """Match every disposal to the oldest units left in strictly earlier lots of its book.
 
-    Returns matches: the book, a `sale` and a `lot` as structs of their other columns, and the `quantity` taken. A
-    disposal that found no lot and a lot that was never touched each appear once, with the other side and the quantity
-    null. The match and both sides also have their `start` on the book's axis.
+    A match has a `sale` and a `lot`, as structs of their refid, time, quantity and carried columns, and the `quantity`
+    taken. Lots leave out the `sale_only` columns. A disposal that found no lot and a lot that was never touched each
+    appear once, with the other side and the quantity null. `start`, `sale_start` and `lot_start` are positions on the
+    book's axis.
     """
-    intervals = running_books(moves).derive(
+    described = [column for column in moves.columns if column not in (*BOOK, "side")]
+    packed = moves.select(
+        *MOVEMENT_COLUMNS,
+        *named(
+            lot=f"if({IS_LOT}, {struct(column for column in described if column not in sale_only)}, NULL)",
+            sale=f"if({IS_DISPOSAL}, {struct(described)}, NULL)",
+        ),
+    )
+    intervals = running_books(packed).derive(
         start=f"cast(if({IS_LOT}, acquired, acquired - stock) AS {TOTAL_QUANTITY})",
         stop="start + coalesce(funded, quantity)",
-        lot=f"if({IS_LOT}, {_details(moves)}, NULL)",
-        sale=f"if({IS_DISPOSAL}, {_details(moves)}, NULL)",
+        # Doubles compare much faster than wide decimals, which then only break ties.
+        roughly="double(start)",
     )
-    axis_order = ("start", "side", "refid")
+    axis_order = ("roughly", "start", "side", "refid")
     pieces = overlaps(intervals.keep(*axis_order, "stop", "lot", "sale").reordered(axis_order), "sale", "lot")
-    return pieces.where("lot IS NOT NULL OR start = stop").selectExpr(
-        *BOOK, "sale", "lot", f"cast(overlap AS {QUANTITY}) AS quantity", "start"
-    )
+    matches = pieces.where("lot IS NOT NULL OR start = stop").derive(quantity=f"cast(overlap AS {QUANTITY})")
+    return matches.keep("sale", "lot", "quantity", "start", "sale_start", "lot_start")
+
+
+def match_oldest_first(moves: DataFrame) -> DataFrame:
+    """The matches of `matched_books` as a DataFrame."""
+    return matched_books(moves).rows
 
 
 def allocations(matches: DataFrame, **extra: str) -> DataFrame:

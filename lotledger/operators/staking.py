@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from lotledger.distributed.joins import lookup
+from lotledger.distributed.joins import lookup, with_totals
 from lotledger.functions.assets import STAKED_SUFFIX, is_staked
 from lotledger.functions.columns import derive, named
 from lotledger.functions.money import total, worth
@@ -23,7 +23,7 @@ def value_rewards(ledger: DataFrame, book: DataFrame, suffix: str = STAKED_SUFFI
 def staking_rewards(ledger: DataFrame, book: DataFrame, suffix: str = STAKED_SUFFIX) -> DataFrame:
     """Each valued reward beside the total of its account and staked asset."""
     rewards = materialize(value_rewards(ledger, book, suffix))
-    return lookup(rewards, rewards.groupBy(*BOOK).agg(*named(reward_price_total=total("reward_price"))), BOOK)
+    return with_totals(rewards, BOOK, reward_price_total=total("reward_price"))
 
 
 def monthly_income(rewards: DataFrame) -> DataFrame:

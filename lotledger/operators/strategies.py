@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from lotledger.distributed.batches import to_list
-from lotledger.distributed.blocks import BLOCK_ROWS_SETTING, block_rows
+from lotledger.distributed.blocks import BLOCK, BLOCK_ROWS_SETTING, block_rows
 from lotledger.distributed.intervals import overlaps
 from lotledger.distributed.ordered import Min, OrderedGroups, Rows, Sum
 from lotledger.errors import InputError
@@ -188,7 +188,7 @@ def _match_large_books(books: DataFrame, strategy: LotStrategy) -> DataFrame:
     )
     wanted = parts.where(IS_DISPOSAL).selectExpr(*_PART, "start", "quantity", "struct(refid, time) AS sale")
     intervals = materialize(derive(stack(taken, wanted), stop="start + quantity"))
-    pieces = overlaps(OrderedGroups.of(intervals, _PART, ["start"]), "sale", "lot").where("overlap IS NOT NULL")
+    pieces = overlaps(OrderedGroups.of(intervals, _PART, ["start"]), "sale", "lot").rows.where("overlap IS NOT NULL")
     return pieces.selectExpr(*BOOK, "sale.*", "lot.*", f"cast(overlap AS {QUANTITY}) AS quantity")
 
 
@@ -196,14 +196,14 @@ def allocate(moves: DataFrame, strategy: LotStrategy) -> DataFrame:
     """The allocations that a strategy chooses, each with its `lot_price` if the movements carry a `price`."""
     price = f"if({IS_LOT}, price, NULL)" if "price" in moves.columns else f"cast(NULL AS {PRICE})"
     whole = moves.select(*MOVEMENT_COLUMNS, *named(price=price, part="0L"))
-    small, large = OrderedGroups.of(whole, BOOK, MATCH_ORDER).separate()
+    books = OrderedGroups.of(whole, BOOK, MATCH_ORDER)
     columns = (*ALLOCATIONS, "lot_price")
-    chosen = _match_parts(derive(small.rows, start="0"), strategy.matcher).select(*columns)
-    if large is None:
+    chosen = _match_parts(derive(books.small, start="0"), strategy.matcher).select(*columns)
+    if not books.is_cut:
         return chosen
     if not strategy.preference:
         raise InputError(f"a book is too large for one task: give the strategy a preference or raise {BLOCK_ROWS_SETTING}")
-    return chosen.unionByName(_match_large_books(materialize(large), strategy).select(*columns))
+    return chosen.unionByName(_match_large_books(books.large.drop(BLOCK), strategy).select(*columns))
 
 
 def allocate_audited(moves: DataFrame, strategy: LotStrategy) -> DataFrame:

@@ -30,7 +30,7 @@ def pair_legs(ledger: DataFrame) -> DataFrame:
     legs = _legs(ledger).selectExpr(
         *TRADE, *(f"if(operation = '{side}', {_LEG}, NULL) AS {side}" for side in ("buy", "sell"))
     )
-    extremes = legs.groupBy(*TRADE).agg(
+    extremes = legs.groupBy(*reversed(TRADE)).agg(
         *named(last_buy="max(buy)", last_sell="max(sell)", buy="min(buy)", sell="min(sell)")
     )
     reason = """

@@ -109,7 +109,7 @@ def _trace_back(pieces: DataFrame, links: DataFrame) -> DataFrame:
         offered = sent.join(links, list(TRADE)).selectExpr(*lot, "place AS start", "quantity", "source")
         wanted = claims.selectExpr(*lot, "lot_place AS start", "quantity", "struct(*) AS claim")
         intervals = materialize(derive(stack(offered, wanted), stop="start + quantity"))
-        met = overlaps(OrderedGroups.of(intervals, lot, ["start"]), "claim", "source").where("overlap IS NOT NULL")
+        met = overlaps(OrderedGroups.of(intervals, lot, ["start"]), "claim", "source").rows.where("overlap IS NOT NULL")
         traced = met.selectExpr(
             *(f"claim.{column}" for column in (*TRADE, "sale", "arrival_price")),
             *(f"source.{column}" for column in (*lot, "acquired_at", "price")),
@@ -147,10 +147,10 @@ def carry_basis_across(paired: DataFrame, book: DataFrame, transfers: DataFrame)
         "quantity",
         *named(
             refid="sale.refid",
-            place=f"cast(start - sale.start AS {QUANTITY})",
+            place=f"cast(start - sale_start AS {QUANTITY})",
             lot_account="account_id",
             lot_refid="lot.refid",
-            lot_place=f"cast(start - lot.start AS {QUANTITY})",
+            lot_place=f"cast(start - lot_start AS {QUANTITY})",
             acquired_at="lot.time",
             price="lot.price",
             arrival_price="lot.price",

@@ -59,7 +59,7 @@ def _claim_then(earlier: _Claim, later: _Claim) -> _Claim:
 
 def _replacement_units(priced: DataFrame, days: int, exempt: Sequence[str]) -> DataFrame:
     """Place each sale on its book's axis of purchased units: those it uses up, and those it claims as replacements."""
-    rest_of_lot = f"cast(lot.start + lot.quantity - start - quantity AS {QUANTITY})"
+    rest_of_lot = f"cast(lot_start + lot.quantity - start - quantity AS {QUANTITY})"
     sales = disposal_gains(
         taxable_matches(priced, exempt, [_PURCHASED]),
         used=total("if(lot.purchased, quantity, NULL)"),
@@ -100,7 +100,7 @@ def defer_wash_losses(priced: DataFrame, days: int = 30, exempt: Sequence[str] =
     share = ratio("overlap", "washed.quantity_sold")
     edges = (
         overlaps(OrderedGroups.of(stack(claims, uses), ASSET_SOLD, ["start"]), "washed", "heir")
-        .where("overlap IS NOT NULL")
+        .rows.where("overlap IS NOT NULL")
         .selectExpr(*ASSET_SOLD, "heir.time", "heir.refid AS node", "washed.refid AS parent", f"{share} AS weight")
     )
     own_loss = "greatest(0, -net_gain)"

@@ -2,18 +2,19 @@
 
 import operator
 import random
+from itertools import pairwise
 
 import pytest
 
 from lotledger import schemas
-from lotledger.distributed import propagate as propagation
 from lotledger.distributed.asof import asof_join
-from lotledger.distributed.blocks import BLOCK, with_blocks
+from lotledger.distributed.blocks import BLOCK
 from lotledger.distributed.components import connected_components
 from lotledger.distributed.joins import lookup
 from lotledger.distributed.ordered import Min, Nearest, OrderedGroups, Rows, Sum
 from lotledger.distributed.propagate import WEIGHTED_SUM, propagate
 from lotledger.errors import InputError
+from lotledger.functions.columns import named
 from tests.builders import blocks_of, day, frame, settings
 from tests.compare import assert_same_rows
 
@@ -34,12 +35,14 @@ def series(seed, size=600):
 def test_a_hot_key_is_cut_into_even_blocks_in_order(spark):
     rows = spark.range(300_000).selectExpr("if(id % 3 = 0, -1, id % 5000) AS key", "id * id AS place")
     with blocks_of(spark, 2000):
-        blocks = with_blocks(rows, ["key"], ["place"]).groupBy("key", BLOCK)
-        sizes = blocks.agg({"*": "count", "place": "min"}).orderBy(BLOCK).collect()
-    cut = [row for row in sizes if row[BLOCK] is not None]
-    assert {row.key for row in cut} == {-1}
-    assert max(row["count(1)"] for row in sizes) < 4000
-    assert [row["min(place)"] for row in cut] == sorted(row["min(place)"] for row in cut)
+        groups = OrderedGroups.of(rows, ["key"], ["place"])
+    extent = named(rows="count(*)", first="min(place)", last="max(place)")
+    blocks = groups.large.groupBy("key", BLOCK).agg(*extent).orderBy(BLOCK).collect()
+    assert groups.small.count() == 200_000
+    assert {block.key for block in blocks} == {-1}
+    assert sum(block.rows for block in blocks) == 100_000
+    assert max(block.rows for block in blocks) < 4000
+    assert all(earlier.last < later.first for earlier, later in pairwise(blocks))
 
 
 @pytest.mark.parametrize("block_rows", [None, 12], ids=["whole", "cut"])
@@ -115,8 +118,8 @@ def test_a_long_chain_and_a_wide_node_take_few_passes(spark, monkeypatch):
     values = []
     for weights in parents:
         values.append(1 + sum(values[parent] * weight for parent, weight in weights.items()))
-    passes, advance = [], propagation._advance
-    monkeypatch.setattr(propagation, "_advance", lambda *arguments: passes.append(1) or advance(*arguments))
+    passes, sweep = [], OrderedGroups.mark_divided
+    monkeypatch.setattr(OrderedGroups, "mark_divided", lambda *arguments: passes.append(1) or sweep(*arguments))
     with blocks_of(spark, 100):
         assert_same_rows(weighted_sums(spark, parents), enumerate(values))
     assert 1 < len(passes) <= 12

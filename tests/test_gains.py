@@ -9,7 +9,7 @@ import pytest
 
 from lotledger import schemas
 from lotledger.functions import exact
-from lotledger.functions.columns import derive, named
+from lotledger.functions.columns import derive
 from lotledger.jobs.reports import priced_transactions
 from lotledger.operators import gains, returns
 from tests.builders import day, entry, frame, price, trade
@@ -83,17 +83,26 @@ def test_exact_products_and_quotients_equal_fractions(spark):
         size = draw.choice([10**digits - 1, 1, draw.randrange(1, 10 ** draw.randint(1, digits))])
         return Decimal(size * draw.choice([1, -1] if signed else [1])).scaleb(-10)
 
-    shares = [sorted([number(22, signed=False), number(22, signed=False)]) for _ in range(300)]
+    shares = [sorted([number(22, signed=False), number(22, signed=False)]) for _ in range(500)]
     rows = [{"fee": number(22), "price": number(18), "part": part, "size": size} for part, size in shares]
     schema = {**dict.fromkeys(("fee", "part", "size"), schemas.QUANTITY), "price": schemas.PRICE}
-    products = derive(frame(spark, schema, rows), product=exact.product("fee", "price"))
-    groups = {f"group{place}": term for place, term in enumerate(exact.weighted_digit_groups("product", "part"))}
-    for row in exact.with_quotient(products.select("*", *named(**groups)), "share", list(groups), "size").collect():
-        product = Fraction(row.fee) * Fraction(row.price)
-        assert sum(map(Fraction, row.product)) == product
-        share = product * Fraction(row.part) / Fraction(row.size) * 10**20
-        assert sum(map(Fraction, row.share.quotient)) * 10**20 == math.floor(share)
-        assert abs(Fraction(row.share.beyond) - share % 1) <= Fraction(1, 10**16)
+    high, low = exact.weighted_units("units", "part")
+    computed = derive(
+        frame(spark, schema, rows),
+        amount=exact.amount(*exact.product_terms("fee", "price")),
+        units=exact.product_units("fee", "price"),
+        high=high,
+        low=low,
+        **exact.long_division("share", "high", "low", "size"),
+    )
+    for row in computed.collect():
+        units = Fraction(row.fee) * Fraction(row.price) * 10**20
+        assert sum(map(Fraction, row.amount)) * 10**20 == units
+        assert row.units == (units if abs(units) < 10**38 else None)
+        if abs(units) < 10**30 or row.high is not None:
+            share = units * Fraction(row.part) / Fraction(row.size)
+            assert row.share.units == math.floor(share)
+            assert abs(Fraction(row.share.beyond) - share % 1) <= Fraction(1, 10**16)
 
 
 def test_the_rate_of_return_grows_the_basis_into_the_proceeds(spark):

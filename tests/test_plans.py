@@ -41,9 +41,10 @@ def test_matching_and_gains_share_one_shuffle_and_stay_in_the_jvm(inputs, plan):
 
 def test_no_window_spans_a_large_book(spark, inputs, plan):
     with blocks_of(spark, 100):
-        text = plan(lots.fifo_allocations(inputs.transactions), "formatted")
-    windows = re.findall(r"windowspecdefinition\(([^)]*)", text)
+        books = lots.matched_books(inputs.movements)
+    windows = re.findall(r"windowspecdefinition\(([^)]*)", plan(books.large, "formatted"))
     assert windows and all("_block" in window for window in windows)
+    assert books.small.groupBy("account_id", "asset").count().where("count > 200").isEmpty()
 
 
 def test_reward_filters_reach_the_scans(inputs, plan):
