@@ -50,16 +50,17 @@ class Cuts:
     def find(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Cuts | None":
         """Measure the groups; None if each fits one block."""
         size = block_rows(rows.sparkSession)
-        if rows.count() <= size:
-            return None
         stride = min(size, _SAMPLES_PER_BLOCK)
+        sample = rows.sample(stride / size, seed=0)
+        if sample.groupBy(*keys).count().where(f"count > {stride}").isEmpty():
+            return None
         group = f"PARTITION BY {', '.join(keys)}"
-        sample = derive(
-            rows.select(*keys, *named(_cut=struct(order))).sample(stride / size, seed=0),
+        ranked = derive(
+            sample.select(*keys, *named(_cut=struct(order))),
             _rank=f"row_number() OVER ({group} ORDER BY _cut) - 1",
             _drawn=f"count(*) OVER ({group})",
         )
-        chosen = sample.where(f"_drawn > {stride} AND _rank % {stride} = 0")
+        chosen = ranked.where(f"_drawn > {stride} AND _rank % {stride} = 0")
         table = materialize(chosen.selectExpr(*keys, "_cut", f"_rank div {stride} AS _number"))
         groups, blocks, most_blocks = table.selectExpr("count_if(_number = 0)", "count(*)", "max(_number) + 1").first()
         return cls(table, keys, order, groups, blocks, most_blocks) if groups else None

@@ -99,8 +99,9 @@ def _sweep(algebra: Algebra, identity: list[str], batch: pa.RecordBatch, blocks:
 
 def _with_parent_values(terms: DataFrame, finished: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Put the value of every finished parent on the edges that await it."""
-    finals = finished.selectExpr(*keys, "node AS parent", "value AS final")
-    return derive(lookup(terms, finals, [*keys, "parent"]), value="coalesce(value, final)").drop("final")
+    finals = finished.selectExpr(*keys, "node AS parent", "value")
+    awaiting = terms.where("value IS NULL").drop("value")
+    return terms.where("value IS NOT NULL").unionByName(lookup(awaiting, finals, [*keys, "parent"]))
 
 
 def _solve(terms: DataFrame, keys: Sequence[str], algebra: Algebra) -> DataFrame:

@@ -16,7 +16,8 @@ def matches(text: str, pattern: str) -> str:
     return f"({text} RLIKE {literal(anchored)})"
 
 
-def _pattern(kind: str) -> str:
+def spelling(kind: str) -> str:
+    """The regular expression for values of a type."""
     if kind == TIME:
         return _TIME_PATTERN
     if kind == "bigint":
@@ -32,7 +33,7 @@ def parse(text: str, kind: str, pattern: str | None = None) -> str:
     """
     if kind == "string":
         return text
-    return f"if({matches(text, pattern or _pattern(kind))}, try_cast({text} AS {kind}), NULL)"
+    return f"if({matches(text, pattern or spelling(kind))}, try_cast({text} AS {kind}), NULL)"
 
 
 def csv_fields(line: str) -> str:

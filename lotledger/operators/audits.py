@@ -77,9 +77,11 @@ def unconvertible_times(ledger: DataFrame, zone: str) -> DataFrame:
     def local(utc: str) -> str:
         return f"convert_timezone('UTC', {literal(zone)}, {utc})"
 
+    span = f"{local('time + INTERVAL 24 HOURS')} - {local('time - INTERVAL 24 HOURS')}"
+    near_a_change = ledger.select(*TRADE, "time").where(f"{span} != INTERVAL 48 HOURS")
     # A repeated minute converts to its first occurrence. Its second has the offset that holds a day later.
     converted = derive(
-        ledger.select(*TRADE, "time").where("time IS NOT NULL"),
+        near_a_change,
         wall=from_epoch(minute_epoch("time")),
         instant=f"convert_timezone({literal(zone)}, 'UTC', wall)",
         day_later="instant + INTERVAL 24 HOURS",
@@ -89,8 +91,10 @@ def unconvertible_times(ledger: DataFrame, zone: str) -> DataFrame:
                  WHEN second_instant != instant AND {local("second_instant")} = wall THEN 'ambiguous'
             END""",
     )
-    epoch = f"if(problem = 'ambiguous', {minute_epoch('instant')}, NULL) AS minute_epoch"
-    return converted.where("problem IS NOT NULL").selectExpr(*TRADE, "time", "problem", epoch).distinct()
+    findings = converted.groupBy(*TRADE, "time").agg(
+        *named(problem="max(problem)", minute_epoch=f"max(if(problem = 'ambiguous', {minute_epoch('instant')}, NULL))")
+    )
+    return findings.where("problem IS NOT NULL")
 
 
 def unexplained_balances(ledger: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ ASSET_SOLD = ("account_id", "asset_sell")
 PROCEEDS = worth("sale.amount_buy", "sale.price_buy")
 BASIS = worth("quantity", "lot.price_buy")
 SHARE_OF_SALE = ratio("quantity", "sale.quantity")
-_LOT_FEE = worth("lot.fee", "lot.fee_price")
+FEE_OF_UNITS_TAKEN = f"{worth('lot.fee', 'lot.fee_price')} * {ratio('quantity', 'lot.quantity')}"
 
 _AMOUNTS = ("proceeds", "sale_fee", "basis", "lot_fee")
 _COST_FACTORS = ("amount_buy", "price_buy", "fee", "fee_price")
@@ -58,9 +58,7 @@ def disposal_gains(matches: DataFrame, **extra: str) -> DataFrame:
 
     Unpriced amounts and unfunded units count 0. `gross_gain` is before fees, and null unless the sale is fully priced.
     """
-    sales = _by_sale(matches).agg(
-        *named(basis=total(BASIS), lot_fee=total(f"{_LOT_FEE} * {ratio('quantity', 'lot.quantity')}"), **extra)
-    )
+    sales = _by_sale(matches).agg(*named(basis=total(BASIS), lot_fee=total(FEE_OF_UNITS_TAKEN), **extra))
     valued = derive(
         sales,
         proceeds=f"coalesce({worth('amount_buy', 'price_buy')}, 0)",
@@ -77,7 +75,7 @@ def _exact_total(term: str, priced: str) -> str:
 
 
 def _distinct_sales(matches: DataFrame) -> DataFrame:
-    """The four amounts that default arithmetic adds up, once for each combination.
+    """The four amounts that default arithmetic adds up, once for each combination, and their `corrected_` sums.
 
     Sales are compared by exact values: doubles would join sales that differ and part sales that are equal. Only an
     amount too large to be exact is compared as a double.
@@ -86,7 +84,7 @@ def _distinct_sales(matches: DataFrame) -> DataFrame:
     pieces = derive(
         matches,
         cost=BASIS,
-        fee_share=f"{_LOT_FEE} * {SHARE_OF_SALE}",
+        fee_share=f"{worth('lot.fee', 'lot.fee_price')} * {SHARE_OF_SALE}",
         cost_units=exact.product_units("quantity", "lot.price_buy"),
         fee_units=exact.product_units("lot.fee", "lot.fee_price"),
         high=high,
@@ -96,6 +94,7 @@ def _distinct_sales(matches: DataFrame) -> DataFrame:
         *named(
             cost=total("cost"),
             fee_share=total("fee_share"),
+            fee_of_units=total(FEE_OF_UNITS_TAKEN),
             cost_units=_exact_total("cost_units", "cost"),
             high=_exact_total("high", "fee_share"),
             low=_exact_total("low", "fee_share"),
@@ -117,9 +116,24 @@ def _distinct_sales(matches: DataFrame) -> DataFrame:
     identity = {f"huge_{name}": f"if(exact_{name} IS NULL, {name}, NULL)" for name in _AMOUNTS}
     twins = sales.groupBy(*ASSET_SOLD, *(f"exact_{name}" for name in _AMOUNTS), *named(**identity))
     amounts = {name: f"coalesce(max({name}), 0)" for name in _AMOUNTS}
+    corrected = zip(_AMOUNTS, ("proceeds", "sale_fee", "cost", "fee_of_units"))
+    amounts |= {f"corrected_{name}": total(value) for name, value in corrected}
     return twins.agg(*named(time="max(time)", first_lot="min(first_lot)", **amounts))
 
 
+def _asset_totals(fee_sign: str, prefix: str = "") -> dict[str, str]:
+    proceeds, sale_fee, basis, lot_fee = (prefix + name for name in _AMOUNTS)
+    return {
+        "buy_cost": f"sum({proceeds} {fee_sign} {sale_fee})",
+        "buy_fee_cost": f"sum({sale_fee})",
+        "sell_cost": f"sum({basis} + {lot_fee})",
+        "sell_fee_cost": f"sum({lot_fee})",
+        "sell_time": "max(time)",
+        "buy_time": "min(first_lot)",
+        "gain": f"sum({proceeds} - {basis} {fee_sign} {sale_fee} - {lot_fee})",
+    }
+
+
 def realized_gains(matches: DataFrame, arithmetic: Arithmetic = "default") -> DataFrame:
     """The declarable gain per account and asset sold, over all years.
 
@@ -127,29 +141,19 @@ def realized_gains(matches: DataFrame, arithmetic: Arithmetic = "default") -> Da
     `buy_time` the earliest lot used.
     """
     if arithmetic == "default":
-        sales, received = _distinct_sales(matches), "proceeds + sale_fee"
+        sales, totals = _distinct_sales(matches), _asset_totals("+")
     elif arithmetic == "corrected":
-        sales, received = disposal_gains(matches, first_lot="min(lot.time)"), "proceeds - sale_fee"
+        sales, totals = disposal_gains(matches, first_lot="min(lot.time)"), _asset_totals("-")
     else:
         raise InputError(f"unknown arithmetic: {arithmetic}")
-    return sales.groupBy(*ASSET_SOLD).agg(
-        *named(
-            buy_cost=f"sum({received})",
-            buy_fee_cost="sum(sale_fee)",
-            sell_cost="sum(basis + lot_fee)",
-            sell_fee_cost="sum(lot_fee)",
-            sell_time="max(time)",
-            buy_time="min(first_lot)",
-            gain=f"sum({received} - basis - lot_fee)",
-        )
-    )
+    return sales.groupBy(*ASSET_SOLD).agg(*named(**totals))
 
 
 def compare_arithmetic(matches: DataFrame) -> DataFrame:
     """The corrected gains, with their `gain_change` from the default ones."""
-    default = realized_gains(matches).selectExpr(*ASSET_SOLD, "gain AS default_gain")
-    both = realized_gains(matches, "corrected").join(default, list(ASSET_SOLD))
-    return derive(both, gain_change="gain - default_gain").drop("default_gain")
+    default, corrected = _asset_totals("+"), _asset_totals("-", "corrected_")
+    change = f"{corrected['gain']} - {default['gain']}"
+    return _distinct_sales(matches).groupBy(*ASSET_SOLD).agg(*named(**corrected, gain_change=change))
 
 
 def gains_from_report(
@@ -158,11 +162,14 @@ def gains_from_report(
     """The `realized_gains` of a cost report, whatever strategy matched its lots."""
     require(report, [*INVENTORY_COLUMNS, "price_buy", "fee_price_buy", "price_sell", "fee_sell"], "cost report")
     sales = report.where(f"asset_sell IS NOT NULL AND NOT {is_one_of('asset_sell', exempt)}")
-    lot = "time_founding AS time, price_sell AS price_buy, fee_sell AS fee, fee_price_sell AS fee_price"
     if arithmetic == "corrected":
         sizes = report.selectExpr("account_id", "refid AS refid_foundings", "amount_buy AS lot_size").distinct()
-        sales, lot = lookup(sales, sizes, ["account_id", "refid_foundings"]), f"{lot}, lot_size AS quantity"
+        sales = lookup(sales, sizes, ["account_id", "refid_foundings"])
+    else:
+        sales = derive(sales, lot_size="NULL")
     sale = "refid, time, -amount_sell AS quantity, amount_buy, price_buy, fee, fee_price_buy AS fee_price"
+    lot = """time_founding AS time, lot_size AS quantity,
+        price_sell AS price_buy, fee_sell AS fee, fee_price_sell AS fee_price"""
     matches = sales.selectExpr(
         "account_id", "asset_sell AS asset", f"struct({sale}) AS sale", f"struct({lot}) AS lot", "quantity"
     )

@@ -6,12 +6,14 @@ rejected, and those with only sell legs, such as withdrawals, are no transaction
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lotledger.distributed.joins import lookup
 from lotledger.functions.columns import derive, named, struct
 from lotledger.functions.money import ratio
 from lotledger.operators.ledger import OPERATION, distinct_entries
 from lotledger.schemas import LEDGER, TRADE, require
+from lotledger.sources.scratch import materialize
 
 _LEG = struct(column for column in LEDGER if column not in TRADE)
 _SELL_LEG_PAYS = "sell.fee > 0"
@@ -40,9 +42,9 @@ def pair_legs(ledger: DataFrame) -> DataFrame:
              WHEN buy.time IS NULL OR coalesce(sell, buy).time IS NULL THEN 'no_time'
              WHEN buy.asset IS NULL OR coalesce(sell, buy).asset IS NULL THEN 'no_asset'
         END"""
-    return extremes.select(
-        *TRADE, "buy", "sell", *named(several_legs="NOT (buy <=> last_buy AND sell <=> last_sell)", reason=reason)
-    )
+    judged = derive(extremes, several_legs="NOT (buy <=> last_buy AND sell <=> last_sell)", reason=reason)
+    sides = (F.col(side).dropFields("subtype", "aclass", "balance").alias(side) for side in ("buy", "sell"))
+    return judged.select(*TRADE, *sides, "several_legs", "reason")
 
 
 def _sound(paired: DataFrame) -> DataFrame:
@@ -85,7 +87,7 @@ def outflows(paired: DataFrame) -> DataFrame:
 
 def rejected_refids(ledger: DataFrame, paired: DataFrame) -> DataFrame:
     """The refids that cannot form a transaction, with the reason and their numbers of distinct legs."""
-    faults = paired.where("reason IS NOT NULL").select(*TRADE, "reason")
+    faults = materialize(paired.where("reason IS NOT NULL").select(*TRADE, "reason"))
     legs = lookup(_legs(ledger.select(*LEDGER)), faults, TRADE).where("reason IS NOT NULL").distinct()
     return legs.groupBy(*TRADE, "reason").agg(
         *named(buy_legs="count_if(operation = 'buy')", sell_legs="count_if(operation = 'sell')")

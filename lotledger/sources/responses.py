@@ -7,54 +7,45 @@ and every digit of a number.
 
 from pyspark.sql import DataFrame
 
-from lotledger.functions.columns import derive, named, struct
-from lotledger.functions.parsing import parse
+from lotledger.functions.columns import derive, named
+from lotledger.functions.parsing import matches, spelling
 from lotledger.functions.times import from_epoch
 from lotledger.schemas import PRICE, QUANTITY, TICK_RESPONSES, require
 
 # The epoch seconds of the years 1 to 9999.
-_FIRST_SECOND, _END_SECOND = -62_135_596_800, 253_402_300_800
+_FIRST_SECOND, _LAST_SECOND = "-62135596800", "253402300799.999999"
 
 _ENVELOPE = "answer struct<result: map<string, variant>>, complete boolean, _corrupt_record string"
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
-
-def _text(place: int) -> str:
-    return f"if(schema_of_variant(tick[{place}]) = 'STRING', string(tick[{place}]), NULL)"
-
-
-def _tick_fields() -> dict[str, str]:
-    """Read the array `tick`. The time is read from its JSON text, so that a quoted number does not pass."""
-    seconds = "try_cast(to_json(tick[2]) AS decimal(38,26))"
-    time = from_epoch(f"floor({seconds}, 6)")
-    return {
-        "price": parse(_text(0), PRICE),
-        "volume": parse(_text(1), QUANTITY),
-        "time": f"if({seconds} >= {_FIRST_SECOND} AND {seconds} < {_END_SECOND}, {time}, NULL)",
-        "buy_sell": _text(3),
-        "market_limit": _text(4),
-        "misc": _text(5),
-        "id": "if(schema_of_variant(tick[6]) = 'BIGINT', bigint(tick[6]), NULL)",
-    }
+_TEXT = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_TICK_JSON = rf'\["{spelling(PRICE)}","{spelling(QUANTITY)}",[-.E\d]+,{_TEXT},{_TEXT},{_TEXT},-?\d+\]'
+_SECONDS = "try_cast(string(tick[2]) AS decimal(38,26))"
+_TICK = f"""struct(
+    cast(string(tick[0]) AS {PRICE}) AS price,
+    cast(string(tick[1]) AS {QUANTITY}) AS volume,
+    if({_SECONDS} BETWEEN {_FIRST_SECOND} AND {_LAST_SECOND}, {from_epoch(f"floor({_SECONDS}, 6)")}, NULL) AS time,
+    string(tick[3]) AS buy_sell,
+    string(tick[4]) AS market_limit,
+    string(tick[5]) AS misc,
+    if(schema_of_variant(tick[6]) = 'BIGINT', bigint(tick[6]), NULL) AS id)"""
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Replace each `body` by its array of `ticks`, or keep it beside a `reason` if any part of it is unusable."""
-    fields = _tick_fields()
-    tick = f"if(size(tick) = {len(fields)}, {struct(f'{value} AS {name}' for name, value in fields.items())}, NULL)"
-    whole_tick = " AND ".join(f"tick.{name} IS NOT NULL" for name in fields)
+    well_formed = matches("to_json(market)", rf"\[(?:{_TICK_JSON},?)*+\]")
     parsed = derive(
         require(responses, TICK_RESPONSES, "tick responses"),
         # The parser stops at the end of the first value, so a member after the body shows that nothing trails it.
         envelope=f"""from_json(concat('{{"answer":', body, ',"complete":true}}'), '{_ENVELOPE}', {_STRICT_JSON})""",
         members="if(envelope.complete AND envelope._corrupt_record IS NULL, envelope.answer.result, NULL)",
         market="get(map_values(map_filter(members, (name, value) -> name != 'last')), 0)",
-        listed=f"transform(try_cast(market AS array<array<variant>>), tick -> {tick})",
-        reason=f"""
+        listed=f"if({well_formed}, transform(cast(market AS array<array<variant>>), tick -> {_TICK}), NULL)",
+        reason="""
             CASE WHEN coalesce(body, '') = '' THEN 'no_body'
-                 WHEN members IS NULL OR NOT map_contains_key(members, 'last') THEN 'no_result'
-                 WHEN listed IS NULL OR size(listed) = 0 THEN 'no_ticks'
-                 WHEN NOT forall(listed, tick -> {whole_tick}) THEN 'bad_tick'
+                 WHEN market IS NULL OR NOT map_contains_key(members, 'last') THEN 'no_result'
+                 WHEN listed IS NULL OR exists(listed, tick -> tick.time IS NULL OR tick.id IS NULL) THEN 'bad_tick'
+                 WHEN size(listed) = 0 THEN 'no_ticks'
             END""",
     )
     request = (column for column in TICK_RESPONSES if column != "body")
