@@ -10,11 +10,11 @@ from pyspark.sql import SparkSession
 from lotledger import schemas
 from lotledger.errors import AuditError, InputError
 from lotledger.functions.assets import EXEMPT_ASSETS
-from lotledger.jobs.tax_run import TaxRules, run_taxes, run_taxes_on_ticks, run_taxes_on_uploads
+from lotledger.jobs.tax_run import TaxRules, export_results_csv, run_taxes, run_taxes_on_ticks, run_taxes_on_uploads
 from lotledger.operators.strategies import HIGHEST_COST_FIRST, NEWEST_FIRST
 from lotledger.plans.catalog import QUERIES
 from lotledger.session import build_session
-from lotledger.sources.files import read_input, write_csv
+from lotledger.sources.files import read_input
 from lotledger.sources.store import SavedTable
 
 STRATEGIES = {"oldest": None, "newest": NEWEST_FIRST, "highest-cost": HIGHEST_COST_FIRST}
@@ -63,10 +63,9 @@ def _tax_run(spark: SparkSession, options: argparse.Namespace) -> None:
     else:
         market = read("ticks", schemas.TICKS), read("asset-pairs", schemas.ASSET_PAIRS)
         run = run_taxes_on_ticks(read("ledger", schemas.LEDGER), *market, options.output, rules)
-    if options.csv:
-        for name in ("cost_report", "realized_gains", "staking_rewards"):
-            write_csv(run[name].orderBy(*run[name].columns[:2]), f"{run.folder}/{name}.csv")
     print(f"saved in {run.folder}")
+    if options.csv:
+        print(f"exported to {export_results_csv(run, f'{options.output}/csv')}")
 
 
 def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -74,7 +73,8 @@ def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
     accepted = inspect.signature(query).parameters
     if options.every and "every" not in accepted:
         raise InputError(f"{options.name} is not a stream")
-    result = query(spark, options.tables, **{name: getattr(options, name) for name in ("output", "every") if name in accepted})
+    given = {name: getattr(options, name) for name in ("output", "every") if name in accepted}
+    result = query(spark, options.tables, **given)
     if options.output and "output" not in accepted:
         result = SavedTable(spark, options.output).replace(result)
     result.show(truncate=False)

@@ -11,7 +11,7 @@ def overlaps(intervals: OrderedGroups, left: str, right: str) -> OrderedGroups:
 
     Two intervals overlap exactly if one starts inside the other, so every row has at most one pair to report. It comes
     back with the other side filled in and the length `overlap`, or else unchanged with a null `overlap`. For a pair,
-    `<side>_start` is where each of the two intervals starts.
+    `<side>_start` and `<side>_stop` are the bounds of the two intervals.
     """
     sides = (left, right)
     swept = intervals.scan(
@@ -24,8 +24,6 @@ def overlaps(intervals: OrderedGroups, left: str, right: str) -> OrderedGroups:
         _length=f"least(stop, coalesce(_{left}.stop, start), coalesce(_{right}.stop, start)) - start",
         overlap="if(_length > 0, _length, NULL)",
     )
-    paired = measured.derive(
-        **{side: f"if(overlap IS NULL, {side}, _{side}.owner)" for side in sides},
-        **{f"{side}_start": f"_{side}.start" for side in sides},
-    )
-    return paired.keep("start", "stop", "overlap", *sides, *(f"{side}_start" for side in sides))
+    bounds = {f"{side}_{bound}": f"_{side}.{bound}" for side in sides for bound in ("start", "stop")}
+    paired = measured.derive(**{side: f"if(overlap IS NULL, {side}, _{side}.owner)" for side in sides}, **bounds)
+    return paired.keep("start", "stop", "overlap", *sides, *bounds)

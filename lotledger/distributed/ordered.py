@@ -13,7 +13,6 @@ from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, StructType
 
 from lotledger.distributed.batches import to_tuples, whole_groups, with_tuples

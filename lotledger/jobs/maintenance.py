@@ -1,9 +1,11 @@
 """Keeping saved tables up to date. Each job can be repeated with the same input, or after a stop, without harm."""
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lotledger.distributed.joins import having, lacking, lookup
-from lotledger.functions.columns import derive, named, stack, struct
+from lotledger.functions.columns import derive, named, struct
 from lotledger.jobs.reports import priced_transactions
 from lotledger.operators import gains, lots, pricing, revisions
 from lotledger.operators.ledger import distinct_entries
@@ -124,19 +126,21 @@ def close_year(opening: DataFrame | None, transactions: DataFrame) -> DataFrame:
 def close_years(transactions: DataFrame, output: str) -> DataFrame:
     """Close the books for every year up to that of the last transaction, and return all years' closing lots.
 
-    Each year's lots are saved as the table `<output>/<year>`. Closed years are final: a later run continues after the
-    last of them and needs only the transactions since.
+    Each year's lots are saved as the table `<output>/<year>`, which also stands for any following years in which
+    nothing at all happened. Closed years are final: a later run continues after the last of them and needs only the
+    transactions since.
     """
     spark = transactions.sparkSession
     saved = {int(name): SavedTable(spark, f"{output}/{name}") for name in children(spark, output) if name.isdigit()}
-    closed = {year: table.read() for year, table in saved.items() if table.exists()}
+    closed = {year: saved[year].read() for year in sorted(saved) if saved[year].exists()}
     with scratch_scope(spark):
-        dated = materialize(derive(transactions, tax_year="year(time)"), partition_by="tax_year")
-        first, last = dated.selectExpr("min(tax_year)", "max(tax_year)").first()
-        years = () if last is None else range(max(closed, default=first - 1) + 1, last + 1)
-        for year in years:
-            closing = close_year(closed.get(year - 1), dated.where(f"tax_year = {year}"))
+        dated = derive(transactions, tax_year="year(time)").where(f"tax_year > {max(closed, default=0)}")
+        dated = materialize(dated, partition_by="tax_year")
+        for year in sorted(dated.selectExpr("collect_set(tax_year)").first()[0]):
+            closing = close_year(closed[max(closed)] if closed else None, dated.where(f"tax_year = {year}"))
             closed[year] = SavedTable(spark, f"{output}/{year}").replace(closing)
-    nothing = derive(lots.movements(transactions.limit(0)), tax_year="0")
-    every_year = stack(nothing, *(derive(closing, tax_year=str(year)) for year, closing in closed.items()))
+    every_year = derive(lots.movements(transactions.limit(0)), tax_year="0")
+    for year, next_year in pairwise([*closed, max(closed, default=0) + 1]):
+        spanned = closed[year].selectExpr("*", f"explode(sequence({year}, {next_year - 1})) AS tax_year")
+        every_year = every_year.unionByName(spanned)
     return every_year.selectExpr("tax_year", *TRADE, "asset", "time", "quantity AS remaining")

@@ -27,7 +27,7 @@ class Outputs:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
-        self._spark = spark
+        self.spark = spark
         self._schemas: dict[str, StructType] = {}
 
     @classmethod
@@ -36,14 +36,14 @@ class Outputs:
         return cls(spark, Versions(spark, location).current())
 
     def __getitem__(self, name: str) -> DataFrame:
-        reader = self._spark.read.schema(self._schemas[name]) if name in self._schemas else self._spark.read
+        reader = self.spark.read.schema(self._schemas[name]) if name in self._schemas else self.spark.read
         return reader.parquet(f"{self.folder}/{name}")
 
     def save(self, **tables: DataFrame) -> None:
         """Write the tables under their names."""
         self._schemas.update({name: rows.schema for name, rows in tables.items()})
         writes = (partial(rows.write.parquet, f"{self.folder}/{name}") for name, rows in tables.items())
-        run_together(self._spark, *writes)
+        run_together(self.spark, *writes)
 
 
 @contextmanager

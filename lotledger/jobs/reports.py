@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from lotledger.distributed.ordered import OrderedGroups, Sum
 from lotledger.functions.assets import EXEMPT_ASSETS
-from lotledger.jobs.outputs import Outputs, new_run
+from lotledger.jobs.outputs import Outputs, new_run, run_together
 from lotledger.operators import gains, inventory, pricing, staking, statements, transactions
 from lotledger.schemas import STORED_PRICES
 from lotledger.sources.files import read_written_csv, write_csv
@@ -89,18 +89,20 @@ def save_tick_prices(ledger: DataFrame, ticks: DataFrame, asset_pairs: DataFrame
     """
     spark = ledger.sparkSession
     with new_run(spark, output) as run:
-        entries = pricing.entries_to_price(ledger)
-        priced = materialize(pricing.with_tick_prices(entries, pricing.first_ticks(ticks), asset_pairs))
+        priced = materialize(pricing.entry_prices_from_ticks(ledger, ticks, asset_pairs))
         prices = priced.select(*STORED_PRICES)
-        write_csv(prices, f"{run.folder}/prices.csv")
-        run.save(unpriced_entries=pricing.unpriced_entries(priced))
+        run_together(
+            spark,
+            lambda: write_csv(prices, f"{run.folder}/prices.csv"),
+            lambda: run.save(unpriced_entries=pricing.unpriced_entries(priced)),
+        )
     return read_written_csv(spark, f"{run.folder}/prices.csv", prices.schema)
 
 
 def save_candle_prices(ledger: DataFrame, candles: DataFrame, output: str) -> Outputs:
     """Price every entry from the nearest candle and save the `prices` in the layout of stored prices."""
     with new_run(ledger.sparkSession, output) as run:
-        run.save(prices=pricing.with_candle_prices(pricing.entries_to_price(ledger), candles).select(*STORED_PRICES))
+        run.save(prices=pricing.entry_prices_from_candles(ledger, candles).select(*STORED_PRICES))
     return run
 
 

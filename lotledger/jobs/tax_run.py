@@ -18,9 +18,9 @@ from lotledger.jobs.outputs import Outputs, new_run, run_together
 from lotledger.operators import audits, gains, inventory, lots, pricing, staking, transactions
 from lotledger.operators.strategies import LotStrategy, allocate
 from lotledger.schemas import LEDGER, PRICE_KEY, STORED_PRICES, require
-from lotledger.sources.files import read_input
+from lotledger.sources.files import read_input, write_csv
 from lotledger.sources.scratch import materialize
-from lotledger.sources.store import SavedTable
+from lotledger.sources.store import SavedTable, Versions
 from lotledger.sources.uploads import LEDGER_FILE, PRICES_FILE, bad_lines, good_lines, parse_uploads
 
 
@@ -111,13 +111,13 @@ def run_taxes_on_ticks(
     The prices are saved first, as the table `<output>/prices`. A later run, after a stop or with a longer ledger, keeps
     them and looks up only what is still missing.
     """
-    wanted = pricing.entries_to_price(require(ledger, LEDGER, "ledger"))
+    wanted = require(ledger, LEDGER, "ledger").select(*pricing.ENTRY_KEY)
     spark = ledger.sparkSession
     saved = SavedTable(spark, f"{output}/prices", pricing.ENTRY_KEY)
     with new_run(spark, output) as run:
         if saved.exists():
             wanted = materialize(lacking(wanted, saved.read().where("price IS NOT NULL"), PRICE_KEY))
-        found = materialize(pricing.with_tick_prices(wanted, pricing.first_ticks(ticks), asset_pairs))
+        found = materialize(pricing.entry_prices_from_ticks(wanted, ticks, asset_pairs))
         run_together(
             spark,
             lambda: saved.merge(found.select(*STORED_PRICES)),
@@ -127,6 +127,15 @@ def run_taxes_on_ticks(
     return run
 
 
+def export_results_csv(run: Outputs, output: str) -> str:
+    """Publish a run's three results as CSV, ordered by account and by refid or asset, and return their folder."""
+    with Versions(run.spark, output).publish() as folder:
+        for name in ("cost_report", "realized_gains", "staking_rewards"):
+            rows = run[name]
+            write_csv(rows.orderBy(*rows.columns[:2]), f"{folder}/{name}.csv")
+    return folder
+
+
 def summary(run: Outputs, ledger: DataFrame) -> DataFrame:
     """What a run saved for each account of the ledger."""
     counted = stack(

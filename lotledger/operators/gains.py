@@ -27,6 +27,7 @@ ASSET_SOLD = ("account_id", "asset_sell")
 
 # Money of one match, for use on the rows of `taxable_matches`.
 PROCEEDS = worth("sale.amount_buy", "sale.price_buy")
+SALE_FEE = worth("sale.fee", "sale.fee_price")
 BASIS = worth("quantity", "lot.price_buy")
 SHARE_OF_SALE = ratio("quantity", "sale.quantity")
 FEE_OF_UNITS_TAKEN = f"{worth('lot.fee', 'lot.fee_price')} * {ratio('quantity', 'lot.quantity')}"
@@ -36,6 +37,11 @@ _COST_FACTORS = ("amount_buy", "price_buy", "fee", "fee_price")
 _FULLY_PRICED = " AND ".join(f"{factor} IS NOT NULL" for factor in _COST_FACTORS)
 
 
+def is_taxable_sale(exempt: Sequence[str]) -> str:
+    """Whether a transaction sells something other than the exempt assets."""
+    return f"asset_sell IS NOT NULL AND NOT {is_one_of('asset_sell', exempt)}"
+
+
 def taxable_movements(priced: DataFrame, exempt: Sequence[str] = EXEMPT_ASSETS, carry: Sequence[str] = ()) -> DataFrame:
     """The movements of transactions `with_cost_prices`, without the books of exempt assets."""
     require(priced, _COST_FACTORS, "priced transactions")
@@ -161,7 +167,7 @@ def gains_from_report(
 ) -> DataFrame:
     """The `realized_gains` of a cost report, whatever strategy matched its lots."""
     require(report, [*INVENTORY_COLUMNS, "price_buy", "fee_price_buy", "price_sell", "fee_sell"], "cost report")
-    sales = report.where(f"asset_sell IS NOT NULL AND NOT {is_one_of('asset_sell', exempt)}")
+    sales = report.where(is_taxable_sale(exempt))
     if arithmetic == "corrected":
         sizes = report.selectExpr("account_id", "refid AS refid_foundings", "amount_buy AS lot_size").distinct()
         sales = lookup(sales, sizes, ["account_id", "refid_foundings"])

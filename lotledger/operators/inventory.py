@@ -46,7 +46,9 @@ def _fund_as_allocated(
     return stack(rows, lacking(transactions, takes, TRADE))
 
 
-def _fund(transactions: DataFrame, allocations: DataFrame | None, of_lot: Sequence[str] = (), **costs: str) -> DataFrame:
+def _fund(
+    transactions: DataFrame, allocations: DataFrame | None, of_lot: Sequence[str] = (), **costs: str
+) -> DataFrame:
     """The inventory, with the columns `of_lot` in the struct `lot`, and with `costs` and their `_agg` per sale."""
     require(transactions, TRANSACTION_COLUMNS, "transactions")
     if allocations is None:

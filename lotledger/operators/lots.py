@@ -60,8 +60,7 @@ def matched_books(moves: DataFrame, sale_only: Sequence[str] = ()) -> OrderedGro
 
     A match has a `sale` and a `lot`, as structs of their refid, time, quantity and carried columns, and the `quantity`
     taken. Lots leave out the `sale_only` columns. A disposal that found no lot and a lot that was never touched each
-    appear once, with the other side and the quantity null. `start`, `sale_start` and `lot_start` are positions on the
-    book's axis.
+    appear once, with the other side and the quantity null. The positions on the book's axis are those of `overlaps`.
     """
     described = [column for column in moves.columns if column not in (*BOOK, "side")]
     packed = moves.select(
@@ -79,8 +78,7 @@ def matched_books(moves: DataFrame, sale_only: Sequence[str] = ()) -> OrderedGro
     )
     axis_order = ("roughly", "start", "side", "refid")
     pieces = overlaps(intervals.keep(*axis_order, "stop", "lot", "sale").reordered(axis_order), "sale", "lot")
-    matches = pieces.where("lot IS NOT NULL OR start = stop").derive(quantity=f"cast(overlap AS {QUANTITY})")
-    return matches.keep("sale", "lot", "quantity", "start", "sale_start", "lot_start")
+    return pieces.where("lot IS NOT NULL OR start = stop").derive(quantity=f"cast(overlap AS {QUANTITY})")
 
 
 def match_oldest_first(moves: DataFrame) -> DataFrame:
@@ -129,6 +127,12 @@ def shortfalls(moves: DataFrame) -> DataFrame:
     )
 
 
+def missing_opening_lots(moves: DataFrame) -> DataFrame:
+    """For each book with shortfalls, the smallest lot that would fund them all, and the time that it must precede."""
+    books = shortfalls(moves).groupBy(*BOOK)
+    return books.agg(*named(quantity="sum(shortfall)", needed_before="min(time)", disposals="count(*)"))
+
+
 def lot_balances(matches: DataFrame) -> DataFrame:
     """How much of every lot was consumed, by how many disposals, and when it was used up."""
     lots = matches.where("lot IS NOT NULL").groupBy(

@@ -68,11 +68,6 @@ def value_transactions(transactions: DataFrame, book: DataFrame) -> DataFrame:
     )
 
 
-def entries_to_price(ledger: DataFrame) -> DataFrame:
-    """What needs a price: every distinct refid, time and asset of an account, settled or not."""
-    return require(ledger, ENTRY_KEY, "ledger").select(*ENTRY_KEY).distinct()
-
-
 def price_keys(ledger: DataFrame) -> DataFrame:
     """The distinct accounts, assets and times of the entries that have all three."""
     return ledger.select(*PRICE_KEY).dropna().distinct()
@@ -80,6 +75,7 @@ def price_keys(ledger: DataFrame) -> DataFrame:
 
 def first_ticks(ticks: DataFrame) -> DataFrame:
     """The earliest trade of each pair and minute. It stays small however dense the market is."""
+    require(ticks, ["pair", "time", "id", "price"], "ticks")
     minutes = ticks.groupBy("pair", *named(minute_epoch=minute_epoch("time")))
     earliest = minutes.agg(*named(tick="min(struct(time, id, price))"))
     return earliest.select("pair", "minute_epoch", "tick.id", "tick.time", "tick.price")
@@ -124,6 +120,17 @@ def with_candle_prices(rows: DataFrame, candles: DataFrame) -> DataFrame:
     return priced.select(*rows.columns, "price", "time_delta", "time_nearest")
 
 
+def entry_prices_from_ticks(ledger: DataFrame, ticks: DataFrame, asset_pairs: DataFrame) -> DataFrame:
+    """Every distinct refid, time and asset of an account, settled or not, `with_tick_prices`."""
+    entries = require(ledger, ENTRY_KEY, "ledger").select(*ENTRY_KEY)
+    return with_tick_prices(entries, first_ticks(ticks), asset_pairs).distinct()
+
+
+def entry_prices_from_candles(ledger: DataFrame, candles: DataFrame) -> DataFrame:
+    """Every distinct refid, time and asset of an account, settled or not, `with_candle_prices`."""
+    return with_candle_prices(require(ledger, ENTRY_KEY, "ledger").select(*ENTRY_KEY), candles).distinct()
+
+
 def unpriced_entries(tick_priced: DataFrame) -> DataFrame:
     """The entries for which `with_tick_prices` found no price, and why."""
     return tick_priced.where("price IS NULL").select(*ENTRY_KEY, "reason")

@@ -6,18 +6,20 @@ from pyspark.sql import DataFrame
 
 from lotledger.distributed.ordered import OrderedGroups, Rows, Sum
 from lotledger.functions.assets import EXEMPT_ASSETS
-from lotledger.functions.columns import derive, is_one_of, named, stack
-from lotledger.functions.money import HALF_CENT, denoised, ratio, total, worth
-from lotledger.operators.gains import BASIS, disposal_gains, taxable_matches, taxable_movements
+from lotledger.functions.columns import derive, named, stack
+from lotledger.functions.money import HALF_CENT, denoised, total, worth
+from lotledger.operators.gains import BASIS, FEE_OF_UNITS_TAKEN, PROCEEDS, SALE_FEE, SHARE_OF_SALE, is_taxable_sale
 from lotledger.operators.pricing import with_prices
-from lotledger.operators.strategies import HIGHEST_COST_FIRST, NEWEST_FIRST, allocate, average_cost
-from lotledger.schemas import TRADE
+from lotledger.schemas import QUANTITY, TRADE
 
 ACCOUNT_YEAR = ("account_id", "tax_year")
 LONG_TERM = "INTERVAL 365 DAYS"
 
+_TERM = f"CASE WHEN lot IS NULL THEN 'unfunded' WHEN sale.time > lot.time + {LONG_TERM} THEN 'long' ELSE 'short' END"
 
-def _with_year(rows: DataFrame) -> DataFrame:
+
+def with_year(rows: DataFrame) -> DataFrame:
+    """Add the `tax_year` of each row's time."""
     return derive(rows, tax_year="year(time)")
 
 
@@ -27,7 +29,7 @@ def annual_statements(sales: DataFrame, rewards: DataFrame) -> DataFrame:
         sales.select("account_id", "time", "proceeds", "net_gain"),
         rewards.where("time IS NOT NULL").select("account_id", "time", "reward_price"),
     )
-    years = _with_year(events).groupBy(*ACCOUNT_YEAR)
+    years = with_year(events).groupBy(*ACCOUNT_YEAR)
     return years.agg(
         *named(
             disposals="count(net_gain)",
@@ -58,44 +60,48 @@ def carry_losses_forward(statements: DataFrame) -> DataFrame:
     )
 
 
-def gains_by_holding_period(matches: DataFrame) -> DataFrame:
-    """Split each year's gains before fees into short-term, long-term and unfunded."""
-    terms = {"short": f"sale.time <= lot.time + {LONG_TERM}", "long": f"sale.time > lot.time + {LONG_TERM}"}
-    held = {
-        f"{term}_term": f"""struct('{term}' AS term, count_if({test}) AS pieces,
-            {total(f"if({test}, quantity, NULL)")} AS units, {total(f"if({test}, {BASIS}, NULL)")} AS cost)"""
-        for term, test in terms.items()
-    }
-    unfunded = """struct('unfunded' AS term, 1L AS pieces,
-        quantity_sold - short_term.units - long_term.units AS units, 0D AS cost)"""
-    pieces = _with_year(disposal_gains(matches, **held)).selectExpr(
-        *ACCOUNT_YEAR, "proceeds", "quantity_sold", f"inline(array(short_term, long_term, {unfunded}))"
-    )
-    shares = derive(pieces.where("units > 0"), received=f"proceeds * {ratio('units', 'quantity_sold')}")
-    return shares.groupBy(*ACCOUNT_YEAR, "term").agg(
-        *named(pieces="sum(pieces)", proceeds="sum(received)", basis="sum(cost)", gain="sum(received - cost)")
+def tax_lot_lines(matches: DataFrame) -> DataFrame:
+    """The lines of a tax form: one per sale and lot, and one for a sale's unfunded rest.
+
+    A line gets the sale's proceeds and fee by its share of the quantity, so a sale's lines add up to its net gain.
+    """
+    unfunded = f"""cast(
+        CASE WHEN lot IS NULL THEN sale.quantity
+             WHEN start + quantity = sale_stop THEN sale.quantity - (sale_stop - sale_start)
+        END AS {QUANTITY})"""
+    both = f"inline(array(struct(lot, quantity), struct(NULL AS lot, {unfunded} AS quantity)))"
+    lines = matches.selectExpr("account_id", "asset", "sale", both).where("quantity > 0")
+    return lines.select(
+        "account_id",
+        *named(
+            tax_year="year(sale.time)",
+            refid="sale.refid",
+            refid_foundings="lot.refid",
+            asset_sell="asset",
+            quantity="quantity",
+            acquired_at="lot.time",
+            sold_at="sale.time",
+            term=_TERM,
+            proceeds=f"coalesce({PROCEEDS}, 0) * {SHARE_OF_SALE}",
+            basis=f"coalesce({BASIS}, 0)",
+            fees=f"coalesce({SALE_FEE}, 0) * {SHARE_OF_SALE} + coalesce({FEE_OF_UNITS_TAKEN}, 0)",
+            gain="proceeds - basis - fees",
+        ),
     )
 
 
-def compare_strategies(priced: DataFrame, exempt: Sequence[str] = EXEMPT_ASSETS) -> DataFrame:
-    """Each year's proceeds and its basis under oldest first, newest first, highest cost first and average cost."""
-    moves = taxable_movements(priced, exempt, ["price_buy AS price"])
-    sale = ("account_id", "time")
-    cost = worth("quantity", "lot_price")
-    costs = stack(
-        disposal_gains(taxable_matches(priced, exempt)).selectExpr(*sale, "proceeds", "basis AS basis_fifo"),
-        allocate(moves, NEWEST_FIRST).selectExpr(*sale, f"{cost} AS basis_lifo"),
-        allocate(moves, HIGHEST_COST_FIRST).selectExpr(*sale, f"{cost} AS basis_highest"),
-        average_cost(moves).selectExpr(*sale, "basis AS basis_average"),
+def gains_by_holding_period(matches: DataFrame) -> DataFrame:
+    """Split each year's gains before fees into short-term, long-term and unfunded."""
+    terms = tax_lot_lines(matches).groupBy(*ACCOUNT_YEAR, "term")
+    return terms.agg(
+        *named(pieces="count(*)", proceeds="sum(proceeds)", basis="sum(basis)", gain="sum(proceeds - basis)")
     )
-    sums = {column: total(column) for column in costs.columns if column not in sale}
-    return _with_year(costs).groupBy(*ACCOUNT_YEAR).agg(*named(**sums))
 
 
 def gains_cube(sales: DataFrame) -> DataFrame:
     """Gains over all accounts by year and asset, by either alone, and in total."""
     sums = named(proceeds="sum(proceeds)", net_gain="sum(net_gain)")
-    accounts = _with_year(sales).groupBy(*ACCOUNT_YEAR, "asset_sell").agg(*named(disposals="count(*)"), *sums)
+    accounts = with_year(sales).groupBy(*ACCOUNT_YEAR, "asset_sell").agg(*named(disposals="count(*)"), *sums)
     cube = accounts.cube("tax_year", "asset_sell").agg(
         *named(
             level="elt(int(grouping_id()) + 1, 'year_asset', 'year', 'asset', 'total')",
@@ -112,7 +118,7 @@ def top_accounts(sales: DataFrame, places: int = 10) -> DataFrame:
 
     Spark applies the rank filter in every partition before the shuffle, so a year never gathers all its accounts.
     """
-    results = _with_year(sales).groupBy(*ACCOUNT_YEAR).agg(*named(disposals="count(*)", net_gain="sum(net_gain)"))
+    results = with_year(sales).groupBy(*ACCOUNT_YEAR).agg(*named(disposals="count(*)", net_gain="sum(net_gain)"))
     rank = f"row_number() OVER (PARTITION BY tax_year ORDER BY round({denoised('net_gain')}, 2) DESC, account_id)"
     ranked = derive(results, position=rank).where(f"position <= {places}")
     return ranked.select("tax_year", "position", "account_id", "disposals", "net_gain")
@@ -121,7 +127,7 @@ def top_accounts(sales: DataFrame, places: int = 10) -> DataFrame:
 def fee_summary(transactions: DataFrame, book: DataFrame) -> DataFrame:
     """The fees and rebates of each account per year and fee asset."""
     charged = with_prices(transactions.where("fee != 0"), book, fee_price="fee_on")
-    years = _with_year(charged).groupBy(*ACCOUNT_YEAR, "fee_on")
+    years = with_year(charged).groupBy(*ACCOUNT_YEAR, "fee_on")
     return years.agg(
         *named(
             transactions="count(*)",
@@ -140,7 +146,7 @@ def restatements(old_sales: DataFrame, new_sales: DataFrame) -> DataFrame:
         new_sales.selectExpr("account_id", "time", "net_gain AS new"),
     )
     sums = named(old_disposals="count(old)", new_disposals="count(new)", old_gain=total("old"), new_gain=total("new"))
-    years = derive(_with_year(both).groupBy(*ACCOUNT_YEAR).agg(*sums), change="new_gain - old_gain")
+    years = derive(with_year(both).groupBy(*ACCOUNT_YEAR).agg(*sums), change="new_gain - old_gain")
     return years.where(f"old_disposals != new_disposals OR abs({denoised('change')}) > {HALF_CENT}")
 
 
@@ -152,8 +158,8 @@ def sample_disposals(
     Each disposal gets a lottery number from its key and the seed, so the draw does not depend on the order of rows.
     """
     stratum = ("tax_year", "asset_sell")
-    population = transactions.where(f"asset_sell IS NOT NULL AND NOT {is_one_of('asset_sell', exempt)}")
-    tickets = derive(_with_year(population), ticket=f"xxhash64({int(seed)}L, account_id, refid)")
+    population = transactions.where(is_taxable_sale(exempt))
+    tickets = derive(with_year(population), ticket=f"xxhash64({int(seed)}L, account_id, refid)")
     ranked = OrderedGroups.of(tickets, stratum, ["ticket", *TRADE]).scan(
         ahead=Sum("1", Rows.BEFORE), stratum_size=Sum("1", Rows.ALL)
     )

@@ -202,7 +202,7 @@ def allocate(moves: DataFrame, strategy: LotStrategy) -> DataFrame:
     if not books.is_cut:
         return chosen
     if not strategy.preference:
-        raise InputError(f"a book is too large for one task: give the strategy a preference or raise {BLOCK_ROWS_SETTING}")
+        raise InputError(f"a book is too large for a task: give the strategy a preference or set {BLOCK_ROWS_SETTING}")
     return chosen.unionByName(_match_large_books(books.large.drop(BLOCK), strategy).select(*columns))
 
 

@@ -59,7 +59,7 @@ def _claim_then(earlier: _Claim, later: _Claim) -> _Claim:
 
 def _replacement_units(priced: DataFrame, days: int, exempt: Sequence[str]) -> DataFrame:
     """Place each sale on its book's axis of purchased units: those it uses up, and those it claims as replacements."""
-    rest_of_lot = f"cast(lot_start + lot.quantity - start - quantity AS {QUANTITY})"
+    rest_of_lot = f"cast(lot_stop - start - quantity AS {QUANTITY})"
     sales = disposal_gains(
         taxable_matches(priced, exempt, [_PURCHASED]),
         used=total("if(lot.purchased, quantity, NULL)"),

@@ -15,8 +15,7 @@ def audit_overallocation(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_lot_timing(spark: SparkSession, folder: str) -> DataFrame:
     """Filed allocations whose lot is not strictly older than the sale."""
-    inputs = Inputs(spark, folder)
-    return audits.mistimed_allocations(inputs.filed_allocations)
+    return audits.mistimed_allocations(Inputs(spark, folder).filed_allocations)
 
 
 def audit_filed_against_fifo(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,8 +26,12 @@ def audit_filed_against_fifo(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_shortfall(spark: SparkSession, folder: str) -> DataFrame:
     """Disposals that earlier lots fund only partly or not at all."""
-    inputs = Inputs(spark, folder)
-    return lots.shortfalls(inputs.movements)
+    return lots.shortfalls(Inputs(spark, folder).movements)
+
+
+def missing_opening_lots(spark: SparkSession, folder: str) -> DataFrame:
+    """For each book that sold more than it held, the opening holding that its owner has to document."""
+    return lots.missing_opening_lots(Inputs(spark, folder).movements)
 
 
 def audit_missing_prices(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,23 +49,19 @@ def audit_price_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_timestamps(spark: SparkSession, folder: str, zone: str = "Europe/Berlin") -> DataFrame:
     """Entries whose minute is not exactly one instant if the ledger is read as wall-clock time in `zone`."""
-    inputs = Inputs(spark, folder)
-    return audits.unconvertible_times(inputs.ledger, zone)
+    return audits.unconvertible_times(Inputs(spark, folder).ledger, zone)
 
 
 def audit_trade_legs(spark: SparkSession, folder: str) -> DataFrame:
     """Trades where pairing hides something: legs at different times, or a fee that is lost."""
-    inputs = Inputs(spark, folder)
-    return transactions.hidden_by_pairing(transactions.pair_legs(inputs.ledger))
+    return transactions.hidden_by_pairing(transactions.pair_legs(Inputs(spark, folder).ledger))
 
 
 def audit_balances(spark: SparkSession, folder: str) -> DataFrame:
     """Entries whose stated balance points to missing or altered history."""
-    inputs = Inputs(spark, folder)
-    return audits.unexplained_balances(inputs.ledger)
+    return audits.unexplained_balances(Inputs(spark, folder).ledger)
 
 
 def disposal_audit_sample(spark: SparkSession, folder: str, seed: int = 0) -> DataFrame:
     """A repeatable random twentieth of the taxable disposals of every year and asset, for checking by hand."""
-    inputs = Inputs(spark, folder)
-    return statements.sample_disposals(inputs.transactions, seed)
+    return statements.sample_disposals(Inputs(spark, folder).transactions, seed)

@@ -11,14 +11,12 @@ from lotledger.sources.scratch import materialize
 
 def asset_movements(spark: SparkSession, folder: str) -> DataFrame:
     """Each book's lots and disposals in matching order, with the quantity held after each."""
-    inputs = Inputs(spark, folder)
-    return lots.stock_history(inputs.movements)
+    return lots.stock_history(Inputs(spark, folder).movements)
 
 
 def fifo_allocations(spark: SparkSession, folder: str) -> DataFrame:
     """Every disposal matched to the oldest remaining earlier lots of its asset."""
-    inputs = Inputs(spark, folder)
-    return lots.fifo_allocations(inputs.transactions)
+    return lots.fifo_allocations(Inputs(spark, folder).transactions)
 
 
 def fifo_inventory(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -29,8 +27,7 @@ def fifo_inventory(spark: SparkSession, folder: str, output: str | None = None)
 
 def lot_balances(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every lot was consumed and how much is still open."""
-    inputs = Inputs(spark, folder)
-    return lots.lot_balances(lots.match_oldest_first(inputs.movements))
+    return lots.lot_balances(lots.match_oldest_first(Inputs(spark, folder).movements))
 
 
 def fifo_with_withdrawals(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,20 +47,17 @@ def fifo_staking_folded(spark: SparkSession, folder: str) -> DataFrame:
 
 def custom_matcher_lifo(spark: SparkSession, folder: str, strategy: LotStrategy = NEWEST_FIRST) -> DataFrame:
     """The audited allocations of a plug-in matcher, by default one that takes the newest lot first."""
-    inputs = Inputs(spark, folder)
-    return strategies.allocate_audited(inputs.movements, strategy).drop("lot_price")
+    return strategies.allocate_audited(Inputs(spark, folder).movements, strategy).drop("lot_price")
 
 
 def highest_cost_allocations(spark: SparkSession, folder: str) -> DataFrame:
     """Every disposal matched to the most expensive lots available, which keeps realized gains low."""
-    inputs = Inputs(spark, folder)
-    return strategies.allocate(inputs.priced_movements, HIGHEST_COST_FIRST)
+    return strategies.allocate(Inputs(spark, folder).priced_movements, HIGHEST_COST_FIRST)
 
 
 def average_cost_basis(spark: SparkSession, folder: str) -> DataFrame:
     """Each disposal's basis at the moving average cost of its book."""
-    inputs = Inputs(spark, folder)
-    return strategies.average_cost(inputs.priced_movements)
+    return strategies.average_cost(Inputs(spark, folder).priced_movements)
 
 
 def year_end_lot_rollover(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

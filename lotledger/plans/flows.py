@@ -9,8 +9,7 @@ from lotledger.sources.scratch import materialize
 
 def funding_chain_depth(spark: SparkSession, folder: str) -> DataFrame:
     """Each transaction traced back through the lots that funded it, to the first inflows."""
-    inputs = Inputs(spark, folder)
-    return lineage.chain_depths(inputs.transactions)
+    return lineage.chain_depths(Inputs(spark, folder).transactions)
 
 
 def funding_origin_shares(spark: SparkSession, folder: str) -> DataFrame:
@@ -22,8 +21,7 @@ def funding_origin_shares(spark: SparkSession, folder: str) -> DataFrame:
 
 def transfer_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Coin withdrawals linked to the deposits that they became in other accounts."""
-    inputs = Inputs(spark, folder)
-    return transfers.match_transfers(inputs.ledger)
+    return transfers.match_transfers(Inputs(spark, folder).ledger)
 
 
 def linked_account_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,8 +15,7 @@ LEARN_BEFORE = datetime(2023, 1, 1)
 
 def approx_active_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """About how many accounts use each asset per month, per year and overall."""
-    inputs = Inputs(spark, folder)
-    return estimates.active_accounts(inputs.ledger)
+    return estimates.active_accounts(Inputs(spark, folder).ledger)
 
 
 def entry_type_model(
@@ -39,8 +38,7 @@ def price_gap_model(
 
 def account_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Accounts in four segments by how they use the exchange: buying, selling, swapping or receiving."""
-    inputs = Inputs(spark, folder)
-    return segments.segment_accounts(build_transactions(inputs.ledger))
+    return segments.segment_accounts(build_transactions(Inputs(spark, folder).ledger))
 
 
 def trade_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:

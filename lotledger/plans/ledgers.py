@@ -23,8 +23,7 @@ def ledger_csv_import(spark: SparkSession, folder: str, output: str | None = Non
 
 def export_file_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each uploaded file was usable, and how many of its lines were lost."""
-    inputs = Inputs(spark, folder)
-    return validate_uploads(inputs.uploads)
+    return validate_uploads(Inputs(spark, folder).uploads)
 
 
 def ledger_upsert(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -56,5 +55,4 @@ def rejected_refids(spark: SparkSession, folder: str) -> DataFrame:
 
 def leg_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Every buy leg beside every sell leg of its refid."""
-    inputs = Inputs(spark, folder)
-    return transactions.leg_pairs(inputs.ledger)
+    return transactions.leg_pairs(Inputs(spark, folder).ledger)

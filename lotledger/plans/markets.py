@@ -18,8 +18,7 @@ def candle_import(spark: SparkSession, folder: str, output: str | None = None) -
 
 def daily_candles(spark: SparkSession, folder: str) -> DataFrame:
     """One candle per asset and day, days without trades included."""
-    inputs = Inputs(spark, folder)
-    return market.daily_candles(inputs.candles)
+    return market.daily_candles(Inputs(spark, folder).candles)
 
 
 def tick_response_import(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -51,8 +50,7 @@ def tick_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 def tick_price_spikes(spark: SparkSession, folder: str) -> DataFrame:
     """Stray market prices that would distort a valuation."""
-    inputs = Inputs(spark, folder)
-    return market.price_spikes(inputs.ticks)
+    return market.price_spikes(Inputs(spark, folder).ticks)
 
 
 def execution_slippage(spark: SparkSession, folder: str) -> DataFrame:

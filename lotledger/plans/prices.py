@@ -9,7 +9,6 @@ from lotledger.operators.transactions import build_transactions
 from lotledger.plans.inputs import Inputs
 from lotledger.schemas import TRADE
 from lotledger.sources.responses import parse_responses, settle_requests
-from lotledger.sources.scratch import materialize
 
 
 def stored_prices_csv_import(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -64,9 +63,8 @@ def price_source_comparison(spark: SparkSession, folder: str) -> DataFrame:
 def approx_price_staleness(spark: SparkSession, folder: str) -> DataFrame:
     """Per asset, about how far in time the matched ticks and candles are from the entries that they price."""
     inputs = Inputs(spark, folder)
-    entries = materialize(pricing.entries_to_price(inputs.ledger).select("asset", "time"))
-    by_ticks = pricing.with_tick_prices(entries, inputs.first_ticks, inputs.asset_pairs)
-    return estimates.price_staleness(by_ticks, pricing.with_candle_prices(entries, inputs.candles))
+    by_ticks = pricing.entry_prices_from_ticks(inputs.ledger, inputs.ticks, inputs.asset_pairs)
+    return estimates.price_staleness(by_ticks, pricing.entry_prices_from_candles(inputs.ledger, inputs.candles))
 
 
 def request_prices(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from lotledger.distributed.joins import having
 from lotledger.functions.assets import EXEMPT_ASSETS
 from lotledger.jobs import reports
 from lotledger.jobs.maintenance import GainsStore
-from lotledger.operators import estimates, gains, inventory, lineage, staking, statements, wash_sales
+from lotledger.operators import bases, estimates, gains, inventory, lineage, staking, statements, wash_sales
 from lotledger.operators.revisions import apply_revisions
 from lotledger.operators.transactions import build_transactions
 from lotledger.plans.inputs import Inputs
@@ -40,8 +40,7 @@ def realized_gains(
 
 def realized_gains_corrected(spark: SparkSession, folder: str) -> DataFrame:
     """The gains per asset under corrected arithmetic, and their change from the default."""
-    inputs = Inputs(spark, folder)
-    return gains.compare_arithmetic(inputs.matches)
+    return gains.compare_arithmetic(Inputs(spark, folder).matches)
 
 
 def disposal_gains(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,32 +70,43 @@ def loss_carryforward(spark: SparkSession, folder: str) -> DataFrame:
 
 def gains_by_holding_period(spark: SparkSession, folder: str) -> DataFrame:
     """Each year's gains split into short-term, long-term and unfunded."""
-    inputs = Inputs(spark, folder)
-    return statements.gains_by_holding_period(inputs.matches)
+    return statements.gains_by_holding_period(Inputs(spark, folder).matches)
 
 
 def lot_strategy_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Each year's cost basis under four lot strategies."""
+    return bases.compare_strategies(Inputs(spark, folder).priced)
+
+
+def gains_at_paid_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Each year's net gain if lots bought with euros cost what was paid for them instead of their market value."""
+    return bases.gains_at_paid_prices(Inputs(spark, folder).priced)
+
+
+def gains_as_filed(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the lots that owners filed move each year's gain away from oldest-first matching."""
     inputs = Inputs(spark, folder)
-    return statements.compare_strategies(inputs.priced)
+    return bases.gains_as_filed(inputs.priced, inputs.filed_allocations)
+
+
+def tax_lot_statement(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of a tax form: dates, term, proceeds, basis, fees and gain for every sale and lot."""
+    return statements.tax_lot_lines(Inputs(spark, folder).matches)
 
 
 def gains_cube(spark: SparkSession, folder: str) -> DataFrame:
     """Gains over all accounts by year and asset, with subtotals and a grand total."""
-    inputs = Inputs(spark, folder)
-    return statements.gains_cube(inputs.sales)
+    return statements.gains_cube(Inputs(spark, folder).sales)
 
 
 def top_gain_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """Each tax year's ten accounts with the highest gains."""
-    inputs = Inputs(spark, folder)
-    return statements.top_accounts(inputs.sales)
+    return statements.top_accounts(Inputs(spark, folder).sales)
 
 
 def approx_gain_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """The approximate spread of gains per disposal, for each year and asset."""
-    inputs = Inputs(spark, folder)
-    return estimates.gain_quantiles(inputs.sales)
+    return estimates.gain_quantiles(Inputs(spark, folder).sales)
 
 
 def fee_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,20 +117,17 @@ def fee_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def wash_sale_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Sales at a loss where the same asset was bought within thirty days either way."""
-    inputs = Inputs(spark, folder)
-    return wash_sales.flag_wash_sales(inputs.priced)
+    return wash_sales.flag_wash_sales(Inputs(spark, folder).priced)
 
 
 def wash_sale_basis_adjustment(spark: SparkSession, folder: str) -> DataFrame:
     """Every taxable sale restated with wash-sale losses deferred into the repurchased lots."""
-    inputs = Inputs(spark, folder)
-    return wash_sales.defer_wash_losses(inputs.priced)
+    return wash_sales.defer_wash_losses(Inputs(spark, folder).priced)
 
 
 def carryover_basis_gains(spark: SparkSession, folder: str) -> DataFrame:
     """Gains when swaps between coins are not taxed but pass their cost on until a sale for euros."""
-    inputs = Inputs(spark, folder)
-    return lineage.carryover_gains(inputs.priced)
+    return lineage.carryover_gains(Inputs(spark, folder).priced)
 
 
 def gains_incremental_refresh(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

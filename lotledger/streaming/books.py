@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from lotledger.distributed.joins import having, lacking, lookup
+from lotledger.distributed.joins import having, lacking
 from lotledger.functions.columns import named
 from lotledger.jobs.outputs import run_together
 from lotledger.operators import lots
@@ -30,11 +30,11 @@ def follow_transactions(entries: DataFrame, output: str, every: str | None = Non
 
 def _repair(allocations: SavedTable, known: DataFrame, changed: DataFrame) -> None:
     """Rewrite the allocations that the `changed` refids can affect: in their books, from their earliest time on."""
-    withdrawn, added = having(known, changed, TRADE), accepted(changed)
-    touched = materialize(lots.movements(withdrawn.unionByName(added)))
-    books = touched.groupBy(*BOOK).agg(*named(since="min(time)"))
-    current = lots.movements(lacking(known, changed, TRADE).unionByName(added))
-    moves = materialize(lookup(current, books, BOOK).where("since IS NOT NULL"))
+    old, new = lots.movements(known), lots.movements(accepted(changed))
+    touched = materialize(having(old, changed, TRADE).unionByName(new))
+    books = materialize(touched.groupBy(*BOOK).agg(*named(since="min(time)")))
+    unchanged = lacking(old.join(books, list(BOOK)), changed, TRADE)
+    moves = materialize(unchanged.unionByName(new.join(books, list(BOOK))))
     redone = lots.allocations(lots.match_oldest_first(moves).where("sale.time >= sale.since"))
     affected = moves.where("time >= since").drop("since").unionByName(touched)
     allocations.merge(redone, clear=affected.where(lots.IS_DISPOSAL))
@@ -49,8 +49,11 @@ def follow_allocations(entries: DataFrame, output: str, every: str | None = None
 
     def apply(batch: DataFrame) -> None:
         changed = materialize(batch, spark)
+        if transactions.exists():
+            _repair(allocations, transactions.read(), changed)
+        else:
+            allocations.replace(lots.fifo_allocations(accepted(changed)))
         # The transactions are saved last, so a replayed batch still sees which of them it withdraws.
-        _repair(allocations, transactions.read(), changed)
         transactions.merge(accepted(changed), clear=changed.where("reason IS NOT NULL"))
 
     return LiveTable(start(paired, apply, output, every), allocations)

@@ -47,7 +47,8 @@ def arrow_table(schema: schemas.Schema, rows: Iterable[dict]) -> pa.Table:
         return Decimal(str(given)) if given is not None and schema[column].startswith("decimal") else given
 
     rows = list(rows)
-    return pa.table({name: pa.array([value(row, name) for row in rows], _ARROW_TYPES[kind]) for name, kind in schema.items()})
+    columns = [pa.array([value(row, name) for row in rows], _ARROW_TYPES[kind]) for name, kind in schema.items()]
+    return pa.table(columns, names=list(schema))
 
 
 def frame(spark: SparkSession, schema: schemas.Schema, rows: Iterable[dict]) -> DataFrame:

@@ -91,15 +91,17 @@ class OddTables:
     def revisions(self) -> list[dict]:
         """Corrections of some entries of two accounts, several per entry, and new entries."""
         revised = self.random.sample([row for row in self.ledger if row["account_id"] < 3], 30)
-        rows = [{**self.random.choice(revised), "fee": self.random.choice(FEES), "time": self._time()} for _ in range(60)]
+        pick = self.random.choice
+        rows = [{**pick(revised), "fee": pick(FEES), "time": self._time()} for _ in range(60)]
         rows += self._ledger(10, accounts=(1, 9))
-        return [{**row, "revision_id": -number, "received_at": self.random.choice(ANCHORS)} for number, row in enumerate(rows)]
+        return [{**row, "revision_id": -number, "received_at": pick(ANCHORS)} for number, row in enumerate(rows)]
 
     def _filed_allocations(self) -> list[dict]:
         refids = [row.get("refid") for row in self.ledger if row["account_id"] == 1][:60]
         pick = self.random.choice
+        quantities = ["-1", *AMOUNTS]
         claims = [
-            {"account_id": 1, "refid": pick(refids), "refid_foundings": pick(refids), "quantity": pick(["-1", *AMOUNTS])}
+            {"account_id": 1, "refid": pick(refids), "refid_foundings": pick(refids), "quantity": pick(quantities)}
             for _ in range(100)
         ]
         return self._damaged([{**claim, "time": self._time(), "time_founding": self._time()} for claim in claims])
@@ -138,7 +140,7 @@ class OddTables:
         for number in range(80):
             since = self._epoch_minute()
             trades = [
-                [pick(PRICES), pick(AMOUNTS), since + pick([0, 0.25, 7.5]), "s", "m", "", 2**60 + self.random.randrange(200)]
+                [pick(PRICES), pick(AMOUNTS), since + pick([0, 0.25, 7.5]), "s", "m", "", 2**60 + pick(range(200))]
                 for _ in range(pick([0, 1, 3, 3]))
             ]
             trades += pick([[]] * 8 + [[["x", "1", since, "b", "l", "", 1]], [["1", "1", since, "b", "l", ""]]])
@@ -154,7 +156,8 @@ class OddTables:
         rows = []
         for _ in range(60):
             line = ",".join([str(self._epoch_minute()), *(pick(PRICES) for _ in range(4)), pick(AMOUNTS), pick("123")])
-            rows.append({"path": pick(["a.csv", "b.csv", "z.csv"]), "line": pick([line] * 6 + ["", line + ",", "-" + line])})
+            versions = [line] * 6 + ["", line + ",", "-" + line]
+            rows.append({"path": pick(["a.csv", "b.csv", "z.csv"]), "line": pick(versions)})
         return rows
 
     def write(self, folder: Path) -> str:

@@ -78,7 +78,8 @@ def test_asof_join(spark, direction, allowed):
 
     def by_hand(row):
         near = [quote for quote in quotes if quote["key"] == row["key"] and allowed(quote["place"], row["place"])]
-        return min(near, key=lambda quote: (abs(quote["place"] - row["place"]), quote["place"]), default={}).get("place")
+        places = sorted(quote["place"] for quote in near)
+        return min(places, key=lambda place: abs(place - row["place"]), default=None)
 
     offered = frame(spark, SERIES, quotes).selectExpr("key", "place", "place AS matched")
     joined = asof_join(frame(spark, SERIES, rows), offered, ["key"], "place", direction)

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from lotledger import schemas
+from lotledger.functions.columns import derive
 from lotledger.models import anomalies, entry_types, price_gaps, segments
 from lotledger.operators import estimates, pricing, statements
 from lotledger.operators.transactions import build_transactions
@@ -62,7 +63,8 @@ def test_active_accounts_stay_close_for_many_accounts(spark):
 
 
 def test_gain_quantiles(spark, folder):
-    gains = by_key(folder, f"SELECT year(time), asset_sell, list(net_gain) FROM ({expected.sql('disposal_gains')}) GROUP BY ALL")
+    sales = expected.sql("disposal_gains")
+    gains = by_key(folder, f"SELECT year(time), asset_sell, list(net_gain) FROM ({sales}) GROUP BY ALL")
     rows = QUERIES["approx_gain_quantiles"](spark, folder).collect()
     assert {row[:2]: row.disposals for row in rows} == {key: len(values) for key, values in gains.items()}
     for row in rows:
@@ -114,7 +116,7 @@ def test_entry_types_beat_the_commonest_guess_without_seeing_the_answers(spark,
 
     later = "year(time) >= 2023"
     ledger = Inputs(spark, sample_tables).ledger
-    garbled = ledger.selectExpr(*(f"if({later}, reverse(type), type) AS type" if c == "type" else c for c in ledger.columns))
+    garbled = derive(ledger, type=f"if({later}, reverse(type), type)")
     with settings(spark, OTHER_LAYOUT):
         again = entry_types.restore_types(garbled, insights.LEARN_BEFORE, f"{output}-again")
     assert_same_rows(again.drop("label"), predicted.drop("label"))
@@ -176,7 +178,8 @@ def test_planted_booking_errors_rank_first(spark):
     entries += purchase("size", 500_000) + trade("unpriced", day(2), ("BBB", 1, None), ("CCC", None, None))
     prices = frame(spark, schemas.STORED_PRICES, [price(day(1), "ZEUR", 1), price(day(1), "AAA", 10)])
     trades = build_transactions(frame(spark, schemas.LEDGER, entries))
-    ranked = anomalies.score_trades(pricing.value_transactions(trades, pricing.price_book(prices))).sort("rank").collect()
+    valued = pricing.value_transactions(trades, pricing.price_book(prices))
+    ranked = anomalies.score_trades(valued).sort("rank").collect()
     assert [row.rank for row in ranked] == list(range(1, 305))
     assert all(row.refid == row.reason for row in ranked[:3])
     assert (ranked[-1].refid, ranked[-1].score, ranked[-1].reason) == ("unpriced", 0, None)

@@ -48,7 +48,8 @@ def test_no_window_spans_a_large_book(spark, inputs, plan):
 
 
 def test_reward_filters_reach_the_scans(inputs, plan):
-    pushed = re.findall(r"PushedFilters: .*", plan(staking.value_rewards(inputs.ledger, inputs.price_book), "formatted"))
+    rewards = staking.value_rewards(inputs.ledger, inputs.price_book)
+    pushed = re.findall(r"PushedFilters: .*", plan(rewards, "formatted"))
     assert len(pushed) == 2 and all("StringEndsWith(asset,.S)" in filters for filters in pushed)
 
 

@@ -47,7 +47,7 @@ def block_rows():
 def assert_equals_sql(name, results, folder):
     actual = results[name].result()
     stated = open_tables(folder).sql(expected.sql(name)).to_arrow_table()
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in stated.schema]
+    assert (actual.schema.names, actual.schema.types) == (stated.schema.names, stated.schema.types)
     assert stated.num_rows > 0
     assert_same_rows(actual, stated)
 

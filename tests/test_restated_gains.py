@@ -38,7 +38,8 @@ def events(kinds, seed):
 def tables(spark, history):
     entries, prices = [], []
     for event in history:
-        refid, time, coins, euros = str(event.day), day(event.day), ("AAA", event.units), ("ZEUR", event.units * event.price)
+        refid, time = str(event.day), day(event.day)
+        coins, euros = ("AAA", event.units), ("ZEUR", event.units * event.price)
         entries += {
             "buy": trade(refid, time, euros, coins, event.account),
             "sell": trade(refid, time, coins, euros, event.account),

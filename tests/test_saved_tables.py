@@ -109,7 +109,8 @@ def test_closing_resumes_without_the_history_of_closed_years(inputs, output):
 
 def test_an_export_is_ordered_and_takes_the_place_of_the_last(spark, output):
     def report(rows):
-        return spark.range(rows).selectExpr("id % 3 AS account_id", "md5(string(id)) AS refid", "'L' AS refid_foundings")
+        columns = ("id % 3 AS account_id", "md5(string(id)) AS refid", "'L' AS refid_foundings")
+        return spark.range(rows).selectExpr(*columns)
 
     reports.export_report_csv(report(50), output)
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):

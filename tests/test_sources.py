@@ -24,11 +24,12 @@ def parse_ledger_files(spark, *texts):
 
 
 def test_good_lines_keep_their_text_and_digits(spark):
+    leap_day = datetime(2020, 2, 29, 23, 59, 59, 1)
     lines = {
         line('"a,""b"" ü"'): ('a,"b" ü', day(0), 1),
         line(' x"y '): (' x"y ', day(0), 1),
         line("NaN", '""', '"NaN"'): ("NaN", None, None),
-        line('""', "2020-02-29 23:59:59.000001", "-0001.500000000000"): (None, datetime(2020, 2, 29, 23, 59, 59, 1), -1.5),
+        line('""', "2020-02-29 23:59:59.000001", "-0001.500000000000"): (None, leap_day, -1.5),
         line("\\", amount="999999999999.9999999999"): ("\\", day(0), Decimal("999999999999.9999999999")),
         line('"' + 'ab""' * 20_000 + '"'): ('ab"' * 20_000, day(0), 1),
     }
@@ -116,7 +117,8 @@ def test_csv_export_reads_back_exactly(spark, output):
 
 def test_price_files_take_their_account_from_their_name(spark, tmp_path):
     for account in (7, 8):
-        rows = ";refid;time;asset;price;time_delta;time_nearest\n0;R;2021-01-01 00:00:00;AAA;1e-05;3.0;\n1;S;;AAA;NaN;;\n"
+        header = ";refid;time;asset;price;time_delta;time_nearest\n"
+        rows = header + "0;R;2021-01-01 00:00:00;AAA;1e-05;3.0;\n1;S;;AAA;NaN;;\n"
         (tmp_path / f"{account}.csv").write_text(rows)
     account = "split_part(_metadata.file_name, '.', 1)"
     prices = files.read_csv(spark, str(tmp_path), schemas.STORED_PRICES, account, sep=";")
@@ -129,4 +131,5 @@ def test_price_files_take_their_account_from_their_name(spark, tmp_path):
 def test_two_assets_share_a_candle_file(spark, tmp_path):
     (tmp_path / "bars.csv").write_text("60,1,1,1,2,1,1\n60,1,1,1,3,1,5\r\nnot a candle\n")
     candles = files.read_candle_files(spark, dict.fromkeys(["AAA", "AAA.S"], str(tmp_path / "bars.csv")))
-    assert_same_rows(candles.select("asset", "timestamp", "close"), [("AAA", 60, 3), ("AAA.S", 60, 3), ("ZEUR", 1000, 1)])
+    closes = candles.select("asset", "timestamp", "close")
+    assert_same_rows(closes, [("AAA", 60, 3), ("AAA.S", 60, 3), ("ZEUR", 1000, 1)])

@@ -34,7 +34,8 @@ def ledger(spark, folder):
 
 @pytest.fixture(scope="module")
 def market(spark):
-    return frame(spark, schemas.TICKS, worked_example.TICKS), frame(spark, schemas.ASSET_PAIRS, worked_example.ASSET_PAIRS)
+    ticks = frame(spark, schemas.TICKS, worked_example.TICKS)
+    return ticks, frame(spark, schemas.ASSET_PAIRS, worked_example.ASSET_PAIRS)
 
 
 @pytest.fixture(scope="module")
@@ -123,7 +124,7 @@ def test_command_line_runs_on_csv_files(spark, ledger, market, folder, output, c
     prices_csv = f"{Versions(spark, str(folder / 'priced')).current()}/prices.csv"
     inputs = ["--ledger", str(folder / "ledger.csv"), "--prices", prices_csv]
     assert cli.main(["tax-run", *inputs, "--output", output, "--arithmetic", "corrected", "--csv"]) == 0
-    saved = Outputs.current(spark, output).folder
+    saved = Versions(spark, f"{output}/csv").current()
     assert saved in capsys.readouterr().out
     assert_same_rows(spark.read.csv(f"{saved}/realized_gains.csv", header=True).select("gain"), [("638.5",)])
 
