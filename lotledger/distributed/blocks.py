@@ -35,6 +35,14 @@ def broadcast_if_small(table: DataFrame, most_rows: int) -> DataFrame:
     return F.broadcast(table) if most_rows <= MAX_BROADCAST_ROWS else table
 
 
+def _cuts_passed(fewest: int, limit: int) -> str:
+    """How many of the sorted `_cuts` lie at or before `_position`, by bisection."""
+    middle = (fewest + limit) // 2
+    if middle == fewest:
+        return str(fewest)
+    return f"if(get(_cuts, {middle - 1}) <= _position, {_cuts_passed(middle, limit)}, {_cuts_passed(fewest, middle)})"
+
+
 @dataclass(frozen=True)
 class Cuts:
     """Where the large groups are cut. `table` has the first sort key and the number of each of their blocks."""
@@ -82,9 +90,8 @@ class Cuts:
             nodes = (
                 self.table.where(f"_number % {span} = 0")
                 .groupBy(*self.keys, *named(**{BLOCK: f"_number - {offset}"}))
-                .agg(*named(_cuts=f"collect_list(if({offset} > 0, _cut, NULL))"))
+                .agg(*named(_cuts=f"sort_array(collect_list(if({offset} > 0, _cut, NULL)))"))
             )
             rows = lookup(rows, broadcast_if_small(nodes, self.groups + self.blocks // span), [*self.keys, BLOCK])
-            passed = "coalesce(array_size(filter(_cuts, cut -> cut <= _position)), 0)"
-            rows = derive(rows, **{BLOCK: f"{BLOCK} + {span} * {passed}"}).drop("_cuts")
+            rows = derive(rows, **{BLOCK: f"{BLOCK} + {span} * {_cuts_passed(0, _SEARCH_FAN_OUT)}"}).drop("_cuts")
         return rows.drop("_position")

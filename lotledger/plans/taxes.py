@@ -135,7 +135,8 @@ def gains_incremental_refresh(spark: SparkSession, folder: str, output: str | No
     inputs = Inputs(spark, folder, output)
     store = GainsStore(spark, inputs.output)
     store.create(inputs.ledger, inputs.stored_prices)
-    store.refresh(apply_revisions(inputs.ledger, inputs.revisions), inputs.stored_prices, inputs.revisions)
+    revised = apply_revisions(having(inputs.ledger, inputs.revisions, ["account_id"]), inputs.revisions)
+    store.refresh(revised, inputs.stored_prices, inputs.revisions)
     return store.read()
 
 

@@ -5,6 +5,7 @@ than on the heap. A batch hands on the new value of each key that it touches, an
 nothing, so a batch that is replayed after a stop neither loses nor doubles rows.
 """
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -21,6 +22,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_starting = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -39,14 +41,15 @@ class LiveTable:
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Apply the state settings that the session leaves open. A query copies them when it starts."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
+    with _starting:
+        unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.unset(name)
+            spark.conf.set(name, _STATE_SETTINGS[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
 
 
 def start(changes: DataFrame, apply: Callable[[DataFrame], None], output: str, every: str | None) -> StreamingQuery:
