@@ -80,12 +80,8 @@ def _exact_total(term: str, priced: str) -> str:
     return f"if(count({term}) = count({priced}), try_sum(coalesce({term}, 0)), NULL)"
 
 
-def _distinct_sales(matches: DataFrame) -> DataFrame:
-    """The four amounts that default arithmetic adds up, once for each combination, and their `corrected_` sums.
-
-    Sales are compared by exact values: doubles would join sales that differ and part sales that are equal. Only an
-    amount too large to be exact is compared as a double.
-    """
+def _lot_sums(matches: DataFrame) -> DataFrame:
+    """Per sale, the cost and the fees of its lots, both as doubles and in exact units."""
     high, low = exact.weighted_units("fee_units", "quantity")
     pieces = derive(
         matches,
@@ -96,7 +92,7 @@ def _distinct_sales(matches: DataFrame) -> DataFrame:
         high=high,
         low=low,
     )
-    sums = _by_sale(pieces).agg(
+    return _by_sale(pieces).agg(
         *named(
             cost=total("cost"),
             fee_share=total("fee_share"),
@@ -107,8 +103,16 @@ def _distinct_sales(matches: DataFrame) -> DataFrame:
             first_lot="min(lot.time)",
         )
     )
+
+
+def _distinct_sales(matches: DataFrame) -> DataFrame:
+    """The four amounts that default arithmetic adds up, once for each combination, and their `corrected_` sums.
+
+    Sales are compared by exact values: doubles would join sales that differ and part sales that are equal. Only an
+    amount too large to be exact is compared as a double.
+    """
     sales = derive(
-        sums,
+        _lot_sums(matches),
         proceeds=worth("amount_buy", "price_buy"),
         sale_fee=worth("fee", "fee_price"),
         basis=f"if({_FULLY_PRICED}, cost, NULL)",

@@ -10,9 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from lotledger.distributed.intervals import overlaps
+from lotledger.distributed.joins import having, lookup
 from lotledger.distributed.ordered import Min, OrderedGroups, Rows, Sum
 from lotledger.functions.columns import derive, named, stack, struct
 from lotledger.schemas import BOOK, QUANTITY, TOTAL_QUANTITY, TRADE
+from lotledger.sources.scratch import materialize
 
 # 'disposal' sorts before 'lot', so a lot never funds a sale made at the same instant.
 MATCH_ORDER = ("time", "side", "refid")
@@ -161,3 +163,20 @@ def open_lots(moves: DataFrame) -> DataFrame:
     remaining = f"cast(least(quantity, acquired + quantity - consumed) AS {QUANTITY})"
     still_open = books.where(f"{IS_LOT} AND acquired + quantity > consumed")
     return derive(still_open, quantity=remaining).select(*moves.columns)
+
+
+def resume_books(moves: DataFrame, allocated: DataFrame, books: DataFrame) -> DataFrame:
+    """The movements needed to match `books` again from their time `since`, trusting what was `allocated` before it.
+
+    Lots are used up in order, so the last lot that was used tells which earlier ones are still open. The rest of a
+    book's history is only scanned, never sorted.
+    """
+    trusted = allocated.join(books, list(BOOK)).where("time < since")
+    trusted = derive(trusted, last_used="struct(time_founding AS time, refid_foundings AS refid)")
+    last_lots = materialize(trusted.groupBy(*BOOK).agg(*named(last_used="max(last_used)")))
+    usage = having(trusted, last_lots, last_lots.columns).groupBy(*last_lots.columns).agg(*named(used="sum(quantity)"))
+    needed = moves.join(materialize(lookup(books, usage, BOOK)), list(BOOK)).where(
+        f"time >= since OR {IS_LOT} AND (struct(time, refid) < last_used) IS NOT TRUE"
+    )
+    left = f"if({IS_LOT} AND struct(time, refid) = last_used, cast(quantity - used AS {QUANTITY}), quantity)"
+    return derive(needed, quantity=left).where("quantity > 0").select(*moves.columns)

@@ -22,6 +22,12 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return system.isFile(path)
 
 
+def size(spark: SparkSession, location: str) -> int:
+    """The bytes in a file or folder."""
+    system, path = _resolve(spark, location)
+    return system.getContentSummary(path).getLength()
+
+
 def children(spark: SparkSession, location: str) -> list[str]:
     """The names inside a folder, sorted; none if the folder is absent."""
     system, path = _resolve(spark, location)

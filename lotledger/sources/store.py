@@ -4,12 +4,13 @@ Every write goes to a new numbered folder and counts only once a marker file is
 leaves the previous result readable, and nothing is overwritten or deleted. A location has one writer at a time.
 """
 
+import math
 import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,13 +18,23 @@ from pyspark.sql.types import StructType
 
 from lotledger.distributed.joins import lookup
 from lotledger.errors import InputError
-from lotledger.functions.columns import derive, named
+from lotledger.functions.columns import derive, named, stack
 from lotledger.sources import filesystem
 
 MAX_PATCHES = 16
+# Older data is rewritten together with newer patches only if it is at most this many times their size.
+MAX_REWRITE_FACTOR = 4
 
 _MARKER = "_PUBLISHED"
-_FOLDER_NAME = re.compile(r"(?P<number>\d{10})-(?P<kind>full|patch)-\w+")
+_FOLDER_NAME = re.compile(r"(\d{10})-(?:full|since(\d+))-\w+")
+
+
+class Version(NamedTuple):
+    """A folder that stands for all writes from the number `since` up to its own. A full version has `since` 0."""
+
+    number: int
+    since: int
+    path: str
 
 
 @dataclass(frozen=True)
@@ -33,43 +44,47 @@ class Versions:
     spark: SparkSession
     location: str
 
-    def _folders(self) -> list[re.Match]:
-        names = filesystem.children(self.spark, self.location)
-        return [folder for folder in map(_FOLDER_NAME.fullmatch, names) if folder]
+    def _written(self) -> list[Version]:
+        names = filter(None, map(_FOLDER_NAME.fullmatch, filesystem.children(self.spark, self.location)))
+        return [Version(int(name[1]), int(name[2] or 0), f"{self.location}/{name[0]}") for name in names]
 
     @contextmanager
-    def publish(self, kind: str = "full") -> Iterator[str]:
+    def publish(self, since: int = 0) -> Iterator[str]:
         """Yield a new folder to write into. It becomes visible only if the block ends without an error."""
-        number = max((int(folder["number"]) for folder in self._folders()), default=0) + 1
+        number = max((version.number for version in self._written()), default=0) + 1
+        kind = f"since{since}" if since else "full"
         path = f"{self.location}/{number:010d}-{kind}-{uuid.uuid4().hex[:8]}"
         yield path
         filesystem.touch(self.spark, f"{path}/{_MARKER}")
 
-    def live(self) -> list[str]:
-        """The newest full version and the patches published after it, oldest first."""
-        paths: list[str] = []
-        for folder in reversed(self._folders()):
-            path = f"{self.location}/{folder.string}"
-            if filesystem.exists(self.spark, f"{path}/{_MARKER}"):
-                paths.insert(0, path)
-                if folder["kind"] == "full":
-                    break
-        return paths
+    def live(self) -> list[Version]:
+        """The published versions that no later one stands for: a full one, then any patches."""
+        live, covered_from = [], math.inf
+        for version in reversed(self._written()):
+            if version.number < covered_from and filesystem.exists(self.spark, f"{version.path}/{_MARKER}"):
+                live.insert(0, version)
+                covered_from = version.since
+        return live
+
+    def superseded(self) -> list[str]:
+        """The folders that no new reader will use, for whoever expires old data."""
+        live = self.live()
+        return [version.path for version in self._written() if live and version < live[-1] and version not in live]
 
     def current(self) -> str:
         """The folder of the newest full version."""
-        paths = self.live()
-        if not paths:
+        live = self.live()
+        if not live:
             raise InputError(f"nothing has been published at {self.location}")
-        return paths[0]
+        return live[0].path
 
 
 class SavedTable:
     """A Parquet table that can be replaced as a whole or by `keys`.
 
-    A merge writes only the rows that change, so its cost follows the change and not the table. Reads apply these
-    patches, and after `MAX_PATCHES` of them the table is written out in full again. Given a `schema`, a table that
-    was never written reads as empty.
+    A merge writes only the rows that change, as a patch that reads apply. Beyond `MAX_PATCHES`, the newest versions of
+    comparable size are rewritten as one, so the cost of merging follows the changes and not the table. Given a
+    `schema`, a table that was never written reads as empty.
     """
 
     def __init__(self, spark: SparkSession, location: str, keys: Sequence[str] = (), schema: StructType | None = None):
@@ -84,22 +99,12 @@ class SavedTable:
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not affect the returned DataFrame."""
+        self._schema = self._schema or self._spark.read.parquet(self._versions.current()).schema
         live = self._versions.live()
-        if not live and self._schema:
-            columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema.toNullable())
-            return self._spark.range(1).select(*columns).limit(0)
-        full, *patch_paths = live or [self._versions.current()]
-        rows = (self._spark.read.schema(self._schema) if self._schema else self._spark.read).parquet(full)
-        if not patch_paths:
-            return rows
-        reader = self._spark.read.schema(StructType(list(rows.schema)).add("_removed", "boolean"))
-        patches = reduce(
-            DataFrame.unionByName,
-            (derive(reader.parquet(path), _patch=str(number)) for number, path in enumerate(patch_paths)),
-        )
-        newest = patches.groupBy(*self._keys).agg(*named(_newest="max(_patch)"))
-        history = lookup(rows.unionByName(patches, allowMissingColumns=True), newest, self._keys)
-        return history.where("_patch <=> _newest AND _removed IS NULL").select(*rows.columns)
+        if live:
+            return self._combine(live).where("_removed IS NULL").drop("_removed")
+        columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema.toNullable())
+        return self._spark.range(1).select(*columns).limit(0)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return them as read back."""
@@ -117,10 +122,32 @@ class SavedTable:
         if not live:
             self.replace(rows)
             return
-        if clear is not None:
-            removals = derive(clear.select(*self._keys), _removed="true")
-            rows = rows.unionByName(removals, allowMissingColumns=True)
-        with self._versions.publish("patch") as path:
-            rows.write.parquet(path)
+        self._schema = self._schema or rows.schema
+        patch = rows if clear is None else stack(rows, derive(clear.select(*self._keys), _removed="true"))
+        with self._versions.publish(since=live[-1].number + 1) as path:
+            patch.write.parquet(path)
         if len(live) >= MAX_PATCHES:
+            self._compact()
+
+    def _combine(self, versions: Sequence[Version]) -> DataFrame:
+        """Each key's rows from the newest of the versions that has it. A `_removed` row only hides older ones."""
+        reader = self._spark.read.schema(StructType(list(self._schema)).add("_removed", "boolean"))
+        if len(versions) == 1:
+            return reader.parquet(versions[0].path)
+        if not self._keys:
+            raise InputError(f"the table at {self._versions.location} was updated by key, so name its keys")
+        history = stack(*(derive(reader.parquet(version.path), _since=str(version.since)) for version in versions))
+        newest = history.where("_since > 0").groupBy(*self._keys).agg(*named(_newest="max(_since)"))
+        return lookup(history, newest, self._keys).where("_since = coalesce(_newest, 0)").drop("_since", "_newest")
+
+    def _compact(self) -> None:
+        live = self._versions.live()
+        sizes = [filesystem.size(self._spark, version.path) for version in live]
+        first = len(live) - 2
+        while first > 0 and sizes[first - 1] <= MAX_REWRITE_FACTOR * sum(sizes[first:]):
+            first -= 1
+        if first == 0:
             self.replace(self.read())
+            return
+        with self._versions.publish(since=live[first].since) as path:
+            self._combine(live[first:]).write.parquet(path)

@@ -33,11 +33,10 @@ def _repair(allocations: SavedTable, known: DataFrame, changed: DataFrame) -> No
     old, new = lots.movements(known), lots.movements(accepted(changed))
     touched = materialize(having(old, changed, TRADE).unionByName(new))
     books = materialize(touched.groupBy(*BOOK).agg(*named(since="min(time)")))
-    unchanged = lacking(old.join(books, list(BOOK)), changed, TRADE)
-    moves = materialize(unchanged.unionByName(new.join(books, list(BOOK))))
-    redone = lots.allocations(lots.match_oldest_first(moves).where("sale.time >= sale.since"))
-    affected = moves.where("time >= since").drop("since").unionByName(touched)
-    allocations.merge(redone, clear=affected.where(lots.IS_DISPOSAL))
+    unchanged = lacking(lots.resume_books(old, allocations.read(), books), changed, TRADE)
+    moves = materialize(unchanged.unionByName(new))
+    redone = lots.allocations(lots.match_oldest_first(moves))
+    allocations.merge(redone, clear=moves.unionByName(touched).where(lots.IS_DISPOSAL))
 
 
 def follow_allocations(entries: DataFrame, output: str, every: str | None = None) -> LiveTable:

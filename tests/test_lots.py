@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from lotledger.errors import AuditError, InputError
 from lotledger.operators import lots, strategies
 from lotledger.operators.strategies import HIGHEST_COST_FIRST, NEWEST_FIRST, LotStrategy
+from lotledger.sources.scratch import materialize
 from tests import brute_force
 from tests.builders import MOVEMENTS, blocks_of, day, frame
 from tests.compare import assert_same_rows
@@ -112,6 +113,15 @@ def test_open_lots_stand_in_for_the_history(spark):
     assert_same_rows(lots.allocations(lots.match_oldest_first(resumed)), whole)
 
 
+def test_books_resume_from_their_earlier_allocations(spark):
+    moves = frame(spark, MOVEMENTS, hard_books())
+    whole = materialize(lots.allocations(lots.match_oldest_first(moves)))
+    since = "TIMESTAMP_NTZ '2021-01-01' + if(account_id IN (1, 3), 30, account_id % 5) * INTERVAL 1 DAY"
+    resumed = lots.resume_books(moves, whole, moves.selectExpr("account_id", "asset", f"{since} AS since").distinct())
+    assert resumed.where("account_id = 1").count() < moves.where("account_id = 1").count() - 50
+    assert_same_rows(lots.allocations(lots.match_oldest_first(resumed)), whole.where(f"time >= {since}"))
+
+
 def test_a_matcher_that_uses_a_later_lot_fails_the_audit(spark):
     looks_ahead = LotStrategy(lambda book_lots, disposals: [(disposals[0].refid, book_lots[-1].refid, 1)])
     with pytest.raises(AuditError, match="future_lot"):

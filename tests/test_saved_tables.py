@@ -42,6 +42,17 @@ def test_merges_replace_and_clear_whole_keys_and_are_compacted(spark, output, mo
         assert len(Versions(spark, output).live()) == 1 + patches
 
 
+def test_small_patches_are_compacted_without_rewriting_a_large_table(spark, output, monkeypatch):
+    monkeypatch.setattr(store, "MAX_PATCHES", 2)
+    table, versions = SavedTable(spark, output, ["key"]), Versions(spark, output)
+    table.replace(spark.range(50_000).selectExpr("string(id) AS key", "int(id) AS value"))
+    original = versions.current()
+    for key in "123":
+        table.merge(pairs(spark, ("0", -int(key))), clear=pairs(spark, (key, 0)))
+    assert_same_rows(table.read().where("value < 5"), [("0", -3), ("4", 4)])
+    assert (versions.current(), len(versions.live()), len(versions.superseded())) == (original, 2, 4)
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, output):
     table = SavedTable(spark, output, ["key"])
     table.replace(pairs(spark, ("a", 1)))

@@ -92,5 +92,5 @@ def test_a_late_lot_rewrites_only_later_sales_of_its_book(spark, tmp_path, outpu
     arrive("first", history(1) + history(2))
     repaired = arrive("late", [entry("LATE", day(3), "AAA", 1)])
     assert_same_rows(repaired, [(1, "X", "A"), (1, "Y", "LATE"), (2, "X", "A"), (2, "Y", "B")])
-    patch = spark.read.parquet(Versions(spark, f"{output}/allocations").live()[-1])
+    patch = spark.read.parquet(Versions(spark, f"{output}/allocations").live()[-1].path)
     assert_same_rows(patch.select("account_id", "refid").distinct(), [(1, "Y")])
