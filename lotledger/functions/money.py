@@ -20,4 +20,4 @@ def total(value: str) -> str:
 
 def denoised(value: str) -> str:
     """The amount without floating-point noise, for comparing with a threshold that it may hit exactly."""
-    return f"cast({value} AS decimal(38,8))"
+    return f"cast({value} AS decimal(38,10))"

@@ -1,27 +1,17 @@
 """Saving several tables as one result."""
 
-import contextvars
-from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from lotledger.distributed.threads import run_together
 from lotledger.sources.scratch import scratch_scope
 from lotledger.sources.store import Versions
 
 
-def run_together(spark: SparkSession, *steps: Callable) -> list:
-    """Run independent steps at the same time, so that the tail of one leaves no executors idle."""
-    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
-        inherit = inheritable_thread_target(spark)
-        running = [pool.submit(inherit(contextvars.copy_context().run), step) for step in steps]
-        return [step.result() for step in running]
-
-
 class Outputs:
     """The named Parquet tables of one run of a job."""
 

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from lotledger.distributed.ordered import OrderedGroups, Sum
+from lotledger.distributed.threads import run_together
 from lotledger.functions.assets import EXEMPT_ASSETS
-from lotledger.jobs.outputs import Outputs, new_run, run_together
+from lotledger.jobs.outputs import Outputs, new_run
 from lotledger.operators import gains, inventory, pricing, staking, statements, transactions
 from lotledger.schemas import STORED_PRICES
 from lotledger.sources.files import read_written_csv, write_csv
@@ -24,8 +25,11 @@ def save_transactions(ledger: DataFrame, output: str) -> Outputs:
     """Save the `transactions` and the `rejected_refids`."""
     with new_run(ledger.sparkSession, output) as run:
         paired = materialize(transactions.pair_legs(ledger))
-        rejected = transactions.rejected_refids(ledger, paired)
-        run.save(transactions=transactions.accepted(paired), rejected_refids=rejected)
+        run_together(
+            run.spark,
+            lambda: run.save(transactions=transactions.accepted(paired)),
+            lambda: run.save(rejected_refids=transactions.rejected_refids(ledger, paired)),
+        )
     return run
 
 
@@ -40,7 +44,9 @@ def save_inventory(ledger: DataFrame, output: str) -> Outputs:
 def save_price_book(stored_prices: DataFrame, output: str) -> Outputs:
     """Save the `price_book` and the `price_conflicts` that it leaves out."""
     with new_run(stored_prices.sparkSession, output) as run:
-        run.save(price_book=pricing.price_book(stored_prices), price_conflicts=pricing.price_conflicts(stored_prices))
+        ranges = materialize(pricing.price_ranges(stored_prices))
+        conflicts = pricing.conflicting_prices(stored_prices, ranges)
+        run.save(price_book=pricing.agreed_prices(ranges), price_conflicts=conflicts)
     return run
 
 

@@ -11,10 +11,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from lotledger.distributed.joins import lacking
+from lotledger.distributed.threads import run_together
 from lotledger.functions.assets import EXEMPT_ASSETS, STAKED_SUFFIX
 from lotledger.functions.columns import derive, named, stack
 from lotledger.functions.money import total
-from lotledger.jobs.outputs import Outputs, new_run, run_together
+from lotledger.jobs.outputs import Outputs, new_run
 from lotledger.operators import audits, gains, inventory, lots, pricing, staking, transactions
 from lotledger.operators.strategies import LotStrategy, allocate
 from lotledger.schemas import LEDGER, PRICE_KEY, STORED_PRICES, require
@@ -65,7 +66,7 @@ def _save_reports(run: Outputs, ledger: DataFrame, stored_prices: DataFrame, rul
         lambda: _save_costs(run, pricing.with_cost_prices(transactions.accepted(paired), book), rules),
         lambda: run.save(staking_rewards=staking.staking_rewards(ledger, book, rules.staked_suffix)),
         lambda: run.save(rejected_refids=transactions.rejected_refids(ledger, paired)),
-        lambda: run.save(price_conflicts=ranges.where("low < high").drop("time_nearest")),
+        lambda: run.save(price_conflicts=pricing.conflicting_prices(stored_prices, ranges)),
     )
 
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from lotledger.distributed.joins import having, lookup
+from lotledger.distributed.threads import run_together
 from lotledger.functions.assets import EXEMPT_ASSETS, is_euro
 from lotledger.functions.columns import derive, named, stack
 from lotledger.functions.money import ratio, total, worth
@@ -58,11 +59,13 @@ def compare_strategies(priced: DataFrame, exempt: Sequence[str] = EXEMPT_ASSETS)
     moves = taxable_movements(priced, exempt, ["price_buy AS price"])
     sale = ("account_id", "time")
     cost = worth("quantity", "lot_price")
-    costs = stack(
-        disposal_gains(taxable_matches(priced, exempt)).selectExpr(*sale, "proceeds", "basis AS basis_fifo"),
-        allocate(moves, NEWEST_FIRST).selectExpr(*sale, f"{cost} AS basis_lifo"),
-        allocate(moves, HIGHEST_COST_FIRST).selectExpr(*sale, f"{cost} AS basis_highest"),
-        average_cost(moves).selectExpr(*sale, "basis AS basis_average"),
+    parts = run_together(
+        priced.sparkSession,
+        lambda: disposal_gains(taxable_matches(priced, exempt)).selectExpr(*sale, "proceeds", "basis AS basis_fifo"),
+        lambda: allocate(moves, NEWEST_FIRST).selectExpr(*sale, f"{cost} AS basis_lifo"),
+        lambda: allocate(moves, HIGHEST_COST_FIRST).selectExpr(*sale, f"{cost} AS basis_highest"),
+        lambda: average_cost(moves).selectExpr(*sale, "basis AS basis_average"),
     )
+    costs = stack(*parts)
     sums = {column: total(column) for column in costs.columns if column not in sale}
     return with_year(costs).groupBy(*ACCOUNT_YEAR).agg(*named(**sums))

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 
 from lotledger.distributed.asof import asof_join
 from lotledger.distributed.joins import having, lacking, lookup
+from lotledger.distributed.threads import run_together
 from lotledger.functions.assets import is_base_currency
-from lotledger.functions.columns import derive, named
+from lotledger.functions.columns import derive, named, stack
 from lotledger.functions.money import ratio, worth
 from lotledger.functions.times import from_epoch, minute_epoch, whole_seconds
 from lotledger.operators.ledger import with_market
@@ -37,10 +38,16 @@ def price_book(stored_prices: DataFrame) -> DataFrame:
     return agreed_prices(price_ranges(stored_prices))
 
 
+def conflicting_prices(stored_prices: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The stored rows that disagree with another about a price, given their `price_ranges`."""
+    contested = materialize(ranges.where("low < high").select(*PRICE_KEY))
+    return having(stored_prices.where("price IS NOT NULL"), contested, PRICE_KEY)
+
+
 def price_conflicts(stored_prices: DataFrame) -> DataFrame:
     """The keys that have several distinct stored prices, with their number and range."""
-    keys = stored_prices.select(*PRICE_KEY, "price").dropna().distinct().groupBy(*PRICE_KEY)
-    return keys.agg(*named(prices="count(*)", low="min(price)", high="max(price)")).where("prices > 1")
+    keys = conflicting_prices(stored_prices, price_ranges(stored_prices)).groupBy(*PRICE_KEY)
+    return keys.agg(*named(prices="count(DISTINCT price)", low="min(price)", high="max(price)"))
 
 
 def with_prices(rows: DataFrame, book: DataFrame, **assets: str) -> DataFrame:
@@ -151,11 +158,14 @@ def compare_sources(
     """Per asset, how far the tick and the candle prices of ledger entries are from their positive stored prices."""
     stored = materialize(book.where("price > 0").selectExpr(*PRICE_KEY, "price AS stored_price"))
     used = materialize(having(stored, ledger, PRICE_KEY).drop("account_id"))
-    by_ticks = with_tick_prices(used, minute_ticks, asset_pairs).selectExpr("*", "'ticks' AS source")
-    by_candles = with_candle_prices(used, candles).selectExpr("*", "'candles' AS source")
+    quoted = run_together(
+        book.sparkSession,
+        lambda: derive(with_tick_prices(used, minute_ticks, asset_pairs), source="'ticks'"),
+        lambda: derive(with_candle_prices(used, candles), source="'candles'"),
+    )
     gap = "abs(price - stored_price)"
     deviations = (
-        by_ticks.unionByName(by_candles, allowMissingColumns=True)
+        stack(*quoted)
         .groupBy("asset", "source")
         .agg(
             *named(

@@ -21,7 +21,8 @@ def audit_lot_timing(spark: SparkSession, folder: str) -> DataFrame:
 def audit_filed_against_fifo(spark: SparkSession, folder: str) -> DataFrame:
     """Where the lots that owners filed differ from those that oldest-first matching demands."""
     inputs = Inputs(spark, folder)
-    return audits.differences_from(inputs.filed_allocations, lots.fifo_allocations(inputs.transactions))
+    filers = inputs.of_accounts_in(inputs.filed_allocations)
+    return audits.differences_from(inputs.filed_allocations, lots.fifo_allocations(filers.transactions))
 
 
 def audit_shortfall(spark: SparkSession, folder: str) -> DataFrame:

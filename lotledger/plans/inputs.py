@@ -5,6 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from lotledger import schemas
+from lotledger.distributed.joins import having
 from lotledger.jobs.reports import priced_transactions
 from lotledger.operators import gains, lots, pricing
 from lotledger.operators.transactions import build_transactions
@@ -17,7 +18,7 @@ class _Table(cached_property):
     """An input table as an attribute of `Inputs`, opened on first use."""
 
     def __init__(self, name: str, schema: schemas.Schema):
-        super().__init__(lambda inputs: read_table(inputs.spark, inputs.location(self), schema))
+        super().__init__(lambda inputs: inputs.read(self))
         self.name, self.schema = name, schema
 
 
@@ -35,10 +36,11 @@ class Inputs:
     candle_sources = _Table("candle_sources", schemas.CANDLE_SOURCES)
     asset_pairs = _Table("asset_pairs", schemas.ASSET_PAIRS)
 
-    def __init__(self, spark: SparkSession, folder: str, output: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str, output: str | None = None, accounts: DataFrame | None = None):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self._output = output
+        self._accounts = accounts
 
     @cached_property
     def output(self) -> str:
@@ -49,10 +51,21 @@ class Inputs:
         """Where a table lies, for example `inputs.location(Inputs.ledger)`."""
         return f"{self.folder}/{table.name}.parquet"
 
+    def read(self, table: _Table) -> DataFrame:
+        """A table as a batch."""
+        rows = read_table(self.spark, self.location(table), table.schema)
+        if self._accounts is None or "account_id" not in table.schema:
+            return rows
+        return having(rows, self._accounts, ["account_id"])
+
     def stream(self, table: _Table) -> DataFrame:
         """A table as a stream of its files."""
         return stream_table(self.spark, self.location(table), table.schema)
 
+    def of_accounts_in(self, rows: DataFrame) -> "Inputs":
+        """The same inputs without the accounts that do not occur in `rows`. No account's books depend on another's."""
+        return Inputs(self.spark, self.folder, self._output, materialize(rows.select("account_id").distinct()))
+
     @cached_property
     def transactions(self) -> DataFrame:
         """The ledger's transactions, computed once."""

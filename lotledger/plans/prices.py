@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lotledger.distributed.threads import run_together
 from lotledger.jobs import imports, reports
 from lotledger.jobs.maintenance import PriceStore
 from lotledger.operators import estimates, pricing
@@ -63,8 +64,12 @@ def price_source_comparison(spark: SparkSession, folder: str) -> DataFrame:
 def approx_price_staleness(spark: SparkSession, folder: str) -> DataFrame:
     """Per asset, about how far in time the matched ticks and candles are from the entries that they price."""
     inputs = Inputs(spark, folder)
-    by_ticks = pricing.entry_prices_from_ticks(inputs.ledger, inputs.ticks, inputs.asset_pairs)
-    return estimates.price_staleness(by_ticks, pricing.entry_prices_from_candles(inputs.ledger, inputs.candles))
+    by_ticks, by_candles = run_together(
+        spark,
+        lambda: pricing.entry_prices_from_ticks(inputs.ledger, inputs.ticks, inputs.asset_pairs),
+        lambda: pricing.entry_prices_from_candles(inputs.ledger, inputs.candles),
+    )
+    return estimates.price_staleness(by_ticks, by_candles)
 
 
 def request_prices(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -1,7 +1,9 @@
 WITH entries AS MATERIALIZED (
     SELECT *, row_number() OVER () AS entry_no,
            (balance - coalesce(amount, 0) + coalesce(fee, 0))::DECIMAL(32, 10) AS opening,
-           max(time) OVER (PARTITION BY account_id, asset ORDER BY time RANGE UNBOUNDED PRECEDING EXCLUDE GROUP) AS previous_time
+           max(time) OVER (
+               PARTITION BY account_id, asset ORDER BY time RANGE UNBOUNDED PRECEDING EXCLUDE GROUP
+           ) AS previous_time
     FROM ${legs}
     WHERE time IS NOT NULL AND asset IS NOT NULL AND balance IS NOT NULL
 )

@@ -7,7 +7,8 @@ links AS MATERIALIZED (
 ),
 flows AS (
     SELECT account_id, refid,
-           CASE WHEN t.asset_sell IS NULL THEN value_buy WHEN t.asset_sell IN ('ZEUR', 'EUR.HOLD') THEN -amount_sell END AS cost
+           CASE WHEN t.asset_sell IS NULL THEN value_buy
+               WHEN t.asset_sell IN ('ZEUR', 'EUR.HOLD') THEN -amount_sell END AS cost
     FROM trades t JOIN ${priced_transactions} p USING (account_id, refid)
     UNION ALL
     SELECT l.account_id, l.refid, sum(cost * share)

@@ -6,7 +6,9 @@ WITH traded AS (
     WHERE asset != 'ZEUR'
     GROUP BY ALL
 ),
-days AS (SELECT asset, unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day FROM traded GROUP BY asset)
+days AS (
+    SELECT asset, unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day FROM traded GROUP BY asset
+)
 SELECT * FROM traded
 UNION ALL
 SELECT d.asset, d.day, close, close, close, close, 0, 0, 0

@@ -7,11 +7,13 @@ WITH files AS (
     FROM export_files
 ),
 contents AS (
-    SELECT export_id, kind, names, count(*) FILTER (line_no > 1 AND line != '') AS lines FROM ${upload_lines} GROUP BY ALL
+    SELECT export_id, kind, names, count(*) FILTER (line_no > 1 AND line != '') AS lines
+    FROM ${upload_lines} GROUP BY ALL
 ),
 usable AS (SELECT export_id, kind, count(*) AS good FROM ${usable_upload_lines} GROUP BY ALL)
 SELECT export_id, kind, account_id,
-       CASE WHEN names IS NULL THEN 'missing' WHEN list_has_all(names, required) THEN 'ok' ELSE 'bad_header' END AS status,
+       CASE WHEN names IS NULL THEN 'missing' WHEN list_has_all(names, required) THEN 'ok'
+           ELSE 'bad_header' END AS status,
        CASE WHEN status = 'bad_header' THEN
            array_to_string([name FOR name IN list_sort(required) IF NOT list_contains(names, name)], ',')
        END AS missing_columns,

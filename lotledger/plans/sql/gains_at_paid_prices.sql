@@ -1,6 +1,7 @@
 WITH paid AS (
     SELECT r.account_id, r.refid,
-           sum(if(lot.asset_sell IN ('ZEUR', 'EUR.HOLD'), quantity / lot.amount_buy * -lot.amount_sell, sell_cost)) AS cost
+           sum(if(lot.asset_sell IN ('ZEUR', 'EUR.HOLD'), quantity / lot.amount_buy * -lot.amount_sell, sell_cost))
+               AS cost
     FROM ${cost_report} r
     JOIN ${trade_transactions} lot ON lot.account_id = r.account_id AND lot.refid = r.refid_foundings
     GROUP BY ALL

@@ -1,4 +1,6 @@
-WITH entries AS (SELECT *, date_trunc('month', time)::DATE AS month FROM ${legs} WHERE time IS NOT NULL AND asset IS NOT NULL),
+WITH entries AS (
+    SELECT *, date_trunc('month', time)::DATE AS month FROM ${legs} WHERE time IS NOT NULL AND asset IS NOT NULL
+),
 months AS (SELECT unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH))::DATE AS month_start FROM entries),
 holdings AS (
     SELECT account_id, asset, month_start, sum(coalesce(amount, 0) - coalesce(fee, 0)) AS holding
@@ -15,6 +17,7 @@ quoted AS (
     FROM holdings h LEFT JOIN asset_pairs p USING (asset) LEFT JOIN closes USING (pair, month_start)
 )
 SELECT account_id, month_start, count(*) FILTER (holding != 0) AS assets,
-       count(*) FILTER (holding != 0 AND price IS NULL) AS unpriced, coalesce(sum(holding::DOUBLE * price), 0) AS market_value
+       count(*) FILTER (holding != 0 AND price IS NULL) AS unpriced,
+       coalesce(sum(holding::DOUBLE * price), 0) AS market_value
 FROM quoted
 GROUP BY ALL

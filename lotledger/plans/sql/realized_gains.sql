@@ -1,6 +1,7 @@
 -- Products are compared as whole numbers of their last decimal. The lot fee, a quotient, is compared to 12 digits.
 WITH units AS (
-    SELECT *, replace(COLUMNS('^(amount_buy|price_buy|fee_buy|fee_price_buy|quantity|price_sell)$')::VARCHAR, '.', '')::HUGEINT AS 'whole_\1'
+    SELECT *, replace(COLUMNS('^(amount_buy|price_buy|fee_buy|fee_price_buy|quantity|price_sell)$')::VARCHAR, '.',
+           '')::HUGEINT AS 'whole_\1'
     FROM ${cost_report}
     WHERE asset_sell != 'ZEUR'
 ),

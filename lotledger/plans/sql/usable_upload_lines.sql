@@ -7,7 +7,8 @@ WITH cells AS (
 typed AS (
     SELECT *, if(name IN ('amount', 'fee', 'price', 'time_delta'), nullif(field, 'NaN'), field) AS text
     FROM cells
-    WHERE kind = 'ledger' AND name IN ('txid', 'refid', 'time', 'type', 'subtype', 'aclass', 'asset', 'amount', 'fee', 'balance')
+    WHERE kind = 'ledger' AND name IN ('txid', 'refid', 'time', 'type', 'subtype', 'aclass', 'asset', 'amount', 'fee',
+        'balance')
        OR kind = 'prices' AND name IN ('refid', 'time', 'asset', 'price', 'time_delta', 'time_nearest')
 )
 SELECT export_id, line_no, account_id, kind, map(list(name), list(text)) AS cell

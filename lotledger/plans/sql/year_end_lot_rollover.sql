@@ -1,4 +1,6 @@
-WITH years AS (SELECT unnest(generate_series(min(year(time)), max(year(time))))::INT AS tax_year FROM ${trade_transactions})
+WITH years AS (
+    SELECT unnest(generate_series(min(year(time)), max(year(time))))::INT AS tax_year FROM ${trade_transactions}
+)
 SELECT tax_year, l.account_id, l.refid, l.asset, l.time,
        (l.quantity - coalesce(sum(a.quantity) FILTER (year(a.time) <= tax_year), 0))::DECIMAL(22, 10) AS remaining
 FROM ${movements} l

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotledger.distributed.joins import having
+from lotledger.distributed.threads import run_together
 from lotledger.functions.assets import EXEMPT_ASSETS
 from lotledger.jobs import reports
 from lotledger.jobs.maintenance import GainsStore
@@ -12,7 +12,6 @@ from lotledger.operators import bases, estimates, gains, inventory, lineage, sta
 from lotledger.operators.revisions import apply_revisions
 from lotledger.operators.transactions import build_transactions
 from lotledger.plans.inputs import Inputs
-from lotledger.sources.scratch import materialize
 
 
 def cost_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -86,7 +85,7 @@ def gains_at_paid_prices(spark: SparkSession, folder: str) -> DataFrame:
 def gains_as_filed(spark: SparkSession, folder: str) -> DataFrame:
     """How far the lots that owners filed move each year's gain away from oldest-first matching."""
     inputs = Inputs(spark, folder)
-    return bases.gains_as_filed(inputs.priced, inputs.filed_allocations)
+    return bases.gains_as_filed(inputs.of_accounts_in(inputs.filed_allocations).priced, inputs.filed_allocations)
 
 
 def tax_lot_statement(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,7 +134,7 @@ def gains_incremental_refresh(spark: SparkSession, folder: str, output: str | No
     inputs = Inputs(spark, folder, output)
     store = GainsStore(spark, inputs.output)
     store.create(inputs.ledger, inputs.stored_prices)
-    revised = apply_revisions(having(inputs.ledger, inputs.revisions, ["account_id"]), inputs.revisions)
+    revised = apply_revisions(inputs.of_accounts_in(inputs.revisions).ledger, inputs.revisions)
     store.refresh(revised, inputs.stored_prices, inputs.revisions)
     return store.read()
 
@@ -143,10 +142,10 @@ def gains_incremental_refresh(spark: SparkSession, folder: str, output: str | No
 def gains_restatements(spark: SparkSession, folder: str) -> DataFrame:
     """The tax years whose declared result changes because of late or corrected entries."""
     inputs = Inputs(spark, folder)
-    accounts = materialize(inputs.revisions.select("account_id").distinct())
-    entries, prices = (having(rows, accounts, ["account_id"]) for rows in (inputs.ledger, inputs.stored_prices))
-    old, new = (
-        gains.disposal_gains(gains.taxable_matches(reports.priced_transactions(ledger, prices)))
-        for ledger in (entries, apply_revisions(entries, inputs.revisions))
-    )
-    return statements.restatements(old, new)
+    touched = inputs.of_accounts_in(inputs.revisions)
+
+    def revised_sales() -> DataFrame:
+        priced = reports.priced_transactions(apply_revisions(touched.ledger, inputs.revisions), touched.stored_prices)
+        return gains.disposal_gains(gains.taxable_matches(priced))
+
+    return statements.restatements(*run_together(spark, lambda: touched.sales, revised_sales))

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 
 from lotledger.distributed.joins import having, lacking
+from lotledger.distributed.threads import run_together
 from lotledger.functions.columns import named
-from lotledger.jobs.outputs import run_together
 from lotledger.operators import lots
 from lotledger.operators.transactions import accepted, pair_legs
 from lotledger.schemas import ALLOCATIONS, BOOK, TRADE, struct_type

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+from lotledger.distributed.threads import run_together
 from lotledger.functions.columns import derive, struct
-from lotledger.jobs.outputs import run_together
 from lotledger.operators.ledger import OPERATION
 from lotledger.schemas import ENTRY_COLUMNS
 from lotledger.sources.scratch import materialize

@@ -39,12 +39,16 @@ class LiveTable:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Apply the state settings that the session leaves open. A query copies them when it starts."""
+    wanted = dict(_STATE_SETTINGS)
+    if spark.sparkContext.master.startswith("local"):
+        # Every shuffle partition opens a state store, and Spark's default number is meant for a cluster.
+        wanted["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _starting:
-        unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+        unset = [name for name in wanted if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.set(name, _STATE_SETTINGS[name])
+            spark.conf.set(name, wanted[name])
         try:
             yield
         finally:
@@ -65,7 +69,7 @@ def start(changes: DataFrame, apply: Callable[[DataFrame], None], output: str, e
 
     writer = changes.writeStream.outputMode("update").foreachBatch(run_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _state_on_disk(spark):
+    with _state_settings(spark):
         return writer.option("checkpointLocation", f"{output}/checkpoint").start()
 
 
