@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from lotledger.distributed.copies import without_copies
 from lotledger.distributed.joins import lookup
 from lotledger.functions.assets import STAKED_SUFFIX, is_staked, unstaked
 from lotledger.functions.columns import derive, named
@@ -15,7 +16,7 @@ BALANCE_CHANGE = "(coalesce(amount, 0) - coalesce(fee, 0))"
 
 def distinct_entries(ledger: DataFrame) -> DataFrame:
     """The ledger's rows, with full copies counted once."""
-    return require(ledger, LEDGER, "ledger").select(*LEDGER).dropDuplicates()
+    return without_copies(require(ledger, LEDGER, "ledger").select(*LEDGER))
 
 
 def normalize(ledger: DataFrame) -> DataFrame:

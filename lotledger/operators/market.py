@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from lotledger.distributed.copies import without_copies
 from lotledger.distributed.joins import lookup
 from lotledger.distributed.ordered import OrderedGroups, Rows, Sum
 from lotledger.distributed.ranges import totals_around
@@ -22,7 +23,7 @@ _STRETCH = 1000
 
 def distinct_ticks(ticks: DataFrame) -> DataFrame:
     """Each market trade once. Works on a stream too."""
-    return ticks.select(*TICK_KEY, "time", "price", "volume").dropDuplicates()
+    return without_copies(ticks.select(*TICK_KEY, "time", "price", "volume"))
 
 
 def minute_candles(ticks: DataFrame) -> DataFrame:

@@ -32,4 +32,5 @@ def follow_uploads(uploads: DataFrame, output: str, every: str | None = None) ->
             spark, lambda: ledger.merge(_unpacked(new, "entry")), lambda: quarantine.merge(_unpacked(new, "fault"))
         )
 
-    return LiveTable(start(lines.dropDuplicates(), apply, output, every), ledger)
+    # Counting combines copies before the shuffle. A line that comes again later merely replaces itself.
+    return LiveTable(start(lines.groupBy("entry", "fault").count(), apply, output, every), ledger)

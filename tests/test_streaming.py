@@ -12,6 +12,7 @@ from lotledger.plans.catalog import QUERIES
 from lotledger.sources.store import SavedTable, Versions
 from lotledger.sources.tables import stream_table
 from lotledger.sources.uploads import LINE_KEY
+from lotledger.streaming.aggregates import follow_positions
 from lotledger.streaming.books import follow_allocations
 from tests.builders import day, entry, trade, write_table
 from tests.compare import assert_same_rows, open_tables
@@ -78,6 +79,28 @@ def test_bad_uploads_are_quarantined_once(spark, histories):
     assert_same_rows(quarantine.groupBy("export_id").count(), stated.fetchall())
 
 
+def test_a_flood_of_copies_is_thinned_before_it_reaches_the_state(spark, tmp_path, output):
+    flood = write_table(tmp_path / "entries.parquet", schemas.LEDGER, [entry("A", day(1), "AAA", 2)] * 50_000)
+    live = follow_positions(stream_table(spark, flood, schemas.LEDGER), output)
+    assert_same_rows(live.finish(), [(1, "AAA", 2, 1, day(1))])
+    operators = {operator.operatorName: operator for operator in live.query.recentProgress[0].stateOperators}
+    assert operators["dedupe"].customMetrics["numDroppedDuplicateRows"] < 10
+
+
+def test_a_stream_with_an_interval_keeps_running_from_an_empty_folder(spark, tmp_path, output):
+    (tmp_path / "entries").mkdir()
+    live = follow_positions(stream_table(spark, str(tmp_path / "entries"), schemas.LEDGER), output, every="1 second")
+    try:
+        assert live.table.read().isEmpty()
+        for holding, refid in enumerate("AB", start=1):
+            staged = Path(write_table(tmp_path / f"{refid}.parquet", schemas.LEDGER, [entry(refid, day(1), "AAA", 1)]))
+            staged.rename(tmp_path / "entries" / staged.name)
+            live.query.processAllAvailable()
+            assert_same_rows(live.table.read().select("holding"), [(holding,)])
+    finally:
+        live.query.stop()
+
+
 def test_a_late_lot_rewrites_only_later_sales_of_its_book(spark, tmp_path, output):
     def arrive(name, entries):
         write_table(tmp_path / "entries" / f"{name}.parquet", schemas.LEDGER, entries)
