@@ -30,12 +30,12 @@ def read_written_csv(spark: SparkSession, location: str, schema: StructType | st
 
 
 def read_csv(spark: SparkSession, location: str, schema: Schema, account: int | str = 0, **options: str) -> DataFrame:
-    """Read ledger exports or price files that share a header. Other columns, such as a row index, are ignored.
+    """Read ledger exports or price files, failing if their headers disagree. Other columns are ignored.
 
     Files without an `account_id` column get `account`: a number, or a SQL expression such as one over
     `_metadata.file_name`. `options` go to Spark's CSV reader.
     """
-    reader = spark.read.options(**{**_DIALECT, **options})
+    reader = spark.read.options(**{**_DIALECT, "enforceSchema": "false", **options})
     needed = [column for column in schema if column != "account_id"]
     texts = require(find_input(lambda: reader.csv(location)), needed, location)
     if "account_id" not in texts.columns:

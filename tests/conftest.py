@@ -16,6 +16,7 @@ def spark():
         {
             "spark.driver.memory": "8g",
             "spark.sql.shuffle.partitions": "4",
+            "spark.stage.maxConsecutiveAttempts": "100",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "OFF",

@@ -4,6 +4,7 @@ from datetime import datetime
 from decimal import Decimal
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from lotledger import schemas
 from lotledger.errors import InputError
@@ -128,6 +129,13 @@ def test_price_files_take_their_account_from_their_name(spark, tmp_path):
         files.read_csv(spark, str(tmp_path), schemas.LEDGER, sep=";")
 
 
+def test_files_with_swapped_columns_are_not_read_as_one(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(f"{HEADER}\n{line()}\n")
+    (tmp_path / "b.csv").write_text(f"{HEADER.replace('amount,fee', 'fee,amount')}\n{line()}\n")
+    with pytest.raises(Py4JJavaError, match="header does not conform"):
+        files.read_csv(spark, str(tmp_path), schemas.LEDGER).select("amount", "fee").collect()
+
+
 def test_two_assets_share_a_candle_file(spark, tmp_path):
     (tmp_path / "bars.csv").write_text("60,1,1,1,2,1,1\n60,1,1,1,3,1,5\r\nnot a candle\n")
     candles = files.read_candle_files(spark, dict.fromkeys(["AAA", "AAA.S"], str(tmp_path / "bars.csv")))
