@@ -22,6 +22,8 @@ DEFAULT_BLOCK_ROWS = 250_000
 MAX_BROADCAST_ROWS = 200_000
 
 _SAMPLES_PER_BLOCK = 32
+_FEWEST_SAMPLES_PER_BLOCK = 3
+_BLOCKS_PER_CORE = 4
 _SEARCH_FAN_OUT = 16
 
 
@@ -55,20 +57,26 @@ class Cuts:
     most_blocks: int
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Cuts | None":
-        """Measure the groups; None if each fits one block."""
-        size = block_rows(rows.sparkSession)
-        stride = min(size, _SAMPLES_PER_BLOCK)
-        sample = rows.sample(stride / size, seed=0)
-        if sample.groupBy(*keys).count().where(f"count > {stride}").isEmpty():
+    def find(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], spread: bool = True) -> "Cuts | None":
+        """Measure the groups; None if each fits one block.
+
+        With `spread`, blocks are made smaller where the large groups would otherwise leave cores idle.
+        """
+        spark = rows.sparkSession
+        per_block = min(block_rows(spark), _SAMPLES_PER_BLOCK)
+        sample = rows.sample(per_block / block_rows(spark), seed=0)
+        drawn = sample.groupBy(*keys).count().where(f"count > {per_block}").selectExpr("sum(count)").first()[0]
+        if drawn is None:
             return None
+        wanted_blocks = _BLOCKS_PER_CORE * spark.sparkContext.defaultParallelism if spread else 1
+        stride = min(per_block, max(_FEWEST_SAMPLES_PER_BLOCK, drawn // wanted_blocks))
         group = f"PARTITION BY {', '.join(keys)}"
         ranked = derive(
             sample.select(*keys, *named(_cut=struct(order))),
             _rank=f"row_number() OVER ({group} ORDER BY _cut) - 1",
             _drawn=f"count(*) OVER ({group})",
         )
-        chosen = ranked.where(f"_drawn > {stride} AND _rank % {stride} = 0")
+        chosen = ranked.where(f"_drawn > {per_block} AND _rank % {stride} = 0")
         table = materialize(chosen.selectExpr(*keys, "_cut", f"_rank div {stride} AS _number"))
         groups, blocks, most_blocks = table.selectExpr("count_if(_number = 0)", "count(*)", "max(_number) + 1").first()
         return cls(table, keys, order, groups, blocks, most_blocks) if groups else None

@@ -129,9 +129,9 @@ class OrderedGroups:
     blocks: int = 0
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], spread: bool = True) -> "OrderedGroups":
         """Measure the groups and cut the large ones. `rows` are read several times, so materialize costly ones."""
-        cuts = Cuts.find(rows, keys, order)
+        cuts = Cuts.find(rows, keys, order, spread)
         if cuts is None:
             return cls(rows, keys, order)
         small, large = cuts.separate(rows)

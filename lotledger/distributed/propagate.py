@@ -110,7 +110,8 @@ def _solve(terms: DataFrame, keys: Sequence[str], algebra: Algebra) -> DataFrame
     schema = terms.selectExpr(*identity, "parent", "weight", "value", "int(NULL) AS edges").schema
     passes = []
     while True:
-        groups = OrderedGroups.of(terms, [*keys, "shard"], ["time", "node", "parent"])
+        # Larger blocks leave fewer edges between blocks, and so fewer passes.
+        groups = OrderedGroups.of(terms, [*keys, "shard"], ["time", "node", "parent"], spread=False)
         swept = groups.mark_divided("divided", ["time", "node"]).map_blocks(partial(_sweep, algebra, identity), schema)
         if not groups.is_cut:
             break

@@ -45,6 +45,14 @@ def test_a_hot_key_is_cut_into_even_blocks_in_order(spark):
     assert all(earlier.last < later.first for earlier, later in pairwise(blocks))
 
 
+def test_a_key_of_few_blocks_is_still_spread_over_the_cores(spark):
+    rows = spark.range(30_000).selectExpr("0 AS key", "id AS place")
+    with blocks_of(spark, 10_000):
+        spread, compact = (OrderedGroups.of(rows, ["key"], ["place"], spread) for spread in (True, False))
+    assert compact.blocks <= 4
+    assert spread.blocks >= min(spark.sparkContext.defaultParallelism, 20)
+
+
 @pytest.mark.parametrize("block_rows", [None, 12], ids=["whole", "cut"])
 def test_running_values(spark, block_rows):
     covers = {
