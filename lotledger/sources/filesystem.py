@@ -10,6 +10,12 @@ def _resolve(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def uri(spark: SparkSession, location: str) -> str:
+    """A location in full, with its file system, as code outside Spark needs it."""
+    system, path = _resolve(spark, location)
+    return system.makeQualified(path).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at `location`."""
     system, path = _resolve(spark, location)
