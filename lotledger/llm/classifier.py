@@ -154,7 +154,7 @@ def describe(docs: DataFrame, settings: CoTraining = CoTraining()) -> DataFrame:
 
 
 def _fetch(described: DataFrame, chosen: DataFrame, most: int, seed: int) -> tuple[pa.Table, list[_Examples]]:
-    """Collect up to `most` of the distinct `chosen` rows, which hold a `key` and a `label`, as examples for each view."""
+    """Collect up to `most` of the distinct `chosen` rows, each a `key` with a `label`, as examples for each view."""
     sample = bounded_sample(materialize(chosen.distinct()), "key", most, seed)
     rows = described.select("key", "features").join(F.broadcast(sample), "key").distinct().toArrow()
     rows = rows.sort_by([(column, "ascending") for column in chosen.columns])

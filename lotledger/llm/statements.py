@@ -20,7 +20,8 @@ WITH docs AS (
     FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM docs)
 ), repeats AS (
     SELECT doc_id, count(DISTINCT place - back) AS repeat_words
-    FROM (SELECT * FROM windows WHERE place >= 5 QUALIFY count(*) OVER (PARTITION BY doc_id, five) > 1), range(5) r(back)
+    FROM (SELECT * FROM windows WHERE place >= 5 QUALIFY count(*) OVER (PARTITION BY doc_id, five) > 1),
+         range(5) r(back)
     GROUP BY doc_id
 ), measured AS (
     SELECT doc_id, len(words) AS n_words,

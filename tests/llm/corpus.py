@@ -15,10 +15,10 @@ SCHEMA = pa.schema(
     {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()}
 )
 # Names that the operators use for their results or along the way, and two that need quoting or differ only in case.
-CLASHING = (
-    *("row", "key", "host", "lines", "line", "place", "places", "kept", "size", "count", "target", "copies", "draw"),
-    *("fingerprint", "seed", "ids", "spans", "found", "parts", "features", "label", "score", "digest", "a.b", "N_Words"),
-)
+CLASHING = """
+    row key host lines line place places kept size count target copies draw fingerprint seed ids spans found parts
+    features label score digest a.b N_Words
+""".split()
 
 
 def prose(seed: int, words: int = 40) -> str:

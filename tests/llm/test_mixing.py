@@ -13,6 +13,8 @@ from lotledger.llm.mixing import Mixture, fixed_weights, mix, plan_mixture
 from tests.compare import assert_same_rows
 from tests.llm.corpus import frame, odd_table, plan_of, prose, records, saved
 
+WORD = re.compile(r"[^\x20\x09-\x0D]+")
+
 
 def plain_targets(sizes: dict) -> dict:
     ordered = sorted(sizes, key=lambda source: (source is None, source))
@@ -38,9 +40,7 @@ def by_source(rows: list[dict]) -> dict:
 def test_the_query_meets_exact_targets_with_exponentially_tilted_rates(spark, sample_tables, tmp_path):
     for folder in (sample_tables, saved(tmp_path, documents=odd_table())):
         docs = by_source(pq.read_table(f"{folder}/documents.parquet").to_pylist())
-        sizes = {
-            source: sum(len(re.findall(r"[^\x20\x09-\x0D]+", doc["text"] or "")) for doc in docs[source]) for source in docs
-        }
+        sizes = {source: sum(len(WORD.findall(doc["text"] or "")) for doc in docs[source]) for source in docs}
         targets, planned = plain_targets(sizes), by_source(records(queries.source_mixture(spark, folder)))
         assert planned.keys() == docs.keys()
         for source, rows in planned.items():

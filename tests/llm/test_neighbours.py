@@ -24,7 +24,8 @@ def brute_force(rows: pa.Table, every: int) -> list[tuple]:
     found = []
     for query_id, query in zip(ids, vectors):
         if query_id % every == 0:
-            others = [pair for pair in zip(np.linalg.norm(vectors - query, axis=1).tolist(), ids) if pair[1] != query_id]
+            distances = np.linalg.norm(vectors - query, axis=1).tolist()
+            others = [pair for pair in zip(distances, ids) if pair[1] != query_id]
             found += [(query_id, rank, other, score) for rank, (score, other) in enumerate(sorted(others)[:10], 1)]
     return found
 

@@ -35,7 +35,7 @@ def plain_spans(text: str) -> list[str]:
 
 
 def test_the_query_equals_plain_patterns(spark, sample_tables, tmp_path):
-    parts = [*"@._-+ ()a1é\n\U0001f600٣", "b.c", "@x.y", "0255", "256", ".1.2", "4111111111111111", "+49 30", "5550100"]
+    parts = [*"@._-+ ()a1é\n\U0001f600٣", *"b.c|@x.y|0255|256|.1.2|4111111111111111|+49 30|5550100".split("|")]
     noise = ["".join(random.Random(seed).choices(parts, k=40)) for seed in range(3000)]
     for folder in (sample_tables, saved(tmp_path, documents=table([*odd_table()["text"].to_pylist(), *noise]))):
         texts = pq.read_table(f"{folder}/documents.parquet").sort_by("doc_id")["text"].to_pylist()
@@ -73,7 +73,8 @@ def test_checksums_and_context_decide_what_is_redacted(spark):
 
 def test_context_moves_the_score_of_a_span_that_is_always_reported(spark):
     texts = ["192.0.2.1", "client 192.0.2.1", "version 192.0.2.1", f"client {prose(0)} 192.0.2.1"]
-    assert [row["spans"][0]["score"] for row in records(find_personal_data(frame(spark, texts)))] == [0.6, 0.9, 0.3, 0.6]
+    rows = records(find_personal_data(frame(spark, texts)))
+    assert [row["spans"][0]["score"] for row in rows] == [0.6, 0.9, 0.3, 0.6]
 
 
 def test_very_long_runs_are_read_to_their_end(spark):

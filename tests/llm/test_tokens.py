@@ -70,7 +70,8 @@ def test_the_stored_ids_are_those_of_whole_texts(spark, sample_tables, output):
     docs = pq.read_table(f"{sample_tables}/documents.parquet").sort_by("doc_id")
     encodings = tokenizer("word_bpe_49k.json").encode_batch(docs["text"].to_pylist(), add_special_tokens=False)
     ids = [np.array([*encoding.ids, 2], "<u4") for encoding in encodings]
-    expected = zip(docs["doc_id"].to_pylist(), accumulate(map(len, ids), initial=0), map(len, ids), map(zlib.crc32, ids))
+    starts = accumulate(map(len, ids), initial=0)
+    expected = zip(docs["doc_id"].to_pylist(), starts, map(len, ids), map(zlib.crc32, ids))
     assert_same_rows(queries.stored_token_ids(spark, sample_tables, output), expected)
     assert sum(file.stat().st_size for file in Path(output).glob("*.bin")) < 1.8 * sum(map(len, ids))
 
