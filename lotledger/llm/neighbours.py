@@ -5,12 +5,14 @@ distribution with parameters d/2 and (D - d)/2, whatever the data. So after each
 partial distance tests the hypothesis that it is within the query's current radius, and most are abandoned early.
 
 A search has two waves. The nearest lists give each query a radius, and the other probed lists are scanned against it.
-A task gets one cell and a bounded batch of the queries that probe it, and returns at most k candidates for each.
+A task gets a few cells of a list and a bounded batch of the queries that probe it, and returns at most k candidates
+per cell and query.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -39,13 +41,15 @@ _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.fl
 class Search:
     """Find `neighbours` per query. One test wrongly abandons one with a chance of at most `significance`.
 
-    `probes` overrides the index's own number of lists to probe. A task takes about `batch_queries` queries at a time.
+    `probes` overrides the index's own number of lists to probe. `batch_cells` cells meet about `batch_queries`
+    queries at a time; larger batches take more memory and less shuffling.
     """
 
     neighbours: int = 10
     significance: float = 0.002
     probes: int | None = None
-    batch_queries: int = 4096
+    batch_cells: int = 16
+    batch_queries: int = 16_384
 
 
 def critical_shares(dimensions: int, block_dimensions: int, significance: float) -> list[float]:
@@ -87,14 +91,13 @@ def surviving_pairs(
     return rows, columns
 
 
-def _scan(geometry: Geometry, shares: list[float], neighbours: int, cell: pa.Table, probes: pa.Table) -> pa.Table:
-    if not (len(cell) and len(probes)):
-        return _FOUND.empty_table()
-    (stored,) = cell.to_pylist()
-    ids = np.frombuffer(stored["ids"], np.int64)
-    originals = np.frombuffer(stored["originals"]).reshape(len(ids), -1)
-    blocks = [np.frombuffer(block).reshape(len(ids), -1) for block in stored["blocks"]]
-    longest, found = (originals**2).sum(axis=1).max(), []
+def _scan_cell(
+    geometry: Geometry, shares: list[float], neighbours: int, cell: dict, probes: pa.Table
+) -> Iterator[pa.RecordBatch]:
+    ids = np.frombuffer(cell["ids"], np.int64)
+    originals = np.frombuffer(cell["originals"]).reshape(len(ids), -1)
+    blocks = [np.frombuffer(block).reshape(len(ids), -1) for block in cell["blocks"]]
+    longest = (originals**2).sum(axis=1).max()
     for batch in probes.to_batches(max(1, _PAIRS_AT_ONCE // len(ids))):
         query_ids, queries = batch["query_id"].to_numpy(), matrix(batch["vector"], originals.shape[1])
         limits = np.outer(shares, batch["radius"].to_numpy() ** 2) + _ROUNDING * ((queries**2).sum(axis=1) + longest)
@@ -104,8 +107,7 @@ def _scan(geometry: Geometry, shares: list[float], neighbours: int, cell: pa.Tab
         scores = np.sqrt(((queries[rows] - originals[columns]) ** 2).sum(axis=1))
         order = np.lexsort((ids[columns], scores, rows))
         best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < neighbours]
-        found.append(pa.record_batch([query_ids[rows[best]], ids[columns[best]], scores[best]], schema=_FOUND))
-    return pa.Table.from_batches(found, _FOUND)
+        yield pa.record_batch([query_ids[rows[best]], ids[columns[best]], scores[best]], schema=_FOUND)
 
 
 def _wave(index: VectorIndex, queries: DataFrame, search: Search, first_wave: bool) -> DataFrame:
@@ -113,16 +115,23 @@ def _wave(index: VectorIndex, queries: DataFrame, search: Search, first_wave: bo
     route = partial(_route, geometry, index.list_rows, search, first_wave)
     routed = materialize(queries.mapInArrow(route, "query_id long, vector array<double>, radius double, list int"))
     batches = by_list(-(-count_by_list(routed, len(index.list_rows)) // search.batch_queries))
-    cells = index.cells.where(f"{batches} > 0").selectExpr("*", f"explode(sequence(0, {batches} - 1)) AS batch")
+    cells = index.cells.where(f"{batches} > 0").selectExpr(
+        "*", f"int(shard div {search.batch_cells}) AS section", f"explode(sequence(0, {batches} - 1)) AS batch"
+    )
     probes = routed.selectExpr(
         "*",
-        f"explode(sequence(0, {by_list(index.list_shards)} - 1)) AS shard",
+        f"explode(sequence(0, {by_list((index.list_shards - 1) // search.batch_cells)})) AS section",
         f"int(pmod(xxhash64(query_id), {batches})) AS batch",
     )
     shares = critical_shares(len(geometry.rotation), geometry.block_dimensions, search.significance)
-    scan, keys = partial(_scan, geometry, shares, search.neighbours), ("list", "shard", "batch")
+
+    def scan(section: pa.Table, batch: pa.Table) -> pa.Table:
+        found = (_scan_cell(geometry, shares, search.neighbours, cell, batch) for cell in section.to_pylist())
+        return pa.Table.from_batches(chain.from_iterable(found) if len(batch) else [], _FOUND)
+
+    keys = ("list", "section", "batch")
     tasks = cells.groupBy(*keys).cogroup(probes.groupBy(*keys))
-    return tasks.applyInArrow(lambda cell, batch: scan(cell, batch), "query_id long, vec_id long, score double")
+    return tasks.applyInArrow(scan, "query_id long, vec_id long, score double")
 
 
 def _best(found: DataFrame, neighbours: int) -> DataFrame:

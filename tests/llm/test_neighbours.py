@@ -49,7 +49,7 @@ def test_clustered_vectors_with_a_hot_one_need_few_lists_and_small_cells(spark):
     index = build_index(spark.createDataFrame(rows), IndexSettings(sample_rows=2000, cell_numbers=4000))
     assert index.list_rows.sum() == 3000 and index.geometry.probes < len(index.list_rows) / 2
     assert index.cells.selectExpr("max(length(ids)) / 8").first()[0] < 150
-    asked, search = spark.createDataFrame(rows).where("vec_id % 10 = 0"), Search(batch_queries=30)
+    asked, search = spark.createDataFrame(rows).where("vec_id % 10 = 0"), Search(batch_cells=3, batch_queries=30)
     recall = recall_of(rows_of(nearest_neighbours(index, asked, search)), brute_force(rows, 10))
     assert recall >= 0.95 and measure_recall(index, asked, search) == pytest.approx(recall)
 
