@@ -1,14 +1,9 @@
 """Money without any rounding, for the few decisions that hinge on two amounts being equal.
 
 A quantity times a price has 20 decimals and up to 40 digits. Spark's decimals hold 38, so it would round the product.
-There are two ways around that here.
-
-* Terms keep an amount as a coarse and a fine part. They can be summed separately at any size.
-* Units count an amount in its last decimal. That is cheaper, and gives null from 10^18 euros on.
+An amount is therefore kept as a coarse and a fine term, which can be summed separately at any size.
 """
 
-_DIGIT_GROUP = 15
-
 
 def _fraction(value: str, scale: int) -> str:
     return f"cast({value} - floor({value}) AS decimal({scale},{scale}))"
@@ -31,36 +26,29 @@ def to_double(exact: str) -> str:
     return f"(double({exact}.whole) + double({exact}.fraction))"
 
 
-def units(value: str) -> str:
-    """A quantity or a price as a whole number of its tenth decimal."""
-    return f"cast({value} * 1E10BD AS decimal(22,0))"
-
-
-def product_units(quantity: str, price: str) -> str:
-    """Quantity times price as a whole number of its twentieth decimal."""
-    return f"try_multiply({units(quantity)}, {units(price)})"
+def _units(quantity: str) -> str:
+    return f"cast({quantity} * 1E10BD AS decimal(22,0))"
 
 
-def weighted_units(product: str, weight: str) -> tuple[str, str]:
-    """`product_units` times a quantity, as two summable numbers for the product's high and low digits."""
-    high = f"floor({product}, -{_DIGIT_GROUP})"
-    groups = f"cast({high} * 1E-{_DIGIT_GROUP}BD AS decimal(24,0))", f"{product} - {high}"
-    return tuple(f"try_multiply({group}, {units(weight)})" for group in groups)
+def weighted_digits(coarse: str, fine: str, weight: str) -> tuple[str, str, str]:
+    """An amount times a quantity, as summable whole numbers for the amount's first 15, next 15 and last 10 digits."""
+    upper = f"cast(({coarse} + floor({fine}, 10)) * 1E10BD AS decimal(31,0))"
+    groups = f"floor({upper}, -15) div 1E15BD", f"pmod({upper}, 1E15BD)", f"pmod({fine}, 1E-10BD) * 1E20BD"
+    return tuple(f"cast({group} AS decimal(16,0)) * {_units(weight)}" for group in groups)
 
 
-def long_division(name: str, high: str, low: str, divisor: str) -> dict[str, str]:
-    """The columns that divide sums of `weighted_units` by a positive quantity, ending in `struct<units, beyond>`.
+def long_division(name: str, high: str, middle: str, low: str, divisor: str) -> dict[str, str]:
+    """The columns that divide sums of `weighted_digits` by a quantity that is at least the sum of their weights.
 
+    They end in a struct of the quotient's `upper` digits down to ten decimals, ten `lower` ones and the share `beyond`.
     Equal quotients give equal values however they were summed, and those that differ within 36 decimals do not.
     """
     return {
-        "_size": units(divisor),
-        "_upper": f"cast({high} / _size AS decimal(24,0))",
-        "_dividend": f"try_subtract({high}, try_multiply(_upper, _size)) * 1E{_DIGIT_GROUP}BD + {low}",
-        "_lower": "cast(_dividend / _size AS decimal(17,0))",
-        # Both quotients were rounded to the nearest whole number, so the rest may be negative.
-        "_rest": "cast(_dividend - _lower * _size AS decimal(22,0))",
-        "_units": f"_upper * 1E{_DIGIT_GROUP}BD + _lower - int(_rest < 0)",
-        "_beyond": "cast(if(_rest < 0, _rest + _size, _rest) AS decimal(22,0)) / _size",
-        name: "if(_units IS NULL, NULL, struct(_units AS units, _beyond AS beyond))",
+        "_size": _units(divisor),
+        "_middle": f"pmod({high}, _size) * 1E15BD + {middle}",
+        "_low": f"_middle % _size * 1E10BD + {low}",
+        name: f"""struct(
+            ({high} - pmod({high}, _size)) div _size * 1E15BD + _middle div _size + _low div _size div 1E10BD AS upper,
+            _low div _size % 1E10BD AS lower,
+            cast(_low % _size AS decimal(22,0)) / _size AS beyond)""",
     }

@@ -75,31 +75,18 @@ def disposal_gains(matches: DataFrame, **extra: str) -> DataFrame:
     return valued.select(*TRADE, "time", "asset_sell", "quantity_sold", "gross_gain", *_AMOUNTS, "net_gain", *extra)
 
 
-def _exact_total(term: str, priced: str) -> str:
-    """Sum exact terms over the priced matches; null if a term or the sum is too large to be exact."""
-    return f"if(count({term}) = count({priced}), try_sum(coalesce({term}, 0)), NULL)"
-
-
 def _lot_sums(matches: DataFrame) -> DataFrame:
-    """Per sale, the cost and the fees of its lots, both as doubles and in exact units."""
-    high, low = exact.weighted_units("fee_units", "quantity")
-    pieces = derive(
-        matches,
-        cost=BASIS,
-        fee_share=f"{worth('lot.fee', 'lot.fee_price')} * {SHARE_OF_SALE}",
-        cost_units=exact.product_units("quantity", "lot.price_buy"),
-        fee_units=exact.product_units("lot.fee", "lot.fee_price"),
-        high=high,
-        low=low,
+    """Per sale, the cost and the fees of its lots, both as doubles and in exact parts."""
+    parts = (
+        *exact.product_terms("quantity", "lot.price_buy"),
+        *exact.weighted_digits(*exact.product_terms("lot.fee", "lot.fee_price"), "quantity"),
     )
-    return _by_sale(pieces).agg(
+    return _by_sale(matches).agg(
         *named(
-            cost=total("cost"),
-            fee_share=total("fee_share"),
+            cost=total(BASIS),
+            fee_share=total(f"{worth('lot.fee', 'lot.fee_price')} * {SHARE_OF_SALE}"),
             fee_of_units=total(FEE_OF_UNITS_TAKEN),
-            cost_units=_exact_total("cost_units", "cost"),
-            high=_exact_total("high", "fee_share"),
-            low=_exact_total("low", "fee_share"),
+            **dict(zip(("coarse", "fine", "high", "middle", "low"), map(total, parts))),
             first_lot="min(lot.time)",
         )
     )
@@ -108,8 +95,7 @@ def _lot_sums(matches: DataFrame) -> DataFrame:
 def _distinct_sales(matches: DataFrame) -> DataFrame:
     """The four amounts that default arithmetic adds up, once for each combination, and their `corrected_` sums.
 
-    Sales are compared by exact values: doubles would join sales that differ and part sales that are equal. Only an
-    amount too large to be exact is compared as a double.
+    Sales of any size are compared by exact values: doubles would join sales that differ and part sales that are equal.
     """
     sales = derive(
         _lot_sums(matches),
@@ -117,14 +103,14 @@ def _distinct_sales(matches: DataFrame) -> DataFrame:
         sale_fee=worth("fee", "fee_price"),
         basis=f"if({_FULLY_PRICED}, cost, NULL)",
         lot_fee=f"if({_FULLY_PRICED}, fee_share, NULL)",
-        exact_proceeds=exact.product_units("amount_buy", "price_buy"),
-        exact_sale_fee=exact.product_units("fee", "fee_price"),
-        exact_basis=f"if({_FULLY_PRICED}, cost_units, NULL)",
-        **exact.long_division("fee_quotient", "high", "low", "quantity_sold"),
-        exact_lot_fee=f"if({_FULLY_PRICED}, fee_quotient, NULL)",
+        **exact.long_division("fee_quotient", "high", "middle", "low", "quantity_sold"),
+    )
+    identity = named(
+        exact_proceeds=exact.amount(*exact.product_terms("amount_buy", "price_buy")),
+        exact_sale_fee=exact.amount(*exact.product_terms("fee", "fee_price")),
+        exact_costs=f"if({_FULLY_PRICED}, struct({exact.amount('coarse', 'fine')}, fee_quotient), NULL)",
     )
-    identity = {f"huge_{name}": f"if(exact_{name} IS NULL, {name}, NULL)" for name in _AMOUNTS}
-    twins = sales.groupBy(*ASSET_SOLD, *(f"exact_{name}" for name in _AMOUNTS), *named(**identity))
+    twins = sales.groupBy(*ASSET_SOLD, *identity)
     amounts = {name: f"coalesce(max({name}), 0)" for name in _AMOUNTS}
     corrected = zip(_AMOUNTS, ("proceeds", "sale_fee", "cost", "fee_of_units"))
     amounts |= {f"corrected_{name}": total(value) for name, value in corrected}

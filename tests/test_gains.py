@@ -5,6 +5,7 @@ import random
 from decimal import Decimal
 from fractions import Fraction
 
+import pyarrow as pa
 import pytest
 
 from lotledger import schemas
@@ -86,23 +87,33 @@ def test_exact_products_and_quotients_equal_fractions(spark):
     shares = [sorted([number(22, signed=False), number(22, signed=False)]) for _ in range(500)]
     rows = [{"fee": number(22), "price": number(18), "part": part, "size": size} for part, size in shares]
     schema = {**dict.fromkeys(("fee", "part", "size"), schemas.QUANTITY), "price": schemas.PRICE}
-    high, low = exact.weighted_units("units", "part")
+    terms = exact.product_terms("fee", "price")
     computed = derive(
         frame(spark, schema, rows),
-        amount=exact.amount(*exact.product_terms("fee", "price")),
-        units=exact.product_units("fee", "price"),
-        high=high,
-        low=low,
-        **exact.long_division("share", "high", "low", "size"),
+        amount=exact.amount(*terms),
+        **dict(zip(("high", "middle", "low"), exact.weighted_digits(*terms, "part"))),
+        **exact.long_division("share", "high", "middle", "low", "size"),
     )
     for row in computed.collect():
         units = Fraction(row.fee) * Fraction(row.price) * 10**20
         assert sum(map(Fraction, row.amount)) * 10**20 == units
-        assert row.units == (units if abs(units) < 10**38 else None)
-        if abs(units) < 10**30 or row.high is not None:
-            share = units * Fraction(row.part) / Fraction(row.size)
-            assert row.share.units == math.floor(share)
-            assert abs(Fraction(row.share.beyond) - share % 1) <= Fraction(1, 10**16)
+        share = units * Fraction(row.part) / Fraction(row.size)
+        assert (row.share.upper, row.share.lower) == divmod(math.floor(share), 10**10)
+        assert abs(Fraction(row.share.beyond) - share % 1) <= Fraction(1, 10**16)
+
+
+def test_sales_of_any_size_are_told_apart_exactly(spark):
+    amounts = {"X": "200000000000", "Y": "200000000000.0000000001", "Z": "200000000000"}
+    entries = [leg for refid, amount in amounts.items() for leg in sell(refid, 1, 1, amount, asset="BBB")]
+    tables = frame(spark, schemas.LEDGER, entries), frame(spark, schemas.STORED_PRICES, [price(day(1), "BBB", 10**7)])
+    assert gains.realized_gains(gains.taxable_matches(priced_transactions(*tables))).first().buy_cost == 4e18
+
+
+def test_a_rate_that_has_not_converged_is_an_error(monkeypatch):
+    bands = pa.array([[(1, 1, 0), (9, 1, 0)]], pa.list_(pa.struct(dict.fromkeys(("years", "c0", "c1"), pa.float64()))))
+    monkeypatch.setattr(returns, "_MAX_NEWTON_STEPS", 2)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        returns._solve_rates(bands, pa.array([50.0]))
 
 
 def test_the_rate_of_return_grows_the_basis_into_the_proceeds(spark):
