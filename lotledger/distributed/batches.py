@@ -1,12 +1,17 @@
 """Helpers for Python code that works on Arrow batches inside a task."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# Combines the effects of earlier rows with those of later ones, given an array per field. It must be associative.
+Compose = Callable[[np.ndarray, np.ndarray], Sequence[np.ndarray]]
+
+_DECIMAL_HALVES = np.dtype([("low", "<u8"), ("high", "<i8")])
+
 
 def whole_groups(batches: Iterable[pa.RecordBatch], first: str) -> Iterator[tuple[pa.RecordBatch, list[range]]]:
     """Recut batches so that no group is divided, and give each group's row range. Column `first` opens a group."""
@@ -36,7 +41,30 @@ def to_tuples(column: pa.StructArray) -> list[tuple | None]:
     return [value if valid else None for value, valid in zip(tuples, to_list(column.is_valid()))]
 
 
-def with_tuples(batch: pa.RecordBatch, name: str, values: Sequence[tuple | None]) -> pa.RecordBatch:
-    """Replace the values of a struct column."""
-    field = batch.schema.field(name)
-    return batch.set_column(batch.schema.get_field_index(name), field, pa.array(values, field.type))
+def to_units(column: pa.Decimal128Array) -> list[int]:
+    """A decimal column without nulls, as exact whole numbers of its last digit."""
+    halves = np.frombuffer(column.buffers()[1], _DECIMAL_HALVES, len(column), column.offset * _DECIMAL_HALVES.itemsize)
+    return ((halves["high"].astype(object) << 64) + halves["low"].astype(object)).tolist()
+
+
+def from_units(units: Sequence[int], kind: pa.Decimal128Type) -> pa.Decimal128Array:
+    """The inverse of `to_units`."""
+    numbers, halves = np.array(units, object), np.empty(len(units), _DECIMAL_HALVES)
+    halves["low"], halves["high"] = numbers & (2**64 - 1), numbers >> 64
+    return pa.Array.from_buffers(kind, len(units), [None, pa.py_buffer(halves.tobytes())])
+
+
+def compose_running(compose: Compose, effects: np.ndarray, blocks: Sequence[range]) -> np.ndarray:
+    """Compose each column of `effects` with all before it in its block, by doubling the reach in whole-array steps."""
+    depths = np.arange(effects.shape[1]) - np.repeat([block.start for block in blocks], list(map(len, blocks)))
+    running, rows, reach = effects.copy(), np.flatnonzero(depths), 1
+    while len(rows):
+        running[:, rows] = compose(running[:, rows - reach], running[:, rows])
+        reach *= 2
+        rows = rows[depths[rows] >= reach]
+    return running
+
+
+def to_matrix(column: pa.StructArray) -> np.ndarray:
+    """A struct column of numbers, one field to a row."""
+    return np.array([field.to_numpy() for field in column.flatten()])

@@ -9,13 +9,14 @@ import decimal
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from enum import Enum
-from functools import partial, reduce
+from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, DecimalType, StructType
 
-from lotledger.distributed.batches import to_tuples, whole_groups, with_tuples
+from lotledger.distributed.batches import Compose, compose_running, to_matrix, whole_groups
 from lotledger.distributed.blocks import BLOCK, Cuts, broadcast_if_small
 from lotledger.distributed.joins import lookup, with_totals
 from lotledger.functions.columns import derive, named, struct
@@ -23,8 +24,6 @@ from lotledger.sources.scratch import materialize
 
 # Gets some whole blocks, sorted, and the row range of each.
 BlockFunction = Callable[[pa.RecordBatch, list[range]], pa.RecordBatch]
-# Combines the effect of earlier rows with that of later ones. It must be associative.
-Compose = Callable[[tuple, tuple], tuple]
 
 # Enough for Python to add any of Spark's decimals without rounding.
 _DECIMAL_DIGITS = 60
@@ -199,14 +198,15 @@ class OrderedGroups:
             return small
         return small.unionByName(with_totals(materialize(self.large.drop(BLOCK)), subgroup, **sums))
 
-    def accumulate(self, name: str, effect: str, compose: Compose) -> "OrderedGroups":
-        """Add the composition of the struct `effect` over all earlier rows; null in a group's first row.
+    def accumulate(self, name: str, effect: str, neutral: str, compose: Compose) -> "OrderedGroups":
+        """Add the composition of `effect`, a struct of doubles, over all earlier rows; `neutral` where there is none.
 
         This covers recurrences that no built-in window aggregate can express.
         """
 
         def prefixes(groups: OrderedGroups) -> DataFrame:
-            return groups.map_blocks(partial(_compose_prefixes, compose, name), groups.small.schema).drop("_effect")
+            started = groups.derive(**{name: f"coalesce({name}, {neutral})"})
+            return started.map_blocks(partial(_compose_prefixes, compose, name), started.small.schema).drop("_effect")
 
         effects = self.derive(_effect=effect)
         small = derive(effects.small, **{name: "if(false, _effect, NULL)"})
@@ -216,7 +216,7 @@ class OrderedGroups:
         blocks = effects._within_blocks()
         narrow = blocks.keep(*self.order, "_effect")
         totals = narrow.map_blocks(partial(_compose_blocks, compose), narrow.small.schema).drop(*self.order)
-        inheritance = self._across_blocks(totals).accumulate(name, "_effect", compose).rows
+        inheritance = self._across_blocks(totals).accumulate(name, "_effect", neutral, compose).rows
         return replace(accumulated, large=prefixes(replace(blocks, small=self._hand_out(blocks.small, inheritance))))
 
     def map_blocks(self, function: BlockFunction, schema: StructType) -> DataFrame:
@@ -259,18 +259,19 @@ class OrderedGroups:
         return lookup(large, broadcast_if_small(materialize(per_block), self.blocks), [*self.keys, BLOCK])
 
 
+def _with_effects(batch: pa.RecordBatch, name: str, effects: np.ndarray) -> pa.RecordBatch:
+    field = batch.schema.field(name)
+    column = pa.StructArray.from_arrays(list(effects), fields=list(field.type))
+    return batch.set_column(batch.schema.get_field_index(name), field, column)
+
+
 def _compose_blocks(compose: Compose, batch: pa.RecordBatch, blocks: list[range]) -> pa.RecordBatch:
-    effects = to_tuples(batch["_effect"])
-    totals = [reduce(compose, effects[block.start : block.stop]) for block in blocks]
-    return with_tuples(batch.take([block.start for block in blocks]), "_effect", totals)
+    lasts = [block[-1] for block in blocks]
+    totals = compose_running(compose, to_matrix(batch["_effect"]), blocks)[:, lasts]
+    return _with_effects(batch.take(lasts), "_effect", totals)
 
 
 def _compose_prefixes(compose: Compose, name: str, batch: pa.RecordBatch, blocks: list[range]) -> pa.RecordBatch:
-    effects = to_tuples(batch["_effect"])
-    inherited = to_tuples(batch[name].take([block.start for block in blocks]))
-    prefixes = []
-    for block, so_far in zip(blocks, inherited):
-        for row in block:
-            prefixes.append(so_far)
-            so_far = effects[row] if so_far is None else compose(so_far, effects[row])
-    return with_tuples(batch, name, prefixes)
+    firsts, earlier = [block.start for block in blocks], np.roll(to_matrix(batch["_effect"]), 1, axis=1)
+    earlier[:, firsts] = to_matrix(batch[name])[:, firsts]
+    return _with_effects(batch, name, compose_running(compose, earlier, blocks))

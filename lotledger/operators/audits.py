@@ -9,7 +9,9 @@ from lotledger.functions.columns import derive, literal, named, stack
 from lotledger.functions.money import total
 from lotledger.functions.times import from_epoch, minute_epoch
 from lotledger.operators.ledger import BALANCE_CHANGE, distinct_entries, with_market
+from lotledger.operators.lots import IS_LOT, movements, running_books
 from lotledger.operators.pricing import ENTRY_KEY, unpriced_reason
+from lotledger.operators.transactions import accepted
 from lotledger.schemas import BOOK, PRICE_KEY, TOTAL_QUANTITY, TRADE, require
 from lotledger.sources.scratch import materialize
 
@@ -33,10 +35,15 @@ def mistimed_allocations(allocations: DataFrame) -> DataFrame:
     return failing.agg(*named(claims="count(*)", reason="if(time = time_founding, 'same_instant', 'future_lot')"))
 
 
-def allocation_violations(allocations: DataFrame, transactions: DataFrame) -> DataFrame:
-    """The lots that fail either the quantity or the timing check, with the reason."""
-    overdrawn = overallocated_lots(allocations, transactions).select(*_LOT, "reason")
-    return overdrawn.unionByName(mistimed_allocations(allocations).select(*_LOT, "reason"))
+def allocation_violations(allocations: DataFrame, moves: DataFrame) -> DataFrame:
+    """The lots that are overdrawn, unknown or not older than their sale, and the sales that take too much."""
+    ends = "inline(array(struct(refid_foundings AS refid, 'lot' AS side), struct(refid, 'disposal' AS side)))"
+    takes = allocations.where("refid_foundings IS NOT NULL").selectExpr("account_id", ends, "quantity AS taken")
+    both = stack(takes, moves.select(*TRADE, "side", "quantity")).groupBy(*TRADE, "side")
+    failing = both.agg(*named(taken="sum(taken)", size="max(quantity)")).where("taken > coalesce(size, 0)")
+    reason = f"CASE WHEN size IS NULL THEN 'unknown_' || side WHEN {IS_LOT} THEN 'overdrawn' ELSE 'overfilled' END"
+    mistimed = mistimed_allocations(allocations).selectExpr("account_id", "refid_foundings AS refid", "reason")
+    return failing.select(*TRADE, *named(reason=reason)).unionByName(mistimed)
 
 
 def fail_on_violations(violations: DataFrame) -> None:
@@ -116,3 +123,24 @@ def unexplained_balances(ledger: DataFrame) -> DataFrame:
         doubtful = lookup(doubtful, closings.toDF(*BOOK, time, "opening", count), [*BOOK, time, "opening"])
     unexplained = doubtful.where("stated_before IS NULL AND coalesce(stated_now, 0) = int(opening = balance)")
     return unexplained.select(*entries.columns, "previous_time")
+
+
+def reconcile_holdings(ledger: DataFrame, paired: DataFrame) -> DataFrame:
+    """Explain why each book's open lots differ from what its settled entries add up to, given the paired legs.
+
+    In every row, holding = open_quantity - shortfall - withdrawn - fees + rejected_amount.
+    """
+    settled = distinct_entries(ledger.where("txid IS NOT NULL AND asset IS NOT NULL"))
+    left_out = paired.where("buy IS NULL OR reason IS NOT NULL").selectExpr(*TRADE, "reason IS NOT NULL AS rejected")
+    entries = lookup(settled.select(*TRADE, "asset", "amount", "fee"), left_out, TRADE)
+    matched = running_books(movements(accepted(paired))).rows.select(*BOOK, "side", "quantity", "funded")
+    parts = {
+        "holding": BALANCE_CHANGE,
+        "open_quantity": f"if({IS_LOT}, quantity, -funded)",
+        "shortfall": "quantity - funded",
+        "withdrawn": "if(NOT rejected, -amount, NULL)",
+        "fees": "fee",
+        "rejected_amount": "if(rejected, amount, NULL)",
+    }
+    sums = {name: f"cast({total(part)} AS {TOTAL_QUANTITY})" for name, part in parts.items()}
+    return stack(entries, matched).groupBy(*BOOK).agg(*named(**sums))

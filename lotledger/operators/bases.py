@@ -5,14 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from lotledger.distributed.joins import having, lookup
-from lotledger.distributed.threads import run_together
+from lotledger.distributed.ordered import OrderedGroups, Sum
 from lotledger.functions.assets import EXEMPT_ASSETS, is_euro
 from lotledger.functions.columns import derive, named, stack
 from lotledger.functions.money import ratio, total, worth
-from lotledger.operators.gains import BASIS, disposal_gains, is_taxable_sale, taxable_matches, taxable_movements
+from lotledger.operators.gains import disposal_gains, is_taxable_sale, taxable_matches, taxable_movements
 from lotledger.operators.statements import ACCOUNT_YEAR, with_year
-from lotledger.operators.strategies import HIGHEST_COST_FIRST, NEWEST_FIRST, allocate, average_cost
+from lotledger.operators.strategies import HIGHEST_COST_FIRST, NEWEST_FIRST, OLDEST_FIRST, bases_by_strategy
 from lotledger.schemas import TRADE
+from lotledger.sources.scratch import materialize
+
+_LOT = ("account_id", "refid_foundings")
 
 
 def gains_at_paid_prices(priced: DataFrame, exempt: Sequence[str] = EXEMPT_ASSETS) -> DataFrame:
@@ -31,21 +34,33 @@ def gains_at_paid_prices(priced: DataFrame, exempt: Sequence[str] = EXEMPT_ASSET
     )
 
 
+def _judged_claims(priced: DataFrame, filed: DataFrame, exempt: Sequence[str]) -> DataFrame:
+    claims = filed.where("refid_foundings IS NOT NULL").select(*TRADE, "refid_foundings", "quantity")
+    sold = priced.where(is_taxable_sale(exempt)).selectExpr(*TRADE, "time", "asset_sell", "-amount_sell AS sold")
+    lot = named(refid_foundings="refid", since="time", bought="amount_buy")
+    both = lookup(claims.join(sold, list(TRADE)), priced.select("account_id", "asset_buy", "price_buy", *lot), _LOT)
+    possible = "asset_buy = asset_sell AND since < time AND quantity > 0 AND quantity <= sold AND quantity <= bought"
+    judged = derive(both, refused=f"({possible}) IS NOT TRUE")
+    for keys, order, size in ((TRADE, ("since", "refid_foundings"), "sold"), (_LOT, ("time", "refid"), "bought")):
+        queued = OrderedGroups.of(materialize(judged), keys, [*order, "quantity"])
+        counted = queued.scan(so_far=Sum("if(refused, NULL, quantity)")).rows
+        judged = derive(counted, refused=f"refused OR so_far > {size}").drop("so_far")
+    return judged
+
+
 def gains_as_filed(priced: DataFrame, filed: DataFrame, exempt: Sequence[str] = EXEMPT_ASSETS) -> DataFrame:
     """Per year, the basis that owners claim for the taxable sales they filed, against that of oldest-first matching.
 
-    A claim is `refused`, and adds no basis, unless it takes a positive quantity from an earlier lot of the asset sold.
+    Every filed row is a claim, even a repeated one. A claim is `refused`, and adds no basis, at the first of three
+    steps that it fails:
+
+    1. It takes a positive quantity, no more than its sale or its lot has, from an earlier lot of the asset sold.
+    2. With its sale's earlier claims that got this far, by the lot's time and refid, it does not exceed the sale.
+    3. With its lot's earlier claims that got this far, by the sale's time and refid, it does not exceed the lot.
+
+    Of claims between the same sale and lot, the smaller counts as earlier.
     """
-    claims = filed.where("refid_foundings IS NOT NULL").select(*TRADE, "refid_foundings", "quantity")
-    sold = priced.where(is_taxable_sale(exempt))
-    lots = priced.where("amount_buy > 0").select(
-        "account_id", *named(refid_foundings="refid", lot="struct(asset_buy, time, price_buy)")
-    )
-    checked = derive(
-        lookup(claims.join(sold, list(TRADE)), lots, ["account_id", "refid_foundings"]),
-        refused="(quantity > 0 AND lot.asset_buy = asset_sell AND lot.time < time) IS NOT TRUE",
-        claimed=f"if(refused, NULL, {BASIS})",
-    )
+    checked = derive(_judged_claims(priced, filed, exempt), claimed=worth("if(refused, 0, quantity)", "price_buy"))
     due = having(disposal_gains(taxable_matches(priced, exempt)), filed, TRADE)
     both = stack(due.select("account_id", "time", "basis"), checked.select("account_id", "time", "refused", "claimed"))
     years = with_year(both).groupBy(*ACCOUNT_YEAR)
@@ -57,15 +72,9 @@ def gains_as_filed(priced: DataFrame, filed: DataFrame, exempt: Sequence[str] =
 def compare_strategies(priced: DataFrame, exempt: Sequence[str] = EXEMPT_ASSETS) -> DataFrame:
     """Each year's proceeds and its basis under oldest first, newest first, highest cost first and average cost."""
     moves = taxable_movements(priced, exempt, ["price_buy AS price"])
+    preferences = {"basis_fifo": OLDEST_FIRST, "basis_lifo": NEWEST_FIRST, "basis_highest": HIGHEST_COST_FIRST}
     sale = ("account_id", "time")
-    cost = worth("quantity", "lot_price")
-    parts = run_together(
-        priced.sparkSession,
-        lambda: disposal_gains(taxable_matches(priced, exempt)).selectExpr(*sale, "proceeds", "basis AS basis_fifo"),
-        lambda: allocate(moves, NEWEST_FIRST).selectExpr(*sale, f"{cost} AS basis_lifo"),
-        lambda: allocate(moves, HIGHEST_COST_FIRST).selectExpr(*sale, f"{cost} AS basis_highest"),
-        lambda: average_cost(moves).selectExpr(*sale, "basis AS basis_average"),
-    )
-    costs = stack(*parts)
+    proceeds = priced.where(is_taxable_sale(exempt)).select(*sale, *named(proceeds=worth("amount_buy", "price_buy")))
+    costs = stack(proceeds, bases_by_strategy(moves, preferences, average="basis_average"))
     sums = {column: total(column) for column in costs.columns if column not in sale}
     return with_year(costs).groupBy(*ACCOUNT_YEAR).agg(*named(**sums))

@@ -40,14 +40,15 @@ def movements_with_outflows(transactions: DataFrame, outflows: DataFrame, carry:
     return stack(movements(transactions, ["'sale' AS kind", *carry]), leaving)
 
 
-def running_books(moves: DataFrame) -> OrderedGroups:
-    """Follow each book in matching order.
+def running_books(moves: DataFrame | OrderedGroups) -> OrderedGroups:
+    """Follow each book in matching order, given its movements or the books already laid out.
 
     Every movement gets what the book had `acquired` and what it still had in `stock` just before, and `funded`: the
     part of a disposal that the stock covers. The rest is a shortfall, which later lots never fill. Stock is thus a
     running sum that stops at zero, which equals the plain running sum less its lowest value so far.
     """
-    books = OrderedGroups.of(moves, BOOK, MATCH_ORDER).scan(
+    books = moves if isinstance(moves, OrderedGroups) else OrderedGroups.of(moves, BOOK, MATCH_ORDER)
+    books = books.scan(
         acquired=Sum(f"if({IS_LOT}, quantity, NULL)", Rows.BEFORE),
         net=Sum(f"if({IS_LOT}, quantity, -quantity)", Rows.BEFORE),
     )

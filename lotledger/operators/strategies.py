@@ -1,30 +1,37 @@
-"""Lot strategies other than oldest first, including ones that the caller writes.
+"""Lot strategies other than oldest first, including ones that the caller states.
 
-A strategy's matcher is plain Python that sees one book at a time. A book too large for a task is first divided into
-independent parts. This is exact for any matcher that always takes the most preferred lot available: the preferred
+A strategy is either a `Preference`, an order of lots, or a `Matcher` in Python. Each means the same in a book of any
+size. Under a preference, a book too large for a task is divided into parts that are matched side by side: preferred
 lots are used before all others, so how much of a disposal they fund follows from their own stock alone.
 """
 
 import heapq
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import datetime
-from decimal import Decimal
 from functools import partial
-from typing import Any, NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from lotledger.distributed.batches import to_list
-from lotledger.distributed.blocks import BLOCK, BLOCK_ROWS_SETTING, block_rows
+from lotledger.distributed.batches import compose_running, from_units, to_matrix, to_units
+from lotledger.distributed.blocks import BLOCK, block_rows
 from lotledger.distributed.intervals import overlaps
 from lotledger.distributed.ordered import Min, OrderedGroups, Rows, Sum
-from lotledger.errors import InputError
+from lotledger.distributed.threads import run_together
 from lotledger.functions.columns import derive, named, stack
 from lotledger.functions.money import ratio, worth
 from lotledger.operators.audits import allocation_violations, fail_on_violations
-from lotledger.operators.lots import IS_DISPOSAL, IS_LOT, MATCH_ORDER, MOVEMENT_COLUMNS, running_books
+from lotledger.operators.lots import (
+    IS_DISPOSAL,
+    IS_LOT,
+    MATCH_ORDER,
+    MOVEMENT_COLUMNS,
+    allocations,
+    match_oldest_first,
+    running_books,
+)
+from lotledger.operators.matchers import MatcherFactory, run_matchers
 from lotledger.schemas import ALLOCATIONS, BOOK, PRICE, QUANTITY, TOTAL_QUANTITY, TRADE
 from lotledger.sources.scratch import materialize
 
@@ -32,105 +39,91 @@ from lotledger.sources.scratch import materialize
 _TIERS = 8
 _PART = (*BOOK, "part")
 
-
-class Movement(NamedTuple):
-    """A lot or a disposal as a matcher sees it. `price` is a lot's unit price, if it is known."""
-
-    refid: str
-    time: datetime
-    quantity: Decimal
-    price: Decimal | None
+# How a movement changes the cost of a book's pool: the share that is kept, and what is added.
+_POOL_CHANGE = f"""struct(
+    coalesce({ratio("stock - funded", "stock")}, 1) AS kept,
+    if({IS_LOT}, coalesce({worth("quantity", "price")}, 0), 0) AS cost)"""
+_SHARE_OF_POOL = f"coalesce({ratio('funded', 'stock')}, 0)"
 
 
-class Take(NamedTuple):
-    """A matcher's decision that a disposal takes `quantity` from a lot."""
-
-    disposal_refid: str
-    lot_refid: str
-    quantity: Decimal
+@dataclass(frozen=True)
+class Preference:
+    """Each disposal takes the earlier lots that come first in an `order` of SQL expressions over a lot's columns.
 
+    Ties go by time and refid. `descending` reverses the whole order.
+    """
 
-# Gets a book's lots and its disposals, each in order of time and refid.
-Matcher = Callable[[Sequence[Movement], Sequence[Movement]], Iterable[Take]]
+    order: tuple[str, ...] = ()
+    descending: bool = False
 
+    @property
+    def sort_keys(self) -> dict[str, str]:
+        """The whole order, as named expressions."""
+        return {f"preference{place}": key for place, key in enumerate((*self.order, "time", "refid"))}
 
-@dataclass(frozen=True)
-class LotStrategy:
-    """A matcher, and the order in which it prefers lots.
+    @property
+    def rank(self) -> Sum:
+        """How many rows go before a lot, when they are sorted by `sort_keys`."""
+        return Sum("1", Rows.AFTER if self.descending else Rows.BEFORE)
 
-    `preference` lists SQL expressions over a lot's time, refid and price; the least comes first unless `descending`.
-    A matcher that follows no such order can leave it out, and then works only on books that fit one task.
-    """
+    @property
+    def rank_in_book(self) -> str:
+        """The same in a book that fits a task."""
+        return self.rank.over(self.rank.rows.window(BOOK, list(self.sort_keys.values())))
 
-    matcher: Matcher
-    preference: tuple[str, ...] = ()
-    descending: bool = False
 
+LotStrategy = Preference | MatcherFactory
 
-def take_by_rank(
-    rank: Callable[[int, Movement], Any], lots: Sequence[Movement], disposals: Sequence[Movement]
-) -> Iterator[Take]:
-    """Fill each disposal from the strictly earlier lots with the least `rank(position in the book, lot)`."""
-    left = [lot.quantity for lot in lots]
-    available: list[tuple[Any, int]] = []
-    arrived = 0
-    for disposal in disposals:
-        while arrived < len(lots) and lots[arrived].time < disposal.time:
-            heapq.heappush(available, (rank(arrived, lots[arrived]), arrived))
-            arrived += 1
-        wanted = disposal.quantity
-        while wanted and available:
-            best = available[0][1]
-            taken = min(wanted, left[best])
-            wanted -= taken
-            left[best] -= taken
-            if not left[best]:
-                heapq.heappop(available)
-            yield Take(disposal.refid, lots[best].refid, taken)
-
-
-NEWEST_FIRST = LotStrategy(partial(take_by_rank, lambda position, _: -position), ("time", "refid"), descending=True)
-HIGHEST_COST_FIRST = LotStrategy(
-    partial(take_by_rank, lambda _, lot: (lot.price is None, -(lot.price or 0))),
-    ("price IS NULL", "-price", "time", "refid"),
-)
+OLDEST_FIRST = Preference()
+NEWEST_FIRST = Preference(descending=True)
+HIGHEST_COST_FIRST = Preference(("price IS NULL", "-price"))
 
 
-def _run_matcher(matcher: Matcher, batch: pa.RecordBatch, parts: list[range]) -> pa.RecordBatch:
-    moves = list(map(Movement, *(to_list(batch[field]) for field in Movement._fields)))
-    sides = to_list(batch["side"])
-    disposal_rows, lot_rows, quantities = [], [], []
+def _take_by_rank(ranks: pa.Array, left: list[int], parts: list[range]) -> tuple[np.ndarray, np.ndarray, list[int]]:
+    """Fill disposals, whose rank is null, from the earlier lots of least rank: their rows, and the units taken."""
+    size = len(left)
+    keys = (ranks.fill_null(-1).to_numpy() * size + np.arange(size)).tolist()
+    disposals, lots, taken = [], [], []
     for part in parts:
-        lots = {moves[row].refid: row for row in part if sides[row] == "lot"}
-        disposals = {moves[row].refid: row for row in part if sides[row] == "disposal"}
-        if not lots or not disposals:
-            continue
-        takes = matcher([moves[row] for row in lots.values()], [moves[row] for row in disposals.values()])
-        for disposal, lot, quantity in takes:
-            if disposal not in disposals or lot not in lots or quantity < 0:
-                raise ValueError(f"the matcher lets {disposal!r} take {quantity} from {lot!r}, which is impossible")
-            if quantity:
-                disposal_rows.append(disposals[disposal])
-                lot_rows.append(lots[lot])
-                quantities.append(quantity)
-    sold, used = (batch.take(pa.array(rows, pa.int64())) for rows in (disposal_rows, lot_rows))
+        available: list[int] = []
+        for row in part:
+            if keys[row] >= 0:
+                heapq.heappush(available, keys[row])
+                continue
+            while left[row] and available:
+                lot = available[0] % size
+                units = min(left[row], left[lot])
+                left[row] -= units
+                left[lot] -= units
+                if not left[lot]:
+                    heapq.heappop(available)
+                disposals.append(row)
+                lots.append(lot)
+                taken.append(units)
+    return np.array(disposals, np.int64), np.array(lots, np.int64), taken
+
+
+def _match(batch: pa.RecordBatch, parts: list[range]) -> pa.RecordBatch:
+    disposals, lots, taken = _take_by_rank(batch["rank"], to_units(batch["quantity"]), parts)
+    sold, used = batch.take(disposals), batch.take(lots)
     return pa.record_batch(
         {
             **{column: sold[column] for column in (*_PART, "refid", "time", "start")},
             "refid_foundings": used["refid"],
             "time_founding": used["time"],
             "lot_price": used["price"],
-            "quantity": pa.array(quantities, batch["quantity"].type),
-            "take_no": pa.array(range(len(quantities)), pa.int64()),
+            "quantity": from_units(taken, batch["quantity"].type),
+            "take_no": np.arange(len(taken)),
         }
     )
 
 
-def _match_parts(parts: DataFrame, matcher: Matcher) -> DataFrame:
-    """Run the matcher on parts that are known to fit a task."""
+def _match_parts(parts: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Match parts that are known to fit a task, by the `rank` of their lots."""
+    needed = parts.select(*MOVEMENT_COLUMNS, "part", "start", "price", "rank")
     lot = ("refid AS refid_foundings", "time AS time_founding", "price AS lot_price")
-    schema = parts.selectExpr(*_PART, "refid", "time", "start", *lot, "quantity", "0L AS take_no").schema
-    return OrderedGroups(parts, _PART, MATCH_ORDER).map_blocks(partial(_run_matcher, matcher), schema.toNullable())
+    schema = needed.selectExpr(*_PART, "refid", "time", "start", *lot, "quantity", "0L AS take_no").schema
+    return OrderedGroups(needed, keys, MATCH_ORDER).map_blocks(_match, schema.toNullable())
 
 
 def _divide(parts: DataFrame, lots_per_tier: int) -> DataFrame:
@@ -150,12 +143,12 @@ def _divide(parts: DataFrame, lots_per_tier: int) -> DataFrame:
     return materialize(divided)
 
 
-def _with_few_lots(books: DataFrame, strategy: LotStrategy) -> DataFrame:
+def _with_few_lots(books: DataFrame, preference: Preference) -> DataFrame:
     """Divide books until no part has more than half a block of lots."""
-    order = {f"preference{place}": expression for place, expression in enumerate(strategy.preference)}
-    ahead = Rows.AFTER if strategy.descending else Rows.BEFORE
-    ranked = OrderedGroups.of(derive(books.where(IS_LOT), **order), BOOK, list(order)).scan(rank=Sum("1", ahead))
-    parts = materialize(stack(ranked.rows.drop(*order), books.where(IS_DISPOSAL)))
+    order = preference.sort_keys
+    ranked = OrderedGroups.of(derive(books.where(IS_LOT), **order), BOOK, list(order)).scan(rank=preference.rank)
+    both = stack(ranked.rows, books.where(IS_DISPOSAL))
+    parts = materialize(both.selectExpr(*MOVEMENT_COLUMNS, "price", "rank", "0L AS part"))
     last_rank = parts.selectExpr("coalesce(max(rank), 0)").first()[0]
     sizes = [block_rows(books.sparkSession) // 2]
     while sizes[0] <= last_rank:
@@ -165,20 +158,22 @@ def _with_few_lots(books: DataFrame, strategy: LotStrategy) -> DataFrame:
     return parts
 
 
-def _match_large_books(books: DataFrame, strategy: LotStrategy) -> DataFrame:
+def _match_large_books(books: DataFrame, preference: Preference) -> DataFrame:
     """Match books of any size.
 
-    The disposals between two lots of a part reach the matcher as one run, so a part with few lots has few rows. What a
-    run takes is then shared out among its disposals in order, as overlaps on the axis of quantity sold.
+    The disposals between two lots of a part are matched as one run, so a part with few lots has few rows. What a run
+    takes is then shared out among its disposals in order, as overlaps on the axis of quantity sold.
     """
-    scanned = OrderedGroups.of(_with_few_lots(books, strategy), _PART, MATCH_ORDER).scan(
+    if preference == OLDEST_FIRST:
+        return allocations(match_oldest_first(books), lot_price="lot.price")
+    scanned = OrderedGroups.of(_with_few_lots(books, preference), _PART, MATCH_ORDER).scan(
         run=Sum(f"int({IS_LOT})"), start=Sum(f"if({IS_DISPOSAL}, quantity, NULL)", Rows.BEFORE)
     )
     parts = materialize(scanned.rows)
     runs = parts.groupBy(*_PART, "run", "side").agg(
-        *named(first="min(struct(time, refid, price, start))", quantity="sum(quantity)")
+        *named(first="min(struct(time, refid, price, start, rank))", quantity="sum(quantity)")
     )
-    takes = _match_parts(runs.select(*_PART, "side", "first.*", "quantity"), strategy.matcher)
+    takes = _match_parts(runs.select(*_PART, "side", "first.*", "quantity"), _PART)
     earlier = Sum(f"cast(quantity AS {QUANTITY})").over(Rows.BEFORE.window([*_PART, "refid"], ["take_no"]))
     taken = takes.selectExpr(
         *_PART,
@@ -194,36 +189,70 @@ def _match_large_books(books: DataFrame, strategy: LotStrategy) -> DataFrame:
 
 def allocate(moves: DataFrame, strategy: LotStrategy) -> DataFrame:
     """The allocations that a strategy chooses, each with its `lot_price` if the movements carry a `price`."""
-    price = f"if({IS_LOT}, price, NULL)" if "price" in moves.columns else f"cast(NULL AS {PRICE})"
-    whole = moves.select(*MOVEMENT_COLUMNS, *named(price=price, part="0L"))
-    books = OrderedGroups.of(whole, BOOK, MATCH_ORDER)
+    priced = derive(moves, price=f"if({IS_LOT}, price, NULL)" if "price" in moves.columns else f"cast(NULL AS {PRICE})")
+    if not isinstance(strategy, Preference):
+        return run_matchers(priced, strategy)
+    books = OrderedGroups.of(priced, BOOK, MATCH_ORDER)
+    ranked = derive(books.small, rank=f"if({IS_LOT}, {strategy.rank_in_book}, NULL)", part="0L", start="0")
     columns = (*ALLOCATIONS, "lot_price")
-    chosen = _match_parts(derive(books.small, start="0"), strategy.matcher).select(*columns)
+    chosen = _match_parts(ranked, BOOK).select(*columns)
     if not books.is_cut:
         return chosen
-    if not strategy.preference:
-        raise InputError(f"a book is too large for a task: give the strategy a preference or set {BLOCK_ROWS_SETTING}")
     return chosen.unionByName(_match_large_books(books.large.drop(BLOCK), strategy).select(*columns))
 
 
 def allocate_audited(moves: DataFrame, strategy: LotStrategy) -> DataFrame:
-    """Like `allocate`, but fails if the matcher overdraws a lot or uses one that is not older than its disposal."""
+    """Like `allocate`, but fails if a lot is overdrawn or not older than its sale, or a sale takes too much."""
     chosen = materialize(allocate(moves, strategy))
-    lots = moves.where(IS_LOT).selectExpr(*TRADE, "quantity AS amount_buy")
-    fail_on_violations(allocation_violations(chosen, lots))
+    fail_on_violations(allocation_violations(chosen, moves))
     return chosen
 
 
-def _pool_then(earlier: tuple[float, float], later: tuple[float, float]) -> tuple[float, float]:
-    """Two changes to a pool's cost, each as (share kept, cost added), taken as one."""
+def _pool_then(earlier: np.ndarray, later: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two changes to a pool's cost taken as one."""
     return earlier[0] * later[0], earlier[1] * later[0] + later[1]
 
 
 def average_cost(moves: DataFrame) -> DataFrame:
     """Each disposal's basis at the moving average cost of its book. Lots carry a `price`, which counts 0 if null."""
-    kept = f"coalesce({ratio('stock - funded', 'stock')}, 1)"
-    added = f"if({IS_LOT}, coalesce({worth('quantity', 'price')}, 0), 0)"
     books = running_books(moves).keep(*MATCH_ORDER, "quantity", "price", "stock", "funded")
-    pooled = books.accumulate("pool", f"struct({kept} AS kept, {added} AS cost)", _pool_then).rows
-    basis = f"coalesce(pool.cost * {ratio('funded', 'stock')}, 0) AS basis"
+    pooled = books.accumulate("pool", _POOL_CHANGE, "struct(1D AS kept, 0D AS cost)", _pool_then).rows
+    basis = f"pool.cost * {_SHARE_OF_POOL} AS basis"
     return pooled.where(IS_DISPOSAL).selectExpr(*TRADE, "asset", "time", "funded", basis)
+
+
+def _all_bases(names: list[str], average: str, batch: pa.RecordBatch, books: list[range]) -> pa.RecordBatch:
+    units, prices = to_units(batch["quantity"]), batch["price"].to_numpy() / 10 ** batch["quantity"].type.scale
+    result = {column: batch[column] for column in ("account_id", "time", "side")}
+    for name in names:
+        disposals, lots, taken = _take_by_rank(batch[name], units.copy(), books)
+        result[name] = np.bincount(disposals, np.array(taken, float) * prices[lots], len(batch)).astype(float)
+    _, pools = compose_running(_pool_then, to_matrix(batch["change"]), books)
+    return pa.record_batch({**result, average: np.roll(pools, 1) * batch["share"].to_numpy()})
+
+
+def bases_by_strategy(moves: DataFrame, preferences: Mapping[str, Preference], average: str) -> DataFrame:
+    """Rows of `account_id` and `time` that add up to the disposals' basis under each preference and at average cost.
+
+    Books are measured and shuffled once for all strategies. Only those too large for a task are matched for each.
+    """
+    books = OrderedGroups.of(moves.select(*MOVEMENT_COLUMNS, "price"), BOOK, MATCH_ORDER)
+    ranks = {name: f"if({IS_LOT}, {preference.rank_in_book}, NULL)" for name, preference in preferences.items()}
+    small = running_books(OrderedGroups(books.small, BOOK, MATCH_ORDER).derive(**ranks))
+    small = small.derive(change=_POOL_CHANGE, share=_SHARE_OF_POOL, price="coalesce(double(price), 0)")
+    sale = ("account_id", "time")
+    schema = moves.select(*sale, "side", *named(**dict.fromkeys([*ranks, average], "0D"))).schema.toNullable()
+    needed = small.keep(*MATCH_ORDER, "quantity", "price", "change", "share", *ranks)
+    bases = needed.map_blocks(partial(_all_bases, list(ranks), average), schema).where(IS_DISPOSAL).drop("side")
+    if not books.is_cut:
+        return bases
+    large = books.large.drop(BLOCK)
+
+    def matched(name: str) -> DataFrame:
+        cost = f"{worth('quantity', 'lot_price')} AS {name}"
+        return _match_large_books(large, preferences[name]).selectExpr(*sale, cost)
+
+    def averaged() -> DataFrame:
+        return average_cost(large).selectExpr(*sale, f"basis AS {average}")
+
+    return stack(bases, *run_together(moves.sparkSession, averaged, *(partial(matched, name) for name in ranks)))

@@ -1,16 +1,17 @@
 """Wash sales: selling at a loss while buying the same asset again shortly before or after."""
 
+from collections import deque
 from collections.abc import Sequence
 from decimal import Decimal
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from lotledger.distributed.intervals import overlaps
-from lotledger.distributed.ordered import OrderedGroups, Sum
-from lotledger.distributed.propagate import WEIGHTED_SUM, propagate
+from lotledger.distributed.batches import to_list
 from lotledger.distributed.ranges import totals_around
+from lotledger.distributed.relay import relay
 from lotledger.functions.assets import EXEMPT_ASSETS
-from lotledger.functions.columns import derive, stack
+from lotledger.functions.columns import derive
 from lotledger.functions.money import HALF_CENT, denoised, ratio, total
 from lotledger.operators.gains import ASSET_SOLD, disposal_gains, taxable_matches
 from lotledger.schemas import QUANTITY, TOTAL_QUANTITY, TRADE
@@ -20,7 +21,9 @@ _IS_LOSS = f"{denoised('net_gain')} < -{HALF_CENT}"
 # Only lots that were paid for are purchases; deposits and rewards are not.
 _PURCHASED = "asset_sell IS NOT NULL AS purchased"
 
-_Claim = tuple[Decimal, Decimal, Decimal]
+_SALE = (*TRADE, "time", "asset_sell", "quantity_sold", "net_gain")
+# What `_Deferrals.settle` is told of a sale.
+_FACTS = ("net_gain", "quantity_sold", "used", "left_in_own_lot", "bought_before", "bought")
 
 
 def _with_purchases_around(sales: DataFrame, transactions: DataFrame, days: int) -> DataFrame:
@@ -50,66 +53,65 @@ def flag_wash_sales(priced: DataFrame, days: int = 30, exempt: Sequence[str] = E
     return flagged.where("repurchases > 0").select(*TRADE, *columns)
 
 
-def _claim_then(earlier: _Claim, later: _Claim) -> _Claim:
-    """Two moves of a position, each as (advance, lowest result, highest result), taken as one."""
-    advance, lowest, highest = later
-    low, high = (min(max(bound + advance, lowest), highest) for bound in earlier[1:])
-    return earlier[0] + advance, low, high
+class _Deferrals:
+    """One book's purchased units, end to end: how far they are sold and claimed, and the losses resting on them."""
+
+    def __init__(self):
+        self.sold_until = self.claimed_until = Decimal(0)
+        self.claims: deque[tuple[Decimal, Decimal, float]] = deque()
+
+    def release(self, units: Decimal) -> float:
+        """Sell the next units, and return the losses that were deferred into them."""
+        sold_from, self.sold_until, released = self.sold_until, self.sold_until + units, 0.0
+        while self.claims and self.claims[0][0] < self.sold_until:
+            start, stop, unit_loss = self.claims[0]
+            released += float(min(stop, self.sold_until) - max(start, sold_from)) * unit_loss
+            if stop > self.sold_until:
+                break
+            self.claims.popleft()
+        return released
+
+    def settle(
+        self, gain: float, sold: Decimal, used: Decimal, own_rest: Decimal, too_old: Decimal, in_reach: Decimal
+    ) -> tuple[Decimal, float]:
+        """The units that replace those of the next sale, and what is added to its basis."""
+        added = self.release(used)
+        start = max(self.claimed_until, too_old, self.sold_until + own_rest)
+        replaced = min(sold, too_old + in_reach - start)
+        if replaced <= 0 or round(gain - added, 10) >= -HALF_CENT:
+            return Decimal(0), added
+        self.claimed_until = start + replaced
+        self.claims.append((start, self.claimed_until, (added - gain) / float(sold)))
+        return replaced, added
+
+
+def _settle(batch: pa.RecordBatch, books: list[range], states: list) -> pa.RecordBatch:
+    sales = list(zip(*(to_list(batch[fact]) for fact in _FACTS)))
+    states[:] = [state or _Deferrals() for state in states]
+    replaced, added = zip(*(state.settle(*sales[row]) for book, state in zip(books, states) for row in book))
+    settled = batch.select(_SALE).append_column("replaced", pa.array(replaced, batch["quantity_sold"].type))
+    return settled.append_column("basis_added", pa.array(added, pa.float64()))
 
 
-def _replacement_units(priced: DataFrame, days: int, exempt: Sequence[str]) -> DataFrame:
-    """Place each sale on its book's axis of purchased units: those it uses up, and those it claims as replacements."""
+def defer_wash_losses(priced: DataFrame, days: int = 30, exempt: Sequence[str] = EXEMPT_ASSETS) -> DataFrame:
+    """Restate every taxable sale with wash-sale losses moved into the basis of the units that replace them.
+
+    Each sale that is a loss once its `basis_added` is counted claims, in order of time, the earliest unclaimed units
+    purchased within so many days that are still held after it, apart from its own lots. A unit replaces at most one
+    sold unit. The `replaced` share of the loss is `loss_deferred`, and is added to the basis when those units are sold.
+    So no loss is lost: it is either allowed in some `adjusted_gain` or rests in open lots.
+    """
     rest_of_lot = f"cast(lot_stop - start - quantity AS {QUANTITY})"
     sales = disposal_gains(
         taxable_matches(priced, exempt, [_PURCHASED]),
         used=total("if(lot.purchased, quantity, NULL)"),
         left_in_own_lot=total(f"if(lot.purchased, {rest_of_lot}, NULL)"),
     )
-    around = materialize(_with_purchases_around(materialize(sales), priced, days))
-    books = OrderedGroups.of(around, ASSET_SOLD, ["time", "refid"]).scan(used_until=Sum(f"cast(used AS {QUANTITY})"))
-    books = books.derive(
-        wanted=f"cast(if({_IS_LOSS}, quantity_sold, 0) AS {TOTAL_QUANTITY})",
-        too_old=f"cast(bought_before AS {TOTAL_QUANTITY})",
-        reach_end=f"too_old + cast(bought AS {TOTAL_QUANTITY})",
-        reach_start="if(wanted > 0, greatest(too_old, used_until + left_in_own_lot), 0)",
-    )
-    claim = "struct(wanted AS advance, least(reach_start + wanted, reach_end) AS low, reach_end AS high)"
+    around = _with_purchases_around(materialize(sales), priced, days).select(*dict.fromkeys([*_SALE, *_FACTS]))
+    schema = around.selectExpr(*_SALE, "quantity_sold AS replaced", "0D AS basis_added").schema
+    # Whether a sale is a loss depends on all earlier deferrals, so a book is settled from its first sale to its last.
     return derive(
-        books.accumulate("claimed", claim, _claim_then).rows,
-        claim_start=f"cast(greatest(claimed.low, reach_start) AS {TOTAL_QUANTITY})",
-        replaced=f"cast(least(wanted, reach_end - claim_start) AS {QUANTITY})",
-    )
-
-
-def defer_wash_losses(priced: DataFrame, days: int = 30, exempt: Sequence[str] = EXEMPT_ASSETS) -> DataFrame:
-    """Restate every taxable sale with wash-sale losses moved into the basis of the units that replace them.
-
-    Each sale whose own result is a loss claims, in order of time, the earliest unclaimed units purchased within so
-    many days that are still held after it, apart from its own lots. A unit replaces at most one sold unit. The
-    `replaced` share of the loss is `loss_deferred`, and returns as `basis_added` when those units are sold, from where
-    it may be deferred again. So no loss is lost: it is either allowed in some `adjusted_gain` or rests in open lots.
-    """
-    columns = (*TRADE, "time", "asset_sell", "quantity_sold", "net_gain", "replaced")
-    sales = materialize(_replacement_units(priced, days, exempt).select(*columns, "claim_start", "used", "used_until"))
-    claims = sales.where("replaced > 0").selectExpr(
-        *ASSET_SOLD, "claim_start AS start", "claim_start + replaced AS stop", "struct(refid, quantity_sold) AS washed"
-    )
-    uses = sales.where("used > 0").selectExpr(
-        *ASSET_SOLD, "used_until - used AS start", "used_until AS stop", "struct(refid, time) AS heir"
-    )
-    share = ratio("overlap", "washed.quantity_sold")
-    edges = (
-        overlaps(OrderedGroups.of(stack(claims, uses), ASSET_SOLD, ["start"]), "washed", "heir")
-        .rows.where("overlap IS NOT NULL")
-        .selectExpr(*ASSET_SOLD, "heir.time", "heir.refid AS node", "washed.refid AS parent", f"{share} AS weight")
-    )
-    own_loss = "greatest(0, -net_gain)"
-    nodes = sales.selectExpr(*ASSET_SOLD, "time", "refid AS node", f"struct({own_loss} AS loss) AS value")
-    losses = propagate(nodes, edges, ASSET_SOLD, WEIGHTED_SUM).selectExpr("account_id", "node AS refid", "value.loss")
-    restated = derive(
-        sales.select(*columns).join(losses, list(TRADE)),
-        basis_added=f"loss - {own_loss}",
-        loss_deferred=f"loss * {ratio('replaced', 'quantity_sold')}",
+        relay(materialize(around), ASSET_SOLD, ["time", "refid"], _settle, schema),
+        loss_deferred=f"if(replaced > 0, (basis_added - net_gain) * {ratio('replaced', 'quantity_sold')}, 0)",
         adjusted_gain="net_gain - basis_added + loss_deferred",
     )
-    return restated.drop("loss")

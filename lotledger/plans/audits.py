@@ -66,3 +66,9 @@ def audit_balances(spark: SparkSession, folder: str) -> DataFrame:
 def disposal_audit_sample(spark: SparkSession, folder: str, seed: int = 0) -> DataFrame:
     """A repeatable random twentieth of the taxable disposals of every year and asset, for checking by hand."""
     return statements.sample_disposals(Inputs(spark, folder).transactions, seed)
+
+
+def holdings_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Each book's open lots against what the account really holds, with the difference explained."""
+    ledger = Inputs(spark, folder).ledger
+    return audits.reconcile_holdings(ledger, materialize(transactions.pair_legs(ledger)))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotledger.jobs import maintenance, reports
 from lotledger.operators import ledger, lots, strategies, transactions
+from lotledger.operators.matchers import TRANSACTION_DETAILS, LongHeldDearestFirst
 from lotledger.operators.strategies import HIGHEST_COST_FIRST, NEWEST_FIRST, LotStrategy
 from lotledger.plans.inputs import Inputs
 from lotledger.sources.scratch import materialize
@@ -47,7 +48,15 @@ def fifo_staking_folded(spark: SparkSession, folder: str) -> DataFrame:
 
 def custom_matcher_lifo(spark: SparkSession, folder: str, strategy: LotStrategy = NEWEST_FIRST) -> DataFrame:
     """The audited allocations of a plug-in matcher, by default one that takes the newest lot first."""
-    return strategies.allocate_audited(Inputs(spark, folder).movements, strategy).drop("lot_price")
+    moves = lots.movements(Inputs(spark, folder).transactions, TRANSACTION_DETAILS)
+    return strategies.allocate_audited(moves, strategy).drop("lot_price")
+
+
+def custom_matcher_by_asset(
+    spark: SparkSession, folder: str, strategy: LotStrategy = LongHeldDearestFirst
+) -> DataFrame:
+    """The audited allocations of a matcher that goes by the asset, each lot's cost and its age at each sale."""
+    return custom_matcher_lifo(spark, folder, strategy)
 
 
 def highest_cost_allocations(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,8 +2,12 @@
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable
+from datetime import timedelta
 from fractions import Fraction
 
+# Picks one of the open lots, which stand oldest first, for a disposal.
+Choose = Callable[[list[dict], dict], dict]
+
 
 def books(moves: Iterable[dict]) -> list[list[dict]]:
     """Each book's movements in matching order."""
@@ -13,15 +17,15 @@ def books(moves: Iterable[dict]) -> list[list[dict]]:
     return list(grouped.values())
 
 
-def takes(moves: Iterable[dict], choose: Callable[[list[dict]], dict]) -> list[tuple[dict, dict, object]]:
-    """(disposal, lot, quantity) when each disposal keeps taking the lot chosen among the open ones, oldest first."""
+def takes(moves: Iterable[dict], choose: Choose) -> list[tuple[dict, dict, object]]:
+    """(disposal, lot, quantity) when each disposal keeps taking the lot chosen among the open ones."""
     result = []
     for book in books(moves):
         open_lots = []
         for move in book:
             wanted = move["quantity"] if move["side"] == "disposal" else 0
             while wanted and open_lots:
-                lot = choose(open_lots)
+                lot = choose(open_lots, move)
                 taken = min(wanted, lot["left"])
                 wanted, lot["left"] = wanted - taken, lot["left"] - taken
                 open_lots = [other for other in open_lots if other["left"]]
@@ -31,23 +35,32 @@ def takes(moves: Iterable[dict], choose: Callable[[list[dict]], dict]) -> list[t
     return result
 
 
-def allocations(moves: Iterable[dict], choose: Callable[[list[dict]], dict]) -> list[tuple]:
+def allocations(moves: Iterable[dict], choose: Choose) -> list[tuple]:
     """The same as (account, disposal refid, lot refid, quantity)."""
     return [(sale["account_id"], sale["refid"], lot["refid"], taken) for sale, lot, taken in takes(moves, choose)]
 
 
-def oldest(lots: list[dict]) -> dict:
+def oldest(lots: list[dict], sale: dict) -> dict:
     return lots[0]
 
 
-def newest(lots: list[dict]) -> dict:
+def newest(lots: list[dict], sale: dict) -> dict:
     return lots[-1]
 
 
-def dearest(lots: list[dict]) -> dict:
+def dearest(lots: list[dict], sale: dict) -> dict:
     return max(lots, key=lambda lot: (lot["price"] is not None, lot["price"] or 0))
 
 
+def long_held_dearest(lots: list[dict], sale: dict) -> dict:
+    def merit(lot: dict) -> tuple:
+        is_known = lot.get("asset_sell") in ("ZEUR", "EUR.HOLD")
+        paid = -lot["amount_sell"] + (lot["fee_on"] == lot["asset_sell"]) * (lot["fee"] or 0) if is_known else 0
+        return sale["time"] - lot["time"] > timedelta(days=365), is_known, Fraction(paid) / Fraction(lot["quantity"])
+
+    return lots[0] if sale["asset"] in ("ZEUR", "EUR.HOLD") else max(reversed(lots), key=merit)
+
+
 def average_costs(moves: Iterable[dict]) -> list[tuple]:
     """(account, disposal refid, funded, basis) at the moving average cost."""
     result = []

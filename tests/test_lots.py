@@ -3,18 +3,24 @@
 import random
 import re
 from decimal import Decimal
+from types import SimpleNamespace
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lotledger.errors import AuditError, InputError
+from lotledger import schemas
+from lotledger.errors import AuditError
 from lotledger.operators import lots, strategies
-from lotledger.operators.strategies import HIGHEST_COST_FIRST, NEWEST_FIRST, LotStrategy
+from lotledger.operators.matchers import TRANSACTION_DETAILS, LongHeldDearestFirst
+from lotledger.operators.strategies import HIGHEST_COST_FIRST, NEWEST_FIRST, OLDEST_FIRST
+from lotledger.plans.books import custom_matcher_by_asset
+from lotledger.plans.inputs import Inputs
 from lotledger.sources.scratch import materialize
 from tests import brute_force
 from tests.builders import MOVEMENTS, blocks_of, day, frame
 from tests.compare import assert_same_rows
+from tests.odd_tables import OddTables
 
 TAKE = ("account_id", "refid", "refid_foundings", "quantity")
 LARGEST = "999999999999.9999999999"
@@ -89,17 +95,25 @@ class TestHardBooks:
         matched = strategies.allocate(moves, NEWEST_FIRST)
         assert_same_rows(matched.select(*TAKE), brute_force.allocations(hard_books(), brute_force.newest))
 
-    def test_highest_cost_first_never_sees_much_more_than_a_block(self, moves, block_rows):
-        match = HIGHEST_COST_FIRST.matcher
+    def test_highest_cost_first_never_sees_much_more_than_a_block(self, moves, block_rows, monkeypatch):
+        match = strategies._take_by_rank
 
-        def watchful(book_lots, disposals):
-            if block_rows and len(book_lots) + len(disposals) > block_rows + 1:
+        def watchful(ranks, units, parts):
+            if block_rows and max(map(len, parts)) > block_rows + 1:
                 raise OverflowError("the book was not divided")
-            return match(book_lots, disposals)
+            return match(ranks, units, parts)
 
-        matched = strategies.allocate(moves, LotStrategy(watchful, HIGHEST_COST_FIRST.preference))
+        monkeypatch.setattr(strategies, "_take_by_rank", watchful)
+        matched = strategies.allocate(moves, HIGHEST_COST_FIRST)
         assert_same_rows(matched.select(*TAKE), brute_force.allocations(hard_books(), brute_force.dearest))
 
+    def test_several_bases_at_once(self, moves):
+        bases = strategies.bases_by_strategy(moves, {"oldest": OLDEST_FIRST}, average="pooled")
+        taken = brute_force.takes(hard_books(), brute_force.oldest)
+        oldest = sum(float(quantity) * (lot["price"] or 0) for _, lot, quantity in taken)
+        pooled = sum(basis for *_, basis in brute_force.average_costs(hard_books()))
+        assert_same_rows(bases.selectExpr("sum(oldest)", "sum(pooled)"), [(oldest, pooled)])
+
     def test_average_cost(self, moves):
         costs = strategies.average_cost(moves).select("account_id", "refid", "funded", "basis")
         assert_same_rows(costs, brute_force.average_costs(hard_books()))
@@ -122,12 +136,55 @@ def test_books_resume_from_their_earlier_allocations(spark):
     assert_same_rows(lots.allocations(lots.match_oldest_first(resumed)), whole.where(f"time >= {since}"))
 
 
-def test_a_matcher_that_uses_a_later_lot_fails_the_audit(spark):
-    looks_ahead = LotStrategy(lambda book_lots, disposals: [(disposals[0].refid, book_lots[-1].refid, 1)])
-    with pytest.raises(AuditError, match="future_lot"):
-        strategies.allocate_audited(frame(spark, MOVEMENTS, written("A+5@1 X-1@2 B+5@3")), looks_ahead)
-
-
-def test_a_matcher_without_a_preference_is_refused_a_large_book(spark):
-    with blocks_of(spark, 20), pytest.raises(InputError, match="preference"):
-        strategies.allocate(frame(spark, MOVEMENTS, hard_books()), LotStrategy(NEWEST_FIRST.matcher))
+@pytest.mark.parametrize(
+    "book, change, quantity, reason",
+    [
+        ("A+5@1 X-1@2 B+5@3", {"refid": "B", "time": day(3)}, 1, "future_lot"),
+        ("A+5@1 X-1@2", {"refid": "B"}, 1, "unknown_lot"),
+        ("A+5@1 X-1@2", {}, 5, "overfilled"),
+        ("A+5@1 X-3@2 Y-3@3", {}, 3, "overdrawn"),
+    ],
+)
+def test_an_unsound_matcher_fails_the_audit(spark, book, change, quantity, reason):
+    def unsound(asset):
+        seen = []
+        return SimpleNamespace(acquire=seen.append, dispose=lambda sale: [(seen[0]._replace(**change), quantity)])
+
+    with pytest.raises(AuditError, match=reason):
+        strategies.allocate_audited(frame(spark, MOVEMENTS, written(book)), unsound)
+
+
+def purchases(spark, moves):
+    """Movements whose lots were bought for their `price` in euros, plus a fee of 1."""
+    details = {"asset_sell": "string", "fee_on": "string"}
+    details |= dict.fromkeys(("amount_buy", "amount_sell", "fee"), schemas.QUANTITY)
+    for move in moves:
+        if move["price"] is not None:
+            paid = -move["price"] * move["quantity"]
+            move.update(asset_sell="ZEUR", fee_on="ZEUR", amount_buy=move["quantity"], amount_sell=paid, fee=1)
+    return frame(spark, MOVEMENTS | details, moves)
+
+
+def test_a_matcher_goes_by_each_lot_s_cost_and_age_at_each_sale(spark):
+    moves = written("A+4@0 B+1@1 C+2@2 D+1@3 W-1@365 X-1@366 Y-1@367 Z-9@900")
+    for lot, price in zip(moves, (10, 10, 20)):
+        lot["price"] = price
+    matched = strategies.allocate(purchases(spark, moves), LongHeldDearestFirst).select(*TAKE[1:])
+    due = [("W", "C", 1), ("X", "A", 1), ("Y", "B", 1), ("Z", "C", 1), ("Z", "A", 3), ("Z", "D", 1)]
+    assert_same_rows(matched, due)
+
+
+@pytest.mark.parametrize("block_rows", [None, 80], ids=["whole", "cut"])
+def test_a_matcher_that_reads_the_sale_s_time_means_the_same_at_every_size(spark, block_rows):
+    moves = [{**move, "time": day(0) + 10 * (move["time"] - day(0))} for move in hard_books()]
+    with blocks_of(spark, block_rows):
+        matched = strategies.allocate(purchases(spark, moves), LongHeldDearestFirst)
+    assert (len(matched.inputFiles()) >= 4) == bool(block_rows)
+    assert_same_rows(matched.select(*TAKE), brute_force.allocations(moves, brute_force.long_held_dearest))
+
+
+def test_the_matcher_by_asset_equals_brute_force(spark, sample_tables, tmp_path):
+    for folder in (sample_tables, OddTables(seed=1).write(tmp_path)):
+        moves = lots.movements(Inputs(spark, folder).transactions, TRANSACTION_DETAILS).toArrow().to_pylist()
+        due = brute_force.allocations(moves, brute_force.long_held_dearest)
+        assert_same_rows(custom_matcher_by_asset(spark, folder).select(*TAKE), due)

@@ -73,7 +73,7 @@ def simulate_wash_sales(history):
         own_lots = {unit.origin for unit in used}
         near = [unit for unit in unsold if unit.origin.kind == "buy" and abs(unit.origin.day - sale.day) <= 30]
         free = [unit for unit in near if unit.deferred is None and unit.origin not in own_lots]
-        replacements = free[: sale.units] if gain < 0 else []
+        replacements = free[: sale.units] if gain - added < -0.005 else []
         for unit in used:
             unit.sold = True
         for unit in replacements:
@@ -109,7 +109,7 @@ def simulate_transfers(history):
 def test_wash_sale_losses_move_into_the_replacing_units(spark, block_rows):
     history = events(["buy"] * 4 + ["sell"] * 5 + ["receive"], seed=1)
     simulated = list(simulate_wash_sales(history))
-    assert any(added > 0 and deferred > 0 for *_, added, deferred, _ in simulated)
+    assert any(gain >= 0 and deferred > 0 for _, gain, *_, deferred, _ in simulated)
     with blocks_of(spark, block_rows):
         restated = wash_sales.defer_wash_losses(priced_transactions(*tables(spark, history)))
     columns = ("refid", "net_gain", "replaced", "basis_added", "loss_deferred", "adjusted_gain")
