@@ -5,19 +5,35 @@ import inspect
 import sys
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from lotledger import schemas
 from lotledger.errors import AuditError, InputError
 from lotledger.functions.assets import EXEMPT_ASSETS
-from lotledger.jobs.tax_run import TaxRules, export_results_csv, run_taxes, run_taxes_on_ticks, run_taxes_on_uploads
+from lotledger.jobs import tax_run
+from lotledger.operators.matchers import LongHeldDearestFirst
 from lotledger.operators.strategies import HIGHEST_COST_FIRST, NEWEST_FIRST
 from lotledger.plans.catalog import QUERIES
 from lotledger.session import build_session
-from lotledger.sources.files import read_input
+from lotledger.sources import lines
+from lotledger.sources.exports import CsvReading, Input, quarantine_of, read_input
+from lotledger.sources.files import read_candle_files
 from lotledger.sources.store import SavedTable
+from lotledger.sources.tables import read_table
 
-STRATEGIES = {"oldest": None, "newest": NEWEST_FIRST, "highest-cost": HIGHEST_COST_FIRST}
+STRATEGIES = {
+    "oldest": None,
+    "newest": NEWEST_FIRST,
+    "highest-cost": HIGHEST_COST_FIRST,
+    "long-held": LongHeldDearestFirst,
+}
+
+
+def _assignment(argument: str) -> tuple[str, str]:
+    name, equals, value = argument.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, not {argument}")
+    return name, value
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -26,12 +42,15 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="name every query")
 
     taxes = commands.add_parser("tax-run", help="save an audited cost report, realized gains and staking rewards")
-    taxes.add_argument("--ledger", help="ledger entries; every input is Parquet, or CSV if it ends in .csv")
+    taxes.add_argument("--ledger", help="ledger entries; an input is a file, folder or pattern of Parquet or CSV")
     sources = taxes.add_mutually_exclusive_group(required=True)
     sources.add_argument("--prices", help="stored prices for the ledger")
     sources.add_argument("--ticks", help="market trades to price the ledger from, with --asset-pairs")
+    sources.add_argument("--candles", nargs="+", type=_assignment, metavar="ASSET=FILE", help="candle files")
     sources.add_argument("--uploads", help="a table of uploaded ledger and price files, instead of --ledger")
     taxes.add_argument("--asset-pairs", help="the market of each asset")
+    taxes.add_argument("--account", help="the account of CSV files: a number, or a SQL expression over their path")
+    taxes.add_argument("--read", nargs="+", type=_assignment, default=[], metavar="OPTION=VALUE", help="CSV options")
     taxes.add_argument("--output", required=True)
     taxes.add_argument("--exempt", nargs="*", default=EXEMPT_ASSETS, help="assets whose sale is not taxed")
     taxes.add_argument("--arithmetic", choices=["default", "corrected"], default="default")
@@ -49,23 +68,33 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _tax_run(spark: SparkSession, options: argparse.Namespace) -> None:
-    def read(option: str, schema: schemas.Schema):
-        location = getattr(options, option.replace("-", "_"))
+    csv = CsvReading(options.account, dict(options.read))
+    given: list[Input] = []
+
+    def read(kind: lines.FileKind) -> DataFrame:
+        location = getattr(options, kind.name)
         if location is None:
-            raise InputError(f"missing input: --{option}")
-        return read_input(spark, location, schema)
+            raise InputError(f"missing input: --{kind.name.replace('_', '-')}")
+        given.append(read_input(spark, location, kind, csv))
+        return given[-1].rows
 
-    rules = TaxRules(options.exempt, options.arithmetic, STRATEGIES[options.strategy])
+    rules = tax_run.TaxRules(options.exempt, options.arithmetic, STRATEGIES[options.strategy])
     if options.uploads:
-        run = run_taxes_on_uploads(read("uploads", schemas.UPLOADS), options.output, rules)
-    elif options.prices:
-        run = run_taxes(read("ledger", schemas.LEDGER), read("prices", schemas.STORED_PRICES), options.output, rules)
+        run = tax_run.run_taxes_on_uploads(read_table(spark, options.uploads, schemas.UPLOADS), options.output, rules)
     else:
-        market = read("ticks", schemas.TICKS), read("asset-pairs", schemas.ASSET_PAIRS)
-        run = run_taxes_on_ticks(read("ledger", schemas.LEDGER), *market, options.output, rules)
+        ledger = read(lines.LEDGER_FILE)
+        if options.prices:
+            job, prices = tax_run.run_taxes, [read(lines.PRICES_FILE)]
+        elif options.candles:
+            job, prices = tax_run.run_taxes_on_candles, read_candle_files(spark, dict(options.candles))
+        else:
+            job, prices = tax_run.run_taxes_on_ticks, [read(lines.TICKS_FILE), read(lines.ASSET_PAIRS_FILE)]
+        run = job(ledger, *prices, options.output, rules, quarantine_of(*given))
     print(f"saved in {run.folder}")
+    if "quarantine" in run and (unusable := run["quarantine"].count()):
+        print(f"{unusable} unusable files or lines are listed in {run.folder}/quarantine")
     if options.csv:
-        print(f"exported to {export_results_csv(run, f'{options.output}/csv')}")
+        print(f"exported to {tax_run.export_results_csv(run, f'{options.output}/csv')}")
 
 
 def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -1,13 +1,15 @@
 """Strict readers of text. Each gives null for text that is malformed or does not fit its type unrounded."""
 
 import re
+from dataclasses import dataclass
 
+from lotledger.errors import InputError
 from lotledger.functions.columns import literal
 from lotledger.schemas import TIME
 
 _TIME_PATTERN = r"(?!0000)\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?"
-_QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
-_FIELD = rf'{_QUOTED_FIELD}|(?!")[^,]*+'
+# A number in any spelling that this type is sure to hold exactly or not at all.
+_WIDE, _WIDE_PATTERN = "decimal(38,25)", r"-?\d+(\.\d{1,15})?([eE][-+]?0*(\d|10))?"
 
 
 def matches(text: str, pattern: str) -> str:
@@ -36,12 +38,35 @@ def parse(text: str, kind: str, pattern: str | None = None) -> str:
     return f"if({matches(text, pattern or spelling(kind))}, try_cast({text} AS {kind}), NULL)"
 
 
-def csv_fields(line: str) -> str:
-    """The fields of one CSV line with their quotes still on; null if a quoted field is not closed properly."""
-    well_formed = matches(line, rf"(?:{_FIELD})(?:,(?:{_FIELD}))*+")
-    return f"if({well_formed}, regexp_extract_all(concat({line}, ','), {literal(f'({_FIELD}),')}, 1), NULL)"
+def parse_exact_number(text: str, kind: str) -> str:
+    """Like `parse`, but also reads spellings such as 1e-05 or 3.0 if their value fits the type unrounded."""
+    wide = parse(text, _WIDE, _WIDE_PATTERN)
+    narrow = f"try_cast({wide} AS {kind})"
+    return f"coalesce({parse(text, kind)}, if(try_cast({narrow} AS {_WIDE}) = {wide}, {narrow}, NULL))"
 
 
-def unquoted(field: str) -> str:
-    """The text of a field from `csv_fields`."""
-    return f"""if(startswith({field}, '"'), replace(substr({field}, 2, length({field}) - 2), '""', '"'), {field})"""
+@dataclass(frozen=True)
+class Dialect:
+    """How a CSV line is spelled. A quote is doubled inside a quoted field, and `null` means what an empty one does."""
+
+    delimiter: str = ","
+    quote: str = '"'
+    null: str = ""
+    exponents: bool = False
+
+    def __post_init__(self):
+        if len(self.delimiter) != 1 or len(self.quote) != 1 or self.delimiter == self.quote:
+            raise InputError("the delimiter and the quote must be two different single characters")
+
+    def fields(self, line: str) -> str:
+        """The fields of one line with their quotes still on; null if a quoted field is not closed properly."""
+        comma, quote = (rf"\x{{{ord(character):x}}}" for character in (self.delimiter, self.quote))
+        field = f"{quote}[^{quote}]*+(?:{quote}{quote}[^{quote}]*+)*+{quote}|(?!{quote})[^{comma}]*+"
+        well_formed = matches(line, f"(?:{field})(?:{comma}(?:{field}))*+")
+        closed = f"concat({line}, {literal(self.delimiter)})"
+        return f"if({well_formed}, regexp_extract_all({closed}, {literal(f'({field}){comma}')}, 1), NULL)"
+
+    def unquoted(self, field: str) -> str:
+        """The text of one of the `fields`."""
+        quote, inside = literal(self.quote), f"substr({field}, 2, length({field}) - 2)"
+        return f"if(startswith({field}, {quote}), replace({inside}, {literal(self.quote * 2)}, {quote}), {field})"

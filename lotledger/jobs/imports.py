@@ -6,10 +6,11 @@ from lotledger.functions.columns import derive
 from lotledger.jobs.outputs import Outputs, new_run
 from lotledger.operators.ledger import OPERATION, normalize
 from lotledger.schemas import ENTRY_COLUMNS
-from lotledger.sources.candles import asset_candles, parse_candle_lines
+from lotledger.sources.candles import asset_candles, invalid_candle_lines, parse_candle_lines
+from lotledger.sources.lines import LEDGER_FILE, PRICES_FILE, bad_lines, good_lines
 from lotledger.sources.responses import parse_responses, response_ticks, settle_requests, unusable_responses
 from lotledger.sources.scratch import materialize
-from lotledger.sources.uploads import LEDGER_FILE, PRICES_FILE, bad_lines, good_lines, parse_uploads
+from lotledger.sources.uploads import parse_uploads
 
 
 def load_ledger(ledger: DataFrame, output: str) -> Outputs:
@@ -40,8 +41,7 @@ def import_candles(candle_lines: DataFrame, candle_sources: DataFrame, output: s
     """Save the lines of candle files as `candles` per asset."""
     with new_run(candle_lines.sparkSession, output) as run:
         parsed = materialize(parse_candle_lines(candle_lines))
-        invalid = parsed.where("reason IS NOT NULL").select("path", "line", "reason")
-        run.save(candles=asset_candles(parsed, candle_sources), quarantine=invalid)
+        run.save(candles=asset_candles(parsed, candle_sources), quarantine=invalid_candle_lines(parsed))
     return run
 
 

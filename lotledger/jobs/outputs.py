@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lotledger.distributed.threads import run_together
+from lotledger.sources.filesystem import exists
 from lotledger.sources.scratch import scratch_scope
 from lotledger.sources.store import Versions
 
@@ -25,6 +26,9 @@ class Outputs:
         """The tables of the last run that was completed at `location`."""
         return cls(spark, Versions(spark, location).current())
 
+    def __contains__(self, name: str) -> bool:
+        return exists(self.spark, f"{self.folder}/{name}")
+
     def __getitem__(self, name: str) -> DataFrame:
         reader = self.spark.read.schema(self._schemas[name]) if name in self._schemas else self.spark.read
         return reader.parquet(f"{self.folder}/{name}")

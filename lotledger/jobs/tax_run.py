@@ -1,11 +1,11 @@
 """The whole job: from ledgers and prices to an audited cost report, realized gains and staking rewards.
 
 A run saves `cost_report`, `realized_gains` and `staking_rewards`, and beside them what needs a person's attention:
-`rejected_refids`, `price_conflicts`, `unfunded_disposals` and `audit_violations`. All appear at once, and only if the
-saved report passes its audits.
+`rejected_refids`, `price_conflicts`, `unfunded_disposals`, `audit_violations` and, if it read text, the `quarantine`.
+All appear at once, and only if the saved report passes its audits.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,12 +17,16 @@ from lotledger.functions.columns import derive, named, stack
 from lotledger.functions.money import total
 from lotledger.jobs.outputs import Outputs, new_run
 from lotledger.operators import audits, gains, inventory, lots, pricing, staking, transactions
+from lotledger.operators.matchers import TRANSACTION_DETAILS
 from lotledger.operators.strategies import LotStrategy, allocate
 from lotledger.schemas import LEDGER, PRICE_KEY, STORED_PRICES, require
-from lotledger.sources.files import read_input, write_csv
+from lotledger.sources.candles import asset_candles, invalid_candle_lines, parse_candle_lines
+from lotledger.sources.exports import CsvReading, quarantine_of, read_csv, read_input
+from lotledger.sources.files import write_csv
+from lotledger.sources.lines import LEDGER_FILE, PRICES_FILE, as_table, bad_lines
 from lotledger.sources.scratch import materialize
 from lotledger.sources.store import SavedTable, Versions
-from lotledger.sources.uploads import LEDGER_FILE, PRICES_FILE, bad_lines, good_lines, parse_uploads
+from lotledger.sources.uploads import parse_uploads
 
 
 @dataclass(frozen=True)
@@ -40,21 +44,23 @@ DEFAULT_RULES = TaxRules()
 
 def _save_costs(run: Outputs, priced: DataFrame, rules: TaxRules) -> None:
     priced = materialize(priced)
-    allocations = None
-    if rules.strategy:
-        allocations = materialize(allocate(lots.movements(priced, ["price_buy AS price"]), rules.strategy))
+    moves = lots.movements(priced, [*TRANSACTION_DETAILS, "price_buy AS price"])
+    allocations = materialize(allocate(moves, rules.strategy)) if rules.strategy else None
     run.save(cost_report=inventory.cost_report(priced, allocations))
     report = run["cost_report"]
     run.save(
         realized_gains=gains.gains_from_report(report, rules.exempt, rules.arithmetic),
         unfunded_disposals=inventory.unfunded_disposals(report),
-        audit_violations=audits.allocation_violations(report, report),
+        audit_violations=audits.allocation_violations(report, moves),
     )
     audits.fail_on_violations(run["audit_violations"])
 
 
-def _save_reports(run: Outputs, ledger: DataFrame, stored_prices: DataFrame, rules: TaxRules) -> None:
+def _save_reports(
+    run: Outputs, ledger: DataFrame, stored_prices: DataFrame, rules: TaxRules, quarantine: DataFrame | None
+) -> None:
     spark = ledger.sparkSession
+    unread = {} if quarantine is None else {"quarantine": quarantine}
     paired, ranges = run_together(
         spark,
         lambda: materialize(transactions.pair_legs(ledger)),
@@ -66,26 +72,64 @@ def _save_reports(run: Outputs, ledger: DataFrame, stored_prices: DataFrame, rul
         lambda: _save_costs(run, pricing.with_cost_prices(transactions.accepted(paired), book), rules),
         lambda: run.save(staking_rewards=staking.staking_rewards(ledger, book, rules.staked_suffix)),
         lambda: run.save(rejected_refids=transactions.rejected_refids(ledger, paired)),
-        lambda: run.save(price_conflicts=pricing.conflicting_prices(stored_prices, ranges)),
+        lambda: run.save(price_conflicts=pricing.conflicting_prices(stored_prices, ranges), **unread),
     )
 
 
-def run_taxes(ledger: DataFrame, stored_prices: DataFrame, output: str, rules: TaxRules = DEFAULT_RULES) -> Outputs:
-    """Run the job on a raw ledger and stored prices."""
+def run_taxes(
+    ledger: DataFrame,
+    stored_prices: DataFrame,
+    output: str,
+    rules: TaxRules = DEFAULT_RULES,
+    quarantine: DataFrame | None = None,
+) -> Outputs:
+    """Run the job on a raw ledger and stored prices. What could not be read of them is saved as the `quarantine`."""
     require(ledger, LEDGER, "ledger")
     require(stored_prices, STORED_PRICES, "prices")
     with new_run(ledger.sparkSession, output) as run:
-        _save_reports(run, ledger, stored_prices, rules)
+        _save_reports(run, ledger, stored_prices, rules, quarantine)
     return run
 
 
 def run_taxes_at(
-    spark: SparkSession, ledger_location: str, prices_location: str, output: str, rules: TaxRules = DEFAULT_RULES
+    spark: SparkSession,
+    ledger_location: str,
+    prices_location: str,
+    output: str,
+    rules: TaxRules = DEFAULT_RULES,
+    csv: CsvReading = CsvReading(),
+) -> DataFrame:
+    """Run the job on two files, folders or patterns, each Parquet or CSV, and return the `summary`."""
+    ledger = read_input(spark, ledger_location, LEDGER_FILE, csv)
+    prices = read_input(spark, prices_location, PRICES_FILE, csv)
+    return summary(run_taxes(ledger.rows, prices.rows, output, rules, quarantine_of(ledger, prices)), ledger.rows)
+
+
+def run_taxes_on_csv(
+    spark: SparkSession,
+    ledger_location: str,
+    prices_location: str,
+    output: str,
+    csv: CsvReading,
+    rules: TaxRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Run the job on two locations, Parquet or ending in `.csv`, and return the `summary`."""
-    ledger = read_input(spark, ledger_location, LEDGER)
-    stored_prices = read_input(spark, prices_location, STORED_PRICES)
-    return summary(run_taxes(ledger, stored_prices, output, rules), ledger)
+    """Run the job on the CSV files of many owners.
+
+    Returns the `summary` of every account that has a file, with its numbers of `files`, `bad_files` and `bad_lines`.
+    """
+    ledger, prices = run_together(
+        spark,
+        lambda: read_csv(spark, ledger_location, LEDGER_FILE, csv),
+        lambda: read_csv(spark, prices_location, PRICES_FILE, csv),
+    )
+    run = run_taxes(ledger.rows, prices.rows, output, rules, quarantine_of(ledger, prices))
+    return summary(
+        run,
+        stack(ledger.lines, prices.lines).where("account_id IS NOT NULL"),
+        files="count_if(line_no = 1)",
+        bad_files="count_if(line_no = 1 AND reason IS NOT NULL)",
+        bad_lines="count_if(line_no > 1 AND reason IS NOT NULL)",
+    )
 
 
 def run_taxes_on_uploads(uploads: DataFrame, output: str, rules: TaxRules = DEFAULT_RULES) -> Outputs:
@@ -94,40 +138,69 @@ def run_taxes_on_uploads(uploads: DataFrame, output: str, rules: TaxRules = DEFA
     spark = uploads.sparkSession
     with new_run(spark, output) as run:
         entries, prices = run_together(spark, lambda: materialize(entry_lines), lambda: materialize(price_lines))
-        unread = {column: f"cast(NULL AS {LEDGER[column]})" for column in LEDGER_FILE.unread}
-        ledger = derive(good_lines(entries), **unread).select(*LEDGER)
-        run_together(
-            spark,
-            lambda: _save_reports(run, ledger, good_lines(prices), rules),
-            lambda: run.save(quarantine=bad_lines(entries).unionByName(bad_lines(prices))),
-        )
+        quarantine = bad_lines(entries).unionByName(bad_lines(prices))
+        _save_reports(run, as_table(entries, LEDGER_FILE), as_table(prices, PRICES_FILE), rules, quarantine)
     return run
 
 
-def run_taxes_on_ticks(
-    ledger: DataFrame, ticks: DataFrame, asset_pairs: DataFrame, output: str, rules: TaxRules = DEFAULT_RULES
+def _run_on_market_prices(
+    ledger: DataFrame,
+    look_up: Callable[[DataFrame], DataFrame],
+    output: str,
+    rules: TaxRules,
+    quarantine: DataFrame | None,
 ) -> Outputs:
-    """Run the job with prices from market trades. Entries that get none are saved as `unpriced_entries`.
-
-    The prices are saved first, as the table `<output>/prices`. A later run, after a stop or with a longer ledger, keeps
-    them and looks up only what is still missing.
-    """
     wanted = require(ledger, LEDGER, "ledger").select(*pricing.ENTRY_KEY)
     spark = ledger.sparkSession
     saved = SavedTable(spark, f"{output}/prices", pricing.ENTRY_KEY)
     with new_run(spark, output) as run:
         if saved.exists():
             wanted = materialize(lacking(wanted, saved.read().where("price IS NOT NULL"), PRICE_KEY))
-        found = materialize(pricing.entry_prices_from_ticks(wanted, ticks, asset_pairs))
+        found = materialize(look_up(wanted))
         run_together(
             spark,
             lambda: saved.merge(found.select(*STORED_PRICES)),
             lambda: run.save(unpriced_entries=pricing.unpriced_entries(found)),
         )
-        _save_reports(run, ledger, saved.read(), rules)
+        _save_reports(run, ledger, saved.read(), rules, quarantine)
     return run
 
 
+def run_taxes_on_ticks(
+    ledger: DataFrame,
+    ticks: DataFrame,
+    asset_pairs: DataFrame,
+    output: str,
+    rules: TaxRules = DEFAULT_RULES,
+    quarantine: DataFrame | None = None,
+) -> Outputs:
+    """Run the job with prices from market trades. Entries that get none are saved as `unpriced_entries`.
+
+    The prices are saved first, as the table `<output>/prices`. A later run, after a stop or with a longer ledger, keeps
+    them and looks up only what is still missing.
+    """
+    return _run_on_market_prices(
+        ledger, lambda wanted: pricing.entry_prices_from_ticks(wanted, ticks, asset_pairs), output, rules, quarantine
+    )
+
+
+def run_taxes_on_candles(
+    ledger: DataFrame,
+    candle_lines: DataFrame,
+    candle_sources: DataFrame,
+    output: str,
+    rules: TaxRules = DEFAULT_RULES,
+    quarantine: DataFrame | None = None,
+) -> Outputs:
+    """Like `run_taxes_on_ticks`, with each entry's price from its nearest candle. Invalid lines are quarantined."""
+    parsed = materialize(parse_candle_lines(candle_lines))
+    candles, invalid = asset_candles(parsed, candle_sources), derive(invalid_candle_lines(parsed), kind="'candles'")
+    quarantine = invalid if quarantine is None else stack(quarantine, invalid)
+    return _run_on_market_prices(
+        ledger, lambda wanted: pricing.entry_prices_from_candles(wanted, candles), output, rules, quarantine
+    )
+
+
 def export_results_csv(run: Outputs, output: str) -> str:
     """Publish a run's three results as CSV, ordered by account and by refid or asset, and return their folder."""
     with Versions(run.spark, output).publish() as folder:
@@ -137,10 +210,10 @@ def export_results_csv(run: Outputs, output: str) -> str:
     return folder
 
 
-def summary(run: Outputs, ledger: DataFrame) -> DataFrame:
-    """What a run saved for each account of the ledger."""
+def summary(run: Outputs, accounts: DataFrame, **aggregates: str) -> DataFrame:
+    """What a run saved for each account that occurs in `accounts`, after any `aggregates` over those rows."""
     counted = stack(
-        ledger.select("account_id"),
+        accounts if aggregates else accounts.select("account_id"),
         run["cost_report"].selectExpr("account_id", "1 AS report_rows"),
         run["realized_gains"].selectExpr("account_id", "1 AS gain_rows", "gain"),
         run["staking_rewards"].selectExpr("account_id", "1 AS reward_rows", "reward_price"),
@@ -149,4 +222,5 @@ def summary(run: Outputs, ledger: DataFrame) -> DataFrame:
     )
     counts = {column: f"count({column})" for column in ("report_rows", "gain_rows", "reward_rows", "rejected")}
     sums = {"total_gain": total("gain"), "total_rewards": total("reward_price")}
-    return counted.groupBy("account_id").agg(*named(**counts, **sums, audits_passed="count(violation) = 0"))
+    results = named(**aggregates, **counts, **sums, audits_passed="count(violation) = 0")
+    return counted.groupBy("account_id").agg(*results)

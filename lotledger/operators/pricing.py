@@ -61,7 +61,10 @@ def with_prices(rows: DataFrame, book: DataFrame, **assets: str) -> DataFrame:
 
 def with_cost_prices(transactions: DataFrame, book: DataFrame) -> DataFrame:
     """Add the two prices that costs are made of: `price_buy` of what was received and `fee_price` of the fee."""
-    return with_prices(transactions, book, price_buy="asset_buy", fee_price="fee_on")
+    same = "fee_on <=> asset_buy"
+    others = with_prices(transactions.where(f"NOT {same}"), book, fee_price="fee_on")
+    priced = with_prices(stack(others, transactions.where(same)), book, price_buy="asset_buy")
+    return priced.selectExpr(*transactions.columns, "price_buy", f"if({same}, price_buy, fee_price) AS fee_price")
 
 
 def value_transactions(transactions: DataFrame, book: DataFrame) -> DataFrame:
@@ -114,7 +117,8 @@ def with_tick_prices(rows: DataFrame, minute_ticks: DataFrame, asset_pairs: Data
     """
     asked = derive(with_market(rows, asset_pairs), minute_epoch=minute_epoch("time"))
     quotes = minute_ticks.selectExpr("pair", "minute_epoch", "price", "time AS time_nearest")
-    priced = _quoted(asof_join(asked, quotes, ["pair"], "minute_epoch", "forward"), "pricing = 'fiat'")
+    traded = asof_join(asked.where("pair IS NOT NULL"), quotes, ["pair"], "minute_epoch", "forward")
+    priced = _quoted(stack(traded, asked.where("pair IS NULL")), "pricing = 'fiat'")
     reason = f"{unpriced_reason('price IS NOT NULL')} AS reason"
     return priced.selectExpr(*rows.columns, "price", "time_delta", "time_nearest", reason)
 
@@ -134,13 +138,14 @@ def entry_prices_from_ticks(ledger: DataFrame, ticks: DataFrame, asset_pairs: Da
 
 
 def entry_prices_from_candles(ledger: DataFrame, candles: DataFrame) -> DataFrame:
-    """Every distinct refid, time and asset of an account, settled or not, `with_candle_prices`."""
-    return with_candle_prices(require(ledger, ENTRY_KEY, "ledger").select(*ENTRY_KEY), candles).distinct()
+    """Every distinct refid, time and asset of an account `with_candle_prices`, and the `reason` if it gets none."""
+    priced = with_candle_prices(require(ledger, ENTRY_KEY, "ledger").select(*ENTRY_KEY), candles).distinct()
+    return derive(priced, reason="CASE WHEN time IS NULL THEN 'no_time' WHEN price IS NULL THEN 'no_candle' END")
 
 
-def unpriced_entries(tick_priced: DataFrame) -> DataFrame:
-    """The entries for which `with_tick_prices` found no price, and why."""
-    return tick_priced.where("price IS NULL").select(*ENTRY_KEY, "reason")
+def unpriced_entries(looked_up: DataFrame) -> DataFrame:
+    """The entries for which ticks or candles gave no price, and why."""
+    return looked_up.where("price IS NULL").select(*ENTRY_KEY, "reason")
 
 
 def look_up_prices(keys: DataFrame, minute_ticks: DataFrame, asset_pairs: DataFrame, candles: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotledger.jobs.tax_run import run_taxes_at, run_taxes_on_ticks, run_taxes_on_uploads
+from lotledger.jobs.tax_run import run_taxes_at, run_taxes_on_candles, run_taxes_on_ticks, run_taxes_on_uploads
 from lotledger.plans.inputs import Inputs
 
 
@@ -24,3 +24,10 @@ def tax_run_tick_prices(spark: SparkSession, folder: str, output: str | None = N
     inputs = Inputs(spark, folder, output)
     run = run_taxes_on_ticks(inputs.ledger, inputs.ticks, inputs.asset_pairs, inputs.output)
     return run["realized_gains"]
+
+
+def tax_run_candle_prices(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Run the job with prices from downloaded candles, and return the saved gains."""
+    inputs = Inputs(spark, folder, output)
+    run = run_taxes_on_candles(inputs.ledger, inputs.candle_lines, inputs.candle_sources, inputs.output)
+    return run["realized_gains"]

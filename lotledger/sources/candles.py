@@ -35,6 +35,11 @@ def parse_candle_lines(lines: DataFrame) -> DataFrame:
     return derive(lines, fields="split(line, ',')", **values, reason=reason).drop("fields")
 
 
+def invalid_candle_lines(parsed: DataFrame) -> DataFrame:
+    """The parsed lines that are no candles, and why."""
+    return parsed.where("reason IS NOT NULL").select("path", "line", "reason")
+
+
 def base_currency_candle(spark: SparkSession) -> DataFrame:
     """The candle that makes the base currency worth 1 at any time."""
     values = dict.fromkeys(CANDLE_FIELDS, 1) | {"timestamp": BASE_CANDLE_TIMESTAMP}

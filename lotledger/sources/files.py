@@ -1,14 +1,13 @@
-"""Plain CSV files: ledger exports, price files, candle downloads and the library's own exports."""
+"""Plain files: candle downloads and the library's own CSV exports."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from lotledger.functions.columns import derive, literal, stack
-from lotledger.schemas import CANDLE_SOURCES, TIME, Schema, conform, require, struct_type
-from lotledger.sources.candles import asset_candles, parse_candle_lines
-from lotledger.sources.tables import find_input, read_table
+from lotledger.functions.columns import literal, stack
+from lotledger.schemas import CANDLE_SOURCES, require, struct_type
+from lotledger.sources.tables import find_input
 
 _DIALECT = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 _EXPORT_DIALECT = {**_DIALECT, "lineSep": "\n", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
@@ -29,34 +28,12 @@ def read_written_csv(spark: SparkSession, location: str, schema: StructType | st
     return reader.schema(schema).csv(location)
 
 
-def read_csv(spark: SparkSession, location: str, schema: Schema, account: int | str = 0, **options: str) -> DataFrame:
-    """Read ledger exports or price files, failing if their headers disagree. Other columns are ignored.
+def read_candle_files(spark: SparkSession, files: Mapping[str, str]) -> tuple[DataFrame, DataFrame]:
+    """The tables of candle lines and of their sources, given each asset's file. A shared file is read once."""
 
-    Files without an `account_id` column get `account`: a number, or a SQL expression such as one over
-    `_metadata.file_name`. `options` go to Spark's CSV reader.
-    """
-    reader = spark.read.options(**{**_DIALECT, "enforceSchema": "false", **options})
-    needed = [column for column in schema if column != "account_id"]
-    texts = require(find_input(lambda: reader.csv(location)), needed, location)
-    if "account_id" not in texts.columns:
-        texts = derive(texts, account_id=f"string({account})")
-    numbers = {
-        column: f"cast(nullif({column}, 'NaN') AS decimal(38,10))"
-        for column, kind in schema.items()
-        if kind not in ("string", TIME)
-    }
-    return conform(derive(texts, **numbers), schema, location)
+    def lines_of(path: str) -> DataFrame:
+        lines = require(find_input(lambda: spark.read.text(path)), [], path)
+        return lines.selectExpr(f"{literal(path)} AS path", "value AS line")
 
-
-def read_input(spark: SparkSession, location: str, schema: Schema) -> DataFrame:
-    """Read CSV if the location ends in `.csv`, and Parquet otherwise."""
-    read = read_csv if location.lower().endswith(".csv") else read_table
-    return read(spark, location, schema)
-
-
-def read_candle_files(spark: SparkSession, files: Mapping[str, str]) -> DataFrame:
-    """Read the candle file of each asset. A file that several assets share is read once."""
-    paths = sorted(set(files.values()))
-    lines = stack(*(spark.read.text(path).selectExpr(f"{literal(path)} AS path", "value AS line") for path in paths))
     sources = spark.createDataFrame(list(files.items()), struct_type(CANDLE_SOURCES))
-    return asset_candles(parse_candle_lines(lines), sources)
+    return stack(*map(lines_of, sorted(set(files.values())))), sources

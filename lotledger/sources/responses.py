@@ -36,9 +36,10 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     well_formed = matches("to_json(market)", rf"\[(?:{_TICK_JSON},?)*+\]")
     parsed = derive(
         require(responses, TICK_RESPONSES, "tick responses"),
-        # The parser stops at the end of the first value, so a member after the body shows that nothing trails it.
+        # The parser ignores what follows a value. No trailing text can go on as both an object and an array.
+        alone="json_array_length(concat('[', body, ',0]')) = 2",
         envelope=f"""from_json(concat('{{"answer":', body, ',"complete":true}}'), '{_ENVELOPE}', {_STRICT_JSON})""",
-        members="if(envelope.complete AND envelope._corrupt_record IS NULL, envelope.answer.result, NULL)",
+        members="if(alone AND envelope.complete AND envelope._corrupt_record IS NULL, envelope.answer.result, NULL)",
         market="get(map_values(map_filter(members, (name, value) -> name != 'last')), 0)",
         listed=f"if({well_formed}, transform(cast(market AS array<array<variant>>), tick -> {_TICK}), NULL)",
         reason="""

@@ -1,69 +1,35 @@
 """CSV files that customers upload, stored whole in a table. Each has its own header and may be damaged."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.functions.columns import derive, literal, named
-from lotledger.functions.parsing import csv_fields, parse, unquoted
-from lotledger.schemas import LEDGER, STORED_PRICES, TIME, Schema, require
+from lotledger.functions.parsing import Dialect
+from lotledger.schemas import require
+from lotledger.sources.lines import LEDGER_FILE, PRICES_FILE, VERDICT_COLUMNS, FileKind, judge_lines, read_headers
 
 LINE_KEY = ("export_id", "line_no", "account_id")
-FAULT_COLUMNS = (*LINE_KEY, "kind", "reason", "missing_columns", "line")
+FAULT_COLUMNS = (*LINE_KEY, *VERDICT_COLUMNS)
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 # Lines are parsed in chunks of this size, so a very long file is shared among tasks.
 _CHUNK_LINES = 1000
 
 
-@dataclass(frozen=True)
-class FileKind:
-    """One kind of uploaded file: the columns that its header must name, and those of them that are not read."""
-
-    name: str
-    schema: Schema
-    unread: tuple[str, ...] = ()
-
-    @property
-    def required(self) -> list[str]:
-        """The columns of the header. The account comes from the upload instead."""
-        return [column for column in self.schema if column != "account_id"]
-
-    @property
-    def read(self) -> Schema:
-        """The columns that are parsed, with their types."""
-        return {column: self.schema[column] for column in self.required if column not in self.unread}
-
-
-LEDGER_FILE = FileKind("ledger", LEDGER, unread=("subtype", "aclass", "balance"))
-PRICES_FILE = FileKind("prices", STORED_PRICES)
-
-
 def _split_files(uploads: DataFrame, kind: FileKind) -> DataFrame:
     """One row per non-empty line, with what the file's header says. An unusable file gives only its first line."""
     text = f"{kind.name}_csv"
     content = f"if(startswith({text}, {literal(_BYTE_ORDER_MARK)}), substr({text}, 2), coalesce({text}, ''))"
-    files = derive(
-        require(uploads, ["export_id", "account_id", text], "uploads"),
-        lines=rf"split({content}, '\r?\n')",
-        header=f"coalesce(transform({csv_fields('lines[0]')}, field -> {unquoted('field')}), array())",
-        lacking=f"array_except(array({', '.join(map(literal, sorted(kind.required)))}), header)",
-        status=f"CASE WHEN coalesce({text}, '') = '' THEN 'missing' WHEN size(lacking) > 0 THEN 'bad_header' END",
+    files = require(uploads, ["export_id", "account_id", text], "uploads").select(
+        "export_id", "account_id", *named(lines=rf"split({content}, '\r?\n')", absent=f"coalesce({text}, '') = ''")
     )
-    positions = ", ".join(f"int(array_position(header, '{column}')) - 1 AS {column}" for column in kind.read)
-    described = files.select(
-        "export_id",
-        "account_id",
-        "status",
-        *named(
-            missing_columns="if(status = 'bad_header', array_join(lacking, ','), NULL)",
-            width="size(header)",
-            positions=f"struct({positions})",
-            lines="if(status IS NULL, lines, slice(lines, 1, 1))",
-        ),
+    described = derive(
+        read_headers(files, "lines[0]", kind, Dialect(), kind.read),
+        lines="if(status IS NULL, lines, slice(lines, 1, 1))",
+        status="if(absent, 'missing', status)",
+        missing_columns="if(absent, NULL, missing_columns)",
     )
-    lines = described.selectExpr("*", "posexplode(lines) AS (index, line)").drop("lines")
+    lines = described.selectExpr("*", "posexplode(lines) AS (index, line)").drop("lines", "absent")
     return lines.where("index = 0 OR line != ''")
 
 
@@ -73,32 +39,8 @@ def parse_uploads(uploads: DataFrame, kind: FileKind) -> DataFrame:
     Each row has the typed columns and a `reason` if it cannot be used. Line 1 stands for the file as a whole.
     """
     lines = _split_files(uploads, kind).repartition("export_id", F.expr(f"index div {_CHUNK_LINES}"))
-    texts = {}
-    for column, column_type in kind.read.items():
-        field = f"get(fields, positions.{column})"
-        blanks = ("",) if column_type in ("string", TIME) else ("", "NaN")
-        spellings = ", ".join(literal(spelling) for blank in blanks for spelling in (blank, f'"{blank}"'))
-        texts[f"{column}_text"] = f"if({field} IN ({spellings}), NULL, {unquoted(field)})"
-    values = {column: parse(f"{column}_text", column_type) for column, column_type in kind.read.items()}
-    faults = " ".join(f"WHEN {column} IS NULL AND {column}_text IS NOT NULL THEN 'bad_{column}'" for column in values)
-    reason = f"""
-        CASE WHEN index = 0 THEN status
-             WHEN fields IS NULL THEN 'bad_quoting'
-             WHEN size(fields) != width THEN 'field_count'
-             {faults}
-        END"""
-    parsed = derive(lines, line_no="index + 1L", fields=csv_fields("line"), **texts, **values, reason=reason)
-    return parsed.selectExpr(*LINE_KEY, f"'{kind.name}' AS kind", "reason", "missing_columns", "line", *values)
-
-
-def good_lines(parsed: DataFrame) -> DataFrame:
-    """The typed rows among parsed lines."""
-    return parsed.where("reason IS NULL AND line_no > 1").drop("kind", "reason", "missing_columns", "line")
-
-
-def bad_lines(parsed: DataFrame) -> DataFrame:
-    """The unusable files and lines among parsed lines, with the reason and the original text."""
-    return parsed.where("reason IS NOT NULL").select(*FAULT_COLUMNS)
+    judged = judge_lines(derive(lines, line_no="index + 1L"), kind, Dialect(), kind.read)
+    return judged.select(*FAULT_COLUMNS, *kind.read)
 
 
 def validate_uploads(uploads: DataFrame) -> DataFrame:

@@ -6,9 +6,10 @@ from lotledger.distributed.threads import run_together
 from lotledger.functions.columns import derive, struct
 from lotledger.operators.ledger import OPERATION
 from lotledger.schemas import ENTRY_COLUMNS
+from lotledger.sources.lines import LEDGER_FILE
 from lotledger.sources.scratch import materialize
 from lotledger.sources.store import SavedTable
-from lotledger.sources.uploads import FAULT_COLUMNS, LEDGER_FILE, LINE_KEY, parse_uploads
+from lotledger.sources.uploads import FAULT_COLUMNS, LINE_KEY, parse_uploads
 from lotledger.streaming.runner import LiveTable, start
 
 

@@ -4,9 +4,9 @@ import re
 
 import pytest
 
-from lotledger.operators import gains, lots, staking, statements, transactions
+from lotledger.operators import bases, gains, lots, pricing, staking, statements, transactions
 from lotledger.plans.inputs import Inputs
-from tests.builders import blocks_of
+from tests.builders import blocks_of, settings
 
 
 @pytest.fixture(scope="module")
@@ -55,3 +55,16 @@ def test_reward_filters_reach_the_scans(inputs, plan):
 
 def test_top_accounts_are_cut_down_before_the_shuffle(inputs, plan):
     assert re.search("WindowGroupLimit.*Partial", plan(statements.top_accounts(inputs.sales)))
+
+
+def test_all_strategies_are_compared_on_one_shuffle_of_the_books(inputs, plan):
+    text = plan(bases.compare_strategies(inputs.priced))
+    assert len(re.findall(r"Exchange hashpartitioning\(account_id\S+ asset", text)) == text.count("MapInArrow") == 1
+
+
+def test_only_rows_that_can_gain_from_a_price_join_are_shuffled_for_it(spark, inputs, plan):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        costs = plan(pricing.with_cost_prices(inputs.transactions, inputs.price_book))
+        ticks = plan(pricing.entry_prices_from_ticks(inputs.ledger, inputs.ticks, inputs.asset_pairs))
+    assert re.search(r"Exchange hashpartitioning.*fee_on.*\n.*Filter NOT \(fee_on\S+ <=> asset_buy", costs)
+    assert re.search(r"Filter isnull\(pair", ticks)

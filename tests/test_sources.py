@@ -4,12 +4,13 @@ from datetime import datetime
 from decimal import Decimal
 
 import pytest
-from py4j.protocol import Py4JJavaError
 
 from lotledger import schemas
 from lotledger.errors import InputError
-from lotledger.sources import files, responses, uploads
-from tests.builders import day, frame
+from lotledger.sources import candles, files, responses, uploads
+from lotledger.sources.exports import CsvReading, quarantine_of, read_input
+from lotledger.sources.lines import LEDGER_FILE, PRICES_FILE, good_lines
+from tests.builders import day, frame, settings
 from tests.compare import assert_same_rows
 
 HEADER = "refid,time,amount,fee,asset,txid,type,subtype,aclass,balance"
@@ -21,7 +22,7 @@ def line(refid="R", time="2021-01-01 00:00:00", amount="1", rest="0,AAA,L,trade,
 
 def parse_ledger_files(spark, *texts):
     rows = [{"export_id": number, "account_id": 1, "ledger_csv": text} for number, text in enumerate(texts)]
-    return uploads.parse_uploads(frame(spark, schemas.UPLOADS, rows), uploads.LEDGER_FILE)
+    return uploads.parse_uploads(frame(spark, schemas.UPLOADS, rows), LEDGER_FILE)
 
 
 def test_good_lines_keep_their_text_and_digits(spark):
@@ -35,7 +36,7 @@ def test_good_lines_keep_their_text_and_digits(spark):
         line('"' + 'ab""' * 20_000 + '"'): ('ab"' * 20_000, day(0), 1),
     }
     text = "\N{ZERO WIDTH NO-BREAK SPACE}" + "\r\n".join([HEADER, "", *lines])
-    good = uploads.good_lines(parse_ledger_files(spark, text)).select("line_no", "refid", "time", "amount")
+    good = good_lines(parse_ledger_files(spark, text)).select("line_no", "refid", "time", "amount")
     assert_same_rows(good, [(number, *values) for number, values in enumerate(lines.values(), start=3)])
 
 
@@ -90,6 +91,9 @@ def test_one_flaw_spoils_an_answer(spark):
         answer(side="1"),
         answer() + "x",
         answer() + "}",
+        answer() + ',"x":1',
+        answer() + ',"complete":true}<html>',
+        answer() + ",0]",
         answer()[:-1],
         answer().replace('"', "'"),
         f"[{answer()}]",
@@ -116,28 +120,54 @@ def test_csv_export_reads_back_exactly(spark, output):
     assert sorted(read_back.collect(), key=repr) == sorted(rows.collect(), key=repr)
 
 
-def test_price_files_take_their_account_from_their_name(spark, tmp_path):
-    for account in (7, 8):
-        header = ";refid;time;asset;price;time_delta;time_nearest\n"
-        rows = header + "0;R;2021-01-01 00:00:00;AAA;1e-05;3.0;\n1;S;;AAA;NaN;;\n"
-        (tmp_path / f"{account}.csv").write_text(rows)
-    account = "split_part(_metadata.file_name, '.', 1)"
-    prices = files.read_csv(spark, str(tmp_path), schemas.STORED_PRICES, account, sep=";")
-    each = [("R", day(0), "AAA", Decimal("0.00001"), 3, None), ("S", None, "AAA", None, None, None)]
-    assert_same_rows(prices, [(account, *row) for account in (7, 8) for row in each])
-    with pytest.raises(InputError, match="lacks the columns: txid"):
-        files.read_csv(spark, str(tmp_path), schemas.LEDGER, sep=";")
-
-
-def test_files_with_swapped_columns_are_not_read_as_one(spark, tmp_path):
-    (tmp_path / "a.csv").write_text(f"{HEADER}\n{line()}\n")
-    (tmp_path / "b.csv").write_text(f"{HEADER.replace('amount,fee', 'fee,amount')}\n{line()}\n")
-    with pytest.raises(Py4JJavaError, match="header does not conform"):
-        files.read_csv(spark, str(tmp_path), schemas.LEDGER).select("amount", "fee").collect()
+def test_price_files_take_their_account_from_their_path_and_follow_reader_options(spark, tmp_path):
+    header = ";refid;time;asset;price;time_delta;time_nearest"
+    rows = ["0;|é;|||;2021-01-01 00:00:00;AAA;1e-05;3.0;", "1;S;-;AAA;NaN;;", "2;T;;AAA;1.5e-10;;", "3;U;;AAA;1;0.5;"]
+    for name in ("7", "8", "notes"):
+        (tmp_path / f"{name}.csv").write_text("\n".join([header, *rows]), "latin-1")
+    options = {"sep": ";", "quote": "|", "nullValue": "-", "encoding": "ISO-8859-1", "exponents": "true"}
+    reading = CsvReading("regexp_extract(path, '([0-9]+).csv$', 1)", options)
+    prices = read_input(spark, str(tmp_path), PRICES_FILE, reading)
+    each = [("é;|", day(0), "AAA", Decimal("0.00001"), 3, None), ("S", None, "AAA", None, None, None)]
+    assert_same_rows(prices.rows, [(account, *row) for account in (7, 8) for row in each])
+    faults = [(account, *fault) for account in (7, 8) for fault in ((4, "bad_price"), (5, "bad_time_delta"))]
+    set_aside = quarantine_of(prices).select("account_id", "line_no", "reason")
+    assert_same_rows(set_aside, [*faults, (None, 1, "no_account")])
+
+
+def test_each_file_is_read_by_its_own_header_and_owners_are_not_mixed(spark, tmp_path):
+    texts = [f"{HEADER}\n{line()}\n", f"\ufeff{HEADER.replace('amount,fee', 'fee,amount')}\r\n{line()}\r\n"]
+    for number, text in enumerate([*texts, f"{HEADER.replace('txid', 'id')}\n{line()}", "\ufeff", ""]):
+        (tmp_path / f"{number}.csv").write_bytes(text.encode())
+    ledger = read_input(spark, f"{tmp_path}/*", LEDGER_FILE, CsvReading(account=5))
+    assert_same_rows(ledger.rows.select("account_id", "amount", "fee"), [(5, 1, 0), (5, 0, 1)])
+    unusable = quarantine_of(ledger).selectExpr("right(path, 5)", "reason", "missing_columns = 'txid'")
+    assert_same_rows(unusable, [("2.csv", "bad_header", True), ("3.csv", "bad_header", False)])
+    with pytest.raises(InputError, match="name no account"):
+        read_input(spark, str(tmp_path), LEDGER_FILE)
+    with pytest.raises(InputError, match="unknown CSV options: mode"):
+        CsvReading(options={"mode": "PERMISSIVE"})
+
+
+def test_a_long_file_is_shared_among_tasks_and_its_bad_lines_are_set_aside(spark, tmp_path):
+    bad = {
+        line(amount="abc"): "bad_amount",
+        "R,2021-01-01 00:00:00": "field_count",
+        line(amount="1,234.5"): "field_count",
+        line(amount="-0.00000000004"): "bad_amount",
+        HEADER: "bad_time",
+    }
+    good = [line(amount=str(number)) for number in range(100)]
+    (tmp_path / "ledger.csv").write_text("\n".join([HEADER, *good, "", *bad]))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 1500}):
+        ledger = read_input(spark, str(tmp_path / "ledger.csv"), LEDGER_FILE)
+    assert_same_rows(ledger.rows.select("account_id", "amount"), [(0, number) for number in range(100)])
+    set_aside = quarantine_of(ledger).select("line_no", "line", "reason")
+    assert_same_rows(set_aside, [(number, *fault) for number, fault in enumerate(bad.items(), start=103)])
 
 
 def test_two_assets_share_a_candle_file(spark, tmp_path):
     (tmp_path / "bars.csv").write_text("60,1,1,1,2,1,1\n60,1,1,1,3,1,5\r\nnot a candle\n")
-    candles = files.read_candle_files(spark, dict.fromkeys(["AAA", "AAA.S"], str(tmp_path / "bars.csv")))
-    closes = candles.select("asset", "timestamp", "close")
+    lines, sources = files.read_candle_files(spark, dict.fromkeys(["AAA", "AAA.S"], str(tmp_path / "bars.csv")))
+    closes = candles.asset_candles(candles.parse_candle_lines(lines), sources).select("asset", "timestamp", "close")
     assert_same_rows(closes, [("AAA", 60, 3), ("AAA.S", 60, 3), ("ZEUR", 1000, 1)])

@@ -1,6 +1,7 @@
 """The whole job on the worked example, whose results were computed by hand."""
 
 from datetime import datetime
+from types import SimpleNamespace
 
 import pytest
 
@@ -10,8 +11,9 @@ from lotledger.jobs import reports, tax_run
 from lotledger.jobs.outputs import Outputs
 from lotledger.jobs.tax_run import TaxRules
 from lotledger.operators import gains, inventory, pricing
-from lotledger.operators.strategies import NEWEST_FIRST, LotStrategy
-from lotledger.sources.files import read_csv
+from lotledger.operators.strategies import NEWEST_FIRST
+from lotledger.sources.exports import read_csv
+from lotledger.sources.lines import LEDGER_FILE
 from lotledger.sources.store import SavedTable, Versions
 from tests import worked_example
 from tests.builders import frame, write_table
@@ -29,7 +31,7 @@ def folder(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def ledger(spark, folder):
-    return read_csv(spark, str(folder / "ledger.csv"), schemas.LEDGER)
+    return read_csv(spark, str(folder / "ledger.csv"), LEDGER_FILE).rows
 
 
 @pytest.fixture(scope="module")
@@ -95,12 +97,13 @@ def test_a_second_run_starts_from_the_saved_prices(spark, run, ledger, market, f
 
 
 def test_a_run_that_fails_its_audit_leaves_the_previous_one_current(spark, ledger, prices, output):
-    def always_the_first_lot(lots, disposals):
-        return [(disposal.refid, lots[0].refid, disposal.quantity) for disposal in disposals]
+    def always_the_first_lot(asset):
+        lots = []
+        return SimpleNamespace(acquire=lots.append, dispose=lambda sale: [(lots[0], sale.quantity)])
 
     sound = tax_run.run_taxes(ledger, prices, output, TaxRules(strategy=NEWEST_FIRST))
     with pytest.raises(AuditError, match="overdrawn"):
-        tax_run.run_taxes(ledger, prices, output, TaxRules(strategy=LotStrategy(always_the_first_lot)))
+        tax_run.run_taxes(ledger, prices, output, TaxRules(strategy=always_the_first_lot))
     current = Outputs.current(spark, output)
     assert current.folder == sound.folder
     sold = current["cost_report"].where("asset_sell = 'XETH'").select("refid", "refid_foundings", "sell_cost")
@@ -129,6 +132,24 @@ def test_command_line_runs_on_csv_files(spark, ledger, market, folder, output, c
     assert_same_rows(spark.read.csv(f"{saved}/realized_gains.csv", header=True).select("gain"), [("638.5",)])
 
 
+def test_command_line_runs_on_a_folder_of_owners_with_candle_files(spark, tmp_path, output, capsys):
+    for account in (7, 8):
+        (tmp_path / "owners" / str(account)).mkdir(parents=True)
+        # The last line is made up to be unreadable.
+        text = worked_example.LEDGER_CSV.replace(",", ";") + "L13;cut off"
+        (tmp_path / "owners" / str(account) / "ledger.csv").write_text(text)
+    (tmp_path / "ether.txt").write_text("1609581600,1,1,1,100,1,1\n1609668000,1,1,1,150,1,1\nnot a candle\n")
+    reading = ["--account", "split_part(path, '/', -2)", "--read", "delimiter=;"]
+    inputs = ["--ledger", f"{tmp_path}/owners", "--candles", f"XETH={tmp_path}/ether.txt"]
+    assert cli.main(["tax-run", *inputs, *reading, "--output", output]) == 0
+    assert "3 unusable files or lines" in capsys.readouterr().out
+    run = Outputs.current(spark, output)
+    # T3 gains 804 - 502.5. Of T4, only the fee of 0.01 at 150 has a price.
+    assert_same_rows(run["realized_gains"].select("account_id", "gain"), [(7, 303), (8, 303)])
+    unpriced = run["unpriced_entries"].select("asset", "reason").distinct()
+    assert_same_rows(unpriced, [("ADA", "no_candle"), ("ADA.S", "no_candle")])
+
+
 def test_command_line_runs_a_query_and_reports_errors(spark, tmp_path, output, capsys):
     claim = {"account_id": 1, "time": datetime(2021, 1, 1), "time_founding": datetime(2021, 1, 2)}
     write_table(tmp_path / "filed_allocations.parquet", schemas.FILED_ALLOCATIONS, [claim])
