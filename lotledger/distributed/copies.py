@@ -1,6 +1,6 @@
 """Dropping full copies of rows when one row may have a great many."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -11,10 +11,11 @@ def _distinct_within(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
 
 
-def without_copies(rows: DataFrame) -> DataFrame:
-    """Each distinct row once. The columns must not be nested.
+def without_copies(rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
+    """Each distinct row once. The columns must not be nested. If a `key` tells rows apart, a stream remembers only it.
 
     Spark thins out copies before the shuffle in a batch but not in a stream, where they would all reach one task.
     """
-    thinned = rows.mapInArrow(_distinct_within, rows.schema) if rows.isStreaming else rows
-    return thinned.dropDuplicates()
+    if not rows.isStreaming:
+        return rows.distinct()
+    return rows.mapInArrow(_distinct_within, rows.schema).dropDuplicates(list(key or rows.columns))

@@ -23,7 +23,7 @@ _STRETCH = 1000
 
 def distinct_ticks(ticks: DataFrame) -> DataFrame:
     """Each market trade once. Works on a stream too."""
-    return without_copies(ticks.select(*TICK_KEY, "time", "price", "volume"))
+    return without_copies(ticks.select(*TICK_KEY, "time", "price", "volume"), TICK_KEY)
 
 
 def minute_candles(ticks: DataFrame) -> DataFrame:

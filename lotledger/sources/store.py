@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from lotledger.distributed.joins import lookup
 from lotledger.errors import InputError
-from lotledger.functions.columns import derive, named, stack
+from lotledger.functions.columns import derive, literal, named, stack
 from lotledger.sources import filesystem
 
 MAX_PATCHES = 16
@@ -26,6 +26,7 @@ MAX_PATCHES = 16
 MAX_REWRITE_FACTOR = 4
 
 _MARKER = "_PUBLISHED"
+_PARTITION = "_part"
 _FOLDER_NAME = re.compile(r"(\d{10})-(?:full|since(\d+))-\w+")
 
 
@@ -79,37 +80,56 @@ class Versions:
         return live[0].path
 
 
+class Layout(NamedTuple):
+    """Rows go to folders by an integer SQL expression, and are sorted by a `column`. Both may use only keys."""
+
+    partition: str
+    column: str
+
+
 class SavedTable:
     """A Parquet table that can be replaced as a whole or by `keys`.
 
     A merge writes only the rows that change, as a patch that reads apply. Beyond `MAX_PATCHES`, the newest versions of
     comparable size are rewritten as one, so the cost of merging follows the changes and not the table. Given a
-    `schema`, a table that was never written reads as empty.
+    `schema`, a table that was never written reads as empty. Given a `layout`, reads can follow the changes too.
     """
 
-    def __init__(self, spark: SparkSession, location: str, keys: Sequence[str] = (), schema: StructType | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        keys: Sequence[str] = (),
+        schema: StructType | None = None,
+        layout: Layout | None = None,
+    ):
         self._spark = spark
         self._versions = Versions(spark, location)
         self._keys = list(keys)
         self._schema = schema
+        self._layout = layout
 
     def exists(self) -> bool:
         """Whether any version has been published."""
         return bool(self._versions.live())
 
-    def read(self) -> DataFrame:
-        """The current rows. Later writes do not affect the returned DataFrame."""
-        self._schema = self._schema or self._spark.read.parquet(self._versions.current()).schema
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The current rows. Later writes do not affect the returned DataFrame.
+
+        With `near`, only the folders into which these rows would go are read, and in each only their range.
+        """
+        self._schema = self._schema or self._spark.read.parquet(self._versions.current()).drop(_PARTITION).schema
         live = self._versions.live()
         if live:
-            return self._combine(live).where("_removed IS NULL").drop("_removed")
+            wanted = "true" if near is None else self._surroundings(near)
+            return self._combine(live, wanted).where("_removed IS NULL").drop("_removed")
         columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema.toNullable())
         return self._spark.range(1).select(*columns).limit(0)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return them as read back."""
         with self._versions.publish() as path:
-            rows.write.parquet(path)
+            self._write(rows, path)
         self._schema = rows.schema
         return self.read()
 
@@ -125,18 +145,40 @@ class SavedTable:
         self._schema = self._schema or rows.schema
         patch = rows if clear is None else stack(rows, derive(clear.select(*self._keys), _removed="true"))
         with self._versions.publish(since=live[-1].number + 1) as path:
-            patch.write.parquet(path)
+            self._write(patch, path)
         if len(live) >= MAX_PATCHES:
             self._compact()
 
-    def _combine(self, versions: Sequence[Version]) -> DataFrame:
+    def _write(self, rows: DataFrame, path: str) -> None:
+        if self._layout is None:
+            rows.write.parquet(path)
+            return
+        placed = derive(rows, **{_PARTITION: self._layout.partition}).hint("rebalance", _PARTITION)
+        placed.sortWithinPartitions(_PARTITION, self._layout.column).write.parquet(path, partitionBy=_PARTITION)
+        if not any(name.startswith(_PARTITION) for name in filesystem.children(self._spark, path)):
+            rows.limit(0).write.parquet(f"{path}/{_PARTITION}=0")
+
+    def _surroundings(self, rows: DataFrame) -> str:
+        """A condition for the folders of some rows, and for their range within each."""
+        partition, column = self._layout
+        kind = self._schema[column].dataType.simpleString()
+        bounds = named(low=f"string(min({column}))", high=f"string(max({column}))")
+        ranges = [
+            f"{_PARTITION} = {number} AND {column} >= cast({literal(low)} AS {kind})"
+            f" AND {column} <= cast({literal(high)} AS {kind})"
+            for number, low, high in rows.groupBy(*named(number=partition)).agg(*bounds).collect()
+        ]
+        return " OR ".join(ranges) or "false"
+
+    def _combine(self, versions: Sequence[Version], wanted: str = "true") -> DataFrame:
         """Each key's rows from the newest of the versions that has it. A `_removed` row only hides older ones."""
         reader = self._spark.read.schema(StructType(list(self._schema)).add("_removed", "boolean"))
+        saved = [reader.parquet(version.path).where(wanted).drop(_PARTITION) for version in versions]
         if len(versions) == 1:
-            return reader.parquet(versions[0].path)
+            return saved[0]
         if not self._keys:
             raise InputError(f"the table at {self._versions.location} was updated by key, so name its keys")
-        history = stack(*(derive(reader.parquet(version.path), _since=str(version.since)) for version in versions))
+        history = stack(*(derive(rows, _since=str(version.since)) for rows, version in zip(saved, versions)))
         newest = history.where("_since > 0").groupBy(*self._keys).agg(*named(_newest="max(_since)"))
         return lookup(history, newest, self._keys).where("_since = coalesce(_newest, 0)").drop("_since", "_newest")
 
@@ -150,4 +192,4 @@ class SavedTable:
             self.replace(self.read())
             return
         with self._versions.publish(since=live[first].since) as path:
-            self._combine(live[first:]).write.parquet(path)
+            self._write(self._combine(live[first:]), path)

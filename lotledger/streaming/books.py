@@ -9,9 +9,12 @@ from lotledger.operators import lots
 from lotledger.operators.transactions import accepted, pair_legs
 from lotledger.schemas import ALLOCATIONS, BOOK, TRADE, struct_type
 from lotledger.sources.scratch import materialize
-from lotledger.sources.store import SavedTable
+from lotledger.sources.store import Layout, SavedTable
 from lotledger.streaming.runner import LiveTable, start
 
+# An open lot may be of any age, so a batch needs all years of its accounts but nothing of other accounts.
+_BY_ACCOUNT = Layout("pmod(xxhash64(account_id), 32)", "account_id")
+
 
 def follow_transactions(entries: DataFrame, output: str, every: str | None = None) -> LiveTable:
     """Keep the tables `transactions` and `rejected_refids` current while legs arrive separately and in any order."""
@@ -33,7 +36,7 @@ def _repair(allocations: SavedTable, known: DataFrame, changed: DataFrame) -> No
     old, new = lots.movements(known), lots.movements(accepted(changed))
     touched = materialize(having(old, changed, TRADE).unionByName(new))
     books = materialize(touched.groupBy(*BOOK).agg(*named(since="min(time)")))
-    unchanged = lacking(lots.resume_books(old, allocations.read(), books), changed, TRADE)
+    unchanged = lacking(lots.resume_books(old, allocations.read(near=books), books), changed, TRADE)
     moves = materialize(unchanged.unionByName(new))
     redone = lots.allocations(lots.match_oldest_first(moves))
     allocations.merge(redone, clear=moves.unionByName(touched).where(lots.IS_DISPOSAL))
@@ -43,13 +46,13 @@ def follow_allocations(entries: DataFrame, output: str, every: str | None = None
     """Keep the oldest-first `allocations` right for all entries seen so far, repairing books after late entries."""
     spark = entries.sparkSession
     paired = pair_legs(entries)
-    transactions = SavedTable(spark, f"{output}/transactions", TRADE, accepted(paired).schema)
-    allocations = SavedTable(spark, f"{output}/allocations", TRADE, struct_type(ALLOCATIONS))
+    transactions = SavedTable(spark, f"{output}/transactions", TRADE, accepted(paired).schema, _BY_ACCOUNT)
+    allocations = SavedTable(spark, f"{output}/allocations", TRADE, struct_type(ALLOCATIONS), _BY_ACCOUNT)
 
     def apply(batch: DataFrame) -> None:
         changed = materialize(batch, spark)
         if transactions.exists():
-            _repair(allocations, transactions.read(), changed)
+            _repair(allocations, transactions.read(near=changed), changed)
         else:
             allocations.replace(lots.fifo_allocations(accepted(changed)))
         # The transactions are saved last, so a replayed batch still sees which of them it withdraws.

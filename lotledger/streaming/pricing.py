@@ -2,22 +2,24 @@
 
 Either side may arrive first, by any delay. The two are merged into one stream whose state holds the first trade of
 every minute and every entry seen. Each batch prices its new entries, and prices again those saved entries that a
-minute with a new first trade can reach.
+minute with a new first trade can reach. Both saved tables are laid out by time, so it reads only those minutes.
 """
 
 from pyspark.sql import DataFrame
 
 from lotledger.distributed.joins import having, lookup
 from lotledger.functions.columns import derive, named, stack
-from lotledger.functions.times import minute_epoch
+from lotledger.functions.times import from_epoch, minute_epoch
 from lotledger.operators.ledger import with_market
 from lotledger.schemas import PRICE, PRICE_KEY, STORED_PRICES, struct_type
 from lotledger.sources.scratch import materialize
-from lotledger.sources.store import SavedTable
+from lotledger.sources.store import Layout, SavedTable
 from lotledger.streaming.runner import LiveTable, start
 
 _MINUTE = ("pair", "minute_epoch")
 _PRICES = {column: STORED_PRICES[column] for column in (*PRICE_KEY, "price", "time_nearest")}
+_PRICES_BY_MONTH = Layout("year(time) * 100 + month(time)", "time")
+_TICKS_BY_MONTH = Layout(f"minute_epoch div {30 * 86400}", "minute_epoch")
 
 
 def _located(entries: DataFrame, asset_pairs: DataFrame) -> DataFrame:
@@ -30,8 +32,10 @@ def _reachable(first_ticks: DataFrame, minutes: int) -> DataFrame:
     return first_ticks.selectExpr("pair", earlier, "tick")
 
 
-def _price(entries: DataFrame, first_ticks: DataFrame, minutes: int) -> DataFrame:
-    offers = having(_reachable(first_ticks, minutes), entries, _MINUTE)
+def _price(entries: DataFrame, first_ticks: SavedTable, minutes: int) -> DataFrame:
+    later = f"explode(sequence(minute_epoch, minute_epoch + {(minutes - 1) * 60}, 60)) AS minute_epoch"
+    nearby = first_ticks.read(near=entries.where("pair IS NOT NULL").selectExpr(later))
+    offers = having(_reachable(nearby, minutes), entries, _MINUTE)
     quoted = lookup(entries, offers.groupBy(*_MINUTE).agg(*named(tick="min(tick)")), _MINUTE)
     return quoted.selectExpr(
         *PRICE_KEY,
@@ -53,15 +57,18 @@ def follow_entry_prices(
     trades = ticks.selectExpr("pair", f"{minute_epoch('time')} AS minute_epoch", "struct(time, id, price) AS tick")
     arrivals = stack(trades, entries.select(*PRICE_KEY).dropna())
     changes = arrivals.groupBy(*_MINUTE, *PRICE_KEY).agg(*named(tick="min(tick)"))
-    first_ticks = SavedTable(spark, f"{output}/first_ticks", _MINUTE, trades.schema)
-    prices = SavedTable(spark, f"{output}/prices", PRICE_KEY, struct_type(_PRICES))
+    first_ticks = SavedTable(spark, f"{output}/first_ticks", _MINUTE, trades.schema, _TICKS_BY_MONTH)
+    prices = SavedTable(spark, f"{output}/prices", PRICE_KEY, struct_type(_PRICES), _PRICES_BY_MONTH)
 
     def apply(batch: DataFrame) -> None:
         changed = materialize(batch, spark)
         new_ticks = changed.where("tick IS NOT NULL").select(*trades.columns)
         first_ticks.merge(new_ticks)
         new = _located(changed.where("tick IS NULL"), asset_pairs)
-        outdated = having(_located(prices.read(), asset_pairs), _reachable(new_ticks, minutes), _MINUTE)
-        prices.merge(_price(materialize(new.unionByName(outdated).distinct()), first_ticks.read(), minutes))
+        reached = _reachable(new_ticks, minutes)
+        ends = reached.selectExpr("explode(array(minute_epoch, minute_epoch + 59.999999)) AS second")
+        saved = prices.read(near=ends.selectExpr(f"{from_epoch('second')} AS time"))
+        outdated = having(_located(saved, asset_pairs), reached, _MINUTE)
+        prices.merge(_price(materialize(new.unionByName(outdated).distinct()), first_ticks, minutes))
 
     return LiveTable(start(changes, apply, output, every), prices)

@@ -63,6 +63,15 @@ def write_table(path: Path, schema: schemas.Schema, rows: Iterable[dict]) -> str
     return str(path)
 
 
+def spoil(folder: str, **values) -> None:
+    """Overwrite the Parquet files that hold a row with these values by made-up bytes, so that reading them fails."""
+    files = Path(folder).rglob("*.parquet")
+    holding = [file for file in files if any(values.items() <= row.items() for row in pq.read_table(file).to_pylist())]
+    assert holding
+    for file in holding:
+        file.write_bytes(b"not to be read")
+
+
 def entry(refid, time, asset, amount, fee=0, account=1, **other) -> dict:
     """One settled ledger entry."""
     kind = "withdrawal" if amount is not None and float(amount) < 0 else "deposit"

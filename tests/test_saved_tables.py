@@ -7,12 +7,14 @@ import pytest
 from pyspark.errors import PySparkException
 
 from lotledger import schemas
+from lotledger.errors import InputError
 from lotledger.jobs import maintenance, reports
+from lotledger.operators.transactions import build_transactions
 from lotledger.plans import expected
 from lotledger.plans.inputs import Inputs
 from lotledger.sources import scratch, store
-from lotledger.sources.store import SavedTable, Versions
-from tests.builders import day, frame, price, settings, trade
+from lotledger.sources.store import Layout, SavedTable, Versions
+from tests.builders import day, entry, frame, price, settings, spoil, tick, trade
 from tests.compare import assert_same_rows, open_tables
 from tests.odd_tables import OddTables
 
@@ -118,6 +120,42 @@ def test_closing_resumes_without_the_history_of_closed_years(inputs, output):
     assert_same_rows(closed, stated(inputs, "year_end_lot_rollover"))
 
 
+def test_a_closed_year_with_new_transactions_is_closed_again_or_refused(spark, output):
+    def close(*entries):
+        trades = build_transactions(frame(spark, schemas.LEDGER, entries))
+        return maintenance.close_years(trades, output).select("tax_year", "refid", "remaining")
+
+    lot, deposit = entry("A", day(1), "AAA", 5), entry("D", day(400), "AAA", 1)
+    sale = trade("X", day(350), ("AAA", 5), ("ZEUR", 9))
+    close(lot)
+    assert_same_rows(close(lot, *sale, deposit), [(2021, "X", 9), (2022, "X", 9), (2022, "D", 1)])
+    with pytest.raises(InputError, match="2021 must be closed again"):
+        close(*sale)
+    with pytest.raises(InputError, match="2022 must be closed again"):
+        close(lot, *sale, entry("B", day(360), "AAA", 2))
+    assert_same_rows(close(deposit).where("tax_year = 2022"), [(2022, "X", 9), (2022, "B", 2), (2022, "D", 1)])
+
+
+def test_a_read_near_some_rows_filters_folders_and_ranges_before_patches_apply(spark, output, capsys):
+    table = SavedTable(spark, output, ["id"], layout=Layout("id div 100", "id"))
+    table.replace(spark.range(300).selectExpr("id", "0 AS value"))
+    table.merge(spark.range(150, 151).selectExpr("id", "1 AS value"), clear=spark.range(151, 152))
+    near = table.read(near=spark.range(149, 153, 3))
+    assert_same_rows(near, [(149, 0), (150, 1), (152, 0)])
+    near.explain("formatted")
+    assert "GreaterThanOrEqual(id,149), LessThanOrEqual(id,152)" in capsys.readouterr().out
+    assert SavedTable(spark, output, ["id"]).read().columns == ["id", "value"]
+
+
+def test_archiving_a_tick_reads_no_other_market(spark, output):
+    archive = maintenance.TickArchive(spark, output)
+    archive.create(frame(spark, schemas.TICKS, [tick(pair, day(1), 1, 1) for pair in ("aaaeur", "bbbeur")]))
+    spoil(output, pair="bbbeur")
+    body = '{"result":{"M":[["9","1",60,"b","l","",1],["9","1",60,"b","l","",2]],"last":"1"}}'
+    archive.add(frame(spark, schemas.TICK_RESPONSES, [{"response_id": 1, "pair": "aaaeur", "body": body}]))
+    assert_same_rows(spark.read.parquet(Versions(spark, output).live()[-1].path).select("id"), [(2,)])
+
+
 def test_an_export_is_ordered_and_takes_the_place_of_the_last(spark, output):
     def report(rows):
         columns = ("id % 3 AS account_id", "md5(string(id)) AS refid", "'L' AS refid_foundings")

@@ -14,7 +14,7 @@ from lotledger.sources.tables import stream_table
 from lotledger.sources.uploads import LINE_KEY
 from lotledger.streaming.aggregates import follow_positions
 from lotledger.streaming.books import follow_allocations
-from tests.builders import day, entry, trade, write_table
+from tests.builders import day, entry, spoil, tick, trade, write_table
 from tests.compare import assert_same_rows, open_tables
 from tests.odd_tables import OddTables
 
@@ -117,3 +117,22 @@ def test_a_late_lot_rewrites_only_later_sales_of_its_book(spark, tmp_path, outpu
     assert_same_rows(repaired, [(1, "X", "A"), (1, "Y", "LATE"), (2, "X", "A"), (2, "Y", "B")])
     patch = spark.read.parquet(Versions(spark, f"{output}/allocations").live()[-1].path)
     assert_same_rows(patch.select("account_id", "refid").distinct(), [(1, "Y")])
+    spoil(output, account_id=2)
+    arrive("later", [entry("LATER", day(2.5), "AAA", 1)])
+    patch = spark.read.parquet(Versions(spark, f"{output}/allocations").live()[-1].path)
+    assert_same_rows(patch.select("refid", "refid_foundings").dropna(), [("Y", "LATER")])
+
+
+def test_a_late_tick_reads_only_the_months_that_it_reaches(spark, tmp_path, output):
+    minute = 1 / 1440
+    entries = [entry("A", day(31 - minute / 2), "AAA", 1), entry("B", day(200), "AAA", 1)]
+    write_table(tmp_path / "asset_pairs.parquet", schemas.ASSET_PAIRS, [{"asset": "AAA", "pair": "p"}])
+    write_table(tmp_path / "ledger_entries.parquet" / "0.parquet", schemas.LEDGER, entries)
+    write_table(tmp_path / "market_ticks.parquet" / "0.parquet", schemas.TICKS, [tick("p", day(200), 5, 2)])
+    QUERIES["stream_entry_pricing"](spark, str(tmp_path), output)
+    spoil(f"{output}/prices", time=day(200))
+    spoil(f"{output}/first_ticks", pair="p")
+    write_table(tmp_path / "market_ticks.parquet" / "1.parquet", schemas.TICKS, [tick("p", day(31 + 3 * minute), 7, 1)])
+    QUERIES["stream_entry_pricing"](spark, str(tmp_path), output)
+    patch = spark.read.parquet(Versions(spark, f"{output}/prices").live()[-1].path)
+    assert_same_rows(patch.select("time", "price"), [(entries[0]["time"], 7)])
