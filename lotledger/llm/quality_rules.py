@@ -30,15 +30,16 @@ class QualityRules:
     """The limits of `judge_quality`. A value exactly at a limit passes.
 
     A document fails the base rules with fewer than `min_words` words, or more than `max_repeat_percent` of them in
-    repeated windows. A line is removed if it is in more than `max_documents` documents of its `host`, a SQL expression,
-    and also in more than `max_host_percent` of them. A document is depleted if that leaves it fewer than `min_words`
-    words or less than `min_left_percent` of its words.
+    repeated windows. A line is removed if it is in more than `max_documents` documents of its `host`, a SQL expression.
+    In a smaller host the limit is `max_host_percent` of its documents, but never below `harmless_documents`. A document
+    is depleted if that leaves it fewer than `min_words` words or less than `min_left_percent` of its words.
     """
 
     min_words: int = 10
     max_repeat_percent: int = 20
-    max_documents: int = 4
+    max_documents: int = 10_000
     max_host_percent: float = 3
+    harmless_documents: int = 4
     min_left_percent: int = 30
     host: str = "source"
 
@@ -94,8 +95,8 @@ def _measure(texts: pa.Array) -> pa.StructArray:
 
 
 def _judged(docs: DataFrame, rules: QualityRules) -> DataFrame:
-    frequent = f"n_pages > {rules.max_documents} AND 100 * n_pages > {rules.max_host_percent} * host_pages"
-    cut = cut_frequent_lines(docs, rules.host, _normalized, frequent)
+    common = f"n_pages > {rules.harmless_documents} AND 100 * n_pages > {rules.max_host_percent} * host_pages"
+    cut = cut_frequent_lines(docs, rules.host, _normalized, f"n_pages > {rules.max_documents} OR {common}")
     measures = map_texts(lambda: _measure, ", ".join(f"{name} bigint" for name in MEASURES), "row.text")
     left = "(n_words - n_removed_words)"
     return derive(

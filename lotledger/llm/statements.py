@@ -9,7 +9,8 @@ WITH docs AS (
     FROM (SELECT doc_id, source, md5(text) AS page, unnest(string_split(text, chr(10))) AS line FROM docs)
 ), judged_lines AS (
     SELECT *, count(DISTINCT page) OVER (PARTITION BY source, form) AS n_pages,
-           form != '' AND n_pages > 4 AND 100 * n_pages > 3 * count(DISTINCT page) OVER (PARTITION BY source) AS removed
+           count(DISTINCT page) OVER (PARTITION BY source) AS host_pages,
+           form != '' AND n_pages > least(10000, greatest(4, 0.03 * host_pages)) AS removed
     FROM lines
 ), per_document AS (
     SELECT doc_id, count(*) FILTER (n_words > 0) - count(DISTINCT line) FILTER (n_words > 0) AS dup_lines,

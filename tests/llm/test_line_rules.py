@@ -4,7 +4,7 @@ import pytest
 
 from lotledger.llm import queries, statements
 from lotledger.llm.line_dedup import Boilerplate, drop_boilerplate, find_boilerplate
-from lotledger.llm.quality_rules import MEASURES, judge_quality, keep_quality
+from lotledger.llm.quality_rules import MEASURES, QualityRules, judge_quality, keep_quality
 from tests.compare import assert_same_rows, open_tables
 from tests.llm.corpus import frame, odd_table, plan_of, prose, records, saved, table
 
@@ -46,6 +46,12 @@ def test_templates_are_removed_per_host_and_deplete_thin_pages(spark, either_joi
     assert kept == [(number, rows[number]["clean_text"], len(rows[number]["clean_text"])) for number in (0, 1, 2, 5)]
 
 
+def test_a_line_in_very_many_documents_goes_however_large_its_host_is(spark):
+    docs = frame(spark, [f"{prose(seed)}\n{'Three' if seed < 3 else 'Two'}" for seed in range(5)])
+    rows = records(judge_quality(docs, QualityRules(max_documents=2, max_host_percent=100)))
+    assert [row["n_removed_lines"] for row in rows] == [1, 1, 1, 0, 0]
+
+
 def test_copies_of_a_page_are_no_template(spark):
     docs = frame(spark, [f"{prose(1)}\n{prose(2)}"] * 50 + [prose(3)])
     assert records(keep_quality(docs)) == records(drop_boilerplate(docs)) == records(docs)
