@@ -5,10 +5,13 @@ these are called, with `n_chars` following a changed text. An empty table passes
 and a null source is a source of its own.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lotledger.llm import line_dedup, mixing, quality_rules, segmentation, simhash
 from lotledger.llm.queries import MIXTURE, read_documents
+from lotledger.session import build_session
 from lotledger.sources.scratch import new_location, scratch_scope
 
 
@@ -58,3 +61,18 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
             stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
         docs = spark.read.parquet(f"{output}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on the folders named on the command line, and say how many rows each stage saved."""
+    parser = argparse.ArgumentParser(description="Filter, clean, deduplicate, mix and encode documents.")
+    parser.add_argument("tables", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="an unused location for the result of each stage")
+    options, spark = parser.parse_args(), build_session()
+    run(spark, options.tables, options.output)
+    for name, _ in STAGES:
+        print(f"{options.output}/{name}: {spark.read.parquet(f'{options.output}/{name}').count()} rows")
+
+
+if __name__ == "__main__":
+    main()
