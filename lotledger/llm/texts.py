@@ -42,10 +42,10 @@ def stretches(sizes: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
     return pairwise([*starts.tolist(), len(sizes)])
 
 
-def text_slices(texts: pa.Array) -> Iterator[tuple[slice, pa.Array]]:
+def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[slice, pa.Array]]:
     """Consecutive slices of a column with their rows. Null becomes the empty text, and no text is divided."""
     filled = texts.fill_null("")
-    for start, stop in stretches(pc.binary_length(filled).to_numpy(), SLICE_BYTES):
+    for start, stop in stretches(pc.binary_length(filled).to_numpy(), size):
         yield slice(start, stop), filled[start:stop]
 
 

@@ -16,6 +16,7 @@ from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -32,9 +33,9 @@ from lotledger.schemas import require
 from lotledger.sources import filesystem
 from lotledger.sources.scratch import materialize
 
-# A task forgets the words that it has encoded when they take about this many bytes.
-_MEMO_BYTES = 192 << 20
-_MEMO_ENTRY_BYTES = 130
+# A task remembers the ids of words until they take this many bytes, and searches them once for each slice of text.
+_MEMO_BYTES = 64 << 20
+_SLICE_BYTES = 6 << 20
 _TEXTS_PER_CALL = 512
 _IDS_PER_BATCH = 1 << 20
 
@@ -65,8 +66,7 @@ class _Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.type = np.dtype("H" if max(layout.end_id, *self.tokenizer.get_vocab().values()) < 1 << 16 else "I")
-        self.memo: dict[str, bytes] = {}
-        self.memo_bytes = 0
+        self.memo = pa.table({"word": pa.array([], pa.string()), "ids": pa.array([], pa.binary())})
         probe = " One  two,\tthree\r\n4 "
         if layout.by_word and b"".join(self.packed([probe])) != b"".join(self.packed(probe.split())):
             raise InputError(f"{layout.tokenizer} keeps white space, so it cannot encode by word")
@@ -76,19 +76,21 @@ class _Encoder:
             for encoding in self.tokenizer.encode_batch_fast(some, add_special_tokens=False):
                 yield array(self.type.char, encoding.ids).tobytes()
 
-    def remembered(self, words: list[str]) -> list[bytes]:
-        if self.memo_bytes > _MEMO_BYTES:
-            self.memo, self.memo_bytes = {}, 0
-        new = [word for word in words if word not in self.memo]
-        self.memo.update(zip(new, self.packed(new)))
-        self.memo_bytes += _MEMO_ENTRY_BYTES * len(new) + 2 * sum(map(len, new))
-        return [self.memo[word] for word in words]
+    def remembered(self, words: pa.Array) -> pa.Array:
+        places = pc.index_in(self.memo["word"], words)
+        known = places.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(words)), known)
+        new = pa.array(self.packed(to_list(words.take(unknown))), pa.binary())
+        ids = pa.concat_arrays([*self.memo["ids"].filter(places.is_valid()).chunks, new])
+        if self.memo.nbytes < _MEMO_BYTES:
+            self.memo = pa.concat_tables([self.memo, pa.table({"word": words.take(unknown), "ids": new})])
+        return ids.take(np.argsort(np.concatenate([known, unknown])))
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and how many each text has."""
         if self.layout.by_word:
             vocabulary, words, offsets = numbered_words(texts)
-            data, ends = byte_view(pa.array(self.remembered(to_list(vocabulary)), pa.large_binary()).take(words))
+            data, ends = byte_view(self.remembered(vocabulary.cast(pa.string())).take(words))
             ends = ends[offsets]
         else:
             data, ends = byte_view(pa.array(self.packed(to_list(texts)), pa.large_binary()))
@@ -110,7 +112,7 @@ def _write_file(definition: bytes, layout: TokenFormat, uri: str, batches: Itera
     with system.open_output_stream(f"{folder}/{name}") as stream:
         writer = PlaneWriter(stream, encode.type.itemsize, layout.chunk_ids, layout.level)
         for batch in chain([first], batches):
-            for rows, texts in text_slices(batch["text"]):
+            for rows, texts in text_slices(batch["text"], _SLICE_BYTES):
                 writer.append(batch["doc_id"][rows], *encode(texts))
         lengths, size = writer.finish()["length"], stream.tell()
     summary = {"part": part, "file": name, "n_documents": len(lengths), "n_ids": lengths.sum(), "bytes": size}
