@@ -2,13 +2,15 @@
 
 Every stage takes all that the one before kept. All but the last return the columns that they were given, whatever
 these are called, with `n_chars` following a changed text. An empty table passes through as one, no text is too long,
-and a null source is a source of its own.
+ids may be null, and a null source is a source of its own. Repeated rows are treated alike until only one of them
+survives deduplication. A value exactly at a limit passes.
 """
 
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lotledger.jobs.outputs import Outputs, new_run
 from lotledger.llm import line_dedup, mixing, quality_rules, segmentation, simhash
 from lotledger.llm.queries import MIXTURE, read_documents
 from lotledger.session import build_session
@@ -50,16 +52,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply the stages to the table `documents`, saving each one's result as Parquet under `output` for the next.
+    """Apply the stages to the table `documents`, saving each one's result as Parquet for the next.
 
-    Without `output`, results go to scratch space that lasts as long as the application.
+    The results appear together as a new version under `output`, so a run can be stopped and repeated at any point.
+    Without `output`, they go to scratch space that lasts as long as the application.
     """
-    output = output or new_location(spark, "corpus")
     docs = read_documents(spark, sf_dir)
-    for name, stage in STAGES:
-        with scratch_scope(spark):
-            stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
-        docs = spark.read.parquet(f"{output}/{name}")
+    with new_run(spark, output or new_location(spark, "corpus")) as saved:
+        for name, stage in STAGES:
+            with scratch_scope(spark):
+                saved.save(**{name: stage(spark, docs, sf_dir)})
+            docs = saved[name]
     return docs
 
 
@@ -67,11 +70,12 @@ def main() -> None:
     """Run the pipeline on the folders named on the command line, and say how many rows each stage saved."""
     parser = argparse.ArgumentParser(description="Filter, clean, deduplicate, mix and encode documents.")
     parser.add_argument("tables", help="the folder that holds documents.parquet")
-    parser.add_argument("output", help="an unused location for the result of each stage")
+    parser.add_argument("output", help="where to save the result of each stage")
     options, spark = parser.parse_args(), build_session()
     run(spark, options.tables, options.output)
+    saved = Outputs.current(spark, options.output)
     for name, _ in STAGES:
-        print(f"{options.output}/{name}: {spark.read.parquet(f'{options.output}/{name}').count()} rows")
+        print(f"{saved.folder}/{name}: {saved[name].count()} rows")
 
 
 if __name__ == "__main__":
