@@ -3,6 +3,7 @@
 from collections import Counter
 
 import corpus_pipeline
+from lotledger.jobs.outputs import Outputs
 from lotledger.llm.segmentation import decode
 from tests.llm.corpus import odd_table, prose, records, saved, table
 from tests.test_lost_executors import losing_shuffle_output
@@ -19,7 +20,7 @@ def test_each_stage_s_decisions_reach_the_encoded_corpus(spark, tmp_path, output
     folder = saved(tmp_path, documents=table(texts, ["a"] * 20 + ["b"] * 25))
     encoded = corpus_pipeline.run(spark, folder, output).where("sample = 1").select(decode("ids"))
     assert Counter(text for (text,) in encoded.collect()) == Counter(articles[:20] * 2 + articles[20:])
-    counts = [spark.read.parquet(f"{output}/{name}").count() for name, _ in corpus_pipeline.STAGES]
+    counts = [Outputs.current(spark, output)[name].count() for name, _ in corpus_pipeline.STAGES]
     assert counts == [42, 42, 40, 60, 180]
 
 
@@ -27,7 +28,7 @@ def test_odd_rows_pass_through_every_stage_with_their_columns(spark, tmp_path, o
     rows = records(corpus_pipeline.run(spark, saved(tmp_path, documents=odd_table()), output))
     assert {row["doc_id"] for row in rows} == {3, 4, 7, None} and all(row["decodes_to_text"] for row in rows)
     for name, _ in corpus_pipeline.STAGES[:-1]:
-        assert spark.read.parquet(f"{output}/{name}").columns == odd_table().column_names
+        assert Outputs.current(spark, output)[name].columns == odd_table().column_names
 
 
 def test_no_documents_give_no_rows(spark, tmp_path):

@@ -12,6 +12,7 @@ from xxhash import xxh64_intdigest
 
 from lotledger.llm import queries
 from lotledger.llm.simhash import SimHash, block_masks, close_links, drop_near_duplicates, near_duplicate_classes
+from tests.builders import blocks_of
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import frame, odd_table, prose, records, saved
 
@@ -70,6 +71,14 @@ def test_masks_of_every_size_spare_any_four_bits(fingerprints):
         assert any(mask & flipped == 0 for mask in masks)
 
 
+def test_classes_are_the_same_when_no_task_may_hold_all_links(spark):
+    docs = frame(spark, [f"{prose(seed % 3, 400)} {prose(seed, 6)}" for seed in range(120)])
+    whole = near_duplicate_classes(docs).toArrow()
+    assert len(whole["fingerprint"].unique()) > 30 + len(whole["component_id"].unique())
+    with blocks_of(spark, 20):
+        assert_same_rows(near_duplicate_classes(docs), whole)
+
+
 def test_one_document_of_each_group_stays(spark, either_join):
     article = prose(1, 3000)
     texts = [prose(2), f"{article} more", article.replace("th", "TH"), *[article] * 200, prose(3)]
