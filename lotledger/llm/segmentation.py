@@ -29,6 +29,8 @@ MODEL = "piece_bpe_32k.model"
 _RESULT = (
     "doc_id bigint, sample int, ids array<int>, log_probability double, log_inclusion double, decodes_to_text boolean"
 )
+# A lattice and its paths take over a hundred times the size of their text.
+_SLICE_BYTES = 384 << 10
 # The increment and the shifts and multipliers of the SplitMix64 generator.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _SCRAMBLE = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1))
@@ -175,7 +177,7 @@ def _sample(model: bytes, sampling: Sampling, batches: Iterator[pa.RecordBatch])
     pieces = None
     for batch in batches:
         pieces = pieces or Pieces(model)
-        for rows, texts in text_slices(batch["text"]):
+        for rows, texts in text_slices(batch["text"], _SLICE_BYTES):
             yield _sample_slice(pieces, sampling, batch[rows], texts)
 
 
