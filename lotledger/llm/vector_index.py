@@ -30,7 +30,8 @@ class IndexSettings:
 
     At most `sample_rows` vectors are collected. Half of them place about sqrt(rows) centroids. The other half show how
     many lists a query must probe to meet `target_recall` of its `neighbours`, which errs on the safe side, since
-    neighbours in the whole table are nearer. A cell holds about `cell_numbers` components.
+    neighbours in the whole table are nearer. A cell holds up to about `cell_numbers` components, and no more than two
+    average lists.
     """
 
     sample_rows: int = 20_000
@@ -164,7 +165,8 @@ def build_index(embeddings: DataFrame, settings: IndexSettings = IndexSettings()
     assign = partial(_assign, geometry)
     assigned = materialize(vectors.mapInArrow(assign, "vec_id long, vector array<double>, list int"))
     list_rows = count_by_list(assigned, len(geometry.centroids))
-    list_shards = list_rows * dimensions // settings.cell_numbers + 1
+    cell_rows = max(1, min(settings.cell_numbers // dimensions, 2 * rows // len(list_rows)))
+    list_shards = list_rows // cell_rows + 1
     sharded = derive(assigned, shard=f"int(pmod(xxhash64(vec_id), {by_list(list_shards)}))").groupBy("list", "shard")
     cells = sharded.applyInArrow(
         lambda cell: _cell(geometry, cell), "list int, shard int, ids binary, blocks array<binary>, originals binary"
