@@ -1,5 +1,7 @@
 """All ways to spell texts with the pieces of a SentencePiece model, as flat arrays that serve many texts at once."""
 
+import math
+from array import array
 from itertools import pairwise
 
 import numpy as np
@@ -12,7 +14,10 @@ from lotledger.llm.texts import byte_view, cut_bytes, offsets_of
 SPACE_MARK = "\u2581"
 
 # Knuth's multiplier and increment for a 64-bit linear congruential generator.
-_MULTIPLIER, _INCREMENT = np.uint64(6364136223846793005), np.uint64(1442695040888963407)
+_MULTIPLIER, _INCREMENT = 6364136223846793005, 1442695040888963407
+# One array operation advances all segments by a step. For the few that are very long, a plain loop is much faster.
+_ARRAY_LEVELS = 2048
+_FEWEST_ARRAY_WALKERS = 32
 
 
 class Pieces:
@@ -90,18 +95,21 @@ class Lattice:
         positions = np.argsort(room.astype(np.min_scalar_type(room.max(initial=0))), kind="stable")
         room = room[positions]
         self.end = len(data)
-        node_at = np.empty(len(data) + 1, np.int64)
+        matches = pieces.matches(data, positions, room)
+        degrees = np.bincount(np.concatenate([nodes for _, nodes, _ in matches]), minlength=self.end)
+        number = np.int32 if degrees.sum() <= np.iinfo(np.int32).max else np.int64
+
+        node_at = np.empty(len(data) + 1, number)
         node_at[positions] = np.arange(len(data))
         self.starts = node_at[offsets[:-1]]
         node_at[offsets] = self.end
 
-        matches = pieces.matches(data, positions, room)
-        degrees = np.bincount(np.concatenate([nodes for _, nodes, _ in matches]), minlength=self.end)
-        self.first = offsets_of(degrees)
-        self.source = np.repeat(np.arange(self.end), degrees)
-        self.piece, self.target = np.empty(len(self.source), np.int32), np.empty(len(self.source), np.int64)
+        self.first = offsets_of(degrees).astype(number)
+        self.source = np.repeat(np.arange(self.end, dtype=number), degrees)
+        self.piece, self.target = np.empty(len(self.source), np.int32), np.empty_like(self.source)
         free = self.first[:-1].copy()
-        for length, nodes, found in reversed(matches):
+        while matches:
+            length, nodes, found = matches.pop()
             edges = free[nodes]
             self.piece[edges], self.target[edges], free[nodes] = found, node_at[positions[nodes] + length], edges + 1
         self.log_probability = self._normalized(alpha * pieces.log_probabilities[self.piece], room)
@@ -110,13 +118,22 @@ class Lattice:
     def _normalized(self, weights: np.ndarray, levels: np.ndarray) -> np.ndarray:
         """The backward algorithm: weigh each edge by all ways to finish after it."""
         log_totals = np.zeros(self.end + 1)
-        for low, high in pairwise([*np.flatnonzero(np.diff(levels, prepend=0)).tolist(), self.end]):
+        # The two loops may round differently, so a node's own level picks one, never the other texts of the batch.
+        deep = np.count_nonzero(levels <= _ARRAY_LEVELS)
+        for low, high in pairwise([*np.flatnonzero(np.diff(levels[:deep], prepend=0)).tolist(), deep]):
             edges, groups = slice(self.first[low], self.first[high]), self.first[low:high] - self.first[low]
             weights[edges] += log_totals[self.target[edges]]
             log_totals[low:high] = np.maximum.reduceat(weights[edges], groups)
             shares = np.exp(weights[edges] - log_totals[self.source[edges]])
             log_totals[low:high] += np.log(np.bincount(self.source[edges] - low, shares))
-        return weights - log_totals[self.source]
+        first, target, weight, log_total = map(memoryview, (self.first, self.target, weights, log_totals))
+        for node in range(deep, self.end):
+            ways = [weight[edge] + log_total[target[edge]] for edge in range(first[node], first[node + 1])]
+            top = max(ways)
+            log_total[node] = top + math.log(sum([math.exp(way - top) for way in ways]))
+        weights[first[deep] :] += log_totals[self.target[first[deep] :]]
+        weights -= log_totals[self.source]
+        return weights
 
     def _cumulated(self, degrees: np.ndarray) -> np.ndarray:
         """The probability of each edge or an earlier one of its node, scaled to 63 bits."""
@@ -128,12 +145,26 @@ class Lattice:
             rank += 1
             nodes = nodes[degrees[nodes] > rank + 1]
         cumulative[self.first[1:] - 1] = 1
-        return (cumulative * 2.0**63).astype(np.uint64)
+        cumulative *= 2.0**63
+        return cumulative.astype(np.uint64)
+
+    def _walk_alone(self, node: int, seed: int) -> array:
+        """The edges that `walk` takes from one node."""
+        first, target, thresholds = map(memoryview, (self.first, self.target, self._thresholds))
+        edges = array(first.format)
+        while node != self.end:
+            seed = (seed * _MULTIPLIER + _INCREMENT) % 2**64
+            draw, edge = seed >> 1, first[node]
+            while draw >= thresholds[edge]:
+                edge += 1
+            edges.append(edge)
+            node = target[edge]
+        return edges
 
     def walk(self, nodes: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """A random path to the end from each node, decided by its seed alone: all their edges, and their offsets."""
-        walkers, lengths, steps = np.arange(len(nodes)), np.zeros(len(nodes), np.int64), []
-        while len(walkers):
+        walkers, lengths, steps = np.arange(len(nodes)), np.zeros(len(nodes), np.int32), []
+        while len(walkers) >= _FEWEST_ARRAY_WALKERS:
             seeds = seeds * _MULTIPLIER + _INCREMENT
             draws, edges = seeds >> np.uint64(1), self.first[nodes]
             beyond = np.flatnonzero(draws >= self._thresholds[edges])
@@ -145,8 +176,13 @@ class Lattice:
             nodes = self.target[edges]
             going = np.flatnonzero(nodes != self.end)
             walkers, nodes, seeds = walkers[going], nodes[going], seeds[going]
+        rests = dict(zip(walkers.tolist(), map(self._walk_alone, nodes.tolist(), seeds.tolist())))
+        for walker, edges in rests.items():
+            lengths[walker] += len(edges)
         offsets = offsets_of(lengths)
-        paths = np.empty(offsets[-1], np.int64)
+        paths = np.empty(offsets[-1], self.first.dtype)
+        for walker, edges in rests.items():
+            paths[offsets[walker] + len(steps) : offsets[walker + 1]] = edges
         for step, (walkers, edges) in enumerate(steps):
             paths[offsets[walkers] + step] = edges
         return paths, offsets

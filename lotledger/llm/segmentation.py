@@ -12,6 +12,7 @@ import random
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.llm.lattice import Lattice, Pieces
-from lotledger.llm.texts import offsets_of, text_slices
+from lotledger.llm.texts import offsets_of, stretches, text_slices
 from lotledger.llm.vocabularies import read_vocabulary
 from lotledger.schemas import require
 
@@ -29,8 +30,9 @@ MODEL = "piece_bpe_32k.model"
 _RESULT = (
     "doc_id bigint, sample int, ids array<int>, log_probability double, log_inclusion double, decodes_to_text boolean"
 )
-# A lattice and its paths take over a hundred times the size of their text.
+# A lattice and its paths take up to a hundred times the size of their text.
 _SLICE_BYTES = 384 << 10
+_IDS_PER_BATCH = 1 << 20
 # The increment and the shifts and multipliers of the SplitMix64 generator.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _SCRAMBLE = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1))
@@ -39,6 +41,14 @@ _SCRAMBLE = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1))
 _Rollout = tuple[np.ndarray, np.ndarray]
 
 
+class _Sample(NamedTuple):
+    row: int
+    rank: int
+    ids: np.ndarray
+    log_probability: float
+    log_inclusion: float
+
+
 @dataclass(frozen=True)
 class Sampling:
     """Draw `samples` segmentations. A larger `alpha` favours those with few and common pieces; 0 makes all equal."""
@@ -86,7 +96,7 @@ class _Search:
         return -math.log(-math.log(self.random.random() or 0.5))
 
     def run(self, rollouts: Sequence[_Rollout]) -> list[tuple[np.ndarray, float, float]]:
-        """Up to one path per rollout, with its log probability and the log of its chance to be among them."""
+        """The pieces of up to one path per rollout, its log probability and the log of its chance to be among them."""
         found = []
         while self.agenda and len(found) < len(rollouts):
             branch = heapq.heappop(self.agenda)
@@ -95,7 +105,7 @@ class _Search:
             else:
                 self.divide(branch)
         threshold = -self.agenda[0].cost if self.agenda else -math.inf
-        return [(path, score, _log_inclusion(score - threshold)) for path, score in found]
+        return [(self.lattice.piece[path], score, _log_inclusion(score - threshold)) for path, score in found]
 
     def take_best(self, branch: _Branch, rollout: _Rollout) -> tuple[np.ndarray, float]:
         lattice, (edges, starts) = self.lattice, rollout
@@ -104,7 +114,7 @@ class _Search:
             choices = range(lattice.first[node], lattice.first[node + 1])
             prefix.append(max(choices, key=lambda edge: lattice.log_probability[edge] + self.gumbel()))
             segments = branch.segments + 1
-        path = np.concatenate([np.array(prefix, np.int64), edges[starts[segments] : starts[-1]]])
+        path = np.concatenate([np.array(prefix, edges.dtype), edges[starts[segments] : starts[-1]]])
         tails = np.zeros(len(path) + 1)
         np.cumsum(lattice.log_probability[path][::-1], out=tails[-2::-1])
         rest = _Branch(branch.cost, path, branch.depth, branch.segments, branch.head, tails)
@@ -143,11 +153,10 @@ def _scrambled(numbers: np.ndarray) -> np.ndarray:
     return numbers
 
 
-def _sample_slice(pieces: Pieces, sampling: Sampling, keys: pa.RecordBatch, texts: pa.Array) -> pa.RecordBatch:
-    spaced = pc.if_else(pc.equal(texts, ""), texts, pc.utf8_replace_slice(texts, 0, 0, " ")).cast(pa.large_binary())
+def _draw(pieces: Pieces, sampling: Sampling, seeds: np.ndarray, spaced: pa.Array) -> list[_Sample]:
     segments, bounds = pieces.segments(spaced)
     lattice = Lattice(pieces, segments.dictionary, sampling.alpha)
-    starts, seeds = lattice.starts[segments.indices.to_numpy()], keys["seed"].to_numpy().view(np.uint64)
+    starts = lattice.starts[segments.indices.to_numpy()]
     # A segment's random numbers follow from its row's seed and its place in the text, whatever else is in the batch.
     streams = np.repeat(seeds - bounds[:-1].astype(np.uint64) * _GOLDEN, np.diff(bounds))
     streams += np.arange(len(starts), dtype=np.uint64) * _GOLDEN
@@ -158,12 +167,16 @@ def _sample_slice(pieces: Pieces, sampling: Sampling, keys: pa.RecordBatch, text
     drawn = []
     for row, seed in enumerate(seeds.tolist()):
         rollouts = [(edges, offsets[bounds[row] : bounds[row + 1] + 1]) for edges, offsets in walks]
-        drawn += [(row, rank, *sample) for rank, sample in enumerate(_Search(lattice, seed).run(rollouts), 1)]
-    rows, ranks, paths, scores, inclusions = map(list, zip(*drawn))
-    ids, offsets = lattice.piece[np.concatenate(paths)], offsets_of([len(path) for path in paths])
+        drawn += [_Sample(row, rank, *found) for rank, found in enumerate(_Search(lattice, seed).run(rollouts), 1)]
+    return drawn
+
+
+def _with_round_trip(pieces: Pieces, drawn: list[_Sample], doc_ids: pa.Array, spaced: pa.Array) -> pa.RecordBatch:
+    rows, ranks, encodings, scores, inclusions = map(list, zip(*drawn))
+    ids, offsets = np.concatenate(encodings), offsets_of([len(encoding) for encoding in encodings])
     return pa.record_batch(
         {
-            "doc_id": keys["doc_id"].take(rows),
+            "doc_id": doc_ids.take(rows),
             "sample": pa.array(ranks, pa.int32()),
             "ids": pa.ListArray.from_arrays(offsets, ids),
             "log_probability": pa.array(scores, pa.float64()),
@@ -178,7 +191,11 @@ def _sample(model: bytes, sampling: Sampling, batches: Iterator[pa.RecordBatch])
     for batch in batches:
         pieces = pieces or Pieces(model)
         for rows, texts in text_slices(batch["text"], _SLICE_BYTES):
-            yield _sample_slice(pieces, sampling, batch[rows], texts)
+            spaced = pc.if_else(pc.equal(texts, ""), texts, pc.utf8_replace_slice(texts, 0, 0, " "))
+            spaced = spaced.cast(pa.large_binary())
+            drawn = _draw(pieces, sampling, batch["seed"][rows].to_numpy().view(np.uint64), spaced)
+            for low, high in stretches([len(sample.ids) for sample in drawn], _IDS_PER_BATCH):
+                yield _with_round_trip(pieces, drawn[low:high], batch["doc_id"][rows], spaced)
 
 
 def sample_segmentations(docs: DataFrame, sampling: Sampling = Sampling(), model: str = MODEL) -> DataFrame:

@@ -86,6 +86,19 @@ def test_odd_rows_come_back_exactly(odd_docs, library):
     assert all(row["decodes_to_text"] and library.decode(row["ids"]) == row["text"] for row in rows)
 
 
+def test_very_long_unbroken_runs_come_back_with_exact_probabilities(spark, library):
+    texts = ["z" * 200_000, " " * 20_000, "=" * 3000, prose(1)]
+    rows = records(sample_segmentations(frame(spark, texts).coalesce(1), Sampling(alpha=0)))
+    assert [library.decode(row["ids"]) for row in rows] == [text for text in texts for _ in range(3)]
+    assert len({tuple(row["ids"]) for row in rows}) == len(rows)
+    marked, ways = library.normalize(texts[2]), [1]
+    for end in range(1, len(marked) + 1):
+        starts = range(max(end - 20, 0), end)
+        ways.append(sum(ways[start] for start in starts if library.piece_to_id(marked[start:end]) != library.unk_id()))
+    assert [row["log_probability"] for row in rows[6:9]] == pytest.approx([-math.log(ways[-1])] * 3, rel=1e-10)
+    assert records(sample_segmentations(frame(spark, texts).where("doc_id = 2"), Sampling(alpha=0))) == rows[6:9]
+
+
 def test_decoding_the_library_s_own_ids(spark, library):
     encoded = [([1, *library.encode("Grüße  \n\U0001f600"), 2],), (None,), ([],), ([library.piece_to_id("<0xFF>")],)]
     texts = spark.createDataFrame(encoded, "ids array<int>").coalesce(1).select(decode("ids"))
