@@ -152,7 +152,23 @@ RECOGNIZERS = (
         score=0.85,
         context=IBAN_WORDS,
     ),
-    # A short card number, or one that other digits follow, such as its expiry date.
+    # The patterns that are always reported run on into a neighbouring number and then fail. These two stop before it.
+    Recognizer(
+        "card",
+        r"(?<![\w-])(?:[0-9]{14,19}|(?<!(?<![\w-])[0-9]{4} )[0-9]{4}(?:[ -][0-9]{4}){3}(?! [0-9]{4}\b))(?![\w-])",
+        hint="[0-9][ 0-9-]{13}",
+        is_valid=partial(_is_card, 14),
+        score=0.6,
+        context=CARD_WORDS,
+    ),
+    Recognizer(
+        "phone",
+        r"(?<!\w)\+[0-9](?:[ ().-]{0,2}[0-9]){9,14}?(?=\.? [(0-9])",
+        hint=r"\+[0-9]",
+        score=0.6,
+        context=PHONE_WORDS,
+    ),
+    # A short card number, or one that a further group of digits follows, such as its expiry date.
     Recognizer(
         "card",
         r"\b(?:[2-6][0-9]{3}(?:[ .-]?[0-9]{4}){3}|4[0-9]{12})\b",

@@ -71,6 +71,21 @@ def test_checksums_and_context_decide_what_is_redacted(spark):
     assert [row["redacted_text"] for row in rows] == [*changed.values(), *unchanged]
 
 
+def test_numbers_that_stand_side_by_side_are_each_found(spark):
+    expected = {
+        "+1 (202) 555-0143 192.0.2.100": "[PHONE] [IP]",
+        "+33 1 99 00 12 34. 4111111111111111": "[PHONE]. [CARD]",
+        "+1 202-555-0143 4111 1111 1111 1111": "[PHONE] [CARD]",
+        "192.0.2.1 4111-1111-1111-1111": "[IP] [CARD]",
+        "4111111111111111 4111111111111112 5555555555554444": "[CARD] 4111111111111112 [CARD]",
+        "serial 4111111111111111 2024": "serial 4111111111111111 2024",
+        "2024 4111 1111 1111 1111": "2024 4111 1111 1111 1111",
+    }
+    assert [row["redacted_text"] for row in records(find_personal_data(frame(spark, [*expected])))] == [
+        *expected.values()
+    ]
+
+
 def test_context_moves_the_score_of_a_span_that_is_always_reported(spark):
     texts = ["192.0.2.1", "client 192.0.2.1", "version 192.0.2.1", f"client {prose(0)} 192.0.2.1"]
     rows = records(find_personal_data(frame(spark, texts)))
