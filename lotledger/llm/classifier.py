@@ -8,17 +8,19 @@ Texts are read once, into a table of features. Only the labelled sample and each
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.distributed.joins import lookup
+from lotledger.distributed.threads import run_together
 from lotledger.functions.columns import derive, named
-from lotledger.llm.features import SHAPE_SIZE, features, view_matrices
+from lotledger.llm.features import SHAPE_SIZE, Lexicon, features, view_matrices
 from lotledger.llm.rows import bounded_sample, hashed_side
 from lotledger.schemas import require
 from lotledger.sources.scratch import materialize
@@ -40,12 +42,14 @@ class CoTraining:
     """The models are fitted on at most `max_labelled` labelled rows and `rounds` times `round_examples` others.
 
     A view is sure of a class that it gives a calibrated chance of at least `confidence`. `label` is the column of the
-    labels that holds 1 for good and 0 for bad, and `categories` are SQL expressions for the metadata view.
+    labels that holds 1 for good and 0 for bad, and `categories` are SQL expressions for the metadata view. The content
+    view singles out at most `lexicon_words` words.
     """
 
     label: str = "quality"
     categories: Sequence[str] = ("source", "lang")
     max_labelled: int = 10_000
+    lexicon_words: int = 20_000
     rounds: int = 3
     round_examples: int = 1000
     confidence: float = 0.95
@@ -124,26 +128,30 @@ class _View:
 
 
 class QualityModel:
-    """Both views and their blend: a few hundred numbers. `examples` counts what each view was trained on."""
+    """A lexicon, both views and their blend. `examples` counts what each view was trained on."""
 
-    def __init__(self, training: Sequence[_Examples], held_out: Sequence[_Examples]):
-        self.examples = [len(examples.labels) for examples in training]
+    def __init__(self, lexicon: Lexicon, training: Sequence[_Examples], held_out: Sequence[_Examples]):
+        self.lexicon, self.examples = lexicon, [len(examples.labels) for examples in training]
         self._views = list(map(_View, training, held_out, _BENT_COLUMNS))
         self._blend = _calibrate(self._log_odds([examples.inputs for examples in held_out]), held_out[0].labels)
 
     def _log_odds(self, matrices: Sequence[np.ndarray]) -> np.ndarray:
         return np.column_stack([view.log_odds(inputs) for view, inputs in zip(self._views, matrices)])
 
-    def score(self, described: DataFrame) -> DataFrame:
-        """Replace the `features` of some rows by each view's chance that they are good, and by the blended `score`."""
+    def chances(self) -> Column:
+        """From the column `features`, a struct of each view's chance of the label 1, and the blended `score`."""
 
-        def chances(column: pa.Array) -> pa.Array:
-            log_odds = self._log_odds(view_matrices(column))
+        def estimate(column: pa.Array) -> pa.Array:
+            log_odds = self._log_odds(view_matrices(column, self.lexicon))
             columns = [_chance(values) for values in (*log_odds.T, _apply(self._blend, log_odds))]
             return pa.StructArray.from_arrays(columns, [*VIEWS, "score"])
 
-        scores = F.arrow_udf(chances, ", ".join(f"{name} double" for name in (*VIEWS, "score"))).asNondeterministic()
-        return described.withColumn("features", scores("features")).select("*", "features.*").drop("features")
+        fields = ", ".join(f"{name} double" for name in (*VIEWS, "score"))
+        return F.arrow_udf(estimate, fields).asNondeterministic()("features")
+
+    def score(self, described: DataFrame) -> DataFrame:
+        """Replace the `features` of some rows by the fields of `chances`."""
+        return described.withColumn("features", self.chances()).select("*", "features.*").drop("features")
 
 
 def describe(docs: DataFrame, settings: CoTraining = CoTraining()) -> DataFrame:
@@ -153,13 +161,16 @@ def describe(docs: DataFrame, settings: CoTraining = CoTraining()) -> DataFrame:
     return require(docs, ["doc_id", "text"], "documents").select("doc_id", *key, described)
 
 
-def _fetch(described: DataFrame, chosen: DataFrame, most: int, seed: int) -> tuple[pa.Table, list[_Examples]]:
-    """Collect up to `most` of the distinct `chosen` rows, each a `key` with a `label`, as examples for each view."""
+def _fetch(described: DataFrame, chosen: DataFrame, most: int, seed: int) -> pa.Table:
+    """Collect up to `most` of the distinct `chosen` rows, each a `key` with a `label`, and their `features`."""
     sample = bounded_sample(materialize(chosen.distinct()), "key", most, seed)
     rows = described.select("key", "features").join(F.broadcast(sample), "key").distinct().toArrow()
-    rows = rows.sort_by([(column, "ascending") for column in chosen.columns])
+    return rows.sort_by([(column, "ascending") for column in chosen.columns])
+
+
+def _by_view(rows: pa.Table, lexicon: Lexicon) -> list[_Examples]:
     labels = rows["label"].to_numpy()
-    return rows, [_Examples(inputs, labels) for inputs in view_matrices(rows["features"].combine_chunks())]
+    return [_Examples(inputs, labels) for inputs in view_matrices(rows["features"].combine_chunks(), lexicon)]
 
 
 def _offers(scored: DataFrame, confidence: float) -> DataFrame:
@@ -178,33 +189,46 @@ def co_train(described: DataFrame, labels: DataFrame, settings: CoTraining = CoT
     agreed = materialize(verdicts.agg(*named(label="if(min(label) = max(label), min(label), NULL)")))
     marked = lookup(described, hashed_side(agreed), ["doc_id"])
     labelled = marked.where("label IS NOT NULL").select("key", "label")
-    rows, views = _fetch(described, labelled, settings.max_labelled, settings.seed)
+    rows = _fetch(described, labelled, settings.max_labelled, settings.seed)
     aside = np.arange(1, len(rows) + 1) % _CALIBRATION_EVERY == 0
-    training, held_out = [view.where(~aside) for view in views], [view.where(aside) for view in views]
-    model = QualityModel(training, held_out)
+    taught = rows.filter(~aside)
+    lexicon = Lexicon(taught["features"].combine_chunks(), taught["label"].to_numpy(), settings.lexicon_words)
+    training, held_out = _by_view(taught, lexicon), _by_view(rows.filter(aside), lexicon)
+    model = QualityModel(lexicon, training, held_out)
     exchanged: set[tuple[int, int]] = set()
     for number in range(1, settings.rounds + 1):
         scored = model.score(described).join(hashed_side(agreed.dropna()), "doc_id", "left_anti")
         offers = _offers(scored, settings.confidence)
-        rows, views = _fetch(described, offers, settings.round_examples, settings.seed + number)
+        rows = _fetch(described, offers, settings.round_examples, settings.seed + number)
         lessons = list(zip(rows["key"].to_pylist(), rows["student"].to_pylist()))
-        for student, view in enumerate(views):
+        for student, view in enumerate(_by_view(rows, lexicon)):
             new = np.array([lesson[1] == student and lesson not in exchanged for lesson in lessons], bool)
             training[student] = training[student].plus(view.where(new))
         exchanged.update(lessons)
-        model = QualityModel(training, held_out)
+        model = QualityModel(lexicon, training, held_out)
     return model
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, settings: CoTraining = CoTraining()) -> DataFrame:
+def score_quality(
+    docs: DataFrame, labels: DataFrame, settings: CoTraining = CoTraining(), flaws: Sequence[str] = ()
+) -> DataFrame:
     """One row per document: `doc_id`, `content_score`, `metadata_score`, `score`, and whether it is `kept`.
 
     Scores are chances that the document is good, from the models alone even where it has a label. A score exactly at
     the threshold is kept. Without any usable label every score is one half.
 
+    `flaws` are further columns of the labels, such as `toxic`, that hold 1 where a document has that flaw. Each is
+    learnt in the same way and adds a `<flaw>_score`, and a column `<flaw>` that is true above the threshold. Well
+    written text can have a flaw, so these leave `kept` alone: filter on `kept AND NOT toxic` to apply both.
+
     A null text is empty, a null category is one more category, and a row without an id is unlabelled. Repeated rows
     teach once and are scored each. Whole texts are read, other columns are ignored, and an empty table gives no rows.
     """
     described = materialize(describe(docs, settings))
-    scored = co_train(described, labels, settings).score(described)
-    return scored.selectExpr("doc_id", *VIEWS, "score", f"score >= {settings.threshold}D AS kept")
+    fits = (partial(co_train, described, labels, replace(settings, label=name)) for name in (settings.label, *flaws))
+    quality, *others = run_together(docs.sparkSession, *fits)
+    names = [f"{flaw}_score" for flaw in flaws]
+    chances = (model.chances()["score"].alias(name) for model, name in zip(others, names))
+    scored = described.select("doc_id", quality.chances().alias("good"), *chances)
+    verdicts = named(**{flaw: f"{flaw}_score > {settings.threshold}D" for flaw in flaws})
+    return scored.select("doc_id", "good.*", *named(kept=f"good.score >= {settings.threshold}D"), *names, *verdicts)

@@ -1,16 +1,18 @@
 """Two separate views of a document for classifiers: what its text says, and what kind of page it is."""
 
+import string
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
 from lotledger.distributed.batches import to_list
-from lotledger.llm.texts import as_bytes, byte_view, map_texts, numbered_words
+from lotledger.llm.texts import as_bytes, byte_view, cut_bytes, map_texts, numbered_words, run_sums
 
 WORD_SLOTS = 128
 CATEGORY_SLOTS = 64
@@ -19,20 +21,28 @@ CATEGORY_SLOTS = 64
 _CONTENT_SIZE = 256 + WORD_SLOTS + 2
 SHAPE_SIZE = 5
 
+# ASCII punctuation, and the quotes and marks of other European typography.
+_PUNCTUATION = string.punctuation + "«»„“”‘’¿¡…"
+# A word that has nothing to do with the label reaches this G statistic once in a thousand times.
+_SIGNIFICANT = 10.83
 
-def _content(texts: pa.Array, encoded: list[bytes]) -> np.ndarray:
+
+def _word_hashes(vocabulary: pa.Array) -> np.ndarray:
+    bare = pc.utf8_lower(pc.utf8_trim(vocabulary, _PUNCTUATION))
+    return np.fromiter(map(xxh32_intdigest, to_list(bare.cast(pa.large_binary()))), np.int64)
+
+
+def _content(encoded: list[bytes], words: np.ndarray, hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:
     """Square roots of the frequencies of bytes, of hashed words, of doubled words and of repeated word pairs."""
-    vocabulary, words, offsets = numbered_words(texts)
-    owners = np.repeat(np.arange(len(texts)), np.diff(offsets))
-    slots = np.fromiter(map(xxh32_intdigest, to_list(vocabulary.cast(pa.large_binary()))), np.int64) % WORD_SLOTS
-    bags = np.bincount(owners * WORD_SLOTS + slots[words], minlength=len(texts) * WORD_SLOTS).reshape(len(texts), -1)
+    texts = len(encoded)
+    bags = np.bincount(owners * WORD_SLOTS + hashes % WORD_SLOTS, minlength=texts * WORD_SLOTS).reshape(texts, -1)
     firsts = np.flatnonzero(owners[1:] == owners[:-1])
-    kinds = max(len(vocabulary), 1)
+    kinds = int(words.max(initial=0)) + 1
     pairs = np.sort((owners[firsts] * kinds + words[firsts]) * kinds + words[firsts + 1])
     doubled, repeated = owners[firsts[words[firsts] == words[firsts + 1]]], pairs[1:][np.diff(pairs) == 0] // kinds**2
-    per_word = np.column_stack([bags, *(np.bincount(rows, minlength=len(texts)) for rows in (doubled, repeated))])
+    per_word = np.column_stack([bags, *(np.bincount(rows, minlength=texts) for rows in (doubled, repeated))])
     per_byte = [np.bincount(np.frombuffer(data, np.uint8), minlength=256) / max(len(data), 1) for data in encoded]
-    return np.sqrt(np.hstack([per_byte, per_word / np.maximum(np.diff(offsets), 1)[:, None]]))
+    return np.sqrt(np.hstack([per_byte, per_word / np.maximum(bags.sum(axis=1), 1)[:, None]]))
 
 
 def _shape(encoded: list[bytes]) -> np.ndarray:
@@ -43,26 +53,73 @@ def _shape(encoded: list[bytes]) -> np.ndarray:
     return np.log(np.column_stack([size, lines, size / lines, size / spaces, size / stored]))
 
 
+def _pack_word_sets(hashes: np.ndarray, owners: np.ndarray, texts: int) -> pa.Array:
+    pairs = np.sort(owners << 32 | hashes)
+    pairs = pairs[np.diff(pairs, prepend=-1) != 0]
+    offsets = np.searchsorted(pairs, np.arange(texts + 1) << 32)
+    return cut_bytes(pairs.astype(np.uint32).view(np.uint8), 4 * offsets).cast(pa.binary())
+
+
+def _word_sets(described: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of each text's distinct words, and the offsets of the texts."""
+    data, offsets = byte_view(described.field("text").field("words"))
+    return data.view(np.uint32), offsets // 4
+
+
 def _describe(texts: pa.Array) -> pa.StructArray:
-    encoded = as_bytes(texts)
-    views = [[row.tobytes() for row in view.astype(np.float16)] for view in (_content(texts, encoded), _shape(encoded))]
-    return pa.StructArray.from_arrays([pa.array(view, pa.binary()) for view in views], ["content", "shape"])
+    encoded, (vocabulary, words, offsets) = as_bytes(texts), numbered_words(texts)
+    hashes, owners = _word_hashes(vocabulary)[words], np.repeat(np.arange(len(texts)), np.diff(offsets))
+    views = (_content(encoded, words, hashes, owners), _shape(encoded))
+    packed = [pa.array([row.tobytes() for row in view.astype(np.float16)], pa.binary()) for view in views]
+    word_sets = _pack_word_sets(hashes, owners, len(texts))
+    return pa.StructArray.from_arrays([*packed, word_sets], ["content", "shape", "words"])
 
 
 def features(categories: Sequence[str]) -> Column:
-    """A struct of under 1 KB that describes a row's `text` and some SQL expressions for categories of its page."""
+    """Describe a row's `text` and SQL expressions for categories of its page, in 1 KB and 4 bytes per distinct word."""
     slots = [f"int(pmod(xxhash64({place}, {category}), {CATEGORY_SLOTS}))" for place, category in enumerate(categories)]
-    described = map_texts(lambda: _describe, "content binary, shape binary", "text")
+    described = map_texts(lambda: _describe, "content binary, shape binary, words binary", "text")
     return F.struct(described.alias("text"), F.expr(f"cast(array({', '.join(slots)}) AS array<int>)").alias("slots"))
 
 
-def view_matrices(described: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
+def _log_likelihood(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Of so many texts of two classes, if each class has its observed share."""
+    return sum(count * np.log(np.maximum(count, 1) / np.maximum(one + other, 1)) for count in (one, other))
+
+
+class Lexicon:
+    """Up to `most` words whose presence best tells the classes 0 and 1 apart in labelled texts (Dunning, 1993).
+
+    A single insult or spam word vanishes among the frequencies of a long text, so such words are counted separately.
+    """
+
+    def __init__(self, described: pa.StructArray, labels: np.ndarray, most: int):
+        words, offsets = _word_sets(described)
+        seen, numbers = np.unique(words, return_inverse=True)
+        cells = np.repeat(labels, np.diff(offsets)) * len(seen) + numbers
+        present = np.bincount(cells, minlength=2 * len(seen)).reshape(2, -1)
+        totals = np.bincount(labels, minlength=2)[:, None]
+        statistic = 2 * (_log_likelihood(*present) + _log_likelihood(*(totals - present)) - _log_likelihood(*totals))
+        best = np.argsort(-statistic, kind="stable")[: min(most, np.count_nonzero(statistic > _SIGNIFICANT))]
+        self.words, self.classes = seen[best], (present[:, best] / np.maximum(totals, 1)).argmax(axis=0)
+
+    def counts(self, described: pa.StructArray) -> np.ndarray:
+        """For each text, how many of its distinct words speak for either class."""
+        words, offsets = _word_sets(described)
+        places = pc.index_in(words, pa.array(self.words))
+        hits = np.flatnonzero(places.is_valid())
+        classes, bounds = self.classes[places.drop_null().to_numpy()], np.searchsorted(hits, offsets)
+        return np.column_stack([run_sums(classes == label, bounds) for label in (0, 1)])
+
+
+def view_matrices(described: pa.StructArray, lexicon: Lexicon) -> tuple[np.ndarray, np.ndarray]:
     """A column of `features` as a content matrix and a metadata matrix, whose first columns are the page's shape."""
     content, shape = (
-        byte_view(column)[0].view(np.float16).reshape(-1, size).astype(np.float32)
-        for column, size in zip(described.field("text").flatten(), (_CONTENT_SIZE, SHAPE_SIZE))
+        byte_view(described.field("text").field(view))[0].view(np.float16).reshape(-1, size).astype(np.float32)
+        for view, size in (("content", _CONTENT_SIZE), ("shape", SHAPE_SIZE))
     )
     slots = described.field("slots")
     categories = np.zeros((len(described), CATEGORY_SLOTS), np.float32)
     categories[slots.value_parent_indices().to_numpy(), slots.flatten().to_numpy()] = 1
-    return content, np.hstack([shape, categories])
+    telling = np.log1p(lexicon.counts(described), dtype=np.float32)
+    return np.hstack([content, telling]), np.hstack([shape, categories])

@@ -84,8 +84,8 @@ def stored_token_ids(spark: SparkSession, folder: str, output: str | None = None
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's chance to be good, learnt from the table `labels` and from the unlabelled documents."""
-    return classifier.score_quality(read_documents(spark, folder), _table(spark, folder, "labels"))
+    """Each document's chances to be good and to be toxic, learnt from the table `labels` and the other documents."""
+    return classifier.score_quality(read_documents(spark, folder), _table(spark, folder, "labels"), flaws=["toxic"])
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:

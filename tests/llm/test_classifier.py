@@ -34,7 +34,26 @@ def test_few_labels_give_accurate_and_calibrated_scores_on_held_out_documents(sp
 def test_the_query_scores_every_document_alike_in_any_partitioning(spark, sample_tables):
     docs, labels = (spark.read.parquet(f"{sample_tables}/{name}.parquet") for name in ("documents", "labels"))
     rows = records(queries.quality_scores(spark, sample_tables))
-    assert len(rows) == docs.count() and rows == records(score_quality(docs.repartition(3), labels.repartition(2)))
+    assert len(rows) == docs.count()
+    assert rows == records(score_quality(docs.repartition(3), labels.repartition(2), flaws=["toxic"]))
+
+
+def test_held_out_toxic_documents_are_caught_and_the_others_left_alone(spark, sample_tables):
+    folder = Path(sample_tables).with_name("sf0.1")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").selectExpr("*", "pmod(xxhash64(doc_id), 5) = 0 AS hidden")
+    scored = score_quality(queries.read_documents(spark, str(folder)), labels.where("NOT hidden"), flaws=["toxic"])
+    held_out = scored.join(labels.where("hidden").selectExpr("doc_id", "toxic = 1 AS truth"), "doc_id")
+    caught = dict(held_out.selectExpr("truth", "int(toxic) AS flagged").groupBy("truth").avg("flagged").collect())
+    assert caught[True] >= 0.9 and caught[False] <= 0.01
+
+
+def test_one_telling_word_in_a_long_text_is_enough(spark):
+    # The insult is made up for the test.
+    texts = [f"{prose(seed, 300)} {'Snorkwit!' if seed % 5 == 0 else 'friend'}" for seed in range(200)]
+    docs = frame(spark, [*texts, f"«snorkwit» {prose(1000, 3000)}", f"friend, {prose(1001, 3000)}"])
+    labels = spark.range(200).selectExpr("id AS doc_id", "1 AS quality", "int(id % 5 = 0) AS rude")
+    rows = records(score_quality(docs, labels, CoTraining(rounds=0), flaws=["rude"]))
+    assert [(row["rude"], row["kept"]) for row in rows[200:]] == [(True, True), (False, True)]
 
 
 def test_odd_rows_and_labels(spark, odd_docs):
@@ -45,8 +64,9 @@ def test_odd_rows_and_labels(spark, odd_docs):
 
 
 def test_without_labels_everything_is_kept(spark):
-    rows = records(score_quality(frame(spark, [prose(1), None]), labels_of(spark, [], []), CoTraining(rounds=1)))
-    assert [(row["score"], row["kept"]) for row in rows] == [(0.5, True)] * 2
+    labels = labels_of(spark, [], []).selectExpr("*", "quality AS toxic")
+    rows = records(score_quality(frame(spark, [prose(1), None]), labels, CoTraining(rounds=1), flaws=["toxic"]))
+    assert [(row["score"], row["kept"], row["toxic"]) for row in rows] == [(0.5, True, False)] * 2
 
 
 def test_no_documents_give_no_rows(spark, no_docs):
