@@ -290,7 +290,8 @@ def find_personal_data(
     redacted together, under the first one's kind.
 
     This is one pass without a shuffle, in time proportional to the text, so repeated rows and long texts are nothing
-    special. A null or empty text has no spans and stays as it is. An empty table gives no rows.
+    special. A null or empty text has no spans and stays as it is. Bytes that are not UTF-8 count as U+FFFD. An empty
+    table gives no rows.
     """
     prepare = partial(_Finder, recognizers, min_score)
     found = map_texts(prepare, f"spans array<{SPAN_TYPE}>, redacted string", "row.text")

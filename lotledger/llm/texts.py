@@ -79,7 +79,10 @@ def numbered_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 
 
 def map_texts(prepare: Callable[[], TextFunction], result_type: str, text: str | Column) -> Column:
-    """One value per text, from the function that `prepare` returns once per task. Only the text enters Python."""
+    """One value per text, from the function that `prepare` returns once per task.
+
+    Only the text enters Python, with U+FFFD in place of any bytes that are not UTF-8.
+    """
 
     def apply(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = prepare()
@@ -88,4 +91,4 @@ def map_texts(prepare: Callable[[], TextFunction], result_type: str, text: str |
                 yield function(texts)
 
     # The mark keeps the optimizer from evaluating the function a second time for a filter on its result.
-    return F.arrow_udf(apply, result_type).asNondeterministic()(text)
+    return F.arrow_udf(apply, result_type).asNondeterministic()(F.make_valid_utf8(text))

@@ -123,8 +123,9 @@ def write_tokens(docs: DataFrame, location: str, layout: TokenFormat) -> None:
     """Encode every whole text and save the ids, in ascending order of `doc_id`, at a location that is still unused.
 
     A null or empty text is just the end id. Null ids come first, and rows with the same id are ordered by a hash of
-    their text; each is stored. A long text spans as many chunks as it needs. Other columns are ignored, and an empty
-    table gives an empty store. Texts are shuffled once, into ranges of about `file_documents` documents.
+    their text; each is stored. A long text spans as many chunks as it needs, and bytes that are not UTF-8 count as
+    U+FFFD. Other columns are ignored, and an empty table gives an empty store. Texts are shuffled once, into ranges of
+    about `file_documents` documents.
     """
     spark = docs.sparkSession
     if filesystem.exists(spark, f"{location}/manifest"):
@@ -134,7 +135,8 @@ def write_tokens(docs: DataFrame, location: str, layout: TokenFormat) -> None:
     order = ("doc_id", "digest")
     ordered = derive(rows, digest="xxhash64(text)").repartitionByRange(files, *order).sortWithinPartitions(*order)
     write = partial(_write_file, read_vocabulary(layout.tokenizer), layout, filesystem.uri(spark, location))
-    written = materialize(ordered.mapInArrow(write, "part long, file string, n_documents long, n_ids long, bytes long"))
+    valid = derive(ordered, text="make_valid_utf8(text)")
+    written = materialize(valid.mapInArrow(write, "part long, file string, n_documents long, n_ids long, bytes long"))
     manifest = OrderedGroups.of(derive(written, store="0"), ["store"], ["part"]).scan(start=Sum("n_ids", Rows.BEFORE))
     manifest.rows.drop("store").write.parquet(f"{location}/manifest")
 
