@@ -9,7 +9,6 @@ Texts are read once, into a table of features. Only the labelled sample and each
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.distributed.joins import lookup
-from lotledger.distributed.threads import run_together
 from lotledger.functions.columns import derive, named
 from lotledger.llm.features import SHAPE_SIZE, Lexicon, features, view_matrices
 from lotledger.llm.rows import bounded_sample, hashed_side
@@ -35,6 +33,7 @@ _PENALTY = 20.0
 _CALIBRATION_PENALTY = 1.0
 _CALIBRATION_EVERY = 4
 _MAX_NEWTON_STEPS = 100
+_ROWS_AT_ONCE = 1024
 
 
 @dataclass(frozen=True)
@@ -61,9 +60,6 @@ class _Examples(NamedTuple):
     inputs: np.ndarray
     labels: np.ndarray
 
-    def where(self, chosen: np.ndarray) -> "_Examples":
-        return _Examples(self.inputs[chosen], self.labels[chosen])
-
     def plus(self, other: "_Examples") -> "_Examples":
         return _Examples(*map(np.concatenate, zip(self, other)))
 
@@ -77,6 +73,11 @@ def _apply(weights: np.ndarray, inputs: np.ndarray) -> np.ndarray:
     return (inputs * weights[1:]).sum(axis=1) + weights[0]
 
 
+def _slabs(rows: np.ndarray) -> list[np.ndarray]:
+    """Views of a few rows each, so that work arrays stay small."""
+    return np.split(rows, range(_ROWS_AT_ONCE, len(rows), _ROWS_AT_ONCE))
+
+
 def _regress(inputs: np.ndarray, targets: np.ndarray, penalty: float, usual_weight: float = 0) -> np.ndarray:
     """The intercept and weights of a logistic regression that is pulled towards `usual_weight`, by damped Newton."""
     design = np.column_stack([np.ones(len(inputs)), inputs])
@@ -91,8 +92,8 @@ def _regress(inputs: np.ndarray, targets: np.ndarray, penalty: float, usual_weig
     for _ in range(_MAX_NEWTON_STEPS):
         chances = _chance(design @ weights)
         gradient = design.T @ (chances - targets) + pull * (weights - prior)
-        weighted = design * np.sqrt(chances * (1 - chances))[:, None]
-        step = np.linalg.solve(weighted.T @ weighted + np.diag(pull), gradient)
+        weighted = map(np.multiply, _slabs(design), _slabs(np.sqrt(chances * (1 - chances))[:, None]))
+        step = np.linalg.solve(sum(slab.T @ slab for slab in weighted) + np.diag(pull), gradient)
         if step @ gradient < 1e-4:
             return weights
         before = loss(weights)
@@ -124,7 +125,7 @@ class _View:
         return np.hstack([standard, *(np.abs(standard[:, : self.bent_columns] - knot) for knot in _KNOTS)])
 
     def log_odds(self, inputs: np.ndarray) -> np.ndarray:
-        return _apply(self.weights, self._expanded(inputs))
+        return np.concatenate([_apply(self.weights, self._expanded(slab)) for slab in _slabs(inputs)])
 
 
 class QualityModel:
@@ -181,6 +182,14 @@ def _offers(scored: DataFrame, confidence: float) -> DataFrame:
     return sure.select("key", "student", "label")
 
 
+def _first_examples(rows: pa.Table, lexicon_words: int) -> tuple[Lexicon, list[_Examples], list[_Examples]]:
+    """A lexicon and each view's examples for training, and those set aside for calibration, which inform neither."""
+    aside = np.arange(1, len(rows) + 1) % _CALIBRATION_EVERY == 0
+    taught = rows.filter(~aside)
+    lexicon = Lexicon(taught["features"].combine_chunks(), taught["label"].to_numpy(), lexicon_words)
+    return lexicon, _by_view(taught, lexicon), _by_view(rows.filter(aside), lexicon)
+
+
 def co_train(described: DataFrame, labels: DataFrame, settings: CoTraining = CoTraining()) -> QualityModel:
     """Fit a model to saved rows of `describe`. Labels that are null, contradictory or for no document are ignored."""
     require(labels, ["doc_id", settings.label], "labels")
@@ -190,10 +199,7 @@ def co_train(described: DataFrame, labels: DataFrame, settings: CoTraining = CoT
     marked = lookup(described, hashed_side(agreed), ["doc_id"])
     labelled = marked.where("label IS NOT NULL").select("key", "label")
     rows = _fetch(described, labelled, settings.max_labelled, settings.seed)
-    aside = np.arange(1, len(rows) + 1) % _CALIBRATION_EVERY == 0
-    taught = rows.filter(~aside)
-    lexicon = Lexicon(taught["features"].combine_chunks(), taught["label"].to_numpy(), settings.lexicon_words)
-    training, held_out = _by_view(taught, lexicon), _by_view(rows.filter(aside), lexicon)
+    lexicon, training, held_out = _first_examples(rows, settings.lexicon_words)
     model = QualityModel(lexicon, training, held_out)
     exchanged: set[tuple[int, int]] = set()
     for number in range(1, settings.rounds + 1):
@@ -225,8 +231,7 @@ def score_quality(
     teach once and are scored each. Whole texts are read, other columns are ignored, and an empty table gives no rows.
     """
     described = materialize(describe(docs, settings))
-    fits = (partial(co_train, described, labels, replace(settings, label=name)) for name in (settings.label, *flaws))
-    quality, *others = run_together(docs.sparkSession, *fits)
+    quality, *others = (co_train(described, labels, replace(settings, label=name)) for name in (settings.label, *flaws))
     names = [f"{flaw}_score" for flaw in flaws]
     chances = (model.chances()["score"].alias(name) for model, name in zip(others, names))
     scored = described.select("doc_id", quality.chances().alias("good"), *chances)
