@@ -96,8 +96,8 @@ def count_tokens(
     points, and the `n_tokens` and `n_crossing` that `rule` gives it, so sections always add up to their document.
 
     A null part is empty, and an empty section gets no token. A null text has no sections and no tokens. No text is too
-    long, names of special tokens are ordinary text, repeated rows count each, and an empty table gives no rows. Spans
-    are joined inside the task that encodes them, so nothing is shuffled.
+    long, names of special tokens are ordinary text, and bytes that are not UTF-8 count as U+FFFD. Repeated rows count
+    each, and an empty table gives no rows. Spans are joined inside the task that encodes them, so nothing is shuffled.
     """
     rank_file = read_vocabulary(ranks)
 
@@ -109,6 +109,7 @@ def count_tokens(
                 yield _count(encoder, column[rows], texts, len(separator), rule)
 
     counted = F.arrow_udf(attribute, f"n_tokens bigint, n_crossing bigint, sections array<struct<{_SECTION}>>")
-    wrapped = wrap(docs, [], parts=f"transform(coalesce({parts}, array()), part -> coalesce(part, ''))")
+    valid = f"transform(coalesce({parts}, array()), part -> coalesce(make_valid_utf8(part), ''))"
+    wrapped = wrap(docs, [], parts=valid)
     totals = wrapped.select("row", counted.asNondeterministic()("parts").alias("totals")).select("row", "totals.*")
     return unwrap(totals, "n_tokens", "n_crossing", "sections")

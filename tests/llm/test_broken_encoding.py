@@ -3,21 +3,48 @@
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from lotledger.llm import queries
+from lotledger.llm.segmentation import decode
+from lotledger.llm.token_counts import count_tokens
 from tests.llm.corpus import prose, records, saved, table
 
 BROKEN = b"caf\xe9 " + prose(1).encode() + b" \x80\nwrite to a@b.example"
+REPAIRED = BROKEN.decode(errors="replace")
+
+
+def page(text: bytes) -> pa.Table:
+    return table([""]).set_column(1, "text", pa.array([text]).view(pa.string()))
 
 
 @pytest.mark.parametrize(
     "query",
-    [queries.personal_data, queries.quality_scores, queries.stored_token_ids, queries.tokens_per_line],
+    [
+        queries.near_duplicates,
+        queries.personal_data,
+        queries.quality_scores,
+        queries.quality_verdicts,
+        queries.stored_token_ids,
+        queries.tokens_per_line,
+    ],
     ids=lambda query: query.__name__,
 )
 def test_bytes_that_are_not_utf_8_count_as_the_replacement_character(spark, tmp_path_factory, query):
     def result(text: bytes) -> list[dict]:
-        docs = table([""]).set_column(1, "text", pa.array([text]).view(pa.string()))
         labels = pa.table({"doc_id": [0], "quality": [1], "toxic": [0]})
-        return records(query(spark, saved(tmp_path_factory.mktemp("tables"), documents=docs, labels=labels)))
+        return records(query(spark, saved(tmp_path_factory.mktemp("tables"), documents=page(text), labels=labels)))
+
+    assert result(BROKEN) == result(REPAIRED.encode()) != []
+
+
+def test_a_broken_field_is_counted_like_a_broken_line(spark, tmp_path_factory):
+    def counts(text: bytes) -> list[dict]:
+        docs = queries.read_documents(spark, saved(tmp_path_factory.mktemp("tables"), documents=page(text)))
+        return records(count_tokens(docs, "array(source, text)").select("doc_id", "n_tokens", "sections"))
+
+    assert counts(BROKEN) == counts(REPAIRED.encode()) != []
+
 
-    assert result(BROKEN) == result(BROKEN.decode(errors="replace").encode()) != []
+def test_a_broken_page_passes_through_every_stage(spark, tmp_path):
+    encoded = corpus_pipeline.run(spark, saved(tmp_path, documents=page(BROKEN)))
+    assert {text for (text,) in encoded.select(decode("ids")).collect()} == {REPAIRED}
