@@ -11,9 +11,10 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from lotledger.functions.columns import derive, named
+from lotledger.jobs.outputs import Outputs, new_run
 from lotledger.llm.rows import bounded_sample
 from lotledger.schemas import require
 from lotledger.sources.scratch import materialize
@@ -172,3 +173,26 @@ def build_index(embeddings: DataFrame, settings: IndexSettings = IndexSettings()
         lambda cell: _cell(geometry, cell), "list int, shard int, ids binary, blocks array<binary>, originals binary"
     )
     return VectorIndex(geometry, materialize(cells), list_rows, list_shards)
+
+
+def save_index(index: VectorIndex, location: str) -> None:
+    """Publish an index as a new version at `location`. Unless it is saved, an index ends with its application."""
+    spark, geometry = index.cells.sparkSession, index.geometry
+    outline = {
+        "rotation": geometry.rotation.tolist(),
+        "centroids": geometry.centroids.tolist(),
+        "probes": geometry.probes,
+        "block_dimensions": geometry.block_dimensions,
+        "list_rows": index.list_rows.tolist(),
+        "list_shards": index.list_shards.tolist(),
+    }
+    with new_run(spark, location) as run:
+        run.save(cells=index.cells, outline=spark.createDataFrame(pa.Table.from_pylist([outline])))
+
+
+def load_index(spark: SparkSession, location: str) -> VectorIndex:
+    """The index that was last saved at `location`. Its cells are read only when it is searched."""
+    saved = Outputs.current(spark, location)
+    row = saved["outline"].first()
+    geometry = Geometry(np.array(row.rotation), np.array(row.centroids), row.probes, row.block_dimensions)
+    return VectorIndex(geometry, saved["cells"], np.array(row.list_rows), np.array(row.list_shards))

@@ -9,7 +9,8 @@ import pytest
 
 from lotledger.llm import queries
 from lotledger.llm.neighbours import Search, critical_shares, measure_recall, nearest_neighbours, surviving_pairs
-from lotledger.llm.vector_index import IndexSettings, build_index
+from lotledger.llm.vector_index import IndexSettings, build_index, load_index, save_index
+from lotledger.sources.scratch import scratch_scope
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import saved
 
@@ -54,6 +55,17 @@ def test_clustered_vectors_with_a_hot_one_need_few_lists_and_small_cells(spark):
     assert recall >= 0.95 and measure_recall(index, asked, search) == pytest.approx(recall)
 
 
+def test_a_saved_index_outlives_the_scratch_space_it_was_built_in(spark, output):
+    rows = spark.createDataFrame(embeddings(np.random.default_rng(2).normal(size=(400, 24)).tolist()))
+    asked = rows.where("vec_id % 50 = 0")
+    with scratch_scope(spark):
+        index = build_index(rows)
+        expected = rows_of(nearest_neighbours(index, asked))
+        save_index(index, output)
+    assert len(expected) == 80
+    assert_same_rows(nearest_neighbours(load_index(spark, output), asked), expected)
+
+
 def test_the_scan_abandons_far_candidates_early_and_near_ones_rarely():
     directions = np.random.default_rng(1).normal(size=(20_000, 64))
     directions /= np.linalg.norm(directions, axis=1, keepdims=True)
