@@ -1,7 +1,7 @@
 """Cutting large groups into consecutive blocks of about equal size.
 
 Cuts are values of the sort key, found from a sample. The sample only decides how evenly work is spread: every row is
-processed, and any choice of cuts gives the same result.
+processed, and any choice of cuts gives the same result. A sample too large for one task is itself cut in the same way.
 """
 
 from collections.abc import Sequence
@@ -21,6 +21,7 @@ DEFAULT_BLOCK_ROWS = 250_000
 # A table with a row per block is broadcast up to this many rows, and joined through a shuffle beyond.
 MAX_BROADCAST_ROWS = 200_000
 
+_SAMPLES_PER_TASK = 1_000_000
 _SAMPLES_PER_BLOCK = 32
 _FEWEST_SAMPLES_PER_BLOCK = 3
 _BLOCKS_PER_CORE = 4
@@ -57,27 +58,32 @@ class Cuts:
     most_blocks: int
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], spread: bool = True) -> "Cuts | None":
-        """Measure the groups; None if each fits one block.
+    def find(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], spread: bool = True, size: int | None = None
+    ) -> "Cuts | None":
+        """Measure the groups; None if each fits one block of `size` rows, by default those of `block_rows`.
 
         With `spread`, blocks are made smaller where the large groups would otherwise leave cores idle.
         """
         spark = rows.sparkSession
-        per_block = min(block_rows(spark), _SAMPLES_PER_BLOCK)
-        sample = rows.sample(per_block / block_rows(spark), seed=0)
-        drawn = sample.groupBy(*keys).count().where(f"count > {per_block}").selectExpr("sum(count)").first()[0]
+        size = size or block_rows(spark)
+        per_block = min(size, _SAMPLES_PER_BLOCK)
+        sample = rows.sample(per_block / size, seed=0).select(*keys, *named(_cut=struct(order)))
+        large = sample.groupBy(*keys).count().where(f"count > {per_block}")
+        drawn, most_drawn = large.selectExpr("sum(count)", "max(count)").first()
         if drawn is None:
             return None
         wanted_blocks = _BLOCKS_PER_CORE * spark.sparkContext.defaultParallelism if spread else 1
         stride = min(per_block, max(_FEWEST_SAMPLES_PER_BLOCK, drawn // wanted_blocks))
-        group = f"PARTITION BY {', '.join(keys)}"
-        ranked = derive(
-            sample.select(*keys, *named(_cut=struct(order))),
-            _rank=f"row_number() OVER ({group} ORDER BY _cut) - 1",
-            _drawn=f"count(*) OVER ({group})",
-        )
+        group = task = f"PARTITION BY {', '.join(keys)}"
+        if most_drawn > _SAMPLES_PER_TASK:
+            sample = materialize(sample)
+            if coarse := cls.find(sample, keys, ["_cut"], spread=False, size=_SAMPLES_PER_TASK):
+                sample, task = coarse.place(sample), f"{group}, {BLOCK}"
+        ranked = derive(sample, _rank=f"row_number() OVER ({task} ORDER BY _cut) - 1", _drawn=f"count(*) OVER ({task})")
         chosen = ranked.where(f"_drawn > {per_block} AND _rank % {stride} = 0")
-        table = materialize(chosen.selectExpr(*keys, "_cut", f"_rank div {stride} AS _number"))
+        number = f"row_number() OVER ({group} ORDER BY _cut) - 1L AS _number"
+        table = materialize(chosen.selectExpr(*keys, "_cut", number))
         groups, blocks, most_blocks = table.selectExpr("count_if(_number = 0)", "count(*)", "max(_number) + 1").first()
         return cls(table, keys, order, groups, blocks, most_blocks) if groups else None
 

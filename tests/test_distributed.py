@@ -8,7 +8,7 @@ import pytest
 
 from lotledger import schemas
 from lotledger.distributed.asof import asof_join
-from lotledger.distributed.blocks import BLOCK
+from lotledger.distributed.blocks import BLOCK, Cuts
 from lotledger.distributed.components import connected_components
 from lotledger.distributed.joins import lookup
 from lotledger.distributed.ordered import Min, Nearest, OrderedGroups, Rows, Sum
@@ -45,6 +45,24 @@ def test_a_hot_key_is_cut_into_even_blocks_in_order(spark):
     assert all(earlier.last < later.first for earlier, later in pairwise(blocks))
 
 
+def test_a_sample_too_large_for_a_task_is_cut_before_it_is_ranked(spark, monkeypatch):
+    key = "CASE WHEN id % 3 = 0 THEN NULL WHEN id % 30 = 1 THEN -1 ELSE id % 5000 END AS key"
+    rows = spark.range(300_000).selectExpr(key, "id div 7 AS place")
+    placed, place = [], Cuts.place
+    monkeypatch.setattr(Cuts, "place", lambda *arguments: placed.append(place(*arguments)) or placed[-1])
+    monkeypatch.setattr("lotledger.distributed.blocks._SAMPLES_PER_TASK", 400)
+    with blocks_of(spark, 2000):
+        groups = OrderedGroups.of(rows, ["key"], ["place"])
+    extent = named(rows="count(*)", first="min(place)", last="max(place)")
+    blocks = groups.large.groupBy("key", BLOCK).agg(*extent).orderBy("key", BLOCK).collect()
+    assert {block.key for block in blocks} == {None, -1}
+    assert sum(block.rows for block in blocks) == 110_000
+    assert max(block.rows for block in blocks) < 6000
+    assert all(earlier.last < later.first for earlier, later in pairwise(blocks) if earlier.key == later.key)
+    samples = [count for *_, count in placed[0].groupBy("key", BLOCK).count().collect()]
+    assert sum(samples) > 4000 and max(samples) < 800
+
+
 def test_a_key_of_few_blocks_is_still_spread_over_the_cores(spark):
     rows = spark.range(30_000).selectExpr("0 AS key", "id AS place")
     with blocks_of(spark, 10_000):
@@ -134,6 +152,19 @@ def test_a_long_chain_and_a_wide_node_take_few_passes(spark, monkeypatch):
     assert 1 < len(passes) <= 12
 
 
+def test_a_wide_and_deep_graph_is_followed_across_blocks(spark):
+    width, depth, draw = 40, 8, random.Random(0)
+    parents = [{} for _ in range(width)]
+    for level in range(1, depth):
+        above = range((level - 1) * width, level * width)
+        parents += [dict.fromkeys(draw.sample(above, 3), draw.random()) for _ in range(width)]
+    values = []
+    for weights in parents:
+        values.append(1 + sum(values[parent] * weight for parent, weight in weights.items()))
+    with blocks_of(spark, 400):
+        assert_same_rows(weighted_sums(spark, parents), enumerate(values))
+
+
 def test_an_unknown_parent_is_refused(spark):
     with blocks_of(spark, 4), pytest.raises(InputError, match="not a node"):
         weighted_sums(spark, [{99: 1.0}] * 6)
