@@ -122,7 +122,7 @@ def save_first_ticks(ticks: DataFrame, output: str) -> Outputs:
 def export_report_csv(report: DataFrame, output: str) -> DataFrame:
     """Export a cost report as CSV, numbered and ordered by refid within each account, and return it as read back.
 
-    The export takes the place of any earlier one at `output`.
+    The export is published as a new version at `output`. Earlier ones stay on disk, so read only the current folder.
     """
     spark = report.sparkSession
     with new_run(spark, output) as run:
