@@ -12,10 +12,12 @@ from lotledger.llm import (
     quality_rules,
     segmentation,
     simhash,
+    substring_dedup,
     token_counts,
     token_store,
     vector_index,
 )
+from lotledger.llm.texts import SPACE
 from lotledger.schemas import require
 from lotledger.sources import filesystem
 from lotledger.sources.scratch import new_location
@@ -106,3 +108,10 @@ def boilerplate_removal(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's text without the lines that are boilerplate in its source."""
     cleaned = line_dedup.find_boilerplate(read_documents(spark, folder))
     return cleaned.selectExpr("doc_id", "clean_text AS text", "n_lines", "n_dropped_lines")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document repeat a passage of an earlier one, and a digest of the words that stay."""
+    cleaned = substring_dedup.remove_repeats(read_documents(spark, folder))
+    kept_words = rf"trim(regexp_replace(kept_text, r'[{SPACE}]++(?<![^{SPACE}] )', ' '))"
+    return cleaned.selectExpr("doc_id", "n_words", "n_removed", f"sha2({kept_words}, 256) AS kept_sha256")

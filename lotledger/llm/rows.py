@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 from lotledger.functions.columns import named
 from lotledger.schemas import require
+from lotledger.sources.scratch import materialize
 
 # A table of verdicts is broadcast up to this many counted entries, and joined through a shuffle beyond.
 BROADCAST_ENTRIES_SETTING = "spark.lotledger.llm.broadcastEntries"
 DEFAULT_BROADCAST_ENTRIES = 500_000
 
 _DRAW_BITS = 52
+_FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def wrap(docs: DataFrame, needed: Sequence[str], /, **expressions: str) -> DataFrame:
@@ -39,6 +41,17 @@ def with_text(wrapped: DataFrame, text: str) -> DataFrame:
     return unwrap(wrapped, **changes)
 
 
+def settle(frame: DataFrame) -> DataFrame:
+    """Materialize the small result of a large shuffle, and have Spark free that shuffle's files at once."""
+    settings = frame.sparkSession.conf
+    before = settings.get(_FREE_SHUFFLES_SETTING)
+    settings.set(_FREE_SHUFFLES_SETTING, "true")
+    try:
+        return materialize(frame)
+    finally:
+        settings.set(_FREE_SHUFFLES_SETTING, before)
+
+
 def fits_broadcast(frame: DataFrame, entries: int) -> bool:
     """Whether a table that was counted to have so many entries may be sent to every executor."""
     return entries <= int(frame.sparkSession.conf.get(BROADCAST_ENTRIES_SETTING, str(DEFAULT_BROADCAST_ENTRIES)))

@@ -1,4 +1,4 @@
-"""What two of the queries should return, stated independently in DuckDB SQL over the table `documents`."""
+"""What some of the queries should return, stated independently in DuckDB SQL over the table `documents`."""
 
 QUALITY_VERDICTS = r"""
 WITH docs AS (
@@ -62,3 +62,21 @@ WITH lines AS (
 SELECT doc_id, cleaned.text, coalesce(n_lines, 0) AS n_lines, coalesce(n_dropped_lines, 0) AS n_dropped_lines
 FROM documents LEFT JOIN cleaned USING (doc_id)
 """
+
+REPEATED_PASSAGES = r"""
+WITH words AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place
+    FROM (SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents)
+), windows AS (
+    SELECT *, string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS 12 PRECEDING) AS passage FROM words
+), repeats AS (
+    SELECT *, place >= 13 AND doc_id > min(doc_id) OVER (PARTITION BY passage) AS repeated FROM windows
+), judged AS (
+    SELECT *, bool_or(repeated) OVER (PARTITION BY doc_id ORDER BY place DESC ROWS 12 PRECEDING) AS removed
+    FROM repeats
+)
+SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+FROM documents LEFT JOIN judged USING (doc_id)
+GROUP BY doc_id
+"""

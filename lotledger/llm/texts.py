@@ -51,7 +51,7 @@ def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[slic
 
 def as_bytes(texts: pa.Array) -> list[bytes]:
     """The texts in UTF-8."""
-    return texts.cast(pa.large_binary()).to_pylist()
+    return texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
 
 
 def byte_view(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
