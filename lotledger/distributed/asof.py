@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from lotledger.distributed.joins import lookup
 from lotledger.distributed.ordered import Nearest, OrderedGroups, Rows
 from lotledger.functions.columns import stack, struct
-from lotledger.sources.scratch import materialize
 
 Direction = Literal["backward", "forward", "nearest"]
 
@@ -36,6 +35,6 @@ def asof_join(rows: DataFrame, quotes: DataFrame, keys: Sequence[str], on: str,
     # At an equal point, the quote sorts to the side on which the search looks.
     asked = rows.select(*point).dropna().distinct().selectExpr("*", f"{-1 if direction == 'forward' else 1} AS _tie")
     timeline = stack(quotes.selectExpr(*point, "0 AS _tie", f"{struct([on, *values])} AS _quote"), asked)
-    scanned = OrderedGroups.of(materialize(timeline), keys, [on, "_tie"]).scan(**neighbours).rows
+    scanned = OrderedGroups.saved(timeline, keys, [on, "_tie"]).scan(**neighbours).rows
     matched = scanned.where("_tie != 0").selectExpr(*point, *(f"({choice}).{value} AS {value}" for value in values))
     return lookup(rows, matched, point)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lotledger.distributed.joins import lookup
 from lotledger.functions.columns import derive, named, struct
 from lotledger.sources.scratch import materialize
+from lotledger.sources.sizes import size_bounds
 
 BLOCK = "_block"
 BLOCK_ROWS_SETTING = "spark.lotledger.blockRows"
@@ -63,15 +64,20 @@ class Cuts:
     ) -> "Cuts | None":
         """Measure the groups; None if each fits one block of `size` rows, by default those of `block_rows`.
 
+        Sizes that were gathered when the rows were written take the place of the measuring scan.
         With `spread`, blocks are made smaller where the large groups would otherwise leave cores idle.
         """
         spark = rows.sparkSession
         size = size or block_rows(spark)
         per_block = min(size, _SAMPLES_PER_BLOCK)
         sample = rows.sample(per_block / size, seed=0).select(*keys, *named(_cut=struct(order)))
-        large = sample.groupBy(*keys).count().where(f"count > {per_block}")
-        drawn, most_drawn = large.selectExpr("sum(count)", "max(count)").first()
-        if drawn is None:
+        if (bounds := size_bounds(rows, keys)) is None:
+            large = sample.groupBy(*keys).count().where(f"count > {per_block}")
+            drawn, most_drawn = large.selectExpr("sum(count)", "max(count)").first()
+        else:
+            expected = bounds[bounds > size] * per_block // size
+            drawn, most_drawn = int(expected.sum()), int(expected.max(initial=0))
+        if not drawn:
             return None
         wanted_blocks = _BLOCKS_PER_CORE * spark.sparkContext.defaultParallelism if spread else 1
         stride = min(per_block, max(_FEWEST_SAMPLES_PER_BLOCK, drawn // wanted_blocks))

@@ -26,7 +26,7 @@ from lotledger.sources.scratch import materialize
 BlockFunction = Callable[[pa.RecordBatch, list[range]], pa.RecordBatch]
 
 # Enough for Python to add any of Spark's decimals without rounding.
-_DECIMAL_DIGITS = 60
+DECIMAL_DIGITS = 60
 
 
 def addable(value: str, kind: DataType) -> str:
@@ -136,6 +136,11 @@ class OrderedGroups:
         small, large = cuts.separate(rows)
         return cls(small, keys, order, materialize(cuts.place(large)), cuts.blocks)
 
+    @classmethod
+    def saved(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
+        """The same for rows that are costly to compute: they are materialized, and measured during that write."""
+        return cls.of(materialize(rows, group_by=keys), keys, order)
+
     @property
     def is_cut(self) -> bool:
         """Whether any group is too large for one task."""
@@ -224,7 +229,7 @@ class OrderedGroups:
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch, blocks in whole_groups(batches, "_first"):
-                with decimal.localcontext(prec=_DECIMAL_DIGITS):
+                with decimal.localcontext(prec=DECIMAL_DIGITS):
                     result = function(batch.drop_columns("_first"), blocks)
                 yield result
 

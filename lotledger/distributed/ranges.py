@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from lotledger.distributed.joins import lookup
 from lotledger.distributed.ordered import OrderedGroups, Sum, addable
 from lotledger.functions.columns import named, stack
-from lotledger.sources.scratch import materialize
 
 
 def totals_around(rows: DataFrame, events: DataFrame, keys: Sequence[str], reach: str, **amounts: str) -> DataFrame:
@@ -19,8 +18,8 @@ def totals_around(rows: DataFrame, events: DataFrame, keys: Sequence[str], reach
     instants = events.groupBy(*keys, "time").agg(*named(**{name: f"sum({value})" for name, value in amounts.items()}))
     ends = f"struct(time - {reach} AS time, -1 AS edge), struct(time + {reach} AS time, 1 AS edge)"
     marks = rows.select(*keys, "time").distinct().selectExpr(*keys, "time AS centre", f"inline(array({ends}))")
-    timeline = materialize(stack(instants.selectExpr("*", "0 AS edge"), marks))
-    scanned = OrderedGroups.of(timeline, keys, ["time", "edge"]).scan(**{name: Sum(name) for name in amounts}).rows
+    timeline = stack(instants.selectExpr("*", "0 AS edge"), marks)
+    scanned = OrderedGroups.saved(timeline, keys, ["time", "edge"]).scan(**{name: Sum(name) for name in amounts}).rows
     sums = {}
     for name in amounts:
         prefix = addable(name, scanned.schema[name].dataType)

@@ -55,5 +55,5 @@ def score_trades(valued: DataFrame) -> DataFrame:
         tax_year="year(time)",
         normality="-score",
     )
-    years = OrderedGroups.of(materialize(scored), ["tax_year"], ["normality", *TRADE])
+    years = OrderedGroups.saved(scored, ["tax_year"], ["normality", *TRADE])
     return years.scan(rank=Sum("1")).rows.drop("normality")

@@ -69,7 +69,7 @@ def _market_levels(trades: DataFrame, ticks: DataFrame) -> DataFrame:
         for source in _QUOTE_SOURCES
         for side, rows in (("before", Rows.SO_FAR), ("after", Rows.FROM_HERE))
     }
-    scanned = OrderedGroups.of(materialize(minutes), ["pair"], ["minute_epoch"]).scan(**neighbours).rows
+    scanned = OrderedGroups.saved(minutes, ["pair"], ["minute_epoch"]).scan(**neighbours).rows
     return materialize(scanned.where("asked").selectExpr("pair", "minute_epoch", *map(_interpolated, _QUOTE_SOURCES)))
 
 

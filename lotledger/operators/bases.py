@@ -13,7 +13,6 @@ from lotledger.operators.gains import disposal_gains, is_taxable_sale, taxable_m
 from lotledger.operators.statements import ACCOUNT_YEAR, with_year
 from lotledger.operators.strategies import HIGHEST_COST_FIRST, NEWEST_FIRST, OLDEST_FIRST, bases_by_strategy
 from lotledger.schemas import TRADE
-from lotledger.sources.scratch import materialize
 
 _LOT = ("account_id", "refid_foundings")
 
@@ -42,7 +41,7 @@ def _judged_claims(priced: DataFrame, filed: DataFrame, exempt: Sequence[str]) -
     possible = "asset_buy = asset_sell AND since < time AND quantity > 0 AND quantity <= sold AND quantity <= bought"
     judged = derive(both, refused=f"({possible}) IS NOT TRUE")
     for keys, order, size in ((TRADE, ("since", "refid_foundings"), "sold"), (_LOT, ("time", "refid"), "bought")):
-        queued = OrderedGroups.of(materialize(judged), keys, [*order, "quantity"])
+        queued = OrderedGroups.saved(judged, keys, [*order, "quantity"])
         counted = queued.scan(so_far=Sum("if(refused, NULL, quantity)")).rows
         judged = derive(counted, refused=f"refused OR so_far > {size}").drop("so_far")
     return judged

@@ -20,6 +20,7 @@ from lotledger.functions.columns import derive, is_one_of, named
 from lotledger.functions.money import ratio, total, worth
 from lotledger.operators.lots import match_oldest_first, movements
 from lotledger.schemas import INVENTORY_COLUMNS, TRADE, require
+from lotledger.sources.sizes import sized_like
 
 Arithmetic = Literal["default", "corrected"]
 
@@ -45,7 +46,8 @@ def is_taxable_sale(exempt: Sequence[str]) -> str:
 def taxable_movements(priced: DataFrame, exempt: Sequence[str] = EXEMPT_ASSETS, carry: Sequence[str] = ()) -> DataFrame:
     """The movements of transactions `with_cost_prices`, without the books of exempt assets."""
     require(priced, _COST_FACTORS, "priced transactions")
-    return movements(priced, [*_COST_FACTORS, *carry]).where(f"NOT {is_one_of('asset', exempt)}")
+    moves = movements(priced, [*_COST_FACTORS, *carry])
+    return sized_like(moves, moves.where(f"NOT {is_one_of('asset', exempt)}"))
 
 
 def taxable_matches(priced: DataFrame, exempt: Sequence[str] = EXEMPT_ASSETS, carry: Sequence[str] = ()) -> DataFrame:

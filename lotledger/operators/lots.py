@@ -15,6 +15,7 @@ from lotledger.distributed.ordered import Min, OrderedGroups, Rows, Sum
 from lotledger.functions.columns import derive, named, stack, struct
 from lotledger.schemas import BOOK, QUANTITY, TOTAL_QUANTITY, TRADE
 from lotledger.sources.scratch import materialize
+from lotledger.sources.sizes import sized_like
 
 # 'disposal' sorts before 'lot', so a lot never funds a sale made at the same instant.
 MATCH_ORDER = ("time", "side", "refid")
@@ -29,7 +30,8 @@ def movements(transactions: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     sides = """inline(array(
         struct(asset_buy AS asset, 'lot' AS side, amount_buy AS quantity),
         struct(asset_sell AS asset, 'disposal' AS side, -amount_sell AS quantity)))"""
-    return transactions.selectExpr(*TRADE, "time", sides, *carry).where("quantity > 0")
+    moves = transactions.selectExpr(*TRADE, "time", sides, *carry).where("quantity > 0")
+    return sized_like(transactions, moves, times=2)
 
 
 def movements_with_outflows(transactions: DataFrame, outflows: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
@@ -73,7 +75,7 @@ def matched_books(moves: DataFrame, sale_only: Sequence[str] = ()) -> OrderedGro
             sale=f"if({IS_DISPOSAL}, {struct(described)}, NULL)",
         ),
     )
-    intervals = running_books(packed).derive(
+    intervals = running_books(sized_like(moves, packed)).derive(
         start=f"cast(if({IS_LOT}, acquired, acquired - stock) AS {TOTAL_QUANTITY})",
         stop="start + coalesce(funded, quantity)",
         # Doubles compare much faster than wide decimals, which then only break ties.
@@ -166,6 +168,26 @@ def open_lots(moves: DataFrame) -> DataFrame:
     return derive(still_open, quantity=remaining).select(*moves.columns)
 
 
+def changed_lots(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each year's closing lots in two versions side by side, as added, removed, changed or kept."""
+    lot = ("tax_year", *TRADE)
+    old, new = (
+        rows.selectExpr(*lot, f"struct(asset, time, remaining) AS {name}")
+        for name, rows in {"old": before, "new": after}.items()
+    )
+    status = "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' WHEN old = new THEN 'kept'"
+    return old.join(new, list(lot), "full").select(
+        *lot,
+        *named(
+            asset="coalesce(new, old).asset",
+            time="coalesce(new, old).time",
+            old_remaining="coalesce(old.remaining, 0)",
+            remaining="coalesce(new.remaining, 0)",
+            status=f"{status} ELSE 'changed' END",
+        ),
+    )
+
+
 def resume_books(moves: DataFrame, allocated: DataFrame, books: DataFrame) -> DataFrame:
     """The movements needed to match `books` again from their time `since`, trusting what was `allocated` before it.
 

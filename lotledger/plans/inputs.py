@@ -69,7 +69,7 @@ class Inputs:
     @cached_property
     def transactions(self) -> DataFrame:
         """The ledger's transactions, computed once."""
-        return materialize(build_transactions(self.ledger))
+        return materialize(build_transactions(self.ledger), group_by=["account_id"])
 
     @property
     def movements(self) -> DataFrame:
@@ -90,7 +90,7 @@ class Inputs:
     def priced_movements(self) -> DataFrame:
         """The lots and disposals of all books, each lot with its stored `price`."""
         priced = pricing.with_prices(build_transactions(self.ledger), self.price_book, price="asset_buy")
-        return lots.movements(materialize(priced), ["price"])
+        return lots.movements(materialize(priced, group_by=["account_id"]), ["price"])
 
     @cached_property
     def matches(self) -> DataFrame:

@@ -3,7 +3,7 @@
 import functools
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotledger.errors import InputError
 from lotledger.sources.filesystem import TemporaryFolder
+from lotledger.sources.sizes import measure_while
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -56,12 +57,19 @@ def new_location(spark: SparkSession, name: str) -> str:
     return f"{folder.location}/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame, spark: SparkSession | None = None, partition_by: str | None = None) -> DataFrame:
+def materialize(
+    frame: DataFrame, spark: SparkSession | None = None, partition_by: str | None = None, group_by: Sequence[str] = ()
+) -> DataFrame:
     """Compute `frame` once and read it back from Parquet, in its own session or in `spark`.
 
-    This cuts the lineage, survives the loss of executors, and lets later steps read only the columns they need.
+    This cuts the lineage, survives the loss of executors, and lets later steps read only the columns they need. With
+    `group_by`, the write also measures these groups, which spares later steps over them or over parts of them a scan.
     """
     spark = spark or frame.sparkSession
     location = new_location(spark, "step")
-    frame.write.parquet(location, partitionBy=partition_by)
-    return spark.read.schema(frame.schema).parquet(location)
+
+    def save(rows: DataFrame) -> DataFrame:
+        rows.write.parquet(location, partitionBy=partition_by)
+        return spark.read.schema(rows.schema).parquet(location)
+
+    return measure_while(save, frame, group_by) if group_by else save(frame)
