@@ -1,22 +1,17 @@
 """Keeping saved tables up to date. Each job can be repeated with the same input, or after a stop, without harm."""
 
-from itertools import pairwise
-
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from lotledger.distributed.joins import having, lacking, lookup
-from lotledger.errors import InputError
 from lotledger.functions.columns import derive, named, struct
-from lotledger.jobs.outputs import Outputs, new_run
 from lotledger.jobs.reports import priced_transactions
-from lotledger.operators import gains, lots, pricing, revisions
+from lotledger.operators import gains, pricing, revisions
 from lotledger.operators.ledger import distinct_entries
 from lotledger.operators.market import TICK_KEY
-from lotledger.schemas import LEDGER, PRICE_KEY, TICKS, TRADE
-from lotledger.sources.filesystem import children
+from lotledger.schemas import LEDGER, PRICE_KEY, TICKS
 from lotledger.sources.responses import parse_responses, response_ticks
 from lotledger.sources.scratch import materialize, scratch_scope
-from lotledger.sources.store import Layout, SavedTable, Versions
+from lotledger.sources.store import Layout, SavedTable
 
 
 class LedgerStore:
@@ -118,51 +113,3 @@ class TickArchive:
     def read(self) -> DataFrame:
         """The current archive."""
         return self._table.read()
-
-
-def close_year(opening: DataFrame | None, transactions: DataFrame) -> DataFrame:
-    """The lots open after one year's transactions, given those that were open before. No other history is needed."""
-    moves = lots.movements(transactions)
-    return lots.open_lots(moves if opening is None else moves.unionByName(opening))
-
-
-def _check_whole(year: int, supplied: Row | None, used: Row) -> None:
-    """Refuse to close a year again from less than it was closed from."""
-    if supplied is None or supplied.trades < used.trades or supplied.earliest > used.earliest:
-        raise InputError(f"{year} must be closed again, which takes all its transactions: supply them or start anew")
-
-
-def close_years(transactions: DataFrame, output: str) -> DataFrame:
-    """Close the books for every year up to that of the last transaction, and return all years' closing lots.
-
-    Each year is saved under `<output>/<year>`, which also stands for any following years in which nothing at all
-    happened. Beside its `lots` it records what it was `closed_from`. A later run may leave out closed years. If it
-    supplies one with other transactions, that year and all after it are closed again, and must be supplied whole.
-    """
-    spark = transactions.sparkSession
-    folders = {int(name): f"{output}/{name}" for name in children(spark, output) if name.isdigit()}
-    saved = {year: Outputs.current(spark, folder) for year, folder in folders.items() if Versions(spark, folder).live()}
-    closed: dict[int, DataFrame] = {}
-    with scratch_scope(spark):
-        dated = materialize(derive(transactions, tax_year="year(time)"), partition_by="tax_year")
-        content = "account_id, refid, time, asset_buy, amount_buy, asset_sell, amount_sell"
-        facts = named(trades="count(*)", earliest="min(time)", fingerprint=f"bit_xor(xxhash64({content}))")
-        digests = materialize(dated.groupBy("tax_year").agg(*facts).selectExpr("struct(*) AS digest"))
-        supplied, opening = {digest.tax_year: digest for (digest,) in digests.collect()}, ""
-        for year in sorted({*saved, *supplied}):
-            run = saved.get(year)
-            used, used_opening = run["closed_from"].first() if run else (None, None)
-            if (supplied.get(year, used), opening) != (used, used_opening):
-                if run:
-                    _check_whole(year, supplied.get(year), used)
-                with new_run(spark, f"{output}/{year}") as run:
-                    run.save(
-                        lots=close_year(closed[max(closed)] if closed else None, dated.where(f"tax_year = {year}")),
-                        closed_from=derive(digests.where(f"digest.tax_year = {year}"), opening=f"'{opening}'"),
-                    )
-            closed[year], opening = run["lots"], run.folder.rpartition("/")[2]
-    every_year = derive(lots.movements(transactions.limit(0)), tax_year="0")
-    for year, next_year in pairwise([*closed, max(closed, default=0) + 1]):
-        spanned = closed[year].selectExpr("*", f"explode(sequence({year}, {next_year - 1})) AS tax_year")
-        every_year = every_year.unionByName(spanned)
-    return every_year.selectExpr("tax_year", *TRADE, "asset", "time", "quantity AS remaining")

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotledger.jobs import maintenance, reports
-from lotledger.operators import ledger, lots, strategies, transactions
+from lotledger.jobs import reports
+from lotledger.jobs.closing import ClosedYears, Scope
+from lotledger.operators import ledger, lots, revisions, strategies, transactions
 from lotledger.operators.matchers import TRANSACTION_DETAILS, LongHeldDearestFirst
 from lotledger.operators.strategies import HIGHEST_COST_FIRST, NEWEST_FIRST, LotStrategy
 from lotledger.plans.inputs import Inputs
@@ -43,7 +44,7 @@ def fifo_staking_folded(spark: SparkSession, folder: str) -> DataFrame:
     """Oldest-first allocations with a coin and its staked form in one book, so staking keeps the age of lots."""
     inputs = Inputs(spark, folder)
     folded = ledger.fold_staking(inputs.ledger)
-    return lots.fifo_allocations(materialize(transactions.build_transactions(folded)))
+    return lots.fifo_allocations(materialize(transactions.build_transactions(folded), group_by=["account_id"]))
 
 
 def custom_matcher_lifo(spark: SparkSession, folder: str, strategy: LotStrategy = NEWEST_FIRST) -> DataFrame:
@@ -69,8 +70,23 @@ def average_cost_basis(spark: SparkSession, folder: str) -> DataFrame:
     return strategies.average_cost(Inputs(spark, folder).priced_movements)
 
 
+def _closed_years(inputs: Inputs) -> ClosedYears:
+    """Close a ledger, which is whole for the accounts and the years that it mentions."""
+    years = inputs.ledger.selectExpr("collect_set(year(time))").first()[0]
+    closed = ClosedYears(inputs.spark, inputs.output)
+    closed.close(transactions.build_transactions(inputs.ledger), whole=Scope(inputs.ledger, years))
+    return closed
+
+
 def year_end_lot_rollover(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The lots open at each year's end, every year closed from the one before."""
+    return _closed_years(Inputs(spark, folder, output)).read()
+
+
+def closed_year_restatement(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Each saved closing lot before and after the years are closed again for the accounts that sent corrections."""
     inputs = Inputs(spark, folder, output)
-    trades = transactions.build_transactions(inputs.ledger)
-    return maintenance.close_years(trades, inputs.output)
+    closed, corrected = _closed_years(inputs), inputs.of_accounts_in(inputs.revisions)
+    before, revised = closed.read(), revisions.apply_revisions(corrected.ledger, inputs.revisions)
+    closed.restate(transactions.build_transactions(revised), accounts=inputs.revisions)
+    return lots.changed_lots(before, closed.read())
