@@ -1,12 +1,15 @@
 """Sweeping ordered groups with a state that cannot be known ahead of time.
 
-Where each decision depends on all earlier ones, the blocks of a large group have to take turns. Each turn is a job of
-its own that saves its rows and its state, so a task holds one block and that state, never the group, and a lost
-executor costs one block. Groups run side by side, and those of ordinary size all finish in a single pass.
+Groups run side by side, and those of ordinary size all finish in a single pass. A large group is first cut wherever
+the sweep needs nothing of the earlier rows, and these stretches run side by side too. Only the blocks of a stretch that
+is still large have to take turns. Each turn is a job that saves its rows and its state, so a lost executor costs one
+block. A state that keeps its bulk in a `SpillingQueue` stays the size of a block however long the stretch is.
 """
 
+import decimal
 from collections.abc import Callable, Sequence
-from functools import partial, reduce
+from dataclasses import replace
+from functools import partial
 from typing import Any
 
 import pyarrow as pa
@@ -14,50 +17,81 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from lotledger.distributed.blocks import BLOCK, broadcast_if_small
+from lotledger.distributed.blocks import BLOCK, block_rows, broadcast_if_small
 from lotledger.distributed.joins import lookup
-from lotledger.distributed.ordered import OrderedGroups, Rows, Sum
-from lotledger.sources.scratch import materialize
+from lotledger.distributed.ordered import DECIMAL_DIGITS, OrderedGroups, Rows, Sum
+from lotledger.distributed.queues import snapshot
+from lotledger.sources import filesystem
+from lotledger.sources.scratch import materialize, new_location
 
-# Gets sorted blocks, their row ranges and the state that each inherits, None at the start of a group. It returns their
-# results and leaves each block's final state in the list. States must be picklable.
+# Gets sorted blocks, their row ranges and the state that each inherits, None at the start of a stretch. It returns
+# their results and leaves each block's final state in the list. States must be picklable.
 Sweep = Callable[[pa.RecordBatch, list[range], list[Any]], pa.RecordBatch]
 
+# Adds the column `fresh`: whether the sweep gives the same results if it starts anew at a row.
+MarkFresh = Callable[[OrderedGroups], OrderedGroups]
+
 _STATE_PIECE_BYTES = 1 << 20
 
 
-def _take_turn(sweep: Sweep, keys: Sequence[str], order: Sequence[str], rows: pa.Table, handed: pa.Table) -> pa.Table:
+def _take_turn(
+    sweep: Sweep, save: Callable, keys: Sequence[str], order: Sequence[str], rows: pa.Table, handed: pa.Table
+) -> pa.Table:
     """One block's results, followed by its final state in numbered pieces."""
     saved = b"".join(handed.sort_by("_piece")["_state"].to_pylist())
     states = [cloudpickle.loads(saved) if saved else None]
     ordered = rows.sort_by([(column, "ascending") for column in order], null_placement="at_start")
     results = sweep(pa.concat_batches(ordered.to_batches()), [range(len(rows))], states)
-    saved = cloudpickle.dumps(states[0])
+    saved = save(states[0])
     pieces = [saved[start : start + _STATE_PIECE_BYTES] for start in range(0, len(saved), _STATE_PIECE_BYTES)]
     group = rows.select(keys).take([0] * len(pieces)).to_struct_array()
     state = pa.table({"_group": group, "_piece": range(len(pieces)), "_state": pieces})
     return pa.concat_tables([pa.table(results), state], promote_options="default")
 
 
-def relay(rows: DataFrame, keys: Sequence[str], order: Sequence[str], sweep: Sweep, schema: StructType) -> DataFrame:
-    """The results of sweeping every group in order. They do not depend on whether or where a group is cut."""
-    groups = OrderedGroups.of(rows, keys, order, spread=False)
-    schema = schema.toNullable()
-    whole = OrderedGroups(groups.small, keys, order)
-    results = [whole.map_blocks(lambda batch, blocks: sweep(batch, blocks, [None] * len(blocks)), schema)]
-    if not groups.is_cut:
-        return results[0]
+def _in_turns(groups: OrderedGroups, sweep: Sweep, schema: StructType) -> DataFrame:
+    """Sweep the large groups. Turn n takes the n-th block of each, and all turns are saved under one folder."""
+    spark, keys, order = groups.large.sparkSession, groups.keys, groups.order
+    folder = new_location(spark, "relay")
+    save = partial(snapshot, folder=filesystem.uri(spark, f"{folder}/runs"), most_items=block_rows(spark) // 2)
+
+    def take_turn(block: pa.Table, state: pa.Table) -> pa.Table:
+        with decimal.localcontext(prec=DECIMAL_DIGITS):
+            return _take_turn(sweep, save, keys, order, block, state)
+
     blocks = OrderedGroups(groups.large.select(*keys, BLOCK).distinct(), keys, [BLOCK])
     turns = materialize(blocks.scan(_turn=Sum("1", Rows.BEFORE)).rows)
     queued = lookup(groups.large, broadcast_if_small(turns, groups.blocks), [*keys, BLOCK])
-    queued = materialize(queued.drop(BLOCK), partition_by="_turn")
+    queued = materialize(queued.drop(BLOCK).hint("rebalance", "_turn"), partition_by="_turn")
     handed = turns.limit(0).selectExpr(f"struct({', '.join(keys)}) AS _group", "0L AS _piece", "X'' AS _state")
-    take_turn, with_state = partial(_take_turn, sweep, keys, order), StructType([*schema, *handed.schema.toNullable()])
+    with_state = StructType([*schema, *handed.schema.toNullable()])
+    reader = spark.read.schema(with_state).option("recursiveFileLookup", "true")
     for turn in range(turns.selectExpr("max(_turn) + 1").first()[0]):
         due = broadcast_if_small(turns.where(f"_turn = {turn}").select(*keys, "_turn"), groups.blocks)
         states = lookup(handed.select("_group.*", "_piece", "_state"), due, keys).where("_turn IS NOT NULL")
         pairs = queued.where(f"_turn = {turn}").drop("_turn").groupBy(*keys).cogroup(states.groupBy(*keys))
-        done = materialize(pairs.applyInArrow(lambda block, state: take_turn(block, state), with_state))
-        results.append(done.where("_state IS NULL").select(*schema.names))
-        handed = done.where("_state IS NOT NULL")
-    return reduce(DataFrame.union, results)
+        pairs.applyInArrow(take_turn, with_state).write.parquet(f"{folder}/turns/{turn}")
+        handed = reader.parquet(f"{folder}/turns/{turn}").where("_piece IS NOT NULL")
+    return reader.parquet(f"{folder}/turns").where("_piece IS NULL").select(*schema.names)
+
+
+def relay(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    sweep: Sweep,
+    schema: StructType,
+    mark_fresh: MarkFresh | None = None,
+) -> DataFrame:
+    """The results of sweeping every group in order. They do not depend on whether or where a group is cut."""
+    groups = OrderedGroups.of(rows, keys, order, spread=mark_fresh is not None)
+    schema = schema.toNullable()
+    whole = OrderedGroups(groups.small, keys, order)
+    results = whole.map_blocks(lambda batch, blocks: sweep(batch, blocks, [None] * len(blocks)), schema)
+    if not groups.is_cut:
+        return results
+    if mark_fresh is None:
+        return results.union(_in_turns(groups, sweep, schema))
+    numbered = mark_fresh(replace(groups, small=groups.small.limit(0))).scan(_stretch=Sum("int(fresh)")).rows
+    stretches = materialize(numbered.select(*rows.columns, "_stretch"), group_by=[*keys, "_stretch"])
+    return results.union(relay(stretches, [*keys, "_stretch"], order, sweep, schema))

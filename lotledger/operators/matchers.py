@@ -1,23 +1,25 @@
 """Lot matchers that the caller writes in Python, for policies that no fixed order of lots can express."""
 
-import heapq
-from collections import deque
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from decimal import Decimal
 from fractions import Fraction
 from functools import partial
-from typing import NamedTuple, Protocol
+from typing import Any, NamedTuple, Protocol
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from lotledger.distributed.batches import to_list
+from lotledger.distributed.ordered import OrderedGroups
+from lotledger.distributed.queues import SpillingQueue
 from lotledger.distributed.relay import relay
 from lotledger.functions.assets import EUROS
-from lotledger.operators.lots import MATCH_ORDER
+from lotledger.operators.lots import IS_LOT, MATCH_ORDER, running_books
+from lotledger.operators.preferences import OLDEST_FIRST
 from lotledger.schemas import ALLOCATIONS, BOOK, PRICE, struct_type
+from lotledger.sources.sizes import sized_like
 
 # What `lots.movements` has to carry for a matcher to see whole transactions.
 TRANSACTION_DETAILS = ("asset_buy", "amount_buy", "asset_sell", "amount_sell", "fee_on", "fee", "fee_pct")
@@ -42,7 +44,12 @@ class Movement(NamedTuple):
 class Matcher(Protocol):
     """Keeps one book. It is told of every movement in order of time and refid, at equal times disposals first.
 
-    In a large book it is pickled and continues in another task, so it should forget the lots that it has used up.
+    In a large book it is pickled and continues in another task. If it keeps its lots in `OpenLots`, only the next few
+    travel with it. Its class may declare two things that let large books be matched in parallel:
+
+    - `preferences`, a `Preference` for each asset whose lots go in a fixed order. No matcher is made for these.
+    - `starts_afresh = True`, if it remembers nothing but open lots. Whenever a lot arrives after sales have emptied
+      the book, a new matcher then takes over, in books of every size.
     """
 
     def acquire(self, lot: Movement) -> None:
@@ -56,20 +63,39 @@ class Matcher(Protocol):
 MatcherFactory = Callable[[str], Matcher]
 
 
-def _run(factory: MatcherFactory, batch: pa.RecordBatch, books: list[range], matchers: list) -> pa.RecordBatch:
+@dataclass(slots=True)
+class _Book:
+    """A book's matcher, and the `stock` that is left if every sale takes what it can."""
+
+    matcher: Matcher
+    stock: Decimal = Decimal(0)
+
+
+def _starts_afresh(factory: MatcherFactory) -> bool:
+    return getattr(factory, "starts_afresh", False)
+
+
+def _mark_refills(books: OrderedGroups) -> OrderedGroups:
+    return running_books(books).derive(fresh=f"{IS_LOT} AND stock = 0")
+
+
+def _run(factory: MatcherFactory, batch: pa.RecordBatch, blocks: list[range], books: list) -> pa.RecordBatch:
     def values(name: str) -> list:
         return to_list(batch[name]) if name in batch.schema.names else [None] * len(batch)
 
     moves, sides, assets = list(map(Movement, *map(values, Movement._fields))), values("side"), values("asset")
     takes: dict[tuple[int, str], tuple[Movement, Decimal]] = {}
-    for number, book in enumerate(books):
-        if matchers[number] is None:
-            matchers[number] = factory(assets[book.start])
-        for row in book:
+    books[:] = [book or _Book(factory(assets[block.start])) for book, block in zip(books, blocks)]
+    for book, block in zip(books, blocks):
+        for row in block:
             if sides[row] == "lot":
-                matchers[number].acquire(moves[row])
+                if not book.stock and _starts_afresh(factory):
+                    book.matcher = factory(assets[row])
+                book.stock += moves[row].quantity
+                book.matcher.acquire(moves[row])
                 continue
-            for lot, quantity in matchers[number].dispose(moves[row]):
+            book.stock -= min(book.stock, moves[row].quantity)
+            for lot, quantity in book.matcher.dispose(moves[row]):
                 if quantity < 0:
                     raise ValueError(f"the matcher lets {moves[row].refid!r} take {quantity} from {lot.refid!r}")
                 if quantity:
@@ -90,17 +116,35 @@ def _run(factory: MatcherFactory, batch: pa.RecordBatch, books: list[range], mat
 def run_matchers(moves: DataFrame, factory: MatcherFactory) -> DataFrame:
     """The allocations that one matcher per book chooses, each with its `lot_price`. Movements carry a `price`."""
     seen = moves.select(*BOOK, "side", *(field for field in Movement._fields if field in moves.columns))
-    return relay(seen, BOOK, MATCH_ORDER, partial(_run, factory), struct_type({**ALLOCATIONS, "lot_price": PRICE}))
+    schema = struct_type({**ALLOCATIONS, "lot_price": PRICE})
+    refills = _mark_refills if _starts_afresh(factory) else None
+    return relay(sized_like(moves, seen), BOOK, MATCH_ORDER, partial(_run, factory), schema, refills)
 
 
-@dataclass(slots=True)
-class _OpenLot:
-    lot: Movement
-    left: Decimal
-    rank: tuple
+class OpenLots:
+    """Lots with what is left of them, taken in order of a rank. In a large book, most wait in shared storage."""
 
-    def __lt__(self, other: "_OpenLot") -> bool:
-        return self.rank < other.rank
+    def __init__(self):
+        self._queue = SpillingQueue()
+
+    def add(self, rank: Any, lot: Movement, left: Decimal | None = None) -> None:
+        """Add a lot, or what is `left` of it. Of equal ranks, the one added first is taken first."""
+        self._queue.push(rank, (lot, lot.quantity if left is None else left))
+
+    def take(
+        self, wanted: Decimal, is_void: Callable[[Movement], bool] | None = None
+    ) -> Iterator[tuple[Movement, Decimal]]:
+        """Use up to so many units, least rank first: each lot with the quantity taken. Void lots are dropped."""
+        while wanted and self._queue:
+            _, (lot, left) = self._queue.first()
+            taken = 0 if is_void and is_void(lot) else min(wanted, left)
+            if 0 < taken < left:
+                self._queue.replace_first((lot, left - taken))
+            else:
+                self._queue.pop()
+            if taken:
+                wanted -= taken
+                yield lot, taken
 
 
 def paid_unit_cost(lot: Movement) -> Fraction | None:
@@ -119,37 +163,45 @@ class LongHeldDearestFirst:
     """
 
     holding_period = timedelta(days=365)
+    preferences = dict.fromkeys(EUROS, OLDEST_FIRST)
+    starts_afresh = True
 
     def __init__(self, asset: str):
-        self._is_euro = asset in EUROS
         self._acquired = 0
-        self._maturing: deque[_OpenLot] = deque()
-        self._long_held: list[_OpenLot] = []
-        self._recent: list[_OpenLot] = []
+        self._long_held, self._recent = OpenLots(), OpenLots()
+        # The recent lots in order of age, and in the same order what sales have taken from them.
+        self._maturing, self._taken = SpillingQueue(), SpillingQueue()
 
     def acquire(self, lot: Movement) -> None:
         self._acquired += 1
-        if self._is_euro:
-            heapq.heappush(self._long_held, _OpenLot(lot, lot.quantity, (self._acquired,)))
-            return
         cost = paid_unit_cost(lot)
         # Rounding keeps order, so the double spares most comparisons of fractions.
         dearness = (1, 0, 0) if cost is None else (0, -float(cost), -cost)
-        self._maturing.append(_OpenLot(lot, lot.quantity, (*dearness, -self._acquired)))
-        heapq.heappush(self._recent, self._maturing[-1])
+        rank = (*dearness, -self._acquired)
+        self._recent.add(rank, lot)
+        self._maturing.push((lot.time, lot.refid), (rank, lot))
 
     def dispose(self, sale: Movement) -> Iterator[tuple[Movement, Decimal]]:
-        while self._maturing and sale.time - self._maturing[0].lot.time > self.holding_period:
-            if (matured := self._maturing.popleft()).left:
-                heapq.heappush(self._long_held, matured)
-        # Matured lots linger among the recent ones, which are reached only when all long-held lots are used up.
-        if len(self._recent) > 2 * len(self._maturing):
-            self._recent = sorted(held for held in self._maturing if held.left)
+        def is_long_held(lot: Movement) -> bool:
+            return sale.time - lot.time > self.holding_period
+
+        self._mature(is_long_held)
         wanted = sale.quantity
-        for heap in (self._long_held, self._recent):
-            while wanted and heap:
-                best, taken = heap[0], min(wanted, heap[0].left)
-                wanted, best.left = wanted - taken, best.left - taken
-                if not best.left:
-                    heapq.heappop(heap)
-                yield best.lot, taken
+        for lot, taken in self._long_held.take(wanted):
+            wanted -= taken
+            yield lot, taken
+        for lot, taken in self._recent.take(wanted, is_void=is_long_held):
+            self._taken.push((lot.time, lot.refid), taken)
+            yield lot, taken
+
+    def _mature(self, is_long_held: Callable[[Movement], bool]) -> None:
+        while self._maturing:
+            age, (rank, lot) = self._maturing.first()
+            if not is_long_held(lot):
+                return
+            self._maturing.pop()
+            left = lot.quantity
+            while self._taken and self._taken.first()[0] == age:
+                left -= self._taken.pop()[1]
+            if left:
+                self._long_held.add(rank, lot, left)

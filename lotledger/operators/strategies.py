@@ -7,7 +7,6 @@ lots are used before all others, so how much of a disposal they fund follows fro
 
 import heapq
 from collections.abc import Mapping
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -19,7 +18,7 @@ from lotledger.distributed.blocks import BLOCK, block_rows
 from lotledger.distributed.intervals import overlaps
 from lotledger.distributed.ordered import Min, OrderedGroups, Rows, Sum
 from lotledger.distributed.threads import run_together
-from lotledger.functions.columns import derive, named, stack
+from lotledger.functions.columns import derive, is_one_of, named, stack
 from lotledger.functions.money import ratio, worth
 from lotledger.operators.audits import allocation_violations, fail_on_violations
 from lotledger.operators.lots import (
@@ -32,8 +31,15 @@ from lotledger.operators.lots import (
     running_books,
 )
 from lotledger.operators.matchers import MatcherFactory, run_matchers
+from lotledger.operators.preferences import OLDEST_FIRST, Preference
 from lotledger.schemas import ALLOCATIONS, BOOK, PRICE, QUANTITY, TOTAL_QUANTITY, TRADE
 from lotledger.sources.scratch import materialize
+from lotledger.sources.sizes import sized_like
+
+LotStrategy = Preference | MatcherFactory
+
+NEWEST_FIRST = Preference(descending=True)
+HIGHEST_COST_FIRST = Preference(("price IS NULL", "-price"))
 
 # Into how many parts one pass divides a large book.
 _TIERS = 8
@@ -46,39 +52,6 @@ _POOL_CHANGE = f"""struct(
 _SHARE_OF_POOL = f"coalesce({ratio('funded', 'stock')}, 0)"
 
 
-@dataclass(frozen=True)
-class Preference:
-    """Each disposal takes the earlier lots that come first in an `order` of SQL expressions over a lot's columns.
-
-    Ties go by time and refid. `descending` reverses the whole order.
-    """
-
-    order: tuple[str, ...] = ()
-    descending: bool = False
-
-    @property
-    def sort_keys(self) -> dict[str, str]:
-        """The whole order, as named expressions."""
-        return {f"preference{place}": key for place, key in enumerate((*self.order, "time", "refid"))}
-
-    @property
-    def rank(self) -> Sum:
-        """How many rows go before a lot, when they are sorted by `sort_keys`."""
-        return Sum("1", Rows.AFTER if self.descending else Rows.BEFORE)
-
-    @property
-    def rank_in_book(self) -> str:
-        """The same in a book that fits a task."""
-        return self.rank.over(self.rank.rows.window(BOOK, list(self.sort_keys.values())))
-
-
-LotStrategy = Preference | MatcherFactory
-
-OLDEST_FIRST = Preference()
-NEWEST_FIRST = Preference(descending=True)
-HIGHEST_COST_FIRST = Preference(("price IS NULL", "-price"))
-
-
 def _take_by_rank(ranks: pa.Array, left: list[int], parts: list[range]) -> tuple[np.ndarray, np.ndarray, list[int]]:
     """Fill disposals, whose rank is null, from the earlier lots of least rank: their rows, and the units taken."""
     size = len(left)
@@ -140,7 +113,7 @@ def _divide(parts: DataFrame, lots_per_tier: int) -> DataFrame:
     divided = pieces.where("share > 0").selectExpr(
         *kept, f"cast(share AS {QUANTITY}) AS quantity", f"part * {_TIERS} + place AS part"
     )
-    return materialize(divided)
+    return materialize(divided, group_by=_PART)
 
 
 def _with_few_lots(books: DataFrame, preference: Preference) -> DataFrame:
@@ -148,7 +121,7 @@ def _with_few_lots(books: DataFrame, preference: Preference) -> DataFrame:
     order = preference.sort_keys
     ranked = OrderedGroups.of(derive(books.where(IS_LOT), **order), BOOK, list(order)).scan(rank=preference.rank)
     both = stack(ranked.rows, books.where(IS_DISPOSAL))
-    parts = materialize(both.selectExpr(*MOVEMENT_COLUMNS, "price", "rank", "0L AS part"))
+    parts = materialize(both.selectExpr(*MOVEMENT_COLUMNS, "price", "rank", "0L AS part"), group_by=_PART)
     last_rank = parts.selectExpr("coalesce(max(rank), 0)").first()[0]
     sizes = [block_rows(books.sparkSession) // 2]
     while sizes[0] <= last_rank:
@@ -165,7 +138,8 @@ def _match_large_books(books: DataFrame, preference: Preference) -> DataFrame:
     takes is then shared out among its disposals in order, as overlaps on the axis of quantity sold.
     """
     if preference == OLDEST_FIRST:
-        return allocations(match_oldest_first(books), lot_price="lot.price")
+        needed = sized_like(books, books.select(*MOVEMENT_COLUMNS, "price"))
+        return allocations(match_oldest_first(needed), lot_price="lot.price")
     scanned = OrderedGroups.of(_with_few_lots(books, preference), _PART, MATCH_ORDER).scan(
         run=Sum(f"int({IS_LOT})"), start=Sum(f"if({IS_DISPOSAL}, quantity, NULL)", Rows.BEFORE)
     )
@@ -182,16 +156,29 @@ def _match_large_books(books: DataFrame, preference: Preference) -> DataFrame:
         "struct(refid_foundings, time_founding, lot_price) AS lot",
     )
     wanted = parts.where(IS_DISPOSAL).selectExpr(*_PART, "start", "quantity", "struct(refid, time) AS sale")
-    intervals = materialize(derive(stack(taken, wanted), stop="start + quantity"))
-    pieces = overlaps(OrderedGroups.of(intervals, _PART, ["start"]), "sale", "lot").rows.where("overlap IS NOT NULL")
+    intervals = OrderedGroups.saved(derive(stack(taken, wanted), stop="start + quantity"), _PART, ["start"])
+    pieces = overlaps(intervals, "sale", "lot").rows.where("overlap IS NOT NULL")
     return pieces.selectExpr(*BOOK, "sale.*", "lot.*", f"cast(overlap AS {QUANTITY}) AS quantity")
 
 
+def _allocate_by_matcher(moves: DataFrame, factory: MatcherFactory) -> DataFrame:
+    """The books of assets for which a matcher declares a preference never reach it, whatever their size."""
+    declared: Mapping[str, Preference] = getattr(factory, "preferences", {})
+    parts = [run_matchers(sized_like(moves, moves.where(f"{is_one_of('asset', declared)} IS NOT TRUE")), factory)]
+    for preference in dict.fromkeys(declared.values()):
+        assets = [asset for asset in declared if declared[asset] == preference]
+        parts.append(allocate(sized_like(moves, moves.where(is_one_of("asset", assets))), preference))
+    return stack(*parts)
+
+
 def allocate(moves: DataFrame, strategy: LotStrategy) -> DataFrame:
     """The allocations that a strategy chooses, each with its `lot_price` if the movements carry a `price`."""
-    priced = derive(moves, price=f"if({IS_LOT}, price, NULL)" if "price" in moves.columns else f"cast(NULL AS {PRICE})")
+    price = f"if({IS_LOT}, price, NULL)" if "price" in moves.columns else f"cast(NULL AS {PRICE})"
+    priced = sized_like(moves, derive(moves, price=price))
     if not isinstance(strategy, Preference):
-        return run_matchers(priced, strategy)
+        return _allocate_by_matcher(priced, strategy)
+    if strategy == OLDEST_FIRST:
+        return _match_large_books(priced, strategy)
     books = OrderedGroups.of(priced, BOOK, MATCH_ORDER)
     ranked = derive(books.small, rank=f"if({IS_LOT}, {strategy.rank_in_book}, NULL)", part="0L", start="0")
     columns = (*ALLOCATIONS, "lot_price")
@@ -236,7 +223,7 @@ def bases_by_strategy(moves: DataFrame, preferences: Mapping[str, Preference], a
 
     Books are measured and shuffled once for all strategies. Only those too large for a task are matched for each.
     """
-    books = OrderedGroups.of(moves.select(*MOVEMENT_COLUMNS, "price"), BOOK, MATCH_ORDER)
+    books = OrderedGroups.of(sized_like(moves, moves.select(*MOVEMENT_COLUMNS, "price")), BOOK, MATCH_ORDER)
     ranks = {name: f"if({IS_LOT}, {preference.rank_in_book}, NULL)" for name, preference in preferences.items()}
     small = running_books(OrderedGroups(books.small, BOOK, MATCH_ORDER).derive(**ranks))
     small = small.derive(change=_POOL_CHANGE, share=_SHARE_OF_POOL, price="coalesce(double(price), 0)")

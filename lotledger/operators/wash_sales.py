@@ -1,6 +1,5 @@
 """Wash sales: selling at a loss while buying the same asset again shortly before or after."""
 
-from collections import deque
 from collections.abc import Sequence
 from decimal import Decimal
 
@@ -8,6 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from lotledger.distributed.batches import to_list
+from lotledger.distributed.ordered import Nearest, OrderedGroups, Rows, Sum
+from lotledger.distributed.queues import SpillingQueue
 from lotledger.distributed.ranges import totals_around
 from lotledger.distributed.relay import relay
 from lotledger.functions.assets import EXEMPT_ASSETS
@@ -16,12 +17,14 @@ from lotledger.functions.money import HALF_CENT, denoised, ratio, total
 from lotledger.operators.gains import ASSET_SOLD, disposal_gains, taxable_matches
 from lotledger.schemas import QUANTITY, TOTAL_QUANTITY, TRADE
 from lotledger.sources.scratch import materialize
+from lotledger.sources.sizes import sized_like
 
 _IS_LOSS = f"{denoised('net_gain')} < -{HALF_CENT}"
 # Only lots that were paid for are purchases; deposits and rewards are not.
 _PURCHASED = "asset_sell IS NOT NULL AS purchased"
 
 _SALE = (*TRADE, "time", "asset_sell", "quantity_sold", "net_gain")
+_SALE_ORDER = ("time", "refid")
 # What `_Deferrals.settle` is told of a sale.
 _FACTS = ("net_gain", "quantity_sold", "used", "left_in_own_lot", "bought_before", "bought")
 
@@ -56,19 +59,19 @@ def flag_wash_sales(priced: DataFrame, days: int = 30, exempt: Sequence[str] = E
 class _Deferrals:
     """One book's purchased units, end to end: how far they are sold and claimed, and the losses resting on them."""
 
-    def __init__(self):
-        self.sold_until = self.claimed_until = Decimal(0)
-        self.claims: deque[tuple[Decimal, Decimal, float]] = deque()
+    def __init__(self, sold_until: Decimal):
+        self.sold_until = self.claimed_until = sold_until
+        self.claims = SpillingQueue()
 
     def release(self, units: Decimal) -> float:
         """Sell the next units, and return the losses that were deferred into them."""
         sold_from, self.sold_until, released = self.sold_until, self.sold_until + units, 0.0
-        while self.claims and self.claims[0][0] < self.sold_until:
-            start, stop, unit_loss = self.claims[0]
+        while self.claims and self.claims.first()[0] < self.sold_until:
+            start, (stop, unit_loss) = self.claims.first()
             released += float(min(stop, self.sold_until) - max(start, sold_from)) * unit_loss
             if stop > self.sold_until:
                 break
-            self.claims.popleft()
+            self.claims.pop()
         return released
 
     def settle(
@@ -81,13 +84,20 @@ class _Deferrals:
         if replaced <= 0 or round(gain - added, 10) >= -HALF_CENT:
             return Decimal(0), added
         self.claimed_until = start + replaced
-        self.claims.append((start, self.claimed_until, (added - gain) / float(sold)))
+        self.claims.push(start, (self.claimed_until, (added - gain) / float(sold)))
         return replaced, added
 
 
+def _mark_settled(books: OrderedGroups) -> OrderedGroups:
+    """No deferral reaches a sale if all the units that earlier sales could claim were sold before it."""
+    reach, taken = "bought_before + bought", "used_before + used + left_in_own_lot"
+    reached = books.scan(claimable=Nearest(f"if(bought > 0 AND {reach} > {taken}, {reach}, NULL)", Rows.BEFORE))
+    return reached.derive(fresh="coalesce(claimable, 0) <= used_before")
+
+
 def _settle(batch: pa.RecordBatch, books: list[range], states: list) -> pa.RecordBatch:
     sales = list(zip(*(to_list(batch[fact]) for fact in _FACTS)))
-    states[:] = [state or _Deferrals() for state in states]
+    states[:] = [state or _Deferrals(batch["used_before"][book.start].as_py()) for book, state in zip(books, states)]
     replaced, added = zip(*(state.settle(*sales[row]) for book, state in zip(books, states) for row in book))
     settled = batch.select(_SALE).append_column("replaced", pa.array(replaced, batch["quantity_sold"].type))
     return settled.append_column("basis_added", pa.array(added, pa.float64()))
@@ -108,10 +118,13 @@ def defer_wash_losses(priced: DataFrame, days: int = 30, exempt: Sequence[str] =
         left_in_own_lot=total(f"if(lot.purchased, {rest_of_lot}, NULL)"),
     )
     around = _with_purchases_around(materialize(sales), priced, days).select(*dict.fromkeys([*_SALE, *_FACTS]))
+    around = materialize(around, group_by=ASSET_SOLD)
+    placed = OrderedGroups.of(around, ASSET_SOLD, _SALE_ORDER).scan(used_before=Sum("used", Rows.BEFORE)).rows
+    placed = derive(placed, **{units: f"cast({units} AS {TOTAL_QUANTITY})" for units in ("used_before", *_FACTS[2:])})
     schema = around.selectExpr(*_SALE, "quantity_sold AS replaced", "0D AS basis_added").schema
-    # Whether a sale is a loss depends on all earlier deferrals, so a book is settled from its first sale to its last.
+    # Whether a sale is a loss depends on all deferrals that reach it, so these sales are settled in order.
     return derive(
-        relay(materialize(around), ASSET_SOLD, ["time", "refid"], _settle, schema),
+        relay(sized_like(around, placed), ASSET_SOLD, _SALE_ORDER, _settle, schema, _mark_settled),
         loss_deferred=f"if(replaced > 0, (basis_added - net_gain) * {ratio('replaced', 'quantity_sold')}, 0)",
         adjusted_gain="net_gain - basis_added + loss_deferred",
     )
