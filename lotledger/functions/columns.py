@@ -1,6 +1,6 @@
 """Building columns and frames from SQL expressions."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -37,3 +37,9 @@ def is_one_of(expression: str, values: Iterable[str]) -> str:
     """Test for membership in a list of strings, which may be empty."""
     listed = ", ".join(map(literal, values))
     return f"({expression} IN ({listed}))" if listed else "false"
+
+
+def by_case(text: str, expressions: Mapping[str, str]) -> str:
+    """The expression that is listed under the value of `text`; null if none is."""
+    cases = " ".join(f"WHEN {literal(value)} THEN {expression}" for value, expression in sorted(expressions.items()))
+    return f"CASE {text} {cases} END"

@@ -4,12 +4,12 @@ import re
 from dataclasses import dataclass
 
 from lotledger.errors import InputError
-from lotledger.functions.columns import literal
+from lotledger.functions.columns import by_case, literal
 from lotledger.schemas import TIME
 
 _TIME_PATTERN = r"(?!0000)\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?"
-# A number in any spelling that this type is sure to hold exactly or not at all.
-_WIDE, _WIDE_PATTERN = "decimal(38,25)", r"-?\d+(\.\d{1,15})?([eE][-+]?0*(\d|10))?"
+# A number with an exponent: its sign, whole part, fraction and exponent.
+_SCIENTIFIC = r"(-?)(\d+)(?:\.(\d+))?[eE]([-+]?\d+)"
 
 
 def matches(text: str, pattern: str) -> str:
@@ -18,13 +18,17 @@ def matches(text: str, pattern: str) -> str:
     return f"({text} RLIKE {literal(anchored)})"
 
 
+def _decimal_digits(kind: str) -> tuple[int, ...]:
+    return tuple(map(int, re.fullmatch(r"decimal\((\d+),(\d+)\)", kind).groups()))
+
+
 def spelling(kind: str) -> str:
     """The regular expression for values of a type."""
     if kind == TIME:
         return _TIME_PATTERN
     if kind == "bigint":
         return r"-?\d+"
-    precision, scale = map(int, re.fullmatch(r"decimal\((\d+),(\d+)\)", kind).groups())
+    precision, scale = _decimal_digits(kind)
     return rf"-?0*\d{{1,{precision - scale}}}(\.\d{{1,{scale}}}0*)?"
 
 
@@ -38,25 +42,56 @@ def parse(text: str, kind: str, pattern: str | None = None) -> str:
     return f"if({matches(text, pattern or spelling(kind))}, try_cast({text} AS {kind}), NULL)"
 
 
-def parse_exact_number(text: str, kind: str) -> str:
-    """Like `parse`, but also reads spellings such as 1e-05 or 3.0 if their value fits the type unrounded."""
-    wide = parse(text, _WIDE, _WIDE_PATTERN)
-    narrow = f"try_cast({wide} AS {kind})"
-    return f"coalesce({parse(text, kind)}, if(try_cast({narrow} AS {_WIDE}) = {wide}, {narrow}, NULL))"
+def parse_scientific(text: str, kind: str) -> str:
+    """Read a decimal such as 2.5e-05, however many digits spell it, if its value fits the type unrounded."""
+    precision, scale = _decimal_digits(kind)
+    sign, whole, fraction, exponent = (f"regexp_extract({text}, {literal(_SCIENTIFIC)}, {n})" for n in range(1, 5))
+    digits = f"trim(TRAILING '0' FROM {whole} || {fraction})"
+    significant = f"trim(LEADING '0' FROM {digits})"
+    power = f"(bigint(try_cast({exponent} AS int)) + length({whole}) - length({digits}))"
+    return f"""
+        CASE WHEN NOT {matches(text, _SCIENTIFIC)} THEN NULL
+             WHEN {digits} = '' THEN cast(0 AS {kind})
+             WHEN {power} >= -{scale} AND {power} + length({significant}) <= {precision - scale}
+             THEN try_cast({sign} || {significant} || 'e' || {power} AS {kind})
+        END"""
 
 
 @dataclass(frozen=True)
 class Dialect:
-    """How a CSV line is spelled. A quote is doubled inside a quoted field, and `null` means what an empty one does."""
+    """How a CSV line is spelled. A quote is doubled inside a quoted field, and `null` means what an empty one does.
+
+    The `decimal_mark` holds for numbers and for seconds. `exponents` admits decimals such as 1e-05, and
+    `float_integers` whole numbers such as 3.0.
+    """
 
     delimiter: str = ","
     quote: str = '"'
     null: str = ""
+    decimal_mark: str = "."
     exponents: bool = False
+    float_integers: bool = False
 
     def __post_init__(self):
         if len(self.delimiter) != 1 or len(self.quote) != 1 or self.delimiter == self.quote:
             raise InputError("the delimiter and the quote must be two different single characters")
+        if self.decimal_mark not in (".", ","):
+            raise InputError(f"the decimal mark must be a point or a comma, not {self.decimal_mark!r}")
+
+    def pointed(self, text: str) -> str:
+        """A number or time spelled with a point. Beside decimal commas, a point makes it invalid."""
+        if self.decimal_mark == ".":
+            return text
+        return f"replace(replace({text}, '.', '_'), ',', '.')"
+
+    def value(self, text: str, kind: str) -> str:
+        """Read a field that is `unquoted` and, unless it is a string, `pointed`."""
+        if self.exponents and kind.startswith("decimal"):
+            return f"coalesce({parse(text, kind)}, {parse_scientific(text, kind)})"
+        if self.float_integers and kind == "bigint":
+            tenths = self.value(text, "decimal(20,1)")
+            return f"if({tenths} % 1 = 0, try_cast({tenths} AS bigint), NULL)"
+        return parse(text, kind)
 
     def fields(self, line: str) -> str:
         """The fields of one line with their quotes still on; null if a quoted field is not closed properly."""
@@ -70,3 +105,16 @@ class Dialect:
         """The text of one of the `fields`."""
         quote, inside = literal(self.quote), f"substr({field}, 2, length({field}) - 2)"
         return f"if(startswith({field}, {quote}), replace({inside}, {literal(self.quote * 2)}, {quote}), {field})"
+
+
+@dataclass(frozen=True)
+class DeclaredDialects(Dialect):
+    """Reads each row by its own columns `delimiter` and `decimal_mark`, which are those of one of some `choices`."""
+
+    choices: frozenset[Dialect] = frozenset()
+
+    def fields(self, line: str) -> str:
+        return by_case("delimiter", {one.delimiter: one.fields(line) for one in self.choices or [Dialect()]})
+
+    def pointed(self, text: str) -> str:
+        return by_case("decimal_mark", {one.decimal_mark: one.pointed(text) for one in self.choices or [Dialect()]})

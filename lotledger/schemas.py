@@ -62,6 +62,14 @@ UPLOADS = {
     "ledger_csv": "string",
     "prices_csv": "string",
 }
+DECLARATIONS = {
+    "path": "string",
+    "kind": "string",
+    "account_id": "bigint",
+    "charset": "string",
+    "delimiter": "string",
+    "decimal_mark": "string",
+}
 TICKS = {
     "pair": "string",
     "price": PRICE,

@@ -1,24 +1,29 @@
 """Input that lies in files: Parquet tables, or CSV exports of many owners that may be damaged."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from lotledger.distributed.joins import lookup
-from lotledger.distributed.ordered import Rows, Sum
 from lotledger.errors import InputError
-from lotledger.functions.columns import derive, literal, named, stack
+from lotledger.functions.columns import derive, stack
 from lotledger.functions.parsing import Dialect
-from lotledger.schemas import require
-from lotledger.sources.lines import VERDICT_COLUMNS, FileKind, as_table, judge_lines, read_headers
+from lotledger.sources.charsets import Charset
+from lotledger.sources.lines import VERDICT_COLUMNS, FileKind, as_table
 from lotledger.sources.scratch import materialize
 from lotledger.sources.tables import find_input, read_table
-
-LINE_COLUMNS = ("path", "line_no", "account_id", *VERDICT_COLUMNS)
-
-# Reader options by the names that Spark uses: those that describe a line, and those that choose files.
-_DIALECT_OPTIONS = {"sep": "delimiter", "delimiter": "delimiter", "quote": "quote", "nullValue": "null"}
+from lotledger.sources.text_files import TextFiles, file_reader
+
+LINE_COLUMNS = ("path", "line_no", "account_id", *VERDICT_COLUMNS, "raw")
+
+# Reader options by the names that Spark and pandas use: those that describe a line, and those that choose files.
+_DIALECT_OPTIONS = {
+    "sep": "delimiter",
+    "delimiter": "delimiter",
+    "quote": "quote",
+    "nullValue": "null",
+    "decimal": "decimal_mark",
+}
 _LISTING_OPTIONS = ("pathGlobFilter", "recursiveFileLookup", "modifiedAfter", "modifiedBefore")
 _OPTIONS = (*_DIALECT_OPTIONS, "exponents", "encoding", *_LISTING_OPTIONS)
 
@@ -29,8 +34,8 @@ class CsvReading:
 
     `account` is a number, or a SQL expression over a file's `path`. Without it, files name their account in a column
     `account_id`; a single file may leave that out and is then account 0. `options` are `delimiter` or `sep`, `quote`,
-    `nullValue`, an `encoding` that extends ASCII, Spark's options that choose files, and `exponents`, which if "true"
-    admits numbers such as 1e-05.
+    `nullValue`, the `decimal` mark, an `encoding` that `Charset` knows, Spark's options that choose files, and
+    `exponents`, which if "true" admits numbers as pandas writes them, such as 1e-05 and 3.0.
     """
 
     account: int | str | None = None
@@ -39,17 +44,24 @@ class CsvReading:
     def __post_init__(self):
         if unknown := [name for name in self.options if name not in _OPTIONS]:
             raise InputError(f"unknown CSV options: {', '.join(unknown)} (known are {', '.join(_OPTIONS)})")
+        Charset.named(self.encoding)
+
+    @property
+    def encoding(self) -> str:
+        """The name of the files' character set."""
+        return self.options.get("encoding", "UTF-8")
 
     @property
     def dialect(self) -> Dialect:
         """How a line is spelled."""
         given = {_DIALECT_OPTIONS[name]: value for name, value in self.options.items() if name in _DIALECT_OPTIONS}
-        return Dialect(**given, exponents=self.options.get("exponents") == "true")
+        lenient = self.options.get("exponents") == "true"
+        return Dialect(**given, exponents=lenient, float_integers=lenient)
 
-    def reader(self, spark: SparkSession) -> DataFrameReader:
-        """A reader that finds the files, in subfolders too."""
-        listing = {name: value for name, value in self.options.items() if name in _LISTING_OPTIONS}
-        return spark.read.option("recursiveFileLookup", "true").options(**listing)
+    @property
+    def listing(self) -> dict[str, str]:
+        """The options that choose files."""
+        return {name: value for name, value in self.options.items() if name in _LISTING_OPTIONS}
 
 
 @dataclass(frozen=True)
@@ -60,35 +72,19 @@ class Input:
     lines: DataFrame | None = None
 
 
-def _splits(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """For each stretch of a file that one task read: its `first_id`, the `earlier` lines, and the file's first line."""
-    read = lines.groupBy("path", "split").agg(*named(first_id="min(id)", lines="count(*)", head="min_by(line, id)"))
-    splits = files.join(read, "path", "left")
-    first_line = f"coalesce(first(head) {Rows.SO_FAR.window(['path'], ['split'])}, '')"
-    return derive(splits, earlier=Sum("lines").over(Rows.BEFORE.window(["path"], ["split"])), first_line=first_line)
-
-
 def judge_csv_files(spark: SparkSession, location: str, kind: FileKind, csv: CsvReading = CsvReading()) -> DataFrame:
     """Parse and judge every line in a file, a folder or a pattern. A long file is shared among tasks.
 
     Each row has the `LINE_COLUMNS` and the typed ones. Line 1 stands for its file, and is all that an unusable one
-    gives. Empty lines and files of no bytes are ignored.
+    gives, or one that Spark skips for its name. Empty lines and files of no bytes are ignored.
     """
-    listed = require(find_input(lambda: csv.reader(spark).format("binaryFile").load(location)), [], location)
-    text = f"decode(binary(value), {literal(csv.options['encoding'])})" if "encoding" in csv.options else "value"
-    places = named(path="_metadata.file_path", split="_metadata.file_block_start", id="monotonically_increasing_id()")
-    content = named(line=rf"regexp_replace({text}, r'\r\z', '')")
-    lines = materialize(csv.reader(spark).text(location, lineSep="\n").select(*places, *content))
+    found = TextFiles.at(spark, location, csv.listing)
+    found = replace(found, splits=derive(found.splits, owner=f"try_cast({csv.account or 0} AS bigint)"))
     by_column = "account_id" in kind.schema and csv.account is None
     columns = {**kind.read, "account_id": "bigint"} if by_column else kind.read
-    splits = read_headers(_splits(lines, listed.select(places[0])), "first_line", kind, csv.dialect, columns)
-    splits = materialize(derive(splits, owner=f"try_cast({csv.account or 0} AS bigint)"))
-    files = splits.where("earlier = 0")
-    if by_column and files.where("status IS NULL AND positions.account_id < 0").count() > 1:
+    judged = found.judge(kind, csv.dialect, Charset.named(csv.encoding), columns)
+    if by_column and judged.where("line_no = 1 AND status IS NULL AND positions.account_id < 0").count() > 1:
         raise InputError(f"several files at {location} name no account: say which account each path belongs to")
-    numbered = derive(lookup(lines, splits, ["path", "split"]), line_no="earlier + id - first_id + 1")
-    data = numbered.where("line_no > 1 AND line != '' AND status IS NULL")
-    judged = judge_lines(stack(data, derive(files, line_no="1L", line="first_line")), kind, csv.dialect, columns)
     if "account_id" not in kind.schema:
         return derive(judged, account_id="bigint(NULL)").select(*LINE_COLUMNS, *kind.read)
     owned = derive(judged, account_id="if(positions.account_id < 0, owner, account_id)" if by_column else "owner")
@@ -100,7 +96,7 @@ def judge_csv_files(spark: SparkSession, location: str, kind: FileKind, csv: Csv
 def _holds_csv(spark: SparkSession, location: str, csv: CsvReading) -> bool:
     if location.lower().endswith((".csv", ".parquet")):
         return location.lower().endswith(".csv")
-    reader = csv.reader(spark).option("pathGlobFilter", csv.options.get("pathGlobFilter", "*.[cC][sS][vV]*"))
+    reader = file_reader(spark, {"pathGlobFilter": "*.[cC][sS][vV]*", **csv.listing})
     found = find_input(lambda: reader.format("binaryFile").load(location))
     return found is not None and not found.where("NOT endswith(path, '.parquet')").select("path").isEmpty()
 

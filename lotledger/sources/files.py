@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from lotledger.functions.columns import literal, stack
+from lotledger.distributed.joins import lookup
 from lotledger.schemas import CANDLE_SOURCES, require, struct_type
 from lotledger.sources.tables import find_input
 
@@ -29,11 +29,13 @@ def read_written_csv(spark: SparkSession, location: str, schema: StructType | st
 
 
 def read_candle_files(spark: SparkSession, files: Mapping[str, str]) -> tuple[DataFrame, DataFrame]:
-    """The tables of candle lines and of their sources, given each asset's file. A shared file is read once."""
+    """The tables of candle lines and of their sources, given each asset's file. One scan reads each file once."""
+    paths = sorted(set(files.values()))
 
-    def lines_of(path: str) -> DataFrame:
-        lines = require(find_input(lambda: spark.read.text(path)), [], path)
-        return lines.selectExpr(f"{literal(path)} AS path", "value AS line")
+    def found_at(path: str) -> list[str]:
+        return require(find_input(lambda: spark.read.text(path)), [], path).inputFiles()
 
+    owners = spark.createDataFrame([(path, uri) for path in paths for uri in found_at(path)], "path string, uri string")
+    lines = spark.read.text(paths).selectExpr("input_file_name() AS uri", "value AS line")
     sources = spark.createDataFrame(list(files.items()), struct_type(CANDLE_SOURCES))
-    return stack(*map(lines_of, sorted(set(files.values())))), sources
+    return lookup(lines, owners, ["uri"]).select("path", "line"), sources

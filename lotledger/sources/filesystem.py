@@ -1,5 +1,6 @@
 """The few file operations that the library needs, on whatever file system Spark can reach."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -16,6 +17,32 @@ def uri(spark: SparkSession, location: str) -> str:
     return system.makeQualified(path).toUri().toASCIIString()
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """A location in full, with its file system, as Spark takes it."""
+    system, path = _resolve(spark, location)
+    return system.makeQualified(path).toString()
+
+
+def path_within(spark: SparkSession, folder: str, file_uri: str) -> str:
+    """SQL for the plain path, relative to `folder`, of a file whose URI is in the column `file_uri`."""
+    system, path = _resolve(spark, folder)
+    root = f"^[^/]*(//[^/]*)?(/[^/]+){{{system.makeQualified(path).depth()}}}/"
+    return f"url_decode(replace(regexp_replace({file_uri}, '{root}', ''), '+', '%2B'))"
+
+
+def hidden(spark: SparkSession, location: str) -> list[str]:
+    """The URIs of the folders and non-empty files under a location or pattern that Spark skips for their names."""
+    system, level = _resolve(spark, location)
+    child, found = spark._jvm.org.apache.hadoop.fs.Path, []
+    if level.getName().startswith("*"):
+        found += system.globStatus(child(level.getParent(), f"[_.]{level.getName()}"))
+    while system.globStatus(level):
+        found += system.globStatus(child(level, "[_.]*"))
+        level = child(level, "*")
+    paths = (status.getPath() for status in found if status.isDirectory() or status.getLen())
+    return sorted(path.toUri().toString() for path in paths if not re.match("_.*=", path.getName()))
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at `location`."""
     system, path = _resolve(spark, location)
@@ -48,6 +75,13 @@ def touch(spark: SparkSession, location: str) -> None:
     system.create(path, False).close()
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder an unused name on the same file system."""
+    (system, old), (_, new) = _resolve(spark, source), _resolve(spark, target)
+    if system.exists(new) or not (system.mkdirs(new.getParent()) and system.rename(old, new)):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 class TemporaryFolder:
     """A new folder with a fresh name under `parent`. It is the only kind of thing that the library ever removes."""
 

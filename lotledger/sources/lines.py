@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from lotledger.functions.columns import derive, literal
-from lotledger.functions.parsing import Dialect, parse, parse_exact_number
+from lotledger.functions.parsing import Dialect
 from lotledger.schemas import ASSET_PAIRS, LEDGER, STORED_PRICES, TICKS, TIME, Schema
 
 VERDICT_COLUMNS = ("kind", "reason", "missing_columns", "line")
@@ -60,9 +60,9 @@ def judge_lines(lines: DataFrame, kind: FileKind, dialect: Dialect, columns: Sch
         field, is_number = f"get(fields, positions.{column})", column_type not in ("string", TIME)
         blanks = {"", dialect.null, "NaN" if is_number else ""}
         spellings = sorted(literal(f"{quote}{blank}{quote}") for blank in blanks for quote in ("", dialect.quote))
-        texts[f"{column}_text"] = f"if({field} IN ({', '.join(spellings)}), NULL, {dialect.unquoted(field)})"
-        read = parse_exact_number if is_number and dialect.exponents else parse
-        values[column] = read(f"{column}_text", column_type)
+        text = dialect.unquoted(field) if column_type == "string" else dialect.pointed(dialect.unquoted(field))
+        texts[f"{column}_text"] = f"if({field} IN ({', '.join(spellings)}), NULL, {text})"
+        values[column] = dialect.value(f"{column}_text", column_type)
     faults = " ".join(f"WHEN {column} IS NULL AND {column}_text IS NOT NULL THEN 'bad_{column}'" for column in values)
     reason = f"""
         CASE WHEN line_no = 1 THEN status
@@ -83,7 +83,7 @@ def bad_lines(judged: DataFrame) -> DataFrame:
     return judged.where("reason IS NOT NULL").select(*judged.columns[: judged.columns.index("line") + 1])
 
 
-def as_table(judged: DataFrame, kind: FileKind) -> DataFrame:
-    """The good lines in the columns of their table, with null in those that are not read."""
+def as_table(judged: DataFrame, kind: FileKind, *more: str) -> DataFrame:
+    """The good lines in the columns of their table, with null in those that are not read, and any `more`."""
     unread = {column: f"cast(NULL AS {kind.schema[column]})" for column in kind.unread}
-    return derive(good_lines(judged), **unread).select(*kind.schema)
+    return derive(good_lines(judged), **unread).select(*kind.schema, *more)
