@@ -1,8 +1,12 @@
 """EUR prices for ledger entries: stored ones, market trades (ticks) and candles."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lotledger.distributed.asof import asof_join
+from lotledger.distributed.blocks import Cuts
 from lotledger.distributed.joins import having, lacking, lookup
 from lotledger.distributed.threads import run_together
 from lotledger.functions.assets import is_base_currency
@@ -14,6 +18,8 @@ from lotledger.schemas import PRICE, PRICE_KEY, TRADE, require
 from lotledger.sources.scratch import materialize
 
 ENTRY_KEY = (*TRADE, "time", "asset")
+# The keys by which a saved price book is bucketed. All prices that one transaction needs share them.
+INSTANT = ("time", "account_id")
 # A source counts as far off beyond this share of the stored price.
 FAR_DEVIATION = "0.01"
 
@@ -59,6 +65,21 @@ def with_prices(rows: DataFrame, book: DataFrame, **assets: str) -> DataFrame:
     return rows
 
 
+def with_bucketed_prices(transactions: DataFrame, book: DataFrame, **assets: str) -> DataFrame:
+    """Like `with_prices`, for a book bucketed by `INSTANT`: it is not shuffled, and the transactions only once.
+
+    A bucket is one task, so an instant with very many transactions gets its few prices by an ordinary join instead.
+    """
+    cuts = Cuts.find(transactions, INSTANT, ["refid"], spread=False)
+    rows, crowded = cuts.separate(transactions) if cuts else (transactions, None)
+    for name, asset in assets.items():
+        prices = book.selectExpr(*(f"{key} AS _{key}" for key in PRICE_KEY), f"price AS {name}")
+        # As an equality, the asset would become a third key of the join, by which both sides would be shuffled.
+        condition = f"time = _time AND account_id = _account_id AND {asset} <= _asset AND {asset} >= _asset"
+        rows = rows.join(prices, F.expr(condition), "left").select(*rows.columns, name)
+    return stack(rows, with_prices(crowded, cuts.separate(book)[1], **assets)) if cuts else rows
+
+
 def with_cost_prices(transactions: DataFrame, book: DataFrame) -> DataFrame:
     """Add the two prices that costs are made of: `price_buy` of what was received and `fee_price` of the fee."""
     same = "fee_on <=> asset_buy"
@@ -67,10 +88,10 @@ def with_cost_prices(transactions: DataFrame, book: DataFrame) -> DataFrame:
     return priced.selectExpr(*transactions.columns, "price_buy", f"if({same}, price_buy, fee_price) AS fee_price")
 
 
-def value_transactions(transactions: DataFrame, book: DataFrame) -> DataFrame:
+def value_transactions(transactions: DataFrame, book: DataFrame, join: Callable = with_prices) -> DataFrame:
     """Add the price and the value of what each transaction bought, sold and paid as a fee, at its own time."""
     return derive(
-        with_prices(transactions, book, price_buy="asset_buy", price_sell="asset_sell"),
+        join(transactions, book, price_buy="asset_buy", price_sell="asset_sell"),
         fee_price="if(fee_on = asset_buy, price_buy, price_sell)",
         value_buy=worth("amount_buy", "price_buy"),
         value_sell=worth("-amount_sell", "price_sell"),

@@ -5,11 +5,16 @@ from pyspark.sql import DataFrame, SparkSession
 from lotledger.distributed.threads import run_together
 from lotledger.jobs import imports, reports
 from lotledger.jobs.maintenance import PriceStore
+from lotledger.jobs.prepared import Prepared
 from lotledger.operators import estimates, pricing
-from lotledger.operators.transactions import build_transactions
+from lotledger.operators.transactions import accepted, build_transactions
 from lotledger.plans.inputs import Inputs
 from lotledger.schemas import TRADE
 from lotledger.sources.responses import parse_responses, settle_requests
+from lotledger.sources.scratch import materialize
+
+_PRICES = ("price_buy", "price_sell", "fee_price", "value_buy", "value_sell", "fee_value")
+_VALUED = (*TRADE, "time", "asset_buy", "asset_sell", "fee_on", *_PRICES)
 
 
 def stored_prices_csv_import(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -28,8 +33,7 @@ def priced_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """The price and value of what each transaction bought, sold and paid as a fee."""
     inputs = Inputs(spark, folder)
     valued = pricing.value_transactions(build_transactions(inputs.ledger), inputs.price_book)
-    prices = ("price_buy", "price_sell", "fee_price", "value_buy", "value_sell", "fee_value")
-    return valued.select(*TRADE, "time", "asset_buy", "asset_sell", "fee_on", *prices)
+    return valued.select(*_VALUED)
 
 
 def ledger_prices_from_ticks(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -83,3 +87,11 @@ def price_request_backlog(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     requests = settle_requests(parse_responses(inputs.responses))
     return pricing.request_backlog(inputs.ledger, inputs.price_book, inputs.asset_pairs, requests)
+
+
+def priced_transactions_prepared(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The priced transactions from a ledger and a price book saved in buckets, neither of which is shuffled again."""
+    inputs = Inputs(spark, folder, output)
+    prepared = Prepared.save(inputs.ledger, inputs.stored_prices, inputs.output)
+    trades = materialize(accepted(prepared.pair_legs()), group_by=pricing.INSTANT)
+    return pricing.value_transactions(trades, prepared.price_book, pricing.with_bucketed_prices).select(*_VALUED)
