@@ -37,13 +37,21 @@ def mistimed_allocations(allocations: DataFrame) -> DataFrame:
 
 def allocation_violations(allocations: DataFrame, moves: DataFrame) -> DataFrame:
     """The lots that are overdrawn, unknown or not older than their sale, and the sales that take too much."""
-    ends = "inline(array(struct(refid_foundings AS refid, 'lot' AS side), struct(refid, 'disposal' AS side)))"
-    takes = allocations.where("refid_foundings IS NOT NULL").selectExpr("account_id", ends, "quantity AS taken")
-    both = stack(takes, moves.select(*TRADE, "side", "quantity")).groupBy(*TRADE, "side")
-    failing = both.agg(*named(taken="sum(taken)", size="max(quantity)")).where("taken > coalesce(size, 0)")
-    reason = f"CASE WHEN size IS NULL THEN 'unknown_' || side WHEN {IS_LOT} THEN 'overdrawn' ELSE 'overfilled' END"
-    mistimed = mistimed_allocations(allocations).selectExpr("account_id", "refid_foundings AS refid", "reason")
-    return failing.select(*TRADE, *named(reason=reason)).unionByName(mistimed)
+    ends = """inline(array(
+        struct(refid_foundings AS refid, quantity AS given, NULL AS taken, sign(time_founding - time) AS lateness),
+        struct(refid, NULL AS given, quantity AS taken, NULL AS lateness)))"""
+    takes = allocations.where("refid_foundings IS NOT NULL").selectExpr("account_id", ends)
+    sizes = named(bought=f"if({IS_LOT}, quantity, NULL)", sold=f"if({IS_LOT}, NULL, quantity)")
+    # A transaction's lot and sale share a row, so each task sends one row per transaction that it has seen.
+    trades = stack(takes, moves.select(*TRADE, *sizes)).groupBy(*TRADE)
+    totals = trades.agg(
+        *named(given="sum(given)", taken="sum(taken)", bought="max(bought)", sold="max(sold)", lateness="max(lateness)")
+    )
+    reasons = """array(
+        if(given > coalesce(bought, 0), if(bought IS NULL, 'unknown_lot', 'overdrawn'), NULL),
+        if(taken > coalesce(sold, 0), if(sold IS NULL, 'unknown_disposal', 'overfilled'), NULL),
+        CASE lateness WHEN 0 THEN 'same_instant' WHEN 1 THEN 'future_lot' END)"""
+    return totals.selectExpr(*TRADE, f"explode({reasons}) AS reason").where("reason IS NOT NULL")
 
 
 def fail_on_violations(violations: DataFrame) -> None:
