@@ -2,16 +2,47 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lotledger.distributed.threads import run_together
-from lotledger.sources.filesystem import exists
+from lotledger.errors import InputError
+from lotledger.functions.columns import derive
+from lotledger.sources.buckets import note_buckets, noted_buckets
+from lotledger.sources.filesystem import children, exists
 from lotledger.sources.scratch import scratch_scope
 from lotledger.sources.store import Versions
 
+_YEAR, _BUCKET = "in_year", "account_bucket"
+
+
+def _bucket_of(account: str, buckets: int) -> str:
+    return f"int(pmod(xxhash64({account}), {buckets}))"
+
+
+@dataclass(frozen=True)
+class ByAccount:
+    """Rows to be saved in a folder per `year`, a SQL expression, and per bucket of accounts, sorted by account."""
+
+    rows: DataFrame
+    buckets: int
+    year: str | None = None
+
+    def write(self, location: str) -> None:
+        """Write the folders. That of a very large account is shared among tasks."""
+        spark = self.rows.sparkSession
+        folders = ({_YEAR: self.year} if self.year else {}) | {_BUCKET: _bucket_of("account_id", self.buckets)}
+        placed = derive(self.rows, **folders)
+        # With one bucket, a task writes only a file per year wherever its rows come from.
+        gathered = placed.hint("rebalance", *folders) if self.buckets > 1 else placed
+        gathered.sortWithinPartitions(*folders, "account_id").write.parquet(location, partitionBy=list(folders))
+        if not any("=" in name for name in children(spark, location)):
+            self.rows.limit(0).write.parquet("/".join([location, *(f"{folder}=0" for folder in folders)]))
+        note_buckets(spark, location, self.buckets)
+
 
 class Outputs:
     """The named Parquet tables of one run of a job."""
@@ -30,14 +61,31 @@ class Outputs:
         return exists(self.spark, f"{self.folder}/{name}")
 
     def __getitem__(self, name: str) -> DataFrame:
-        reader = self.spark.read.schema(self._schemas[name]) if name in self._schemas else self.spark.read
-        return reader.parquet(f"{self.folder}/{name}")
+        return self._read(name).drop(_YEAR, _BUCKET)
 
-    def save(self, **tables: DataFrame) -> None:
+    def of_account(self, name: str, account: int, year: int | None = None) -> DataFrame:
+        """One account's rows of a table, or of one year. Of a table saved `ByAccount`, no other folder is read."""
+        rows = self._read(name).where(f"account_id = {account}")
+        if buckets := noted_buckets(self.spark, f"{self.folder}/{name}"):
+            rows = rows.where(f"{_BUCKET} = {_bucket_of(f'{account}L', buckets)}")
+        if year is not None:
+            if _YEAR not in rows.columns:
+                raise InputError(f"{name} is not kept by year")
+            rows = rows.where(f"{_YEAR} = {year}")
+        return rows.drop(_YEAR, _BUCKET)
+
+    def save(self, **tables: DataFrame | ByAccount) -> None:
         """Write the tables under their names."""
-        self._schemas.update({name: rows.schema for name, rows in tables.items()})
-        writes = (partial(rows.write.parquet, f"{self.folder}/{name}") for name, rows in tables.items())
-        run_together(self.spark, *writes)
+        run_together(self.spark, *(partial(self._write, name, table) for name, table in tables.items()))
+
+    def _write(self, name: str, table: DataFrame | ByAccount) -> None:
+        rows, write = (table.rows, table.write) if isinstance(table, ByAccount) else (table, table.write.parquet)
+        write(f"{self.folder}/{name}")
+        self._schemas[name] = rows.schema
+
+    def _read(self, name: str) -> DataFrame:
+        reader = self.spark.read.schema(self._schemas[name]) if name in self._schemas else self.spark.read
+        return reader.parquet(f"{self.folder}/{name}")
 
 
 @contextmanager

@@ -7,18 +7,20 @@ from pyspark.sql import DataFrame
 from lotledger.distributed.ordered import OrderedGroups, Sum
 from lotledger.distributed.threads import run_together
 from lotledger.functions.assets import EXEMPT_ASSETS
-from lotledger.jobs.outputs import Outputs, new_run
-from lotledger.operators import gains, inventory, pricing, staking, statements, transactions
+from lotledger.jobs.outputs import ByAccount, Outputs, new_run
+from lotledger.operators import activity, gains, inventory, pricing, staking, statements, transactions
 from lotledger.schemas import STORED_PRICES
+from lotledger.sources.buckets import buckets_for
 from lotledger.sources.files import read_written_csv, write_csv
-from lotledger.sources.scratch import materialize
+from lotledger.sources.scratch import materialize, scratch_scope
+from lotledger.sources.sizes import most_rows
+from lotledger.sources.store import Export
 
 
 def priced_transactions(ledger: DataFrame, stored_prices: DataFrame) -> DataFrame:
     """The transactions `with_cost_prices`, computed once for the steps that follow."""
-    return materialize(
-        pricing.with_cost_prices(transactions.build_transactions(ledger), pricing.price_book(stored_prices))
-    )
+    priced = pricing.with_cost_prices(transactions.build_transactions(ledger), pricing.price_book(stored_prices))
+    return materialize(priced, group_by=["account_id"])
 
 
 def save_transactions(ledger: DataFrame, output: str) -> Outputs:
@@ -36,7 +38,8 @@ def save_transactions(ledger: DataFrame, output: str) -> Outputs:
 def save_inventory(ledger: DataFrame, output: str) -> Outputs:
     """Save the oldest-first `inventory` and the `unfunded_disposals`."""
     with new_run(ledger.sparkSession, output) as run:
-        run.save(inventory=inventory.build_inventory(materialize(transactions.build_transactions(ledger))))
+        trades = materialize(transactions.build_transactions(ledger), group_by=["account_id"])
+        run.save(inventory=inventory.build_inventory(trades))
         run.save(unfunded_disposals=inventory.unfunded_disposals(run["inventory"]))
     return run
 
@@ -88,6 +91,19 @@ def save_annual_statements(ledger: DataFrame, stored_prices: DataFrame, output:
     return spark.read.schema(years.schema).parquet(f"{run.folder}/statements").select(*years.columns)
 
 
+def save_activity_filing(ledger: DataFrame, stored_prices: DataFrame, output: str) -> Outputs:
+    """Save the yearly `filing` on all customers, by tax year, and the `rejected_refids` that it leaves out."""
+    with new_run(ledger.sparkSession, output) as run:
+        paired = materialize(transactions.pair_legs(ledger))
+        filing = activity.annual_activity(paired, pricing.price_book(stored_prices))
+        filing = materialize(filing, group_by=["account_id"])
+        run.save(
+            filing=ByAccount(filing, buckets_for(run.spark, most_rows(filing)), year="tax_year"),
+            rejected_refids=transactions.rejected_refids(ledger, paired),
+        )
+    return run
+
+
 def save_tick_prices(ledger: DataFrame, ticks: DataFrame, asset_pairs: DataFrame, output: str) -> DataFrame:
     """Price every entry from market trades, save the prices as `prices.csv`, and return them as read back.
 
@@ -122,11 +138,12 @@ def save_first_ticks(ticks: DataFrame, output: str) -> Outputs:
 def export_report_csv(report: DataFrame, output: str) -> DataFrame:
     """Export a cost report as CSV, numbered and ordered by refid within each account, and return it as read back.
 
-    The export is published as a new version at `output`. Earlier ones stay on disk, so read only the current folder.
+    The files take the place of the last export in `<output>/current`.
     """
     spark = report.sparkSession
-    with new_run(spark, output) as run:
-        accounts = OrderedGroups.of(materialize(report), ["account_id"], ["refid", "refid_foundings"])
+    export = Export(spark, output)
+    with export.replace() as folder, scratch_scope(spark):
+        accounts = OrderedGroups.saved(report, ["account_id"], ["refid", "refid_foundings"])
         lines = accounts.scan(row_no=Sum("1")).rows.select("account_id", "row_no", *report.drop("account_id").columns)
-        write_csv(lines.orderBy("account_id", "row_no"), f"{run.folder}/cost_report.csv")
-    return read_written_csv(spark, f"{run.folder}/cost_report.csv", lines.schema)
+        write_csv(lines.orderBy("account_id", "row_no"), f"{folder}/cost_report.csv")
+    return read_written_csv(spark, f"{export.folder}/cost_report.csv", lines.schema)

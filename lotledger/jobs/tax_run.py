@@ -2,7 +2,8 @@
 
 A run saves `cost_report`, `realized_gains` and `staking_rewards`, and beside them what needs a person's attention:
 `rejected_refids`, `price_conflicts`, `unfunded_disposals`, `audit_violations` and, if it read text, the `quarantine`.
-All appear at once, and only if the saved report passes its audits.
+All appear at once, and only if the saved report passes its audits. The three results are laid out by year and account,
+so `Outputs.of_account` reads one person's statement from one folder.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,17 +16,20 @@ from lotledger.distributed.threads import run_together
 from lotledger.functions.assets import EXEMPT_ASSETS, STAKED_SUFFIX
 from lotledger.functions.columns import derive, named, stack
 from lotledger.functions.money import total
-from lotledger.jobs.outputs import Outputs, new_run
+from lotledger.jobs.outputs import ByAccount, Outputs, new_run
+from lotledger.jobs.prepared import Prepared
 from lotledger.operators import audits, gains, inventory, lots, pricing, staking, transactions
 from lotledger.operators.matchers import TRANSACTION_DETAILS
 from lotledger.operators.strategies import LotStrategy, allocate
 from lotledger.schemas import LEDGER, PRICE_KEY, STORED_PRICES, require
+from lotledger.sources.buckets import buckets_for
 from lotledger.sources.candles import asset_candles, invalid_candle_lines, parse_candle_lines
 from lotledger.sources.exports import CsvReading, quarantine_of, read_csv, read_input
 from lotledger.sources.files import write_csv
 from lotledger.sources.lines import LEDGER_FILE, PRICES_FILE, as_table, bad_lines
 from lotledger.sources.scratch import materialize
-from lotledger.sources.store import SavedTable, Versions
+from lotledger.sources.sizes import most_rows, sized_like
+from lotledger.sources.store import Export, SavedTable
 from lotledger.sources.uploads import parse_uploads
 
 
@@ -41,39 +45,66 @@ class TaxRules:
 
 DEFAULT_RULES = TaxRules()
 
+_LOSSES = {
+    "bad_files": "count_if(line_no = 1 AND reason IS NOT NULL)",
+    "bad_lines": "count_if(line_no > 1 AND reason IS NOT NULL)",
+}
 
-def _save_costs(run: Outputs, priced: DataFrame, rules: TaxRules) -> None:
-    priced = materialize(priced)
+
+def _save_costs(run: Outputs, priced: DataFrame, rules: TaxRules, buckets: int) -> None:
+    priced = materialize(priced, group_by=["account_id"])
     moves = lots.movements(priced, [*TRANSACTION_DETAILS, "price_buy AS price"])
     allocations = materialize(allocate(moves, rules.strategy)) if rules.strategy else None
-    run.save(cost_report=inventory.cost_report(priced, allocations))
+    run.save(cost_report=ByAccount(inventory.cost_report(priced, allocations), buckets, "year(time)"))
     report = run["cost_report"]
     run.save(
-        realized_gains=gains.gains_from_report(report, rules.exempt, rules.arithmetic),
+        realized_gains=ByAccount(gains.gains_from_report(report, rules.exempt, rules.arithmetic), buckets),
         unfunded_disposals=inventory.unfunded_disposals(report),
         audit_violations=audits.allocation_violations(report, moves),
     )
     audits.fail_on_violations(run["audit_violations"])
 
 
+def _save_results(
+    run: Outputs,
+    ledger: DataFrame,
+    paired: DataFrame,
+    priced: DataFrame,
+    book: DataFrame,
+    rules: TaxRules,
+    set_aside: Callable[[], dict[str, DataFrame]],
+) -> None:
+    buckets = buckets_for(run.spark, most_rows(paired))
+
+    def save_rewards() -> None:
+        rewards = staking.staking_rewards(ledger, book, rules.staked_suffix)
+        run.save(staking_rewards=ByAccount(rewards, buckets, "year(time)"))
+
+    run_together(
+        run.spark,
+        lambda: _save_costs(run, priced, rules, buckets),
+        save_rewards,
+        lambda: run.save(rejected_refids=transactions.rejected_refids(ledger, paired)),
+        lambda: run.save(**set_aside()),
+    )
+
+
 def _save_reports(
     run: Outputs, ledger: DataFrame, stored_prices: DataFrame, rules: TaxRules, quarantine: DataFrame | None
 ) -> None:
-    spark = ledger.sparkSession
-    unread = {} if quarantine is None else {"quarantine": quarantine}
     paired, ranges = run_together(
-        spark,
-        lambda: materialize(transactions.pair_legs(ledger)),
+        run.spark,
+        lambda: materialize(transactions.pair_legs(ledger), group_by=["account_id"]),
         lambda: materialize(pricing.price_ranges(stored_prices)),
     )
+
+    def set_aside() -> dict[str, DataFrame]:
+        unread = {} if quarantine is None else {"quarantine": quarantine}
+        return {"price_conflicts": pricing.conflicting_prices(stored_prices, ranges), **unread}
+
     book = pricing.agreed_prices(ranges)
-    run_together(
-        spark,
-        lambda: _save_costs(run, pricing.with_cost_prices(transactions.accepted(paired), book), rules),
-        lambda: run.save(staking_rewards=staking.staking_rewards(ledger, book, rules.staked_suffix)),
-        lambda: run.save(rejected_refids=transactions.rejected_refids(ledger, paired)),
-        lambda: run.save(price_conflicts=pricing.conflicting_prices(stored_prices, ranges), **unread),
-    )
+    priced = pricing.with_cost_prices(transactions.accepted(paired), book)
+    _save_results(run, ledger, paired, priced, book, rules, set_aside)
 
 
 def run_taxes(
@@ -91,6 +122,18 @@ def run_taxes(
     return run
 
 
+def run_taxes_on_prepared(prepared: Prepared, output: str, rules: TaxRules = DEFAULT_RULES) -> Outputs:
+    """Run the job on a ledger and prices that were `Prepared` earlier. Pairing and pricing shuffle neither of them."""
+    book = prepared.price_book
+    with new_run(book.sparkSession, output) as run:
+        paired = materialize(prepared.pair_legs(), group_by=["account_id"])
+        trades = sized_like(paired, transactions.accepted(paired))
+        priced = pricing.with_bucketed_prices(trades, book, price_buy="asset_buy", fee_price="fee_on")
+        conflicts = {"price_conflicts": prepared.price_conflicts}
+        _save_results(run, prepared.ledger, paired, priced, book, rules, lambda: conflicts)
+    return run
+
+
 def run_taxes_at(
     spark: SparkSession,
     ledger_location: str,
@@ -99,10 +142,16 @@ def run_taxes_at(
     rules: TaxRules = DEFAULT_RULES,
     csv: CsvReading = CsvReading(),
 ) -> DataFrame:
-    """Run the job on two files, folders or patterns, each Parquet or CSV, and return the `summary`."""
+    """Run the job on two files, folders or patterns, each Parquet or CSV, and return the `summary`.
+
+    If either is CSV, it also counts each account's `bad_files` and `bad_lines`; those of no known account under null.
+    """
     ledger = read_input(spark, ledger_location, LEDGER_FILE, csv)
     prices = read_input(spark, prices_location, PRICES_FILE, csv)
-    return summary(run_taxes(ledger.rows, prices.rows, output, rules, quarantine_of(ledger, prices)), ledger.rows)
+    run = run_taxes(ledger.rows, prices.rows, output, rules, quarantine_of(ledger, prices))
+    if "quarantine" not in run:
+        return summary(run, ledger.rows)
+    return summary(run, stack(ledger.rows.select("account_id"), run["quarantine"]), **_LOSSES)
 
 
 def run_taxes_on_csv(
@@ -123,13 +172,8 @@ def run_taxes_on_csv(
         lambda: read_csv(spark, prices_location, PRICES_FILE, csv),
     )
     run = run_taxes(ledger.rows, prices.rows, output, rules, quarantine_of(ledger, prices))
-    return summary(
-        run,
-        stack(ledger.lines, prices.lines).where("account_id IS NOT NULL"),
-        files="count_if(line_no = 1)",
-        bad_files="count_if(line_no = 1 AND reason IS NOT NULL)",
-        bad_lines="count_if(line_no > 1 AND reason IS NOT NULL)",
-    )
+    owned = stack(ledger.lines, prices.lines).where("account_id IS NOT NULL")
+    return summary(run, owned, files="count_if(line_no = 1)", **_LOSSES)
 
 
 def run_taxes_on_uploads(uploads: DataFrame, output: str, rules: TaxRules = DEFAULT_RULES) -> Outputs:
@@ -202,12 +246,13 @@ def run_taxes_on_candles(
 
 
 def export_results_csv(run: Outputs, output: str) -> str:
-    """Publish a run's three results as CSV, ordered by account and by refid or asset, and return their folder."""
-    with Versions(run.spark, output).publish() as folder:
+    """Replace the export at `output` by a run's three results as CSV, in order of account, and return its folder."""
+    export = Export(run.spark, output)
+    with export.replace() as folder:
         for name in ("cost_report", "realized_gains", "staking_rewards"):
             rows = run[name]
             write_csv(rows.orderBy(*rows.columns[:2]), f"{folder}/{name}.csv")
-    return folder
+    return export.folder
 
 
 def summary(run: Outputs, accounts: DataFrame, **aggregates: str) -> DataFrame:

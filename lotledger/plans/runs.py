@@ -2,7 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotledger.jobs.tax_run import run_taxes_at, run_taxes_on_candles, run_taxes_on_ticks, run_taxes_on_uploads
+from lotledger.jobs.prepared import Prepared
+from lotledger.jobs.tax_run import (
+    run_taxes_at,
+    run_taxes_on_candles,
+    run_taxes_on_prepared,
+    run_taxes_on_ticks,
+    run_taxes_on_uploads,
+    summary,
+)
 from lotledger.plans.inputs import Inputs
 
 
@@ -13,6 +21,13 @@ def tax_run(spark: SparkSession, folder: str, output: str | None = None) -> Data
     return run_taxes_at(spark, ledger, prices, inputs.output)
 
 
+def tax_run_prepared(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Save the ledger and its prices in buckets for repeated runs, run the job on them, and say what was saved."""
+    inputs = Inputs(spark, folder, output)
+    prepared = Prepared.save(inputs.ledger, inputs.stored_prices, f"{inputs.output}/prepared")
+    return summary(run_taxes_on_prepared(prepared, inputs.output), prepared.ledger)
+
+
 def tax_run_from_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Run the job on uploaded ledger and price files, and return the saved gains."""
     inputs = Inputs(spark, folder, output)

@@ -1,9 +1,4 @@
-WITH outflows AS (
-    SELECT account_id, asset, refid, time, 'disposal' AS side, -amount AS quantity
-    FROM ${legs}
-    WHERE refid IS NOT NULL
-    QUALIFY count(*) OVER (PARTITION BY account_id, refid) = 1 AND is_sell AND time IS NOT NULL AND asset IS NOT NULL
-),
+WITH outflows AS ${outflows},
 moves AS (SELECT * FROM ${movements} UNION ALL SELECT * FROM outflows)
 SELECT a.*, CASE WHEN o.side IS NULL THEN 'sale' ELSE 'outflow' END AS kind
 FROM ${oldest_first_of_moves} a LEFT JOIN outflows o USING (account_id, refid)

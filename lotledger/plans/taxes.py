@@ -149,3 +149,9 @@ def gains_restatements(spark: SparkSession, folder: str) -> DataFrame:
         return gains.disposal_gains(gains.taxable_matches(priced))
 
     return statements.restatements(*run_together(spark, lambda: touched.sales, revised_sales))
+
+
+def annual_activity_filing(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The units and value of each coin that each customer bought, sold, swapped, received and sent in each year."""
+    inputs = Inputs(spark, folder, output)
+    return reports.save_activity_filing(inputs.ledger, inputs.stored_prices, inputs.output)["filing"]

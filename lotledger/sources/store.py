@@ -80,6 +80,44 @@ class Versions:
         return live[0].path
 
 
+@dataclass(frozen=True)
+class Export:
+    """Files for other tools, always in the one `folder`, so that a recursive read of the location finds one export.
+
+    Each earlier export is kept whole under `_earlier`. Spark, Hive and Arrow skip names that start with an underscore.
+    """
+
+    spark: SparkSession
+    location: str
+
+    @property
+    def folder(self) -> str:
+        """Where the current export lies."""
+        return f"{self.location}/current"
+
+    @contextmanager
+    def replace(self) -> Iterator[str]:
+        """Yield a folder to write into, which takes the place of the current one if the block ends without an error.
+
+        The change is two renames. A stop between them leaves no current export until the next one, and never a mix.
+        """
+        is_taken = filesystem.exists(self.spark, self.folder)
+        if is_taken and not filesystem.exists(self.spark, f"{self.folder}/{_MARKER}"):
+            raise InputError(f"{self.folder} is not an earlier export: choose another location")
+        staged = f"{self.location}/_unfinished-{uuid.uuid4().hex[:8]}"
+        yield staged
+        filesystem.touch(self.spark, f"{staged}/{_MARKER}")
+        if is_taken:
+            numbers = (int(folder.rpartition("/")[2]) for folder in self.earlier())
+            filesystem.move(self.spark, self.folder, f"{self.location}/_earlier/{max(numbers, default=0) + 1:010d}")
+        filesystem.move(self.spark, staged, self.folder)
+
+    def earlier(self) -> list[str]:
+        """The folders of the exports that were replaced, oldest first."""
+        names = filesystem.children(self.spark, f"{self.location}/_earlier")
+        return [f"{self.location}/_earlier/{name}" for name in names if name.isdigit()]
+
+
 class Layout(NamedTuple):
     """Rows go to folders by an integer SQL expression, and are sorted by a `column`. Both may use only keys."""
 

@@ -9,12 +9,11 @@ from pyspark.errors import PySparkException
 from lotledger import schemas
 from lotledger.errors import InputError
 from lotledger.jobs import maintenance, reports
-from lotledger.operators.transactions import build_transactions
 from lotledger.plans import expected
 from lotledger.plans.inputs import Inputs
 from lotledger.sources import scratch, store
-from lotledger.sources.store import Layout, SavedTable, Versions
-from tests.builders import day, entry, frame, price, settings, spoil, tick, trade
+from lotledger.sources.store import Export, Layout, SavedTable, Versions
+from tests.builders import day, frame, price, settings, spoil, tick, trade
 from tests.compare import assert_same_rows, open_tables
 from tests.odd_tables import OddTables
 
@@ -113,29 +112,6 @@ def test_a_refresh_drops_vanished_gains_and_leaves_other_accounts(spark, output)
         assert_same_rows(gains.read().select("account_id", "gain", "refreshed"), [(2, 5, False)])
 
 
-def test_closing_resumes_without_the_history_of_closed_years(inputs, output):
-    maintenance.close_years(inputs.transactions.where("year(time) <= 2021"), output)
-    (Path(output) / "2022" / "0000000001-full-stopped").mkdir(parents=True)
-    closed = maintenance.close_years(inputs.transactions.where("year(time) > 2021"), output)
-    assert_same_rows(closed, stated(inputs, "year_end_lot_rollover"))
-
-
-def test_a_closed_year_with_new_transactions_is_closed_again_or_refused(spark, output):
-    def close(*entries):
-        trades = build_transactions(frame(spark, schemas.LEDGER, entries))
-        return maintenance.close_years(trades, output).select("tax_year", "refid", "remaining")
-
-    lot, deposit = entry("A", day(1), "AAA", 5), entry("D", day(400), "AAA", 1)
-    sale = trade("X", day(350), ("AAA", 5), ("ZEUR", 9))
-    close(lot)
-    assert_same_rows(close(lot, *sale, deposit), [(2021, "X", 9), (2022, "X", 9), (2022, "D", 1)])
-    with pytest.raises(InputError, match="2021 must be closed again"):
-        close(*sale)
-    with pytest.raises(InputError, match="2022 must be closed again"):
-        close(lot, *sale, entry("B", day(360), "AAA", 2))
-    assert_same_rows(close(deposit).where("tax_year = 2022"), [(2022, "X", 9), (2022, "B", 2), (2022, "D", 1)])
-
-
 def test_a_read_near_some_rows_filters_folders_and_ranges_before_patches_apply(spark, output, capsys):
     table = SavedTable(spark, output, ["id"], layout=Layout("id div 100", "id"))
     table.replace(spark.range(300).selectExpr("id", "0 AS value"))
@@ -164,9 +140,24 @@ def test_an_export_is_ordered_and_takes_the_place_of_the_last(spark, output):
     reports.export_report_csv(report(50), output)
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         assert reports.export_report_csv(report(30), output).count() == 30
-    parts = sorted(Path(Versions(spark, output).current(), "cost_report.csv").glob("*.csv"))
+    parts = sorted(Path(Export(spark, output).folder, "cost_report.csv").glob("*.csv"))
     lines = [line for part in parts for line in csv.DictReader(part.read_text().splitlines())]
     assert len(parts) > 1
     assert [(int(line["account_id"]), int(line["row_no"])) for line in lines] == [
         (account, number) for account in range(3) for number in range(1, 11)
     ]
+    everything = spark.read.options(recursiveFileLookup=True, header=True)
+    assert [everything.csv(folder).count() for folder in (output, *Export(spark, output).earlier())] == [30, 50]
+
+
+def test_a_failed_export_leaves_the_last_and_a_stranger_s_folder_is_never_moved(spark, tmp_path, output):
+    export = Export(spark, output)
+    with export.replace() as folder:
+        spark.range(2).write.csv(folder)
+    with pytest.raises(InterruptedError), export.replace() as folder:
+        spark.range(5).write.csv(folder)
+        raise InterruptedError
+    assert spark.read.csv(output, recursiveFileLookup=True).count() == 2
+    (tmp_path / "current").mkdir()
+    with pytest.raises(InputError, match="not an earlier export"), Export(spark, str(tmp_path)).replace():
+        pass

@@ -127,7 +127,7 @@ def test_command_line_runs_on_csv_files(spark, ledger, market, folder, output, c
     prices_csv = f"{Versions(spark, str(folder / 'priced')).current()}/prices.csv"
     inputs = ["--ledger", str(folder / "ledger.csv"), "--prices", prices_csv]
     assert cli.main(["tax-run", *inputs, "--output", output, "--arithmetic", "corrected", "--csv"]) == 0
-    saved = Versions(spark, f"{output}/csv").current()
+    saved = f"{output}/csv/current"
     assert saved in capsys.readouterr().out
     assert_same_rows(spark.read.csv(f"{saved}/realized_gains.csv", header=True).select("gain"), [("638.5",)])
 
