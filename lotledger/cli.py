@@ -10,16 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 from lotledger import schemas
 from lotledger.errors import AuditError, InputError
 from lotledger.functions.assets import EXEMPT_ASSETS
-from lotledger.jobs import tax_run
+from lotledger.jobs import intake, tax_run
+from lotledger.jobs.closing import ClosedYears
+from lotledger.jobs.outputs import Outputs
+from lotledger.jobs.prepared import Prepared
 from lotledger.operators.matchers import LongHeldDearestFirst
 from lotledger.operators.strategies import HIGHEST_COST_FIRST, NEWEST_FIRST
+from lotledger.operators.transactions import build_transactions
 from lotledger.plans.catalog import QUERIES
 from lotledger.session import build_session
 from lotledger.sources import lines
 from lotledger.sources.exports import CsvReading, Input, quarantine_of, read_input
 from lotledger.sources.files import read_candle_files
 from lotledger.sources.store import SavedTable
-from lotledger.sources.tables import read_table
+from lotledger.sources.tables import find_input, read_table
 
 STRATEGIES = {
     "oldest": None,
@@ -36,28 +40,57 @@ def _assignment(argument: str) -> tuple[str, str]:
     return name, value
 
 
+def _add_reading(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--ledger", help="ledger entries; an input is a file, folder or pattern of Parquet or CSV")
+    parser.add_argument("--account", help="the account of CSV files: a number, or a SQL expression over their path")
+    parser.add_argument("--read", nargs="+", type=_assignment, default=[], metavar="OPTION=VALUE", help="CSV options")
+    parser.add_argument("--output", required=True)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lotledger", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name every query")
 
     taxes = commands.add_parser("tax-run", help="save an audited cost report, realized gains and staking rewards")
-    taxes.add_argument("--ledger", help="ledger entries; an input is a file, folder or pattern of Parquet or CSV")
+    _add_reading(taxes)
     sources = taxes.add_mutually_exclusive_group(required=True)
     sources.add_argument("--prices", help="stored prices for the ledger")
     sources.add_argument("--ticks", help="market trades to price the ledger from, with --asset-pairs")
     sources.add_argument("--candles", nargs="+", type=_assignment, metavar="ASSET=FILE", help="candle files")
     sources.add_argument("--uploads", help="a table of uploaded ledger and price files, instead of --ledger")
+    sources.add_argument("--prepared", help="the output of the command prepare, instead of --ledger")
     taxes.add_argument("--asset-pairs", help="the market of each asset")
-    taxes.add_argument("--account", help="the account of CSV files: a number, or a SQL expression over their path")
-    taxes.add_argument("--read", nargs="+", type=_assignment, default=[], metavar="OPTION=VALUE", help="CSV options")
-    taxes.add_argument("--output", required=True)
     taxes.add_argument("--exempt", nargs="*", default=EXEMPT_ASSETS, help="assets whose sale is not taxed")
     taxes.add_argument("--arithmetic", choices=["default", "corrected"], default="default")
     taxes.add_argument("--strategy", choices=STRATEGIES, default="oldest", help="which lots a sale takes first")
     taxes.add_argument("--csv", action="store_true", help="save the three results as CSV as well")
     taxes.set_defaults(action=_tax_run)
 
+    files = commands.add_parser("intake", help="turn files of many character sets and formats into a folder of tables")
+    files.add_argument("--files", required=True, help="the folder of the files")
+    files.add_argument("--declarations", required=True, help=f"a CSV file of {', '.join(schemas.DECLARATIONS)}")
+    files.add_argument("--output", required=True)
+    files.set_defaults(action=_intake)
+
+    prepare = commands.add_parser("prepare", help="save a ledger and its prices in buckets, for repeated tax runs")
+    _add_reading(prepare)
+    prepare.add_argument("--prices", help="stored prices for the ledger")
+    prepare.set_defaults(action=_prepare)
+
+    close = commands.add_parser("close", help="save the lots that are open at the end of each year")
+    _add_reading(close)
+    close.add_argument("--restate", action="store_true", help="the ledger is the whole new history of its accounts")
+    close.set_defaults(action=_close)
+
+    statement = commands.add_parser("statement", help="show one account's part of a saved tax run")
+    statement.add_argument("table", choices=["cost_report", "realized_gains", "staking_rewards"])
+    statement.add_argument("--run", required=True, help="the output of a tax run")
+    statement.add_argument("--account", type=int, required=True)
+    statement.add_argument("--year", type=int)
+    statement.add_argument("--rows", type=int, default=100, help="how many rows to show")
+    statement.set_defaults(action=_statement)
+
     query = commands.add_parser("run", help="run one query on a folder of tables and show its first rows")
     query.add_argument("name", choices=QUERIES, metavar="NAME")
     query.add_argument("--tables", required=True)
@@ -67,20 +100,67 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _tax_run(spark: SparkSession, options: argparse.Namespace) -> None:
-    csv = CsvReading(options.account, dict(options.read))
-    given: list[Input] = []
+class _Reader:
+    """Reads the inputs that the command line names, and remembers what could not be read of them."""
+
+    def __init__(self, spark: SparkSession, options: argparse.Namespace):
+        self._spark, self._options = spark, options
+        self._csv = CsvReading(options.account, dict(options.read))
+        self._given: list[Input] = []
 
-    def read(kind: lines.FileKind) -> DataFrame:
-        location = getattr(options, kind.name)
+    def __call__(self, kind: lines.FileKind) -> DataFrame:
+        location = getattr(self._options, kind.name)
         if location is None:
             raise InputError(f"missing input: --{kind.name.replace('_', '-')}")
-        given.append(read_input(spark, location, kind, csv))
-        return given[-1].rows
+        self._given.append(read_input(self._spark, location, kind, self._csv))
+        return self._given[-1].rows
+
+    def whole(self, kind: lines.FileKind) -> DataFrame:
+        """An input for a command that has no quarantine, and so must not lose a line."""
+        rows = self(kind)
+        if self.quarantine is not None and (bad := self.quarantine.first()):
+            raise InputError(f"cannot read line {bad.line_no} of {bad.path}: {bad.reason}")
+        return rows
+
+    @property
+    def quarantine(self) -> DataFrame | None:
+        return quarantine_of(*self._given)
+
+
+def _intake(spark: SparkSession, options: argparse.Namespace) -> None:
+    declared = find_input(lambda: spark.read.csv(options.declarations, header=True, escape='"'))
+    run = intake.take_in_files(options.files, schemas.require(declared, [], options.declarations), options.output)
+    print(f"saved in {run.folder}")
+    run["files"].groupBy("status").sum("good_lines", "undecodable_lines", "bad_lines").show()
 
+
+def _prepare(spark: SparkSession, options: argparse.Namespace) -> None:
+    read = _Reader(spark, options)
+    Prepared.save(read.whole(lines.LEDGER_FILE), read.whole(lines.PRICES_FILE), options.output)
+    print(f"prepared in {options.output}")
+
+
+def _close(spark: SparkSession, options: argparse.Namespace) -> None:
+    ledger, closed = _Reader(spark, options).whole(lines.LEDGER_FILE), ClosedYears(spark, options.output)
+    if options.restate:
+        closed.restate(build_transactions(ledger), accounts=ledger)
+    else:
+        closed.close(build_transactions(ledger))
+    print(f"closed years: {', '.join(map(str, closed.years()))}")
+
+
+def _statement(spark: SparkSession, options: argparse.Namespace) -> None:
+    rows = Outputs.current(spark, options.run).of_account(options.table, options.account, options.year)
+    rows.orderBy(*rows.columns[:2]).show(options.rows, truncate=False)
+
+
+def _tax_run(spark: SparkSession, options: argparse.Namespace) -> None:
+    read = _Reader(spark, options)
     rules = tax_run.TaxRules(options.exempt, options.arithmetic, STRATEGIES[options.strategy])
     if options.uploads:
         run = tax_run.run_taxes_on_uploads(read_table(spark, options.uploads, schemas.UPLOADS), options.output, rules)
+    elif options.prepared:
+        run = tax_run.run_taxes_on_prepared(Prepared.at(spark, options.prepared), options.output, rules)
     else:
         ledger = read(lines.LEDGER_FILE)
         if options.prices:
@@ -89,7 +169,7 @@ def _tax_run(spark: SparkSession, options: argparse.Namespace) -> None:
             job, prices = tax_run.run_taxes_on_candles, read_candle_files(spark, dict(options.candles))
         else:
             job, prices = tax_run.run_taxes_on_ticks, [read(lines.TICKS_FILE), read(lines.ASSET_PAIRS_FILE)]
-        run = job(ledger, *prices, options.output, rules, quarantine_of(*given))
+        run = job(ledger, *prices, options.output, rules, read.quarantine)
     print(f"saved in {run.folder}")
     if "quarantine" in run and (unusable := run["quarantine"].count()):
         print(f"{unusable} unusable files or lines are listed in {run.folder}/quarantine")
