@@ -35,6 +35,29 @@ SSN_WORDS = ("ssn", "social security", "taxpayer")
 BIRTH_WORDS = ("born", "birth", "birthday", "dob", "geboren", "geburtsdatum", "naissance", "nacimiento")
 COUNTER_WORDS = ("version", "build", "order", "invoice", "serial", "isbn", "sku", "tracking", "example", "sample")
 
+# The countries of the public IBAN registry, by the length of their account numbers.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+IBAN_LENGTHS = {country: length for length, countries in IBAN_COUNTRIES.items() for country in countries.split()}
+
 
 def _digits(text: str) -> list[int]:
     return [int(character) for character in text if "0" <= character <= "9"]
@@ -52,6 +75,14 @@ def passes_mod_97(iban: str) -> bool:
     return 15 <= len(compact) <= 34 and int(number) % 97 == 1
 
 
+def _is_iban(text: str) -> bool:
+    """One random identifier in 97 passes the check, so an unlisted country needs capitals and no listed one inside."""
+    if length := IBAN_LENGTHS.get(text[:2].upper()):
+        return len(text.replace(" ", "")) == length and passes_mod_97(text)
+    inner_countries = IBAN_LENGTHS.keys() & regex.findall(" ([A-Z]{2})[0-9]{2}", text)
+    return text.isupper() and not inner_countries and passes_mod_97(text)
+
+
 def _has_digits(fewest: int, most: int, text: str) -> bool:
     return fewest <= len(_digits(text)) <= most
 
@@ -96,6 +127,7 @@ class Recognizer:
 
     `pattern` is searched from left to right without overlaps, but only in texts that match the cheap `hint`. A match
     that fails `is_valid` is dropped. The others start at `score`, and are `always` reported or else if it is enough.
+    Where the pattern `may_run_on` into what follows, a match is first tried again without one word after the other.
     """
 
     kind: str
@@ -105,6 +137,13 @@ class Recognizer:
     context: Sequence[str]
     is_valid: Callable[[str], bool] = bool
     always: bool = False
+    may_run_on: bool = False
+
+    def confirmed(self, match: str) -> str:
+        """The valid part of a match; empty if there is none."""
+        while match and not self.is_valid(match):
+            match = match.rpartition(" ")[0] if self.may_run_on else ""
+        return match
 
 
 # (*SKIP) gives up a whole run of characters after one attempt. It finds the same matches, in linear time.
@@ -146,9 +185,10 @@ RECOGNIZERS = (
     ),
     Recognizer(
         "iban",
-        r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){1,7} [A-Z0-9]{0,3}[0-9])\b",
-        hint="[A-Z]{2}[0-9]{2}",
-        is_valid=passes_mod_97,
+        r"\b[A-Za-z]{2}[0-9]{2}(?: ?[A-Za-z0-9]){11,30}\b",
+        hint="[A-Za-z]{2}[0-9]{2}",
+        is_valid=_is_iban,
+        may_run_on=True,
         score=0.85,
         context=IBAN_WORDS,
     ),
@@ -238,9 +278,9 @@ class _Finder:
 
     def proposals(self, number: int, text: str) -> Iterator[_Span]:
         recognizer = self.recognizers[number]
-        for match in self.patterns[number].finditer(text):
-            if recognizer.is_valid(match[0]):
-                start, end = match.span()
+        for match in self.patterns[number].finditer(text, overlapped=recognizer.may_run_on):
+            if valid := recognizer.confirmed(match[0]):
+                start, end = match.start(), match.start() + len(valid)
                 around = f"{text[max(start - CONTEXT_BEFORE, 0) : start]} {text[end : end + CONTEXT_AFTER]}"
                 votes = self.speaks_for[number](around) - self.speaks_against(around)
                 score = round(min(max(recognizer.score + CONTEXT_EFFECT * votes, 0.0), 1.0), 6)
@@ -248,10 +288,13 @@ class _Finder:
                     yield _Span(recognizer.kind, start, end, score, recognizer.always)
 
     def settle(self, proposals: list[_Span], length: int) -> list[_Span]:
-        """Keep the spans that are always reported, then the others by falling score where they overlap none."""
+        """Keep the spans that are always reported, then the others by falling score where they overlap none.
+
+        The digits of an IBAN can pass for a card number, so only its start has to be free.
+        """
         taken, spans = bytearray(length), []
         for span in sorted(proposals, key=lambda span: (not span.always, -span.score)):
-            if span.always or taken.find(1, span.start, span.end) < 0:
+            if span.always or taken.find(1, span.start, span.start + 1 if span.kind == "iban" else span.end) < 0:
                 taken[span.start : span.end] = b"\1" * (span.end - span.start)
                 spans.append(span)
         return sorted(spans, key=lambda span: (span.start, self.kinds.index(span.kind)))

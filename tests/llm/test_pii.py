@@ -3,11 +3,12 @@
 import hashlib
 import random
 import re
+import string
 
 import pyarrow.parquet as pq
 
 from lotledger.llm import queries
-from lotledger.llm.pii import find_personal_data
+from lotledger.llm.pii import IBAN_LENGTHS, find_personal_data
 from tests.llm.corpus import frame, odd_table, plan_of, prose, records, saved, table
 
 PLAIN_PATTERNS = {
@@ -86,6 +87,24 @@ def test_numbers_that_stand_side_by_side_are_each_found(spark):
     ]
 
 
+def test_valid_ibans_are_found_however_they_are_written_and_whatever_follows(spark):
+    draw, cases = random.Random(0), {}
+    for country, length in {**IBAN_LENGTHS, "ZZ": 26}.items():
+        account = "".join(draw.choices(string.digits + string.ascii_uppercase, k=length - 4))
+        remainder = int("".join(str(int(character, 36)) for character in f"{account}{country}00")) % 97
+        compact = f"{country}{98 - remainder:02}{account}"
+        spellings = [compact, " ".join(re.findall(".{1,4}", compact))]
+        spellings += [spelling.lower() for spelling in spellings if country != "ZZ"]
+        for around in ("{0}", "({0}).", "{0} 100 EUR", "{0} with fees", "AB12 {0} {0}"):
+            cases |= {around.format(spelling): around.format("[IBAN]") for spelling in spellings}
+        mistyped = f"{country}{(99 - remainder) % 97:02}{account}"
+        cases[mistyped] = mistyped
+    # The digits of this account pass for a card number, which must not leave the rest of it readable.
+    cases["GB12 WEST 4111 1111 1111 14"] = "[IBAN]"
+    cases["IBAN ES91 2100 0418 4502 0005 1332 100 EUR"] = "IBAN [IBAN] 100 EUR"
+    assert [row["redacted_text"] for row in records(find_personal_data(frame(spark, [*cases])))] == [*cases.values()]
+
+
 def test_context_moves_the_score_of_a_span_that_is_always_reported(spark):
     texts = ["192.0.2.1", "client 192.0.2.1", "version 192.0.2.1", f"client {prose(0)} 192.0.2.1"]
     rows = records(find_personal_data(frame(spark, texts)))
