@@ -41,14 +41,12 @@ class CoTraining:
     """The models are fitted on at most `max_labelled` labelled rows and `rounds` times `round_examples` others.
 
     A view is sure of a class that it gives a calibrated chance of at least `confidence`. `label` is the column of the
-    labels that holds 1 for good and 0 for bad, and `categories` are SQL expressions for the metadata view. The content
-    view singles out at most `lexicon_words` words.
+    labels that holds 1 for good and 0 for bad, and `categories` are SQL expressions for the metadata view.
     """
 
     label: str = "quality"
     categories: Sequence[str] = ("source", "lang")
     max_labelled: int = 10_000
-    lexicon_words: int = 20_000
     rounds: int = 3
     round_examples: int = 1000
     confidence: float = 0.95
@@ -185,11 +183,11 @@ def _offers(scored: DataFrame, confidence: float) -> DataFrame:
     return sure.select("key", "student", "label")
 
 
-def _first_examples(rows: pa.Table, lexicon_words: int) -> tuple[Lexicon, list[_Examples], list[_Examples]]:
+def _first_examples(rows: pa.Table) -> tuple[Lexicon, list[_Examples], list[_Examples]]:
     """A lexicon and each view's examples for training, and those set aside for calibration, which inform neither."""
     aside = np.arange(1, len(rows) + 1) % _CALIBRATION_EVERY == 0
     taught = rows.filter(~aside)
-    lexicon = Lexicon(taught["features"].combine_chunks(), taught["label"].to_numpy(), lexicon_words)
+    lexicon = Lexicon(taught["features"].combine_chunks(), taught["label"].to_numpy())
     return lexicon, _by_view(taught, lexicon), _by_view(rows.filter(aside), lexicon)
 
 
@@ -202,7 +200,7 @@ def co_train(described: DataFrame, labels: DataFrame, settings: CoTraining = CoT
     marked = lookup(described, hashed_side(agreed), ["doc_id"])
     labelled = marked.where("label IS NOT NULL").select("key", "label")
     rows = _fetch(described, labelled, settings.max_labelled, settings.seed)
-    lexicon, training, held_out = _first_examples(rows, settings.lexicon_words)
+    lexicon, training, held_out = _first_examples(rows)
     model = QualityModel(lexicon, training, held_out)
     exchanged: set[tuple[int, int]] = set()
     for number in range(1, settings.rounds + 1):

@@ -88,19 +88,19 @@ def _log_likelihood(one: np.ndarray, other: np.ndarray) -> np.ndarray:
 
 
 class Lexicon:
-    """Up to `most` words whose presence best tells the classes 0 and 1 apart in labelled texts (Dunning, 1993).
+    """All words whose presence significantly tells the classes 0 and 1 apart in labelled texts (Dunning, 1993).
 
     A single insult or spam word vanishes among the frequencies of a long text, so such words are counted separately.
     """
 
-    def __init__(self, described: pa.StructArray, labels: np.ndarray, most: int):
+    def __init__(self, described: pa.StructArray, labels: np.ndarray):
         words, offsets = _word_sets(described)
         seen, numbers = np.unique(words, return_inverse=True)
         cells = np.repeat(labels, np.diff(offsets)) * len(seen) + numbers
         present = np.bincount(cells, minlength=2 * len(seen)).reshape(2, -1)
         totals = np.bincount(labels, minlength=2)[:, None]
         statistic = 2 * (_log_likelihood(*present) + _log_likelihood(*(totals - present)) - _log_likelihood(*totals))
-        best = np.argsort(-statistic, kind="stable")[: min(most, np.count_nonzero(statistic > _SIGNIFICANT))]
+        best = np.flatnonzero(statistic > _SIGNIFICANT)
         self.words, self.classes = seen[best], (present[:, best] / np.maximum(totals, 1)).argmax(axis=0)
 
     def counts(self, described: pa.StructArray) -> np.ndarray:

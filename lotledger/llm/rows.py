@@ -68,8 +68,11 @@ def uniform(*keys: str) -> str:
 
 
 def bounded_sample(rows: DataFrame, key: str, most: int, seed: int) -> DataFrame:
-    """A uniform sample of at most `most` rows that does not depend on their order or partitioning."""
+    """A uniform sample of at most `most` rows that does not depend on their order or partitioning.
+
+    Rows that share a key are drawn together. If only some of them fit, their other columns decide.
+    """
     draw = F.expr(uniform(str(seed), key))
     # Thinning first keeps what meets in the final sort near the size of the sample.
     share = (most + 6 * math.sqrt(most) + 6) / max(rows.count(), 1)
-    return rows.where(draw < share).orderBy(draw, key).limit(most)
+    return rows.where(draw < share).orderBy(draw, key, *rows.drop(key).columns).limit(most)

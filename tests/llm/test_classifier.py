@@ -1,13 +1,18 @@
 """The quality classifier on labels that it has not seen."""
 
+import math
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from xxhash import xxh32_intdigest
 
-from lotledger.llm import queries
+from lotledger.llm import classifier, queries
 from lotledger.llm.classifier import VIEWS, CoTraining, co_train, describe, score_quality
+from lotledger.llm.features import Lexicon
+from lotledger.llm.rows import bounded_sample
 from lotledger.sources.scratch import materialize
 from tests.llm.corpus import frame, prose, records
 
@@ -56,6 +61,38 @@ def test_one_telling_word_in_a_long_text_is_enough(spark):
     assert [(row["rude"], row["kept"]) for row in rows[200:]] == [(True, True), (False, True)]
 
 
+def test_the_lexicon_holds_every_word_that_a_plain_g_test_finds(spark):
+    many = " ".join(f"w{number}" for number in range(21_000))
+    labels = np.arange(60) % 3 == 0
+    texts = [f"{prose(seed % 6, 30)} {prose(seed, 80)} {many if label else ''}" for seed, label in enumerate(labels)]
+    counts, expected = Counter((word, label) for text, label in zip(texts, labels) for word in set(text.split())), {}
+    for word in {word for word, _ in counts}:
+        present = [counts[word, False], counts[word, True]]
+        rows = (present, [40 - present[0], 20 - present[1]])
+        terms = (n * math.log(60 * n / sum(row) / total) for row in rows for n, total in zip(row, (40, 20)) if n)
+        if 2 * sum(terms) > 10.83:
+            expected[xxh32_intdigest(word.encode())] = int(present[1] / 20 > present[0] / 40)
+    described = describe(frame(spark, texts)).toArrow().sort_by("doc_id")["features"].combine_chunks()
+    lexicon = Lexicon(described, labels.astype(int))
+    assert len(expected) > 21_000 and dict(zip(lexicon.words.tolist(), lexicon.classes.tolist())) == expected
+
+
+def test_newton_steps_find_the_weights_of_plain_gradient_descent():
+    random = np.random.default_rng(0)
+    inputs = random.normal(size=(300, 4))
+    targets = (inputs @ [2, -1, 0, 0.5] + random.logistic(size=300) > 1).astype(float)
+    design, weights, pull = np.column_stack([np.ones(300), inputs]), np.zeros(5), np.array([0.1, 20, 20, 20, 20])
+    for _ in range(2000):
+        weights -= (design.T @ (1 / (1 + np.exp(-design @ weights)) - targets) + pull * weights) / 300
+    assert classifier._regress(inputs, targets, penalty=20) == pytest.approx(weights, abs=0.005)
+
+
+def test_of_two_offers_for_one_document_a_sample_always_takes_the_same(spark):
+    for students in ([0, 1], [1, 0]):
+        offers = spark.createDataFrame(pa.table({"key": [7, 7], "student": students}))
+        assert bounded_sample(offers, "key", 1, seed=0).first().student == 0
+
+
 def test_odd_rows_and_labels(spark, odd_docs):
     labels = labels_of(spark, [0, 1, 1, 3, 3, 4, None, 99, 7], [0, 0, 1, 1, 1, 1, 0, 0, None])
     rows = records(score_quality(odd_docs, labels, CoTraining(rounds=1)))
