@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lotledger.distributed.joins import having, lookup
 from lotledger.functions.columns import derive, named
-from lotledger.llm.rows import fits_broadcast, wrap
+from lotledger.llm.rows import fits_broadcast, hashed_side, wrap
 from lotledger.sources.scratch import materialize
 
 # Turns the SQL for a line into the SQL for the form in which lines are compared. An empty form is never frequent.
@@ -34,7 +34,20 @@ def _frequent(pages: DataFrame, is_frequent: str) -> DataFrame:
     totals = distinct.groupBy("host").agg(*named(host_pages="count(*)"))
     occurrences = distinct.selectExpr("host", "explode(lines) AS line").where("line != xxhash64('')")
     shared = occurrences.groupBy("host", "line").agg(*named(n_pages="count(*)")).where("n_pages > 1")
-    return lookup(shared, totals, ["host"]).where(is_frequent).select("host", "line")
+    return lookup(shared, totals, ["host"]).where(is_frequent).select("host", "line", "host_pages")
+
+
+def _beyond_near_copies(frequent: DataFrame, pages: DataFrame, is_frequent: str, percent: int) -> DataFrame:
+    """The lines that are still frequent if the pages that consist of frequent lines to so many percent count as one."""
+    whole = "aggregate(sizes, 0L, (total, size) -> total + size) AS whole"
+    sized = pages.selectExpr("key.host", "key.page", whole, "lines", "sizes")
+    lines = sized.selectExpr("host", "page", "whole", "inline(arrays_zip(lines, sizes, sequence(1, size(lines))))")
+    hits = lines.toDF("host", "page", "whole", "line", "size", "place").join(hashed_side(frequent), ["host", "line"])
+    holders = hits.distinct().groupBy("host", "host_pages", "page", "whole")
+    judged = holders.agg(*named(lines="collect_set(line)", is_copy=f"100 * sum(size) >= {percent} * whole"))
+    votes = derive(judged, line="explode(lines)").groupBy(*frequent.columns)
+    counted = votes.agg(*named(n_pages="count_if(NOT is_copy) + max(int(is_copy))"))
+    return counted.where(f"n_pages > 1 AND ({is_frequent})").select(*frequent.columns)
 
 
 def _mark_by_host(wrapped: DataFrame, frequent: DataFrame, normalize: Normalize) -> DataFrame:
@@ -52,17 +65,26 @@ def _mark_by_row(wrapped: DataFrame, frequent: DataFrame, pages: DataFrame) -> D
     return derive(wrapped, key=_ROW_KEY).join(places.hint("shuffle_hash"), "key", "left").select("row", "places")
 
 
-def cut_frequent_lines(docs: DataFrame, host: str, normalize: Normalize, is_frequent: str) -> DataFrame:
+def cut_frequent_lines(
+    docs: DataFrame, host: str, normalize: Normalize, is_frequent: str, near_copy_percent: int | None
+) -> DataFrame:
     """The wrapped documents, each with its `kept_text` and the array of its `cut_lines`.
 
     `host` is a SQL expression, and null is a host like any other. `is_frequent` is a SQL condition on `n_pages`, the
     pages of the host that hold a line, and `host_pages`, all its pages that have a text. Pages of a host with the same
     text count as one, since copies of an article do not make its lines boilerplate. A line of one page is never cut.
+
+    With `near_copy_percent`, so do the pages that have at least that share of their bytes in frequent lines. Versions
+    of an article thus keep its lines, and lose only those that pages with content of their own have too.
     """
     wrapped = wrap(docs, ["doc_id", "text"], host=f"xxhash64({host})")
     hashes = named(key=_ROW_KEY, lines=f"transform({_LINES}, line -> {_line_hash(normalize)})")
+    if near_copy_percent:
+        hashes += named(sizes=f"transform({_LINES}, line -> octet_length(line))")
     pages = materialize(wrapped.where("row.text IS NOT NULL").select(*hashes))
     frequent = materialize(_frequent(pages, is_frequent))
+    if near_copy_percent:
+        frequent = materialize(_beyond_near_copies(frequent, pages, is_frequent, near_copy_percent))
     total, longest = frequent.groupBy("host").count().selectExpr("sum(count)", "max(count)").first()
     if fits_broadcast(frequent, total or 0) and (longest or 0) <= _LONGEST_LIST:
         marked = _mark_by_host(wrapped, frequent, normalize)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from lotledger.llm.host_lines import cut_frequent_lines
 from lotledger.llm.rows import unwrap, with_text
+from lotledger.llm.texts import SPACE
 
 _WHITE_SPACE = r"' \t\r\u000B\u000C'"
 
@@ -18,17 +19,23 @@ _WHITE_SPACE = r"' \t\r\u000B\u000C'"
 class Boilerplate:
     """A line is boilerplate if more than `ratio` of its host's pages hold it, and at least `min_pages` do.
 
-    `host` is a SQL expression, such as `parse_url(url, 'HOST')`.
+    `host` is a SQL expression, such as `parse_url(url, 'HOST')`. With `near_copy_percent`, pages that consist of such
+    lines to so many percent count as one, so that the versions of an article reach deduplication whole.
     """
 
     ratio: float = 0.01
     min_pages: int = 3
     host: str = "source"
+    near_copy_percent: int | None = None
+
+
+def _trimmed(line: str) -> str:
+    return f"btrim({line}, {_WHITE_SPACE})"
 
 
 def _cut(docs: DataFrame, rule: Boilerplate) -> DataFrame:
     frequent = f"n_pages >= {rule.min_pages} AND n_pages / host_pages > {rule.ratio}D"
-    return cut_frequent_lines(docs, rule.host, lambda line: f"btrim({line}, {_WHITE_SPACE})", frequent)
+    return cut_frequent_lines(docs, rule.host, _trimmed, frequent, rule.near_copy_percent)
 
 
 def find_boilerplate(docs: DataFrame, rule: Boilerplate = Boilerplate()) -> DataFrame:
@@ -49,6 +56,14 @@ def find_boilerplate(docs: DataFrame, rule: Boilerplate = Boilerplate()) -> Data
     )
 
 
-def drop_boilerplate(docs: DataFrame, rule: Boilerplate = Boilerplate()) -> DataFrame:
-    """All documents with their own columns, the text cleaned as in `find_boilerplate`."""
-    return with_text(_cut(docs, rule), "kept_text")
+def drop_boilerplate(docs: DataFrame, rule: Boilerplate = Boilerplate(), min_words: int = 0) -> DataFrame:
+    """The documents with their own columns, the text cleaned as in `find_boilerplate`.
+
+    A row goes only if it lost a line and has fewer than `min_words` words left.
+    """
+    cut = _cut(docs, rule)
+    if min_words:
+        is_kept = rf"size(cut_lines) = 0 OR kept_text RLIKE r'\A(?:[{SPACE}]*+[^{SPACE}]++){{{min_words}}}'"
+        # A filter would be moved below the cutting and repeat it.
+        cut = cut.selectExpr("row", f"explode(if({is_kept}, array(kept_text), array())) AS kept_text")
+    return with_text(cut, "kept_text")

@@ -33,6 +33,7 @@ class QualityRules:
     repeated windows. A line is removed if it is in more than `max_documents` documents of its `host`, a SQL expression.
     In a smaller host the limit is `max_host_percent` of its documents, but never below `harmless_documents`. A document
     is depleted if that leaves it fewer than `min_words` words or less than `min_left_percent` of its words.
+    Documents that consist of such lines to `near_copy_percent` are versions of one text, and count as one.
     """
 
     min_words: int = 10
@@ -42,6 +43,7 @@ class QualityRules:
     harmless_documents: int = 4
     min_left_percent: int = 30
     host: str = "source"
+    near_copy_percent: int | None = 80
 
 
 def _normalized(line: str) -> str:
@@ -96,7 +98,8 @@ def _measure(texts: pa.Array) -> pa.StructArray:
 
 def _judged(docs: DataFrame, rules: QualityRules) -> DataFrame:
     common = f"n_pages > {rules.harmless_documents} AND 100 * n_pages > {rules.max_host_percent} * host_pages"
-    cut = cut_frequent_lines(docs, rules.host, _normalized, f"n_pages > {rules.max_documents} OR {common}")
+    frequent = f"n_pages > {rules.max_documents} OR {common}"
+    cut = cut_frequent_lines(docs, rules.host, _normalized, frequent, rules.near_copy_percent)
     measures = map_texts(lambda: _measure, ", ".join(f"{name} bigint" for name in MEASURES), "row.text")
     left = "(n_words - n_removed_words)"
     return derive(

@@ -2,16 +2,25 @@
 
 QUALITY_VERDICTS = r"""
 WITH docs AS (
-    SELECT doc_id, source, text, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents
+    SELECT doc_id, source, text, md5(text) AS page,
+           regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
 ), lines AS (
     SELECT *, len(regexp_extract_all(line, '[^\x20\x09-\x0D]+')) AS n_words,
            lower(regexp_replace(line, '[\x09-\x0D\pZ\pP\pN]+', '', 'g')) AS form
-    FROM (SELECT doc_id, source, md5(text) AS page, unnest(string_split(text, chr(10))) AS line FROM docs)
-), judged_lines AS (
+    FROM (SELECT doc_id, source, page, unnest(string_split(text, chr(10))) AS line FROM docs)
+), counted_lines AS (
     SELECT *, count(DISTINCT page) OVER (PARTITION BY source, form) AS n_pages,
            count(DISTINCT page) OVER (PARTITION BY source) AS host_pages,
-           form != '' AND n_pages > least(10000, greatest(4, 0.03 * host_pages)) AS removed
+           form != '' AND n_pages > least(10000, greatest(4, 0.03 * host_pages)) AS frequent
     FROM lines
+), voting_lines AS (
+    SELECT *, if(100 * sum(strlen(line) * frequent::INT) OVER own >= 80 * sum(strlen(line)) OVER own, '', page) AS voter
+    FROM counted_lines WINDOW own AS (PARTITION BY doc_id)
+), judged_lines AS (
+    SELECT *, count(DISTINCT voter) OVER (PARTITION BY source, form) AS n_voters,
+           frequent AND n_voters > least(10000, greatest(4, 0.03 * host_pages)) AS removed
+    FROM voting_lines
 ), per_document AS (
     SELECT doc_id, count(*) FILTER (n_words > 0) - count(DISTINCT line) FILTER (n_words > 0) AS dup_lines,
            count(*) FILTER (removed) AS removed_lines, sum(n_words) FILTER (removed) AS removed_words
@@ -46,9 +55,9 @@ BOILERPLATE_REMOVAL = r"""
 WITH lines AS (
     SELECT *, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS form
     FROM (
-        SELECT doc_id, source, md5(text) AS page, unnest(string_split(text, chr(10))) AS line,
+        SELECT doc_id, source, page, unnest(string_split(text, chr(10))) AS line,
                generate_subscripts(string_split(text, chr(10)), 1) AS place
-        FROM documents
+        FROM (SELECT *, md5(text) AS page FROM documents)
     )
 ), judged AS (
     SELECT *, count(DISTINCT page) OVER (PARTITION BY source, form) AS n_pages,

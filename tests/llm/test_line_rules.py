@@ -1,5 +1,11 @@
 """Quality rules and boilerplate removal."""
 
+import random
+import re
+import unicodedata
+from collections import Counter
+
+import pyarrow as pa
 import pytest
 
 from lotledger.llm import queries, statements
@@ -22,6 +28,67 @@ def test_queries_equal_their_sql(spark, sample_tables, tmp_path, either_join, qu
         assert_same_rows(query(spark, folder), open_tables(folder).sql(statement).to_arrow_table())
 
 
+def words_of(text):
+    return re.findall(r"[^ \t-\r]+", text or "")
+
+
+def plainly_cut(docs, form_of, is_frequent, near_copy_percent=None):
+    """For each document, its kept and its removed lines, from sets of pages held in memory."""
+    frequent = {}
+    for source in {doc["source"] for doc in docs}:
+        texts = {doc["text"] for doc in docs if doc["source"] == source} - {None}
+        pages = [[(form_of(line), len(line.encode())) for line in text.split("\n")] for text in texts]
+
+        def common(voters):
+            counts = Counter(form for page in voters for form in {form for form, _ in page})
+            return {form for form, count in counts.items() if form and count > 1 and is_frequent(count, len(pages))}
+
+        found = common(pages)
+        if near_copy_percent:
+            shares = [sum(size * (100 * (form in found) - near_copy_percent) for form, size in page) for page in pages]
+            copies = [line for page, share in zip(pages, shares) if share >= 0 for line in page]
+            found = common([copies, *(page for page, share in zip(pages, shares) if share < 0)])
+        frequent[source] = found
+    for doc in docs:
+        lines = [(line, form_of(line) in frequent[doc["source"]]) for line in (doc["text"] or "").split("\n")]
+        yield [line for line, goes in lines if not goes], [line for line, goes in lines if goes]
+
+
+def mixed_sites():
+    draw, odd = random.Random(0), odd_table().select(table([]).column_names)
+    shared = ["Menu", " Menu\r", "", "© 2020 Us!", "© 2021 us", prose(1, 25), prose(2, 6), prose(2, 6)]
+    pages = [[*draw.sample(shared, draw.randint(0, 4)), prose(seed, draw.choice([2, 9, 40]))] for seed in range(200)]
+    versions = [[prose(3), prose(4), "Menu", prose(seed, 2)] for seed in range(30)]
+    texts = ["\n".join(lines) for lines in pages + versions] * 2
+    sources = draw.choices(["a", "a", "a", "b", None], k=len(texts))
+    return pa.concat_tables([odd, table(texts, sources, range(10, 10 + len(texts)))])
+
+
+def test_quality_rules_equal_brute_force(spark):
+    def letters(line):
+        return "".join(c for c in line if unicodedata.category(c)[0] not in "ZPN" and c not in "\t\v\f\r").lower()
+
+    docs, expected = mixed_sites().to_pylist(), []
+    for doc, (_, cut) in zip(docs, plainly_cut(docs, letters, lambda n, pages: n > 4 and 100 * n > 3 * pages, 80)):
+        words = words_of(doc["text"])
+        windows = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
+        counts, left = Counter(windows), len(words) - len(words_of(" ".join(cut)))
+        repeated = {start + step for start, window in enumerate(windows) if counts[window] > 1 for step in range(5)}
+        kept = left >= 10 and 100 * left >= 30 * len(words) and 100 * len(repeated) <= 20 * len(words)
+        expected.append((doc["doc_id"], len(words), len("".join(words)), len(repeated), len(cut), kept))
+    columns = ("doc_id", "n_words", "word_chars", "n_repeat_words", "n_removed_lines", "kept")
+    assert_same_rows(judge_quality(spark.createDataFrame(mixed_sites())).select(*columns), expected)
+
+
+@pytest.mark.parametrize("near_copy_percent", [None, 80])
+def test_boilerplate_removal_equals_brute_force(spark, near_copy_percent):
+    docs = mixed_sites().to_pylist()
+    cuts = plainly_cut(docs, str.strip, lambda n, pages: n >= 3 and n / pages > 0.01, near_copy_percent)
+    expected = [(doc["doc_id"], doc["text"] and "\n".join(kept), len(cut)) for doc, (kept, cut) in zip(docs, cuts)]
+    cleaned = find_boilerplate(spark.createDataFrame(mixed_sites()), Boilerplate(near_copy_percent=near_copy_percent))
+    assert_same_rows(cleaned.select("doc_id", "clean_text", "n_dropped_lines"), expected)
+
+
 def test_measures_worked_by_hand(spark):
     texts = ["a b c d e f\na b c d e\n \n \né# <x>\né# <x>", "x x x x x x", "x x x x x", "a b c", "d e a b c", "d e"]
     measured = [[row[name] for name in MEASURES] for row in records(judge_quality(frame(spark, texts)))]
