@@ -27,9 +27,7 @@ from lotledger.schemas import require
 
 MODEL = "piece_bpe_32k.model"
 
-_RESULT = (
-    "doc_id bigint, sample int, ids array<int>, log_probability double, log_inclusion double, decodes_to_text boolean"
-)
+_RESULT = "sample int, ids array<int>, log_probability double, log_inclusion double, decodes_to_text boolean"
 # A lattice and its paths take up to a hundred times the size of their text.
 _SLICE_BYTES = 384 << 10
 _IDS_PER_BATCH = 1 << 20
@@ -171,12 +169,12 @@ def _draw(pieces: Pieces, sampling: Sampling, seeds: np.ndarray, spaced: pa.Arra
     return drawn
 
 
-def _with_round_trip(pieces: Pieces, drawn: list[_Sample], doc_ids: pa.Array, spaced: pa.Array) -> pa.RecordBatch:
+def _with_round_trip(pieces: Pieces, drawn: list[_Sample], keys: pa.RecordBatch, spaced: pa.Array) -> pa.RecordBatch:
     rows, ranks, encodings, scores, inclusions = map(list, zip(*drawn))
     ids, offsets = np.concatenate(encodings), offsets_of([len(encoding) for encoding in encodings])
     return pa.record_batch(
         {
-            "doc_id": doc_ids.take(rows),
+            **{name: keys[name].take(rows) for name in keys.schema.names},
             "sample": pa.array(ranks, pa.int32()),
             "ids": pa.ListArray.from_arrays(offsets, ids),
             "log_probability": pa.array(scores, pa.float64()),
@@ -195,7 +193,17 @@ def _sample(model: bytes, sampling: Sampling, batches: Iterator[pa.RecordBatch])
             spaced = spaced.cast(pa.large_binary())
             drawn = _draw(pieces, sampling, batch["seed"][rows].to_numpy().view(np.uint64), spaced)
             for low, high in stretches([len(sample.ids) for sample in drawn], _IDS_PER_BATCH):
-                yield _with_round_trip(pieces, drawn[low:high], batch["doc_id"][rows], spaced)
+                yield _with_round_trip(pieces, drawn[low:high], batch[rows].drop_columns(["seed", "text"]), spaced)
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return require(docs, ["doc_id", "text"], "documents").selectExpr("bigint(doc_id) AS doc_id", "text")
+
+
+def _sample_by_key(rows: DataFrame, keys: list[str], sampling: Sampling, model: str) -> DataFrame:
+    keyed = rows.selectExpr(*keys, f"xxhash64({sampling.seed}L, {', '.join(keys)}) AS seed", "text")
+    schema = ", ".join([*(f"{key} bigint" for key in keys), _RESULT])
+    return keyed.mapInArrow(partial(_sample, read_vocabulary(model), sampling), schema)
 
 
 def sample_segmentations(docs: DataFrame, sampling: Sampling = Sampling(), model: str = MODEL) -> DataFrame:
@@ -207,12 +215,20 @@ def sample_segmentations(docs: DataFrame, sampling: Sampling = Sampling(), model
 
     The seed, `doc_id` and text decide the result; repeated rows get the same samples, and a null id is a key like any
     other. A text with fewer segmentations gives them all, each included for certain. A null or empty text has one,
-    without ids. No text is too long, other columns are ignored, and an empty table gives no rows. Nothing is shuffled.
+    without ids. Other columns are ignored, and an empty table gives no rows. Nothing is shuffled. A text is never
+    divided, so a worker needs about sixty times the size of the longest one: 1 GB for 16 MB.
     """
-    keyed = require(docs, ["doc_id", "text"], "documents").selectExpr(
-        "bigint(doc_id) AS doc_id", f"xxhash64({sampling.seed}L, bigint(doc_id)) AS seed", "text"
-    )
-    return keyed.mapInArrow(partial(_sample, read_vocabulary(model), sampling), _RESULT)
+    return _sample_by_key(_texts(docs), ["doc_id"], sampling, model)
+
+
+def sample_each_copy(docs: DataFrame, sampling: Sampling = Sampling(), model: str = MODEL) -> DataFrame:
+    """Like `sample_segmentations`, but repeated rows are numbered by `copy` from 1, and each draws on its own.
+
+    This is for a corpus in which a mixture has doubled documents. It costs one shuffle of the distinct rows.
+    """
+    counted = _texts(docs).groupBy("doc_id", "text").count()
+    numbered = counted.selectExpr("doc_id", "explode(sequence(1, count)) AS copy", "text")
+    return _sample_by_key(numbered, ["doc_id", "copy"], sampling, model)
 
 
 def decode(ids: str | Column, model: str = MODEL) -> Column:
