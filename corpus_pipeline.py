@@ -16,15 +16,21 @@ from lotledger.llm.queries import MIXTURE, read_documents
 from lotledger.session import build_session
 from lotledger.sources.scratch import new_location, scratch_scope
 
+QUALITY = quality_rules.QualityRules()
+BOILERPLATE = line_dedup.Boilerplate(near_copy_percent=QUALITY.near_copy_percent)
+
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove template lines, and every row whose text is null, too short, repetitive or depleted by that."""
-    return quality_rules.keep_quality(docs)
+    return quality_rules.keep_quality(docs, QUALITY)
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that many pages of a source share. Every row stays, even with a null or emptied text."""
-    return line_dedup.drop_boilerplate(docs)
+    """Remove the lines that many pages of a source share, and the rows that this leaves too few words.
+
+    Near copies count as one page, so an article keeps its lines until deduplication. A null text loses none and stays.
+    """
+    return line_dedup.drop_boilerplate(docs, BOILERPLATE, min_words=QUALITY.min_words)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,8 +44,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample distinct encodings of every row. Copies of a row get the same ones, and a null text an empty one."""
-    return segmentation.sample_segmentations(docs)
+    """Sample distinct encodings of every row. Each copy of a row draws its own, and a null text an empty one."""
+    return segmentation.sample_each_copy(docs)
 
 
 STAGES = [
