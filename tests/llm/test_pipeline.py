@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from lotledger.jobs.outputs import Outputs
 from lotledger.llm.segmentation import decode
@@ -24,6 +26,18 @@ def test_each_stage_s_decisions_reach_the_encoded_corpus(spark, tmp_path, output
     assert counts == [42, 42, 40, 60, 180]
 
 
+@pytest.mark.parametrize("versions", [3, 20])
+def test_near_copies_leave_one_whole_article_and_no_stub_is_encoded(spark, tmp_path, versions):
+    article, others = "\n".join(prose(seed, 60) for seed in range(30)), [prose(seed) for seed in range(100, 300)]
+    texts = [f"{article}\nEdition {prose(number, 1)}" for number in range(versions)]
+    pages = [f"{text}\nAll rights reserved" for text in (*texts, *others)]
+    stubs = [f"{prose(seed, 9)}\n{prose(-1, 12)}" for seed in range(400, 403)]
+    encoded = corpus_pipeline.run(spark, saved(tmp_path, documents=table([*pages, *stubs])))
+    decoded = encoded.where("copy = 1 AND sample = 1").select(decode("ids"))
+    assert sorted(text for (text,) in decoded.collect()) == sorted([texts[0], *others])
+    assert encoded.select("doc_id", "ids").distinct().count() == encoded.count() > 3 * decoded.count()
+
+
 def test_odd_rows_pass_through_every_stage_with_their_columns(spark, tmp_path, output):
     rows = records(corpus_pipeline.run(spark, saved(tmp_path, documents=odd_table()), output))
     assert {row["doc_id"] for row in rows} == {3, 4, 7, None} and all(row["decodes_to_text"] for row in rows)
