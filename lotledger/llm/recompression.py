@@ -13,6 +13,8 @@ from lotledger.llm.arrays import hash_together, run_openings, runs
 
 _RUN, _PAIR = 1, 2
 _WEIGHT_BITS = 8
+# So many bytes of words rarely recur by chance.
+_TELLING_BYTES = 24
 
 
 @dataclass(frozen=True)
@@ -109,17 +111,20 @@ def _greatest_inside(keys: np.ndarray, low: np.ndarray, high: np.ndarray, words:
 def anchor_windows(words: Symbols, offsets: np.ndarray, window: int, levels: range) -> tuple[np.ndarray, Symbols]:
     """Compress words, and return the anchor of the window that starts at each, with the symbols of the last level.
 
-    A window's anchor is the longest, by the byte `offsets` of the words, of the symbols that the window decides by
-    itself. Equal windows therefore have equal anchors whatever surrounds them, and every window has one, if only a
-    single word. The anchor of a window that runs past the end of its sequence means nothing.
+    A window's anchor is one of the symbols that the window decides by itself: the longest by the byte `offsets` of the
+    words or, among those that are long enough to tell, the one that serves most windows. Equal windows therefore have
+    equal anchors whatever surrounds them, and every window has one, if only a single word. The anchor of a window that
+    runs past the end of its sequence means nothing.
     """
     symbols, contexts, padded = words, _Contexts(words.edges[:-1], words.edges[1:]), np.pad(words.names, 1)
     found = []
 
     def note(new: np.ndarray) -> None:
         new = new[contexts.high[new] - contexts.low[new] <= window]
-        size = np.minimum(offsets[symbols.edges[new + 1]] - offsets[symbols.edges[new]], 2**_WEIGHT_BITS - 1)
-        keys = size.astype(np.uint64) << (64 - _WEIGHT_BITS) | symbols.names[new] >> _WEIGHT_BITS
+        size = offsets[symbols.edges[new + 1]] - offsets[symbols.edges[new]]
+        reach = np.maximum(2**_WEIGHT_BITS - (contexts.high[new] - contexts.low[new]), _TELLING_BYTES)
+        weight = np.where(size < _TELLING_BYTES, size, reach).astype(np.uint64)
+        keys = weight << (64 - _WEIGHT_BITS) | symbols.names[new] >> _WEIGHT_BITS
         found.append((keys, contexts.low[new], contexts.high[new]))
 
     note(np.arange(len(words.names)))

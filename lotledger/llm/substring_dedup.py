@@ -83,6 +83,20 @@ class _Sequences:
         labels = (np.full(len(low), label, np.int8) for label in (kind, _ALONE))
         return pa.table([*row, names.view(np.int64), sums.view(np.int64), *place, *labels], _OFFER)
 
+    def joined_offers(
+        self, kind: int, names: np.ndarray, sums: np.ndarray, low: np.ndarray, high: np.ndarray, gap: int = 0
+    ) -> pa.Table:
+        """The same, with one offer for equal ones that lie at most `gap` apart, as all do in a periodic text."""
+        order = np.argsort(names, kind="stable")
+        names, sums, low, high = names[order], sums[order], low[order], high[order]
+        opens = run_openings(names, sums, np.cumsum(self.symbols.opens)[low])
+        opens[1:] |= low[1:] > high[:-1] + gap
+        firsts, lengths = runs(opens)
+        # Offers in the order of the text compress better.
+        order = np.argsort(low[firsts])
+        firsts, lasts = firsts[order], (firsts + lengths - 1)[order]
+        return self.offers(kind, names[firsts], sums[firsts], low[firsts], high[lasts])
+
     def symbol_offers(self, kind: int, level: Symbols, chosen: np.ndarray) -> pa.Table:
         """Offers for some symbols of a higher level."""
         sums = level.sums[chosen + 1] - level.sums[chosen]
@@ -164,7 +178,7 @@ def _compress_texts(repeats: Repeats, batches: Iterable[pa.RecordBatch]) -> Iter
         is_whole = words.window_starts(repeats.window)
         firsts, lengths = runs(run_openings(anchors, is_whole) | words.symbols.opens)
         low, high = firsts[is_whole[firsts]], (firsts + lengths)[is_whole[firsts]]
-        yield words.offers(_ANCHOR, anchors[low], np.zeros_like(low), low, high)
+        yield words.joined_offers(_ANCHOR, anchors[low], np.zeros_like(low), low, high, gap=repeats.window)
         yield words.symbol_offers(_TOP, top, np.arange(len(top.names)))
 
 
@@ -193,7 +207,7 @@ def _name_windows(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa
         proved = covered(low[is_proof], (low + sizes - window + 1)[is_proof], len(names))
         low = np.flatnonzero(suspected & ~proved)
         digests = hash_together(np.zeros_like(low), *(names[low + place] for place in range(window)))
-        yield words.offers(_PASSAGE, digests, sums[low + window] - sums[low], low, low + window)
+        yield words.joined_offers(_PASSAGE, digests, sums[low + window] - sums[low], low, low + window)
 
 
 def _cut_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -236,13 +250,15 @@ def _shared_symbols(texts: DataFrame, repeats: Repeats) -> DataFrame:
         top = rounds[-1].where(f"kind = {_TOP}")
         if top.isEmpty():
             return stack(*rounds)
-        lists = top.groupBy(*_ROW).agg(*named(symbols="sort_array(collect_set(struct(start, size, name, checksum)))"))
+        lists = top.groupBy(*_ROW).agg(*named(symbols="sort_array(collect_list(struct(start, size, name, checksum)))"))
         further = partial(_compress_symbols, repeats.window, range(level, level + repeats.levels))
         found = _look_up(lists.where("size(symbols) > 1"), further)
 
 
 def _with_marks(texts: DataFrame, marks: DataFrame, fields: str) -> DataFrame:
-    return lookup(texts, marks.groupBy(*_ROW).agg(*named(marks=f"collect_set(struct({fields}))")), _ROW)
+    # A document's marks are scattered over all tasks, so collecting them before the shuffle would only cost time.
+    gathered = marks.repartition(*_ROW).groupBy(*_ROW).agg(*named(marks=f"collect_list(struct({fields}))"))
+    return lookup(texts, gathered, _ROW)
 
 
 def remove_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
@@ -261,9 +277,10 @@ def remove_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     # Unique ids need no hash beside them, which would be a quarter of the bytes shuffled.
     variant = "xxhash64(text)" if has_twins else "bigint(isnull(doc_id))"
     texts = docs.select(*named(doc_id="bigint(doc_id)", variant=variant, text="make_valid_utf8(text)"))
-    shared = _shared_symbols(texts.where("doc_id IS NOT NULL"), repeats)
+    distinct = texts.distinct() if has_twins else texts
+    shared = _shared_symbols(distinct.where("doc_id IS NOT NULL"), repeats)
     shared = derive(shared, is_proof=f"kind != {_ANCHOR} AND repeated AND size >= {repeats.window}")
-    suspects = _with_marks(texts, shared.where(f"is_proof OR kind = {_ANCHOR}"), "start, size, is_proof")
+    suspects = _with_marks(distinct, shared.where(f"is_proof OR kind = {_ANCHOR}"), "start, size, is_proof")
     verified = _look_up(suspects.where("marks IS NOT NULL"), partial(_name_windows, repeats.window))
     # Both joins are left in one plan, so that they read the same shuffle of the texts.
     passages = stack(shared.where("is_proof"), verified.where("repeated"))
