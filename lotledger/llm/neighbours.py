@@ -5,35 +5,30 @@ distribution with parameters d/2 and (D - d)/2, whatever the data. So after each
 partial distance tests the hypothesis that it is within the query's current radius, and most are abandoned early.
 
 A search has two waves. The nearest lists give each query a radius, and the other probed lists are scanned against it.
-A task gets a few cells of a list and a bounded batch of the queries that probe it, and returns at most k candidates
-per cell and query.
+A task gets a section of consecutive cells and a bounded batch of the queries that probe any of them. It narrows each
+query's radius from cell to cell, and returns at most k candidates per query.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from lotledger.functions.columns import derive, named
-from lotledger.llm.vector_index import (
-    Geometry,
-    VectorIndex,
-    by_list,
-    count_by_list,
-    matrix,
-    squared_distances,
-    usable_vectors,
-)
+from lotledger.distributed.joins import lookup
+from lotledger.functions.columns import derive, named, stack
+from lotledger.llm.arrays import members, run_openings
+from lotledger.llm.rows import settle
+from lotledger.llm.texts import offsets_of
+from lotledger.llm.vector_index import Geometry, VectorIndex, matrix, squared_distances, usable_vectors
 from lotledger.sources.scratch import materialize
 
 _FIRST_WAVE_SHARE = 1 / 16
 _PAIRS_AT_ONCE = 32_768
-# Rounding in rotated distances stays far below this share of the vectors' squared lengths.
-_ROUNDING = 1e-12
+# Rounding in rotated distances stays below this share of the vectors' squared lengths.
+_ROUNDING = 1e-6
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
@@ -64,16 +59,28 @@ def critical_shares(dimensions: int, block_dimensions: int, significance: float)
 
 
 def _route(
-    geometry: Geometry, list_rows: np.ndarray, search: Search, first_wave: bool, batches: Iterator[pa.RecordBatch]
+    geometry: Geometry,
+    list_rows: np.ndarray,
+    list_shards: np.ndarray,
+    search: Search,
+    first_wave: bool,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    """A row for each query and list of a wave. The first wave always reaches enough rows for a full answer."""
-    probes, step = search.probes or geometry.probes, max(1, _PAIRS_AT_ONCE // len(list_rows))
+    """Each query once per `section` with `cells` of a wave. The first wave always has enough rows for a full answer."""
+    probes, step = search.probes or geometry.probes, max(8, _PAIRS_AT_ONCE // len(list_rows))
+    first_cells = offsets_of(list_shards)
     for batch in (batch[start : start + step] for batch in batches for start in range(0, len(batch), step)):
         nearest = squared_distances(matrix(batch["vector"], len(geometry.rotation)), geometry.centroids).argsort(axis=1)
         ranks, earlier_rows = np.arange(len(list_rows)), list_rows[nearest].cumsum(axis=1) - list_rows[nearest]
         early = (ranks < probes * _FIRST_WAVE_SHARE) | (earlier_rows <= search.neighbours)
-        queries, chosen = np.nonzero(early if first_wave else ~early & (ranks < probes))
-        yield batch.take(queries).append_column("list", pa.array(nearest[queries, chosen], pa.int32()))
+        is_probed = np.zeros_like(early)
+        np.put_along_axis(is_probed, nearest, early if first_wave else ~early & (ranks < probes), axis=1)
+        queries, lists = np.nonzero(is_probed)
+        queries, cells = np.repeat(queries, list_shards[lists]), members(first_cells[lists], list_shards[lists])
+        sections = cells // search.batch_cells
+        firsts = np.flatnonzero(run_openings(queries, sections))
+        routed = batch.take(queries[firsts]).append_column("section", pa.array(sections[firsts]))
+        yield routed.append_column("cells", pa.ListArray.from_arrays(np.append(firsts, len(cells)), cells))
 
 
 def surviving_pairs(
@@ -91,47 +98,66 @@ def surviving_pairs(
     return rows, columns
 
 
-def _scan_cell(
-    geometry: Geometry, shares: list[float], neighbours: int, cell: dict, probes: pa.Table
-) -> Iterator[pa.RecordBatch]:
+def _unpack(cell: dict, dimensions: int) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """A cell's ids, original vectors and blocks. The number of bytes tells in which precision they were saved."""
     ids = np.frombuffer(cell["ids"], np.int64)
-    originals = np.frombuffer(cell["originals"]).reshape(len(ids), -1)
-    blocks = [np.frombuffer(block).reshape(len(ids), -1) for block in cell["blocks"]]
-    longest = (originals**2).sum(axis=1).max()
-    for batch in probes.to_batches(max(1, _PAIRS_AT_ONCE // len(ids))):
-        query_ids, queries = batch["query_id"].to_numpy(), matrix(batch["vector"], originals.shape[1])
-        limits = np.outer(shares, batch["radius"].to_numpy() ** 2) + _ROUNDING * ((queries**2).sum(axis=1) + longest)
-        rows, columns = surviving_pairs(geometry.blocks(queries), blocks, limits)
-        others = query_ids[rows] != ids[columns]
-        rows, columns = rows[others], columns[others]
-        scores = np.sqrt(((queries[rows] - originals[columns]) ** 2).sum(axis=1))
-        order = np.lexsort((ids[columns], scores, rows))
-        best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < neighbours]
-        yield pa.record_batch([query_ids[rows[best]], ids[columns[best]], scores[best]], schema=_FOUND)
+
+    def matrices(parts: Sequence[bytes]) -> list[np.ndarray]:
+        kind = f"f{sum(map(len, parts)) // (len(ids) * dimensions)}"
+        return [np.frombuffer(part, kind).astype(float).reshape(len(ids), -1) for part in parts]
+
+    return ids, matrices([cell["originals"]])[0], matrices(cell["blocks"])
+
+
+class _Nearest:
+    """The best `scores` so far of some queries, in ascending order, and the `ids` of their rows."""
+
+    def __init__(self, queries: int, neighbours: int):
+        self.scores, self.ids = np.full((queries, neighbours), np.inf), np.zeros((queries, neighbours), np.int64)
+
+    def offer(self, queries: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
+        changed, neighbours = np.unique(queries), self.ids.shape[1]
+        queries = np.append(np.repeat(changed, neighbours), queries)
+        scores, ids = np.append(self.scores[changed], scores), np.append(self.ids[changed], ids)
+        order = np.lexsort((ids, scores, queries))
+        best = order[np.searchsorted(queries[order], changed)[:, None] + np.arange(neighbours)]
+        self.scores[changed], self.ids[changed] = scores[best], ids[best]
+
+
+def _scan(geometry: Geometry, shares: list[float], neighbours: int, section: pa.Table, batch: pa.Table) -> pa.Table:
+    if not len(batch):
+        return _FOUND.empty_table()
+    query_ids, queries = batch["query_id"].to_numpy(), matrix(batch["vector"], len(geometry.rotation))
+    query_blocks, lengths, radii = geometry.blocks(queries), (queries**2).sum(axis=1), batch["radius"].to_numpy()
+    wanted, nearest = batch["cells"].combine_chunks(), _Nearest(len(batch), neighbours)
+    askers, asked = np.repeat(np.arange(len(batch)), wanted.value_lengths()), wanted.flatten().to_numpy()
+    for cell in section.sort_by("cell").to_pylist():
+        ids, originals, blocks = _unpack(cell, queries.shape[1])
+        probing, longest = askers[asked == cell["cell"]], (originals**2).sum(axis=1).max()
+        for some in np.array_split(probing, len(probing) * len(ids) // _PAIRS_AT_ONCE + 1):
+            reach = np.minimum(radii[some], nearest.scores[some, -1])
+            limits = np.outer(shares, reach**2) + _ROUNDING * (lengths[some] + longest)
+            rows, columns = surviving_pairs([block[some] for block in query_blocks], blocks, limits)
+            others = query_ids[some[rows]] != ids[columns]
+            rows, columns = some[rows[others]], columns[others]
+            nearest.offer(rows, np.sqrt(((queries[rows] - originals[columns]) ** 2).sum(axis=1)), ids[columns])
+    found = np.nonzero(nearest.scores < np.inf)
+    return pa.table([query_ids[found[0]], nearest.ids[found], nearest.scores[found]], _FOUND)
 
 
 def _wave(index: VectorIndex, queries: DataFrame, search: Search, first_wave: bool) -> DataFrame:
     geometry = index.geometry
-    route = partial(_route, geometry, index.list_rows, search, first_wave)
-    routed = materialize(queries.mapInArrow(route, "query_id long, vector array<double>, radius double, list int"))
-    batches = by_list(-(-count_by_list(routed, len(index.list_rows)) // search.batch_queries))
-    cells = index.cells.where(f"{batches} > 0").selectExpr(
-        "*", f"int(shard div {search.batch_cells}) AS section", f"explode(sequence(0, {batches} - 1)) AS batch"
-    )
-    probes = routed.selectExpr(
-        "*",
-        f"explode(sequence(0, {by_list((index.list_shards - 1) // search.batch_cells)})) AS section",
-        f"int(pmod(xxhash64(query_id), {batches})) AS batch",
-    )
+    route = partial(_route, geometry, index.list_rows, index.list_shards, search, first_wave)
+    schema = derive(queries, section="0L", cells="array(0L, NULL)").schema
+    routed = materialize(queries.mapInArrow(route, schema))
+    loads = routed.groupBy("section").agg(*named(batches=f"ceil(count(*) / {search.batch_queries})"))
+    probes = derive(lookup(routed, loads, ["section"]), batch="pmod(xxhash64(query_id), batches)")
+    probed = derive(index.cells, section=f"cell div {search.batch_cells}").join(loads, "section")
+    cells = derive(probed, batch="explode(sequence(0, batches - 1))")
     shares = critical_shares(len(geometry.rotation), geometry.block_dimensions, search.significance)
-
-    def scan(section: pa.Table, batch: pa.Table) -> pa.Table:
-        found = (_scan_cell(geometry, shares, search.neighbours, cell, batch) for cell in section.to_pylist())
-        return pa.Table.from_batches(chain.from_iterable(found) if len(batch) else [], _FOUND)
-
-    keys = ("list", "section", "batch")
-    tasks = cells.groupBy(*keys).cogroup(probes.groupBy(*keys))
-    return tasks.applyInArrow(scan, "query_id long, vec_id long, score double")
+    tasks = cells.groupBy("section", "batch").cogroup(probes.drop("batches").groupBy("section", "batch"))
+    scan = partial(_scan, geometry, shares, search.neighbours)
+    return tasks.applyInArrow(lambda section, batch: scan(section, batch), "query_id long, vec_id long, score double")
 
 
 def _best(found: DataFrame, neighbours: int) -> DataFrame:
@@ -143,18 +169,23 @@ def nearest_neighbours(index: VectorIndex, queries: DataFrame, search: Search =
     """For each query's `vec_id` and `embedding`, the nearest other rows found: `query_id`, `rank`, `vec_id`, `score`.
 
     The score is the Euclidean distance of the original vectors in double precision. Ties go to the smaller id, and a
-    query gets all other rows if there are too few. Rows without an id, and vectors that are null, empty, zero, of
-    another length or not finite, take no part. Repeated rows count once, other columns are ignored, and an empty table
-    on either side gives no rows.
+    query gets all other rows if there are too few. Rows without an id, and vectors that are null, empty, zero or not
+    finite, take no part. A query of another length than the index has no candidates. Repeated rows count once, other
+    columns are ignored, and an empty table on either side gives no rows.
     """
     usable = usable_vectors(queries).where(f"size(vector) = {len(index.geometry.rotation)}")
     points = materialize(usable.withColumnRenamed("vec_id", "query_id"))
-    near = materialize(_best(_wave(index, derive(points, radius="double('inf')"), search, True), search.neighbours))
+    near = settle(_best(_wave(index, derive(points, radius="double('inf')"), search, True), search.neighbours))
     radii = near.where(f"rank = {search.neighbours}").selectExpr("query_id", "score AS radius")
     farther = _wave(index, points.join(radii, "query_id"), search, False)
     return _best(near.drop("rank").unionByName(farther), search.neighbours)
 
 
+def nearest_of_same_length(indexes: Sequence[VectorIndex], queries: DataFrame, search: Search = Search()) -> DataFrame:
+    """The `nearest_neighbours` of every query among the rows of its own length, given the result of `build_indexes`."""
+    return stack(*(nearest_neighbours(index, queries, search) for index in indexes))
+
+
 def measure_recall(index: VectorIndex, queries: DataFrame, search: Search = Search()) -> float:
     """The share of true neighbours that a search finds, against a scan of every list that abandons none wrongly."""
     exact = nearest_neighbours(index, queries, replace(search, probes=len(index.list_rows), significance=0))

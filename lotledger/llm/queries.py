@@ -60,9 +60,9 @@ def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten nearest of all embeddings to each one whose id is divisible by 100."""
+    """The ten nearest of all equally long embeddings to each one whose id is divisible by 100."""
     embeddings = _table(spark, folder, "embeddings")
-    return neighbours.nearest_neighbours(vector_index.build_index(embeddings), embeddings.where(SEARCH_QUERIES))
+    return neighbours.nearest_of_same_length(vector_index.build_indexes(embeddings), embeddings.where(SEARCH_QUERIES))
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:

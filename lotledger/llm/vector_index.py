@@ -1,25 +1,30 @@
 """An inverted index of randomly rotated vectors, stored by blocks of dimensions.
 
-Every vector belongs to the list of its nearest centroid. A list is dealt by id to cells of bounded size, so a vector
-with very many copies is no hot key. Only the centroids and the number of lists to probe come from a sample.
+There are about sqrt(rows) lists at every size. A bounded sample places the centres of regions, and where these are too
+few, executors divide each region into lists. A vector goes to the nearest list of its nearest region. A list is dealt
+by id to cells of bounded size, so a vector with very many copies is no hot key.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from lotledger.errors import InputError
 from lotledger.functions.columns import derive, named
 from lotledger.jobs.outputs import Outputs, new_run
-from lotledger.llm.rows import bounded_sample
+from lotledger.llm.arrays import hash_together, run_openings, runs
+from lotledger.llm.rows import bounded_sample, settle, uniform
+from lotledger.llm.texts import offsets_of
 from lotledger.schemas import require
 from lotledger.sources.scratch import materialize
 
 _CLUSTERING_STEPS = 10
+_POINTS_PER_CENTROID = 16
 _TRIAL_QUERIES = 400
 # The most numbers in a matrix of distances.
 _MATRIX_NUMBERS = 1 << 21
@@ -29,10 +34,10 @@ _MATRIX_NUMBERS = 1 << 21
 class IndexSettings:
     """How an index is built.
 
-    At most `sample_rows` vectors are collected. Half of them place about sqrt(rows) centroids. The other half show how
-    many lists a query must probe to meet `target_recall` of its `neighbours`, which errs on the safe side, since
-    neighbours in the whole table are nearer. A cell holds up to about `cell_numbers` components, and no more than two
-    average lists.
+    At most `sample_rows` vectors are collected, or gathered in one task. Some of them are searched by brute force in
+    the whole table, which shows how many lists a query must probe to meet `target_recall` of its `neighbours`.
+    Every task knows all centroids, which have at most about `centroid_numbers` components together; at 64 dimensions
+    that is enough for 17 billion rows. A cell holds up to about `cell_numbers`, and no more than two average lists.
     """
 
     sample_rows: int = 20_000
@@ -40,27 +45,41 @@ class IndexSettings:
     target_recall: float = 0.97
     block_dimensions: int = 16
     cell_numbers: int = 65_536
+    centroid_numbers: int = 1 << 23
     seed: int = 0
 
 
 @dataclass(frozen=True)
 class Geometry:
-    """What every task knows of an index: a rotation, at most `sample_rows / 32` centroids, and the lists to probe."""
+    """What every task knows of an index. The `centroids` of the lists of region i start at `first_lists[i]`."""
 
     rotation: np.ndarray
+    regions: np.ndarray
+    first_lists: np.ndarray
     centroids: np.ndarray
-    probes: int
     block_dimensions: int
+    probes: int = 1
 
     def blocks(self, vectors: np.ndarray) -> list[np.ndarray]:
         """Rotate vectors and cut them into blocks of columns, each contiguous in memory."""
         cuts = range(self.block_dimensions, len(self.rotation), self.block_dimensions)
         return [np.ascontiguousarray(block) for block in np.hsplit(vectors @ self.rotation, cuts)]
 
+    def lists_of(self, vectors: np.ndarray) -> np.ndarray:
+        """The list to which each vector belongs."""
+        regions = _nearest(vectors, self.regions)
+        lists, order = self.first_lists[regions], np.argsort(regions)
+        for first, size in zip(*runs(run_openings(regions[order]))):
+            own = order[first : first + size]
+            low, high = self.first_lists[regions[own[0]] :][:2]
+            if high - low > 1:
+                lists[own] += _nearest(vectors[own], self.centroids[low:high])
+        return lists
+
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """The saved `cells` (`list`, `shard`, `ids`, `blocks`, `originals`), and each list's rows and shards."""
+    """The saved `cells` (`cell`, `ids`, `blocks`, `originals`), and each list's numbers of rows and of cells."""
 
     geometry: Geometry
     cells: DataFrame
@@ -69,22 +88,22 @@ class VectorIndex:
 
 
 def usable_vectors(embeddings: DataFrame) -> DataFrame:
-    """The `vec_id` and double `vector` of the rows that have both, with finite components that are not all zero.
+    """The `vec_id` and `vector` of the rows that have both, with finite components that are not all zero.
 
     Of several such rows with one id, the smallest vector stands for it.
     """
-    rows = require(embeddings, ["vec_id", "embedding"], "embeddings").selectExpr(
-        "bigint(vec_id) AS vec_id", "cast(embedding AS array<double>) AS vector"
-    )
+    kind = dict(require(embeddings, ["vec_id", "embedding"], "embeddings").dtypes)["embedding"]
+    vector = "embedding" if kind == "array<float>" else "cast(embedding AS array<double>)"
+    rows = embeddings.select(*named(vec_id="bigint(vec_id)", vector=vector))
     finite = "forall(vector, x -> coalesce(abs(x) < double('inf'), false))"
     valid = rows.where(f"vec_id IS NOT NULL AND {finite} AND exists(vector, x -> x != 0)")
     return valid.groupBy("vec_id").agg(*named(vector="min(vector)"))
 
 
 def matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
-    """A column of equally long vectors, one to a row."""
+    """A column of equally long vectors in double precision, one to a row."""
     whole = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
-    return whole.flatten().to_numpy().reshape(-1, dimensions)
+    return whole.flatten().to_numpy().astype(float, copy=False).reshape(-1, dimensions)
 
 
 def squared_distances(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
@@ -92,26 +111,13 @@ def squared_distances(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
     return (rows**2).sum(axis=1)[:, None] - 2 * rows @ columns.T + (columns**2).sum(axis=1)
 
 
-def by_list(values: np.ndarray) -> str:
-    """SQL that looks up a row's `list` in one integer per list."""
-    return f"array({', '.join(map(str, values.tolist()))})[list]"
-
-
-def count_by_list(rows: DataFrame, lists: int) -> np.ndarray:
-    """The number of rows in each list."""
-    counts = np.zeros(lists, np.int64)
-    for number, count in rows.groupBy("list").count().collect():
-        counts[number] = count
-    return counts
-
-
 def _nearest(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     slabs = np.array_split(vectors, len(vectors) * len(centroids) // _MATRIX_NUMBERS + 1)
     return np.concatenate([squared_distances(slab, centroids).argmin(axis=1) for slab in slabs])
 
 
 def _k_means(points: np.ndarray, lists: int) -> np.ndarray:
-    centroids = np.unique(points[:lists], axis=0)
+    centroids = np.unique(points[: max(lists, 1)], axis=0)
     for _ in range(_CLUSTERING_STEPS):
         nearest, sums = _nearest(points, centroids), np.zeros_like(centroids)
         np.add.at(sums, nearest, points)
@@ -120,79 +126,150 @@ def _k_means(points: np.ndarray, lists: int) -> np.ndarray:
     return centroids
 
 
-def _probes_needed(points: np.ndarray, centroids: np.ndarray, settings: IndexSettings) -> int:
-    if len(points) <= settings.neighbours:
-        return len(centroids)
-    queries = points[:_TRIAL_QUERIES]
-    distances = squared_distances(queries, points)
-    np.fill_diagonal(distances, np.inf)
-    neighbours = np.argpartition(distances, settings.neighbours, axis=1)[:, : settings.neighbours]
-    ranks = squared_distances(queries, centroids).argsort(axis=1).argsort(axis=1)
-    needed = np.take_along_axis(ranks, _nearest(points, centroids)[neighbours], axis=1)
-    return int(np.quantile(needed, settings.target_recall, method="higher")) + 1
-
-
-def _fit(sample: np.ndarray, rows: int, settings: IndexSettings) -> Geometry:
-    training, held_out = sample[::2], sample[1::2]
-    centroids = _k_means(training, max(1, min(math.isqrt(rows), len(training) // 16)))
-    rotation, _ = np.linalg.qr(np.random.default_rng(settings.seed).standard_normal((sample.shape[1],) * 2))
-    return Geometry(rotation, centroids, _probes_needed(held_out, centroids, settings), settings.block_dimensions)
-
-
-def _assign(geometry: Geometry, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _with_regions(regions: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        lists = _nearest(matrix(batch["vector"], len(geometry.rotation)), geometry.centroids)
-        yield batch.append_column("list", pa.array(lists, pa.int32()))
+        yield batch.append_column("region", pa.array(_nearest(matrix(batch["vector"], regions.shape[1]), regions)))
+
+
+def _divide_regions(vectors: DataFrame, regions: np.ndarray, share: float, settings: IndexSettings) -> list[np.ndarray]:
+    """The centroids of each region's lists, fitted on executors to its part of a `share` of all vectors."""
+
+    def fit(points: pa.Table) -> pa.Table:
+        shuffled = matrix(points.sort_by("draw")["vector"], regions.shape[1])
+        centroids = _k_means(shuffled, round(len(points) / _POINTS_PER_CENTROID))
+        return pa.table({"region": points["region"][:1], "centroids": [centroids.tobytes()]})
+
+    drawn = derive(vectors, draw=uniform(str(settings.seed + 1), "vec_id")).where(f"draw < {share}D")
+    schema = derive(drawn, region="0L").schema
+    placed = materialize(drawn.mapInArrow(partial(_with_regions, regions), schema))
+    counted = placed.join(placed.groupBy("region").count(), "region")
+    thinned = counted.where(f"draw * count < {share * settings.sample_rows}D").groupBy("region")
+    fitted = dict(thinned.applyInArrow(fit, "region long, centroids binary").collect())
+    return [np.frombuffer(fitted.get(number, centre)).reshape(-1, len(centre)) for number, centre in enumerate(regions)]
+
+
+def _fit(vectors: DataFrame, training: np.ndarray, rows: int, settings: IndexSettings) -> Geometry:
+    dimensions, most_regions = training.shape[1], len(training) // _POINTS_PER_CENTROID
+    lists = min(math.isqrt(rows), settings.centroid_numbers // dimensions)
+    regions = _k_means(training, min(lists, most_regions))
+    parts = list(regions[:, None])
+    if rows > settings.sample_rows and lists > most_regions:
+        parts = _divide_regions(vectors, regions, _POINTS_PER_CENTROID * lists / rows, settings)
+    rotation, _ = np.linalg.qr(np.random.default_rng(settings.seed).standard_normal((dimensions, dimensions)))
+    first_lists = offsets_of(np.array([len(part) for part in parts]))
+    return Geometry(rotation, regions, first_lists, np.concatenate(parts), settings.block_dimensions)
+
+
+def _survey(
+    geometry: Geometry, trials: pa.Table, neighbours: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """For each `trial` query, the lists and distances of its nearest rows in a task; for none, each list's rows."""
+    queries, query_ids = matrix(trials["vector"], len(geometry.rotation)), trials["vec_id"].to_numpy()[:, None]
+    counts = np.zeros(len(geometry.centroids), np.int64)
+    nearest, nearest_lists = np.full((len(queries), neighbours), np.inf), np.zeros((len(queries), neighbours), np.int64)
+    step = _MATRIX_NUMBERS // _TRIAL_QUERIES
+    for batch in (batch[start : start + step] for batch in batches for start in range(0, len(batch), step)):
+        vectors = matrix(batch["vector"], len(geometry.rotation))
+        lists = geometry.lists_of(vectors)
+        counts += np.bincount(lists, minlength=len(counts))
+        distances = np.where(query_ids == batch["vec_id"].to_numpy(), np.inf, squared_distances(queries, vectors))
+        both = np.hstack([nearest, distances]), np.hstack([nearest_lists, np.broadcast_to(lists, distances.shape)])
+        best = np.argpartition(both[0], neighbours - 1, axis=1)[:, :neighbours]
+        nearest, nearest_lists = (np.take_along_axis(values, best, axis=1) for values in both)
+    found, filled = np.nonzero(nearest < np.inf), np.flatnonzero(counts)
+    yield pa.record_batch({"list": nearest_lists[found], "trial": found[0], "amount": nearest[found]})
+    yield pa.record_batch({"list": filled, "trial": pa.nulls(len(filled), pa.int64()), "amount": counts[filled] * 1.0})
+
+
+def _measure(
+    vectors: DataFrame, geometry: Geometry, trials: pa.Table, settings: IndexSettings
+) -> tuple[np.ndarray, int]:
+    """The rows of each list, and the number of lists to probe, from one pass over all vectors."""
+    survey = partial(_survey, geometry, trials, settings.neighbours)
+    found = materialize(vectors.mapInArrow(survey, "list long, trial long, amount double"))
+    list_rows = np.zeros(len(geometry.centroids), np.int64)
+    for number, rows in found.where("trial IS NULL").groupBy("list").sum("amount").collect():
+        list_rows[number] = rows
+    place = "row_number() OVER (PARTITION BY trial ORDER BY amount, list)"
+    true = derive(found.where("trial IS NOT NULL"), place=place).where(f"place <= {settings.neighbours}").toArrow()
+    if len(trials) <= settings.neighbours:
+        return list_rows, len(list_rows)
+    needed = []
+    for trial, query in enumerate(matrix(trials["vector"], len(geometry.rotation))):
+        (distances,) = squared_distances(query[None], geometry.centroids)
+        lists = true["list"].to_numpy()[true["trial"].to_numpy() == trial]
+        needed += (distances <= distances[lists, None]).sum(axis=1).tolist()
+    return list_rows, int(np.quantile(needed, settings.target_recall, method="higher"))
+
+
+def _assign(geometry: Geometry, shards: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    first_cells = offsets_of(shards)
+    for batch in batches:
+        lists = geometry.lists_of(matrix(batch["vector"], len(geometry.rotation)))
+        draws = hash_together(batch["vec_id"].to_numpy(), 0).view(np.int64)
+        yield batch.append_column("cell", pa.array(first_cells[lists] + draws % shards[lists]))
 
 
 def _cell(geometry: Geometry, rows: pa.Table) -> pa.Table:
-    vectors = matrix(rows["vector"], len(geometry.rotation))
+    """Originals keep their own precision. Blocks only decide what is abandoned, so single precision usually does."""
+    originals, vectors = rows["vector"].combine_chunks().flatten(), matrix(rows["vector"], len(geometry.rotation))
+    kind = np.float32 if np.abs(np.log10(np.abs(vectors).max())) < 30 else np.float64
     content = {
         "ids": [rows["vec_id"].to_numpy().tobytes()],
-        "blocks": [[block.tobytes() for block in geometry.blocks(vectors)]],
-        "originals": [vectors.tobytes()],
+        "blocks": [[block.astype(kind).tobytes() for block in geometry.blocks(vectors)]],
+        "originals": [originals.to_numpy().tobytes()],
     }
-    return pa.table({"list": rows["list"][:1], "shard": rows["shard"][:1], **content})
+    return pa.table({"cell": rows["cell"][:1], **content})
 
 
-def build_index(embeddings: DataFrame, settings: IndexSettings = IndexSettings()) -> VectorIndex:
-    """Index every one of the `usable_vectors` that has their commonest length, or the smaller of two such lengths."""
-    usable = materialize(usable_vectors(embeddings))
-    lengths = usable.groupBy(*named(dimensions="size(vector)")).count()
-    dimensions, rows = lengths.orderBy(["count", "dimensions"], ascending=[False, True]).first() or (1, 0)
-    vectors = usable.where(f"size(vector) = {dimensions}")
-    sample = bounded_sample(vectors, "vec_id", settings.sample_rows, settings.seed).toArrow()["vector"]
-    geometry = _fit(matrix(sample, dimensions) if rows else np.ones((1, 1)), rows, settings)
-    assign = partial(_assign, geometry)
-    assigned = materialize(vectors.mapInArrow(assign, "vec_id long, vector array<double>, list int"))
-    list_rows = count_by_list(assigned, len(geometry.centroids))
+def _build(vectors: DataFrame, dimensions: int, rows: int, settings: IndexSettings) -> VectorIndex:
+    sample = bounded_sample(vectors, "vec_id", settings.sample_rows, settings.seed).toArrow()
+    training = matrix(sample["vector"], dimensions)[::2] if rows else np.ones((1, dimensions))
+    geometry = _fit(vectors, training, rows, settings)
+    trials = sample.take(np.arange(1, len(sample), 2)[:_TRIAL_QUERIES])
+    list_rows, probes = _measure(vectors, geometry, trials, settings)
     cell_rows = max(1, min(settings.cell_numbers // dimensions, 2 * rows // len(list_rows)))
     list_shards = list_rows // cell_rows + 1
-    sharded = derive(assigned, shard=f"int(pmod(xxhash64(vec_id), {by_list(list_shards)}))").groupBy("list", "shard")
-    cells = sharded.applyInArrow(
-        lambda cell: _cell(geometry, cell), "list int, shard int, ids binary, blocks array<binary>, originals binary"
+    dealt = vectors.mapInArrow(partial(_assign, geometry, list_shards), derive(vectors, cell="0L").schema)
+    cells = dealt.groupBy("cell").applyInArrow(
+        lambda cell: _cell(geometry, cell), "cell long, ids binary, blocks array<binary>, originals binary"
     )
-    return VectorIndex(geometry, materialize(cells), list_rows, list_shards)
+    return VectorIndex(replace(geometry, probes=probes), settle(cells), list_rows, list_shards)
+
+
+def _lengths(usable: DataFrame) -> dict[int, int]:
+    return dict(sorted(usable.groupBy(*named(dimensions="size(vector)")).count().collect()))
+
+
+def build_index(embeddings: DataFrame, settings: IndexSettings = IndexSettings()) -> VectorIndex:
+    """Index every one of the `usable_vectors`. Several lengths are refused by name; `build_indexes` takes them."""
+    usable = settle(usable_vectors(embeddings))
+    lengths = _lengths(usable) or {1: 0}
+    if len(lengths) > 1:
+        raise InputError(f"embeddings have the lengths {', '.join(map(str, lengths))}, but an index holds only one")
+    return _build(usable, *lengths.popitem(), settings)
+
+
+def build_indexes(embeddings: DataFrame, settings: IndexSettings = IndexSettings()) -> list[VectorIndex]:
+    """One index for each length among the `usable_vectors`, since only equally long vectors have a distance."""
+    usable = settle(usable_vectors(embeddings))
+    lengths = _lengths(usable) or {1: 0}
+    return [_build(usable.where(f"size(vector) = {size}"), size, rows, settings) for size, rows in lengths.items()]
 
 
 def save_index(index: VectorIndex, location: str) -> None:
     """Publish an index as a new version at `location`. Unless it is saved, an index ends with its application."""
-    spark, geometry = index.cells.sparkSession, index.geometry
-    outline = {
-        "rotation": geometry.rotation.tolist(),
-        "centroids": geometry.centroids.tolist(),
-        "probes": geometry.probes,
-        "block_dimensions": geometry.block_dimensions,
-        "list_rows": index.list_rows.tolist(),
-        "list_shards": index.list_shards.tolist(),
-    }
+    spark = index.cells.sparkSession
+    outline = vars(index.geometry) | {"list_rows": index.list_rows, "list_shards": index.list_shards}
+    row = {name: np.asarray(values).tolist() for name, values in outline.items()}
     with new_run(spark, location) as run:
-        run.save(cells=index.cells, outline=spark.createDataFrame(pa.Table.from_pylist([outline])))
+        run.save(cells=index.cells, outline=spark.createDataFrame(pa.Table.from_pylist([row])))
 
 
 def load_index(spark: SparkSession, location: str) -> VectorIndex:
     """The index that was last saved at `location`. Its cells are read only when it is searched."""
     saved = Outputs.current(spark, location)
-    row = saved["outline"].first()
-    geometry = Geometry(np.array(row.rotation), np.array(row.centroids), row.probes, row.block_dimensions)
-    return VectorIndex(geometry, saved["cells"], np.array(row.list_rows), np.array(row.list_shards))
+    row = saved["outline"].first().asDict()
+    outline = {name: np.array(value) if isinstance(value, list) else value for name, value in row.items()}
+    lists = outline.pop("list_rows"), outline.pop("list_shards")
+    return VectorIndex(Geometry(**outline), saved["cells"], *lists)

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from lotledger.errors import InputError
 from lotledger.llm import queries
 from lotledger.llm.neighbours import Search, critical_shares, measure_recall, nearest_neighbours, surviving_pairs
 from lotledger.llm.vector_index import IndexSettings, build_index, load_index, save_index
@@ -55,6 +56,32 @@ def test_clustered_vectors_with_a_hot_one_need_few_lists_and_small_cells(spark):
     assert recall >= 0.95 and measure_recall(index, asked, search) == pytest.approx(recall)
 
 
+def test_lists_outgrow_the_sample_so_that_a_query_scans_an_ever_smaller_share(spark, record_property):
+    random, shares = np.random.default_rng(3), []
+    for size in (1500, 7500, 37_500):
+        clusters = size // 50
+        vectors = 2 * random.normal(size=(clusters, 8))[random.integers(0, clusters, size)]
+        rows = embeddings((vectors + 0.5 * random.normal(size=vectors.shape)).tolist())
+        index = build_index(spark.createDataFrame(rows), IndexSettings(sample_rows=600, block_dimensions=4))
+        assert index.list_rows.sum() == size and len(index.list_rows) > 0.8 * math.sqrt(size)
+        shares.append(index.geometry.probes / len(index.list_rows))
+    found = nearest_neighbours(index, spark.createDataFrame(rows).where("vec_id % 1000 = 0"))
+    recall = recall_of(rows_of(found), brute_force(rows, 1000))
+    record_property("shares_and_recall", (shares, recall))
+    assert shares[0] > shares[1] > shares[2] and recall >= 0.9
+
+
+def test_each_length_is_searched_among_its_own_rows(spark, tmp_path):
+    random = np.random.default_rng(4)
+    short = embeddings(random.normal(size=(160, 8)).tolist())
+    long = embeddings(random.normal(size=(140, 16)).tolist(), range(160, 300))
+    rows, expected = pa.concat_tables([short, long]), brute_force(short, 100) + brute_force(long, 100)
+    found = rows_of(queries.nearest_embeddings(spark, saved(tmp_path, embeddings=rows)))
+    assert len(found) == 30 and recall_of(found, expected) >= 0.9
+    with pytest.raises(InputError, match="lengths 8, 16"):
+        build_index(spark.createDataFrame(rows))
+
+
 def test_a_saved_index_outlives_the_scratch_space_it_was_built_in(spark, output):
     rows = spark.createDataFrame(embeddings(np.random.default_rng(2).normal(size=(400, 24)).tolist()))
     asked = rows.where("vec_id % 50 = 0")
