@@ -22,7 +22,7 @@ from lotledger.functions.columns import derive, named, stack
 from lotledger.llm.arrays import members, run_openings
 from lotledger.llm.rows import settle
 from lotledger.llm.texts import offsets_of
-from lotledger.llm.vector_index import Geometry, VectorIndex, matrix, squared_distances, usable_vectors
+from lotledger.llm.vector_index import Geometry, Nearest, VectorIndex, matrix, squared_distances, usable_vectors
 from lotledger.sources.scratch import materialize
 
 _FIRST_WAVE_SHARE = 1 / 16
@@ -109,27 +109,12 @@ def _unpack(cell: dict, dimensions: int) -> tuple[np.ndarray, np.ndarray, list[n
     return ids, matrices([cell["originals"]])[0], matrices(cell["blocks"])
 
 
-class _Nearest:
-    """The best `scores` so far of some queries, in ascending order, and the `ids` of their rows."""
-
-    def __init__(self, queries: int, neighbours: int):
-        self.scores, self.ids = np.full((queries, neighbours), np.inf), np.zeros((queries, neighbours), np.int64)
-
-    def offer(self, queries: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
-        changed, neighbours = np.unique(queries), self.ids.shape[1]
-        queries = np.append(np.repeat(changed, neighbours), queries)
-        scores, ids = np.append(self.scores[changed], scores), np.append(self.ids[changed], ids)
-        order = np.lexsort((ids, scores, queries))
-        best = order[np.searchsorted(queries[order], changed)[:, None] + np.arange(neighbours)]
-        self.scores[changed], self.ids[changed] = scores[best], ids[best]
-
-
 def _scan(geometry: Geometry, shares: list[float], neighbours: int, section: pa.Table, batch: pa.Table) -> pa.Table:
     if not len(batch):
         return _FOUND.empty_table()
     query_ids, queries = batch["query_id"].to_numpy(), matrix(batch["vector"], len(geometry.rotation))
     query_blocks, lengths, radii = geometry.blocks(queries), (queries**2).sum(axis=1), batch["radius"].to_numpy()
-    wanted, nearest = batch["cells"].combine_chunks(), _Nearest(len(batch), neighbours)
+    wanted, nearest = batch["cells"].combine_chunks(), Nearest(len(batch), neighbours)
     askers, asked = np.repeat(np.arange(len(batch)), wanted.value_lengths()), wanted.flatten().to_numpy()
     for cell in section.sort_by("cell").to_pylist():
         ids, originals, blocks = _unpack(cell, queries.shape[1])

@@ -27,7 +27,7 @@ _CLUSTERING_STEPS = 10
 _POINTS_PER_CENTROID = 16
 _TRIAL_QUERIES = 400
 # The most numbers in a matrix of distances.
-_MATRIX_NUMBERS = 1 << 21
+_MATRIX_NUMBERS = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -87,6 +87,22 @@ class VectorIndex:
     list_shards: np.ndarray
 
 
+class Nearest:
+    """The best `scores` so far of some queries, in ascending order, and the `ids` of their rows."""
+
+    def __init__(self, queries: int, neighbours: int):
+        self.scores, self.ids = np.full((queries, neighbours), np.inf), np.zeros((queries, neighbours), np.int64)
+
+    def offer(self, queries: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
+        """Consider some more rows, each for one of the queries."""
+        changed, neighbours = np.unique(queries), self.ids.shape[1]
+        queries = np.append(np.repeat(changed, neighbours), queries)
+        scores, ids = np.append(self.scores[changed], scores), np.append(self.ids[changed], ids)
+        order = np.lexsort((ids, scores, queries))
+        best = order[np.searchsorted(queries[order], changed)[:, None] + np.arange(neighbours)]
+        self.scores[changed], self.ids[changed] = scores[best], ids[best]
+
+
 def usable_vectors(embeddings: DataFrame) -> DataFrame:
     """The `vec_id` and `vector` of the rows that have both, with finite components that are not all zero.
 
@@ -166,18 +182,16 @@ def _survey(
     """For each `trial` query, the lists and distances of its nearest rows in a task; for none, each list's rows."""
     queries, query_ids = matrix(trials["vector"], len(geometry.rotation)), trials["vec_id"].to_numpy()[:, None]
     counts = np.zeros(len(geometry.centroids), np.int64)
-    nearest, nearest_lists = np.full((len(queries), neighbours), np.inf), np.zeros((len(queries), neighbours), np.int64)
-    step = _MATRIX_NUMBERS // _TRIAL_QUERIES
+    nearest, step = Nearest(len(queries), neighbours), _MATRIX_NUMBERS // _TRIAL_QUERIES
     for batch in (batch[start : start + step] for batch in batches for start in range(0, len(batch), step)):
         vectors = matrix(batch["vector"], len(geometry.rotation))
         lists = geometry.lists_of(vectors)
         counts += np.bincount(lists, minlength=len(counts))
-        distances = np.where(query_ids == batch["vec_id"].to_numpy(), np.inf, squared_distances(queries, vectors))
-        both = np.hstack([nearest, distances]), np.hstack([nearest_lists, np.broadcast_to(lists, distances.shape)])
-        best = np.argpartition(both[0], neighbours - 1, axis=1)[:, :neighbours]
-        nearest, nearest_lists = (np.take_along_axis(values, best, axis=1) for values in both)
-    found, filled = np.nonzero(nearest < np.inf), np.flatnonzero(counts)
-    yield pa.record_batch({"list": nearest_lists[found], "trial": found[0], "amount": nearest[found]})
+        distances = squared_distances(queries, vectors)
+        closer = np.nonzero((distances < nearest.scores[:, -1:]) & (query_ids != batch["vec_id"].to_numpy()))
+        nearest.offer(closer[0], distances[closer], lists[closer[1]])
+    found, filled = np.nonzero(nearest.scores < np.inf), np.flatnonzero(counts)
+    yield pa.record_batch({"list": nearest.ids[found], "trial": found[0], "amount": nearest.scores[found]})
     yield pa.record_batch({"list": filled, "trial": pa.nulls(len(filled), pa.int64()), "amount": counts[filled] * 1.0})
 
 
