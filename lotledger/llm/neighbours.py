@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from lotledger.distributed.joins import lookup
 from lotledger.functions.columns import derive, named, stack
 from lotledger.llm.arrays import members, run_openings
-from lotledger.llm.rows import settle
+from lotledger.llm.rows import gathered_if_few, hashed_side, settle
 from lotledger.llm.texts import offsets_of
 from lotledger.llm.vector_index import Geometry, Nearest, VectorIndex, matrix, squared_distances, usable_vectors
 from lotledger.sources.scratch import materialize
@@ -135,7 +135,8 @@ def _wave(index: VectorIndex, queries: DataFrame, search: Search, first_wave: bo
     route = partial(_route, geometry, index.list_rows, index.list_shards, search, first_wave)
     schema = derive(queries, section="0L", cells="array(0L, NULL)").schema
     routed = materialize(queries.mapInArrow(route, schema))
-    loads = routed.groupBy("section").agg(*named(batches=f"ceil(count(*) / {search.batch_queries})"))
+    batches = named(batches=f"ceil(count(*) / {search.batch_queries})")
+    loads = hashed_side(gathered_if_few(routed).groupBy("section").agg(*batches))
     probes = derive(lookup(routed, loads, ["section"]), batch="pmod(xxhash64(query_id), batches)")
     probed = derive(index.cells, section=f"cell div {search.batch_cells}").join(loads, "section")
     cells = derive(probed, batch="explode(sequence(0, batches - 1))")
@@ -162,7 +163,7 @@ def nearest_neighbours(index: VectorIndex, queries: DataFrame, search: Search =
     points = materialize(usable.withColumnRenamed("vec_id", "query_id"))
     near = settle(_best(_wave(index, derive(points, radius="double('inf')"), search, True), search.neighbours))
     radii = near.where(f"rank = {search.neighbours}").selectExpr("query_id", "score AS radius")
-    farther = _wave(index, points.join(radii, "query_id"), search, False)
+    farther = _wave(index, points.join(hashed_side(radii), "query_id"), search, False)
     return _best(near.drop("rank").unionByName(farther), search.neighbours)
 
 

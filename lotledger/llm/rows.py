@@ -62,6 +62,11 @@ def hashed_side(verdicts: DataFrame) -> DataFrame:
     return verdicts.hint("broadcast" if fits_broadcast(verdicts, verdicts.count()) else "shuffle_hash")
 
 
+def gathered_if_few(saved: DataFrame) -> DataFrame:
+    """Count a saved table and, if it is small, read it in one task, so that grouping it needs no shuffle."""
+    return saved.coalesce(1) if fits_broadcast(saved, saved.count()) else saved
+
+
 def uniform(*keys: str) -> str:
     """A number strictly between 0 and 1 that looks random but depends only on the values of `keys`."""
     return f"((shiftrightunsigned(xxhash64({', '.join(keys)}), {64 - _DRAW_BITS}) + 0.5D) / {2**_DRAW_BITS}D)"

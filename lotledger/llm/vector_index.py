@@ -18,7 +18,7 @@ from lotledger.errors import InputError
 from lotledger.functions.columns import derive, named
 from lotledger.jobs.outputs import Outputs, new_run
 from lotledger.llm.arrays import hash_together, run_openings, runs
-from lotledger.llm.rows import bounded_sample, settle, uniform
+from lotledger.llm.rows import bounded_sample, gathered_if_few, settle, uniform
 from lotledger.llm.texts import offsets_of
 from lotledger.schemas import require
 from lotledger.sources.scratch import materialize
@@ -200,7 +200,7 @@ def _measure(
 ) -> tuple[np.ndarray, int]:
     """The rows of each list, and the number of lists to probe, from one pass over all vectors."""
     survey = partial(_survey, geometry, trials, settings.neighbours)
-    found = materialize(vectors.mapInArrow(survey, "list long, trial long, amount double"))
+    found = gathered_if_few(materialize(vectors.mapInArrow(survey, "list long, trial long, amount double")))
     list_rows = np.zeros(len(geometry.centroids), np.int64)
     for number, rows in found.where("trial IS NULL").groupBy("list").sum("amount").collect():
         list_rows[number] = rows
