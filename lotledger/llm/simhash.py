@@ -30,6 +30,9 @@ SEED = 42
 _SHINGLES_AT_ONCE = 32_768
 # Comparing a fingerprint with this many others costs less than shuffling it into a further set of buckets.
 _USUAL_BUCKET = 64
+# A full bucket shows by this many sampled fingerprints. One of twice that size is overlooked once in a billion times.
+_SAMPLES_PER_BUCKET = 64
+_ENTRIES_PER_TASK = 2_000_000
 _BUCKET = ("mask", "bits")
 _ROW_KEY = "struct(doc_id IS NULL AS unnamed, doc_id, xxhash64(text) AS digest)"
 
@@ -38,7 +41,7 @@ _ROW_KEY = "struct(doc_id IS NULL AS unnamed, doc_id, xxhash64(text) AS digest)"
 class SimHash:
     """Fingerprints of `shingle_words`-word shingles link at up to `max_distance` differing bits.
 
-    A bucket of more than `bucket_rows` fingerprints is cut again. That changes the work, never the result.
+    A bucket of more than about `bucket_rows` fingerprints is cut again. That changes the work, never the result.
     """
 
     shingle_words: int = 4
@@ -81,14 +84,19 @@ def _entries(fingerprints: DataFrame, masks: str) -> DataFrame:
 
 
 def _crowded(entries: DataFrame, rule: SimHash) -> DataFrame:
-    """The buckets that are too large, each with `finer` masks that deal the bits in which it varies to blocks."""
-    sizes = entries.groupBy(*_BUCKET).agg(*named(size="count(*)", varying="bit_or(fingerprint) ^ bit_and(fingerprint)"))
+    """The buckets that are too large, each with `finer` masks that deal the bits in which it varies to blocks.
+
+    Both are judged from a sample. No link depends on it: close fingerprints agree in one of any disjoint blocks.
+    """
+    stride = max(1, rule.bucket_rows // max(_SAMPLES_PER_BUCKET, 2**rule.max_distance))
+    sample = entries.where(f"xxhash64(fingerprint) % {stride} = 0")
+    sizes = sample.groupBy(*_BUCKET).agg(*named(size="count(*)", varying="bit_or(fingerprint) ^ bit_and(fingerprint)"))
     blocks = rule.max_distance + 1
     varying = f"filter(sequence(0, {BITS - 1}), bit -> getbit(varying, bit) = 1)"
     dealt = f"filter({varying}, (bit, place) -> place % {blocks} = block)"
     finer = f"aggregate({dealt}, mask, (wider, bit) -> wider | shiftleft(1L, bit))"
     masks = named(finer=f"transform(sequence(0, {blocks - 1}), block -> {finer})")
-    return sizes.where(f"size > {rule.bucket_rows}").select(*_BUCKET, *masks)
+    return sizes.where(f"size > {rule.bucket_rows // stride}").select(*_BUCKET, *masks)
 
 
 def _unite(roots: np.ndarray, one: np.ndarray, other: np.ndarray) -> None:
@@ -127,8 +135,11 @@ def _join_buckets(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Itera
 
 def close_links(fingerprints: DataFrame, rule: SimHash = SimHash()) -> DataFrame:
     """Pairs `one`, `other` that connect the same distinct, saved fingerprints as all close pairs would."""
-    masks = block_masks(fingerprints.count(), rule.max_distance)
-    entries = _entries(fingerprints, f"array({', '.join(f'{mask}L' for mask in masks)})")
+    count = fingerprints.count()
+    masks = block_masks(count, rule.max_distance)
+    # Eight bytes become a row for each mask, so the size of the saved table would ask for far too few tasks.
+    tasks = max(fingerprints.sparkSession.sparkContext.defaultParallelism, count * len(masks) // _ENTRIES_PER_TASK)
+    entries = _entries(fingerprints.repartition(tasks, "fingerprint"), f"array({', '.join(f'{mask}L' for mask in masks)})")
     levels = []
     while not (crowded := materialize(_crowded(entries, rule))).isEmpty():
         marked = lookup(entries, hashed_side(crowded), _BUCKET)
@@ -136,7 +147,7 @@ def close_links(fingerprints: DataFrame, rule: SimHash = SimHash()) -> DataFrame
         entries = materialize(_entries(marked, "finer").distinct())
     links = [
         level.select(*_BUCKET, "fingerprint")
-        .repartition(*_BUCKET)
+        .repartition(tasks, *_BUCKET)
         .sortWithinPartitions("bits", "mask", "fingerprint")
         .mapInArrow(partial(_join_buckets, rule.max_distance), "one bigint, other bigint")
         for level in (*levels, entries)

@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -10,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from xxhash import xxh64_intdigest
 
-from lotledger.llm import queries
+from lotledger.llm import queries, simhash
 from lotledger.llm.simhash import SimHash, block_masks, close_links, drop_near_duplicates, near_duplicate_classes
 from tests.builders import blocks_of
 from tests.compare import assert_same_rows, rows_of
@@ -50,7 +51,7 @@ def test_the_query_equals_brute_force(spark, sample_tables, tmp_path):
         assert_same_rows(queries.near_duplicates(spark, folder), expected)
 
 
-@pytest.mark.parametrize("bucket_rows", [2048, 40])
+@pytest.mark.parametrize("bucket_rows", [2048, 128, 40])
 def test_no_link_is_lost_in_crowded_buckets_and_pairs_are_not_listed(spark, bucket_rows):
     choose, centre = random.Random(1), 0x8123456789ABCDEF
     crowd = {centre ^ sum(1 << bit for bit in choose.sample(range(0, 64, 7), 4)) for _ in range(400)}
@@ -62,6 +63,17 @@ def test_no_link_is_lost_in_crowded_buckets_and_pairs_are_not_listed(spark, buck
     assert len(set(links)) < len(close_pairs(nodes)) / 3
 
 
+def test_a_sample_finds_every_overfull_bucket_and_its_cuts_lose_no_link(spark):
+    choose, rule = random.Random(2), SimHash(bucket_rows=256)
+    nodes = {sum(1 << bit for bit in choose.sample(range(30), 4)) for _ in range(2500)}
+    fingerprints, masks = spark.createDataFrame(pa.table({"fingerprint": list(nodes)})), block_masks(len(nodes), 4)
+    sizes = Counter((mask, node & mask) for node in nodes for mask in masks)
+    entries = simhash._entries(fingerprints, f"array({', '.join(f'{mask}L' for mask in masks)})")
+    found = set(rows_of(simhash._crowded(entries, rule).select("mask", "bits")))
+    assert found and found == {bucket for bucket, size in sizes.items() if size > rule.bucket_rows}
+    assert classes_of(nodes, rows_of(close_links(fingerprints, rule))) == classes_of(nodes, close_pairs(nodes))
+
+
 @pytest.mark.parametrize("fingerprints", [0, 10**9, 10**11])
 def test_masks_of_every_size_spare_any_four_bits(fingerprints):
     masks, choose = block_masks(fingerprints, 4), random.Random(0)
