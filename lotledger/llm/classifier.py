@@ -1,8 +1,8 @@
 """A quality classifier from few labels, by co-training (Blum and Mitchell, COLT 1998).
 
-One logistic model reads the content of a text, another the metadata of its page. In each round both score every
-unlabelled document, and each passes some of those that it is sure of to the other as further examples. Labelled
-documents that neither model is trained on calibrate both, and weigh them in the final score.
+One logistic model reads the content of a text, another the metadata of its page. In each round, each passes a uniform
+sample of all the unlabelled documents that it is sure of to the other as further examples. Labelled documents that
+neither model is trained on calibrate both, and weigh them in the final score.
 
 Texts are read once, into a table of features. Only the labelled sample and each round's new examples are collected.
 """
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from lotledger.distributed.joins import lookup
 from lotledger.functions.columns import derive, named
 from lotledger.llm.features import SHAPE_SIZE, Lexicon, features, view_matrices
-from lotledger.llm.rows import bounded_sample, hashed_side
+from lotledger.llm.rows import bounded_sample, hashed_side, uniform
 from lotledger.schemas import require
 from lotledger.sources.scratch import materialize
 
@@ -34,6 +34,8 @@ _CALIBRATION_PENALTY = 1.0
 _CALIBRATION_EVERY = 4
 _MAX_NEWTON_STEPS = 100
 _ROWS_AT_ONCE = 1024
+# A round first scores this many documents for each example that it wants, and as many times more while it lacks some.
+_WIDENING = 4
 
 
 @dataclass(frozen=True)
@@ -175,12 +177,34 @@ def _by_view(rows: pa.Table, lexicon: Lexicon) -> list[_Examples]:
     return [_Examples(inputs, labels) for inputs in view_matrices(rows["features"].combine_chunks(), lexicon)]
 
 
-def _offers(scored: DataFrame, confidence: float) -> DataFrame:
+def _offers(model: QualityModel, described: DataFrame, confidence: float) -> DataFrame:
     """The `label` that a view is sure of, for the other as its `student`, unless that is sure of the opposite."""
     offers = [f"struct({view} AS student, {VIEWS[1 - view]} AS taught, {VIEWS[view]} AS believed)" for view in (0, 1)]
-    offered = derive(scored.selectExpr("key", f"inline(array({', '.join(offers)}))"), label="int(taught > 0.5)")
+    scored = described.withColumn("chances", model.chances()).select("key", "features", "chances.*")
+    offered = derive(scored.selectExpr("*", f"inline(array({', '.join(offers)}))"), label="int(taught > 0.5)")
     sure = offered.where(f"abs(taught - label) <= {1 - confidence}D AND abs(believed - label) < {confidence}D")
-    return sure.select("key", "student", "label")
+    return sure.select("key", "student", "label", "features").distinct()
+
+
+class _Unlabelled:
+    """The unlabelled documents, in a random order for each round. One scan saves the heads of all these orders."""
+
+    def __init__(self, rows: DataFrame, settings: CoTraining):
+        self._rows, self._settings = rows, settings
+        self._draws = [uniform(str(settings.seed + number + 1), "key") for number in range(settings.rounds)]
+        self._share = _WIDENING * settings.round_examples / max(rows.count(), 1)
+        self._heads = materialize(rows.where(" OR ".join(f"{draw} < {self._share}D" for draw in self._draws)))
+
+    def first_offers(self, model: QualityModel, number: int) -> pa.Table:
+        """The offers that come first in a round's order. Scoring stops where no later document could be among them."""
+        draw, wanted = F.expr(self._draws[number]), self._settings.round_examples
+        rows, share = self._heads, self._share
+        while True:
+            offers = _offers(model, rows.where(draw < share), self._settings.confidence)
+            first = offers.orderBy(draw, "key", "student").limit(wanted).toArrow()
+            if len(first) == wanted or share >= 1:
+                return first.sort_by([("key", "ascending"), ("student", "ascending")])
+            rows, share = self._rows, _WIDENING * share
 
 
 def _first_examples(rows: pa.Table) -> tuple[Lexicon, list[_Examples], list[_Examples]]:
@@ -202,11 +226,12 @@ def co_train(described: DataFrame, labels: DataFrame, settings: CoTraining = CoT
     rows = _fetch(described, labelled, settings.max_labelled, settings.seed)
     lexicon, training, held_out = _first_examples(rows)
     model = QualityModel(lexicon, training, held_out)
+    if not settings.rounds:
+        return model
+    unlabelled = _Unlabelled(described.join(hashed_side(agreed.dropna()), "doc_id", "left_anti"), settings)
     exchanged: set[tuple[int, int]] = set()
-    for number in range(1, settings.rounds + 1):
-        scored = model.score(described).join(hashed_side(agreed.dropna()), "doc_id", "left_anti")
-        offers = _offers(scored, settings.confidence)
-        rows = _fetch(described, offers, settings.round_examples, settings.seed + number)
+    for number in range(settings.rounds):
+        rows = unlabelled.first_offers(model, number)
         lessons = list(zip(rows["key"].to_pylist(), rows["student"].to_pylist()))
         for student, view in enumerate(_by_view(rows, lexicon)):
             new = np.array([lesson[1] == student and lesson not in exchanged for lesson in lessons], bool)

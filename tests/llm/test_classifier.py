@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from itertools import permutations
 from pathlib import Path
 
 import numpy as np
@@ -12,7 +13,7 @@ from xxhash import xxh32_intdigest
 from lotledger.llm import classifier, queries
 from lotledger.llm.classifier import VIEWS, CoTraining, co_train, describe, score_quality
 from lotledger.llm.features import Lexicon
-from lotledger.llm.rows import bounded_sample
+from lotledger.llm.rows import bounded_sample, uniform
 from lotledger.sources.scratch import materialize
 from tests.llm.corpus import frame, prose, records
 
@@ -93,6 +94,20 @@ def test_of_two_offers_for_one_document_a_sample_always_takes_the_same(spark):
         assert bounded_sample(offers, "key", 1, seed=0).first().student == 0
 
 
+@pytest.mark.parametrize("confidence", [0.95, 0.9995, 1.0])
+def test_a_round_gets_the_offers_that_scoring_every_document_would_give(spark, sample_tables, confidence):
+    described = materialize(describe(queries.read_documents(spark, sample_tables)))
+    model = co_train(described, spark.read.parquet(f"{sample_tables}/labels.parquet"), CoTraining(rounds=0))
+    offers = []
+    for row in model.score(described).selectExpr("*", f"{uniform('1', 'key')} AS draw").collect():
+        for student, (believed, taught) in enumerate(permutations([row[view] for view in VIEWS])):
+            if abs(taught - round(taught)) <= 1 - confidence and abs(believed - round(taught)) < confidence:
+                offers.append((row.draw, row.key, student, round(taught)))
+    unlabelled = classifier._Unlabelled(described, CoTraining(rounds=1, round_examples=20, confidence=confidence))
+    first = unlabelled.first_offers(model, 0).drop_columns("features").to_pylist()
+    assert [tuple(row.values()) for row in first] == sorted(offer[1:] for offer in sorted(offers)[:20])
+
+
 def test_odd_rows_and_labels(spark, odd_docs):
     labels = labels_of(spark, [0, 1, 1, 3, 3, 4, None, 99, 7], [0, 0, 1, 1, 1, 1, 0, 0, None])
     rows = records(score_quality(odd_docs, labels, CoTraining(rounds=1)))
