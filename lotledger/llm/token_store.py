@@ -20,24 +20,30 @@ import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lotledger.distributed.batches import to_list
+from lotledger.distributed.blocks import BLOCK, Cuts
 from lotledger.distributed.ordered import OrderedGroups, Rows, Sum
 from lotledger.errors import InputError
 from lotledger.functions.columns import derive
-from lotledger.llm.plane_files import PlaneReader, PlaneWriter
+from lotledger.llm.plane_files import DOCUMENT, PlaneReader, PlaneWriter
+from lotledger.llm.rows import uniform
 from lotledger.llm.texts import byte_view, cut_bytes, numbered_words, offsets_of, stretches, text_slices
 from lotledger.llm.vocabularies import read_vocabulary
 from lotledger.schemas import require
 from lotledger.sources import filesystem
 from lotledger.sources.scratch import materialize
+from lotledger.sources.sizes import most_rows
 
 # A task remembers the ids of words until they take this many bytes, and searches them once for each slice of text.
 _MEMO_BYTES = 64 << 20
 _SLICE_BYTES = 6 << 20
 _TEXTS_PER_CALL = 512
 _IDS_PER_BATCH = 1 << 20
+_MARKS_PER_FILE = 32
+_ORDER = ("doc_id", "digest")
 
 
 @dataclass(frozen=True)
@@ -45,14 +51,14 @@ class TokenFormat:
     """A file of the `tokenizers` library, the id that ends every document, and the layout of the files.
 
     Set `by_word` for a tokenizer that drops white space and never looks across it. A task then encodes each distinct
-    word once, which gives the same ids several times faster.
+    word once, which gives the same ids several times faster. A file takes up to about `file_bytes` of text.
     """
 
     tokenizer: str
     end_id: int
     by_word: bool = False
     chunk_ids: int = 65_536
-    file_documents: int = 50_000
+    file_bytes: int = 128 << 20
     level: int = 3
 
 
@@ -102,18 +108,43 @@ def _open_folder(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
-def _write_file(definition: bytes, layout: TokenFormat, uri: str, batches: Iterator) -> Iterator[pa.RecordBatch]:
+def _encode(definition: bytes, layout: TokenFormat, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    encode = None
+    for batch in batches:
+        encode = encode or _Encoder(definition, layout)
+        for rows, texts in text_slices(batch["text"], _SLICE_BYTES):
+            ids, lengths = encode(texts)
+            packed = cut_bytes(ids.view(np.uint8), ids.itemsize * offsets_of(lengths)).cast(pa.binary())
+            yield pa.record_batch({**{key: batch[key][rows] for key in _ORDER}, "n_tokens": lengths, "ids": packed})
+
+
+def _marks(rows: DataFrame, layout: TokenFormat) -> DataFrame:
+    """The sort keys of a sample that takes documents in proportion to their bytes. None fills more than a file."""
+    size = f"least(coalesce(octet_length(text), 0) + {DOCUMENT.itemsize}L, {layout.file_bytes}L)"
+    times = f"int({size} * {_MARKS_PER_FILE / layout.file_bytes}D + {uniform(*_ORDER)})"
+    return materialize(rows.selectExpr(*_ORDER, f"explode(array_repeat(0, {times})) AS store"), group_by=["store"])
+
+
+def _by_file(encoded: DataFrame, marks: DataFrame) -> DataFrame:
+    """A sorted partition for each file, so that all hold about as many marks."""
+    if cuts := Cuts.find(marks, ["store"], _ORDER, size=_MARKS_PER_FILE):
+        ranges = cuts.place(derive(encoded, store="0")).repartitionById(cuts.blocks, F.col(BLOCK).cast("int"))
+    else:
+        ranges = encoded.repartition(1)
+    return ranges.sortWithinPartitions(*_ORDER).select("doc_id", "n_tokens", "ids")
+
+
+def _write_file(layout: TokenFormat, uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if (first := next(batches, None)) is None:
         return
-    encode, (system, folder) = _Encoder(definition, layout), _open_folder(uri)
+    width, (system, folder) = len(first["ids"][0].as_buffer()) // first["n_tokens"][0].as_py(), _open_folder(uri)
     part = TaskContext.get().partitionId()
     name = f"tokens-{part:06}-{uuid.uuid4().hex}.bin"
     system.create_dir(folder)
     with system.open_output_stream(f"{folder}/{name}") as stream:
-        writer = PlaneWriter(stream, encode.type.itemsize, layout.chunk_ids, layout.level)
+        writer = PlaneWriter(stream, width, layout.chunk_ids, layout.level)
         for batch in chain([first], batches):
-            for rows, texts in text_slices(batch["text"], _SLICE_BYTES):
-                writer.append(batch["doc_id"][rows], *encode(texts))
+            writer.append(batch["doc_id"], byte_view(batch["ids"])[0].view(f"<u{width}"), batch["n_tokens"].to_numpy())
         lengths, size = writer.finish()["length"], stream.tell()
     summary = {"part": part, "file": name, "n_documents": len(lengths), "n_ids": lengths.sum(), "bytes": size}
     yield pa.RecordBatch.from_pylist([summary])
@@ -124,19 +155,21 @@ def write_tokens(docs: DataFrame, location: str, layout: TokenFormat) -> None:
 
     A null or empty text is just the end id. Null ids come first, and rows with the same id are ordered by a hash of
     their text; each is stored. A long text spans as many chunks as it needs, and bytes that are not UTF-8 count as
-    U+FFFD. Other columns are ignored, and an empty table gives an empty store. Texts are shuffled once, into ranges of
-    about `file_documents` documents.
+    U+FFFD. Other columns are ignored, and an empty table gives an empty store. Texts are encoded where they are read,
+    and only their ids are shuffled, into ranges of about equal bytes.
     """
     spark = docs.sparkSession
     if filesystem.exists(spark, f"{location}/manifest"):
         raise InputError(f"{location} already holds token ids")
     rows = require(docs, ["doc_id", "text"], "documents").selectExpr("bigint(doc_id) AS doc_id", "text")
-    files = max(spark.sparkContext.defaultParallelism, -(-rows.count() // layout.file_documents))
-    order = ("doc_id", "digest")
-    ordered = derive(rows, digest="xxhash64(text)").repartitionByRange(files, *order).sortWithinPartitions(*order)
-    write = partial(_write_file, read_vocabulary(layout.tokenizer), layout, filesystem.uri(spark, location))
-    valid = derive(ordered, text="make_valid_utf8(text)")
-    written = materialize(valid.mapInArrow(write, "part long, file string, n_documents long, n_ids long, bytes long"))
+    rows = derive(rows, digest="xxhash64(text)")
+    encode, marks = partial(_encode, read_vocabulary(layout.tokenizer), layout), _marks(rows, layout)
+    # Each task loads the tokenizer and meets the common words anew, so small splits are read together.
+    tasks = max(spark.sparkContext.defaultParallelism, most_rows(marks) // (2 * _MARKS_PER_FILE))
+    valid = derive(rows, text="make_valid_utf8(text)").coalesce(tasks)
+    files = _by_file(valid.mapInArrow(encode, "doc_id long, digest long, n_tokens long, ids binary"), marks)
+    write = partial(_write_file, layout, filesystem.uri(spark, location))
+    written = materialize(files.mapInArrow(write, "part long, file string, n_documents long, n_ids long, bytes long"))
     manifest = OrderedGroups.of(derive(written, store="0"), ["store"], ["part"]).scan(start=Sum("n_ids", Rows.BEFORE))
     manifest.rows.drop("store").write.parquet(f"{location}/manifest")
 

@@ -78,7 +78,8 @@ def test_the_stored_ids_are_those_of_whole_texts(spark, sample_tables, output):
 
 @pytest.mark.parametrize("layout", [queries.TOKEN_FORMAT, TokenFormat("byte_bpe_50k.json", end_id=70_000)])
 def test_odd_rows_are_stored_in_order_and_leftovers_are_ignored(spark, odd_docs, output, layout):
-    write_tokens(odd_docs, f"{output}/a store", replace(layout, chunk_ids=100, file_documents=2))
+    write_tokens(odd_docs, f"{output}/a store", replace(layout, chunk_ids=100, file_bytes=40))
+    assert len(list(Path(output, "a store").glob("*.bin"))) >= 3
     # Made up for the test: what a task leaves behind when its executor is lost.
     Path(output, "a store", "tokens-000001-unfinished.bin").write_bytes(b"half a file")
     rows = read_tokens(spark, f"{output}/a store").toArrow().sort_by("start").to_pylist()
@@ -89,6 +90,14 @@ def test_odd_rows_are_stored_in_order_and_leftovers_are_ignored(spark, odd_docs,
     assert_same_rows([(row["doc_id"], np.frombuffer(row["ids"], "<u4").tolist()) for row in rows], expected)
 
 
+def test_files_are_balanced_by_bytes_when_the_long_documents_have_neighbouring_ids(spark, output):
+    docs = spark.range(4000).selectExpr("id AS doc_id", "repeat('word ', if(id < 100, 4000, 5)) AS text")
+    write_tokens(docs, output, replace(queries.TOKEN_FORMAT, file_bytes=100_000))
+    files = spark.read.parquet(f"{output}/manifest").toArrow()["n_ids"].to_pylist()
+    assert max(files) < sum(files) / 12
+    assert read_tokens(spark, output).toArrow().sort_by("start")["doc_id"].to_pylist() == list(range(4000))
+
+
 def test_an_empty_store_and_what_is_refused(spark, no_docs, output):
     write_tokens(no_docs, output, queries.TOKEN_FORMAT)
     assert records(read_tokens(spark, output)) == []
