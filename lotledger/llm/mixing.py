@@ -153,10 +153,12 @@ def _last_places(queued: DataFrame) -> DataFrame:
     return taken.groupBy("source").agg(*named(last_place="max(place)"))
 
 
-def _planned(docs: DataFrame, mixture: Mixture) -> DataFrame:
+def _planned(docs: DataFrame, mixture: Mixture, with_rows: bool = True) -> DataFrame:
+    """Every document's copies. Only to have its whole `row` beside them are the texts read a second time."""
     wrapped = wrap(
         docs,
         ["doc_id", "text", "source"],
+        doc_id="doc_id",
         source="source",
         size=f"greatest(cast({mixture.size} AS bigint), 0)",
         draw=uniform(str(mixture.seed), "doc_id", "text"),
@@ -173,7 +175,8 @@ def _planned(docs: DataFrame, mixture: Mixture) -> DataFrame:
 
     tilts = _with_tilts(sizes, _with_targets(sources, mixture), count, mixture.max_copies)
     plan = materialize(lookup(tilts, broadcast_if_small(_last_places(queued(sized, tilts)), count), ["source"]))
-    return derive(queued(wrapped, plan), copies="int(whole) + if(place <= last_place, 1, 0)", taken="copies * size")
+    placed = queued(wrapped if with_rows else sized, plan)
+    return derive(placed, copies="int(whole) + if(place <= last_place, 1, 0)", taken="copies * size")
 
 
 def plan_mixture(docs: DataFrame, mixture: Mixture) -> DataFrame:
@@ -190,6 +193,12 @@ def plan_mixture(docs: DataFrame, mixture: Mixture) -> DataFrame:
     return unwrap(_planned(docs, mixture), "size", "source_size", "target", "rate", "copies", "taken")
 
 
+def mixture_manifest(docs: DataFrame, mixture: Mixture) -> DataFrame:
+    """The rows of `plan_mixture`, with no column of the documents but `doc_id` and `source`. Texts are read once."""
+    planned = _planned(docs, mixture, with_rows=False)
+    return planned.select("doc_id", "size", "source_size", "target", "taken", "source", "rate", "copies")
+
+
 def mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """Each document, with its own columns, as often as `plan_mixture` says."""
     return unwrap(_planned(docs, mixture).selectExpr("row", "explode(array_repeat(0, copies))"))

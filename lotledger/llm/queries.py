@@ -50,8 +50,7 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """How many words a mixture of one and a half times the corpus takes from each document."""
-    plan = mixing.plan_mixture(read_documents(spark, folder), MIXTURE)
-    return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "rate", "copies")
+    return mixing.mixture_manifest(read_documents(spark, folder), MIXTURE)
 
 
 def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,7 +80,7 @@ def tokens_per_line(spark: SparkSession, folder: str) -> DataFrame:
 def stored_token_ids(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Save the corpus as token ids, and read back each document's place, length and checksum."""
     location = output or new_location(spark, "tokens")
-    token_store.write_tokens(_table(spark, folder, "documents"), location, TOKEN_FORMAT)
+    token_store.write_tokens(read_documents(spark, folder), location, TOKEN_FORMAT)
     return token_store.read_tokens(spark, location).selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
 
 

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from lotledger.llm import queries
-from lotledger.llm.mixing import Mixture, fixed_weights, mix, plan_mixture
+from lotledger.llm.mixing import Mixture, fixed_weights, mix, mixture_manifest, plan_mixture
 from tests.compare import assert_same_rows
 from tests.llm.corpus import frame, odd_table, plan_of, prose, records, saved
 
@@ -81,3 +81,10 @@ def test_odd_rows_are_copied_with_their_own_columns(odd_docs):
 
 def test_no_documents_give_no_rows(no_docs):
     assert records(plan_mixture(no_docs, queries.MIXTURE)) == []
+
+
+def test_the_manifest_equals_the_plan_without_reading_the_texts_again(spark, tmp_path):
+    docs = spark.read.parquet(f"{saved(tmp_path, documents=odd_table())}/documents.parquet")
+    manifest = mixture_manifest(docs, queries.MIXTURE)
+    assert not set(manifest.inputFiles()) & set(docs.inputFiles())
+    assert_same_rows(manifest, plan_mixture(docs, queries.MIXTURE).select(manifest.columns))
