@@ -139,7 +139,7 @@ def close_links(fingerprints: DataFrame, rule: SimHash = SimHash()) -> DataFrame
     masks = block_masks(count, rule.max_distance)
     # Eight bytes become a row for each mask, so the size of the saved table would ask for far too few tasks.
     tasks = max(fingerprints.sparkSession.sparkContext.defaultParallelism, count * len(masks) // _ENTRIES_PER_TASK)
-    entries = _entries(fingerprints.repartition(tasks, "fingerprint"), f"array({', '.join(f'{mask}L' for mask in masks)})")
+    entries = _entries(fingerprints.repartition(tasks), f"array({', '.join(f'{mask}L' for mask in masks)})")
     levels = []
     while not (crowded := materialize(_crowded(entries, rule))).isEmpty():
         marked = lookup(entries, hashed_side(crowded), _BUCKET)
@@ -147,7 +147,7 @@ def close_links(fingerprints: DataFrame, rule: SimHash = SimHash()) -> DataFrame
         entries = materialize(_entries(marked, "finer").distinct())
     links = [
         level.select(*_BUCKET, "fingerprint")
-        .repartition(tasks, *_BUCKET)
+        .repartition(*_BUCKET)
         .sortWithinPartitions("bits", "mask", "fingerprint")
         .mapInArrow(partial(_join_buckets, rule.max_distance), "one bigint, other bigint")
         for level in (*levels, entries)
