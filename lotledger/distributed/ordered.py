@@ -168,7 +168,7 @@ class OrderedGroups:
         """The same groups in another order. For the small ones this costs a sort but no shuffle."""
         if not self.is_cut:
             return replace(self, order=order)
-        large = materialize(self.large.drop(BLOCK))
+        large = materialize(self.large.drop(BLOCK), group_by=self.keys)
         cuts = Cuts.find(large, self.keys, order)
         if cuts is None:
             return replace(self, order=order, large=derive(large, **{BLOCK: "0L"}))

@@ -22,6 +22,7 @@ from lotledger.distributed.ordered import OrderedGroups
 from lotledger.errors import InputError
 from lotledger.functions.columns import derive, stack
 from lotledger.sources.scratch import materialize
+from lotledger.sources.sizes import sized_like
 
 # Skipping a parent copies its edges to all its children, so only parents with this many edges at most are skipped.
 _MAX_SKIPPED_EDGES = 8
@@ -106,12 +107,13 @@ def _with_parent_values(terms: DataFrame, finished: DataFrame, keys: Sequence[st
 
 def _solve(terms: DataFrame, keys: Sequence[str], algebra: Algebra) -> DataFrame:
     """The values of nodes given as rows of terms. No edge that still awaits a value leaves its `shard`."""
-    identity = [*keys, "shard", "time", "node"]
+    shard = [*keys, "shard"]
+    identity = [*shard, "time", "node"]
     schema = terms.selectExpr(*identity, "parent", "weight", "value", "int(NULL) AS edges").schema
-    passes = []
+    terms, passes = materialize(terms, group_by=shard), []
     while True:
         # Larger blocks leave fewer edges between blocks, and so fewer passes.
-        groups = OrderedGroups.of(terms, [*keys, "shard"], ["time", "node", "parent"], spread=False)
+        groups = OrderedGroups.of(terms, shard, ["time", "node", "parent"], spread=False)
         swept = groups.mark_divided("divided", ["time", "node"]).map_blocks(partial(_sweep, algebra, identity), schema)
         if not groups.is_cut:
             break
@@ -121,14 +123,14 @@ def _solve(terms: DataFrame, keys: Sequence[str], algebra: Algebra) -> DataFrame
         finished = swept.where("edges = 0")
         pending = _with_parent_values(swept.where("edges IS DISTINCT FROM 0").drop("edges"), finished, keys)
         awaited = swept.where("parent IS NOT NULL").selectExpr(*keys, "parent AS node", "true AS awaited").distinct()
-        pending = materialize(lookup(pending, awaited, [*keys, "node"]))
+        pending = materialize(lookup(pending, awaited, [*keys, "node"]), group_by=shard)
         passes.append((finished, pending.where("awaited IS NULL").drop("awaited")))
-        terms = pending.where("awaited").drop("awaited")
+        terms = sized_like(pending, pending.where("awaited").drop("awaited"))
     known = []
     for finished, postponed in reversed(passes):
         known.append(materialize(swept))
         ready = derive(_with_parent_values(postponed, stack(*known), keys), shard="hash(node)")
-        swept = _solve(materialize(ready), keys, algebra)
+        swept = _solve(ready, keys, algebra)
         known.append(finished)
     return stack(*known, swept)
 
@@ -141,4 +143,4 @@ def propagate(nodes: DataFrame, edges: DataFrame, keys: Sequence[str], algebra:
     """
     identity = [*keys, "time", "node"]
     terms = stack(edges.select(*identity, "parent", "weight"), nodes.select(*identity, "value"))
-    return _solve(materialize(derive(terms, shard="0")), keys, algebra).select(*identity, "value")
+    return _solve(derive(terms, shard="0"), keys, algebra).select(*identity, "value")

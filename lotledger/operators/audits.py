@@ -120,7 +120,7 @@ def unexplained_balances(ledger: DataFrame) -> DataFrame:
     """
     stated = distinct_entries(ledger.dropna(subset=["txid", "time", "asset", "balance"]))
     opening = f"cast(balance - {BALANCE_CHANGE} AS {TOTAL_QUANTITY}) AS opening"
-    entries = materialize(stated.selectExpr(*BOOK, "txid", "time", "balance", opening))
+    entries = materialize(stated.selectExpr(*BOOK, "txid", "time", "balance", opening), group_by=BOOK)
     books = OrderedGroups.of(entries, BOOK, ["time", "txid", "balance"])
     books = books.scan(above=Nearest("struct(time, balance)", Rows.BEFORE))
     books = books.scan(previous_time=Nearest("if(above.time < time, above.time, NULL)"))

@@ -90,7 +90,7 @@ def tick_gaps(ticks: DataFrame, ledger: DataFrame, asset_pairs: DataFrame, hours
 
 def price_spikes(ticks: DataFrame, neighbours: int = 5, factor: float = 1.25) -> DataFrame:
     """Ticks more than `factor` above or below the median of themselves and so many neighbours on each side."""
-    trades = materialize(ticks.select(*TICK_KEY, "time", "price").distinct())
+    trades = materialize(ticks.select(*TICK_KEY, "time", "price").distinct(), group_by=["pair"])
     numbered = OrderedGroups.of(trades, ["pair"], ["time", "id"]).scan(seq=Sum("1", Rows.BEFORE)).rows
     stretches = f"sequence((seq - {neighbours}) div {_STRETCH}, (seq + {neighbours}) div {_STRETCH})"
     frame = f"PARTITION BY pair, stretch ORDER BY seq ROWS BETWEEN {neighbours} PRECEDING AND {neighbours} FOLLOWING"

@@ -17,6 +17,7 @@ from lotledger.operators.lots import open_lots
 from lotledger.operators.pricing import with_prices
 from lotledger.schemas import BOOK, PRICE
 from lotledger.sources.scratch import materialize
+from lotledger.sources.sizes import sized_like
 
 _LAST_PRICE = "max(struct(time, id, price)).price"
 
@@ -30,7 +31,8 @@ def latest_prices(ticks: DataFrame, asset_pairs: DataFrame) -> DataFrame:
 
 def costed_open_lots(moves: DataFrame, book: DataFrame, exempt: Sequence[str] = EXEMPT_ASSETS) -> DataFrame:
     """The open lots of taxable assets with their `lot_price`, which is 0 if unknown."""
-    lots = with_prices(open_lots(moves.where(f"NOT {is_one_of('asset', exempt)}")), book, lot_price="asset")
+    taxable = sized_like(moves, moves.where(f"NOT {is_one_of('asset', exempt)}"))
+    lots = with_prices(open_lots(taxable), book, lot_price="asset")
     return derive(lots, lot_price=f"coalesce(lot_price, cast(0 AS {PRICE}))")
 
 
@@ -45,7 +47,7 @@ def unrealized_gains(lots: DataFrame, prices: DataFrame) -> DataFrame:
 
 def loss_harvest_plan(lots: DataFrame, prices: DataFrame) -> DataFrame:
     """How many of each book's oldest open lots to sell now for the largest loss, where a loss is possible."""
-    quoted = materialize(lookup(lots, prices, ["asset"]).where("price IS NOT NULL"))
+    quoted = materialize(lookup(lots, prices, ["asset"]).where("price IS NOT NULL"), group_by=BOOK)
     coarse, fine = exact.product_terms("quantity", "(price - lot_price)")
     prefixes = OrderedGroups.of(quoted, BOOK, ["time", "refid"]).scan(
         lots=Sum("1"), sold=Sum("quantity"), coarse=Sum(coarse), fine=Sum(fine)

@@ -158,9 +158,9 @@ def sample_disposals(
     Each disposal gets a lottery number from its key and the seed, so the draw does not depend on the order of rows.
     """
     stratum = ("tax_year", "asset_sell")
-    population = transactions.where(is_taxable_sale(exempt))
+    population = transactions.where(is_taxable_sale(exempt)).select(*TRADE, "time", "asset_sell", "amount_sell")
     tickets = derive(with_year(population), ticket=f"xxhash64({int(seed)}L, account_id, refid)")
-    ranked = OrderedGroups.of(tickets, stratum, ["ticket", *TRADE]).scan(
+    ranked = OrderedGroups.saved(tickets, stratum, ["ticket", *TRADE]).scan(
         ahead=Sum("1", Rows.BEFORE), stratum_size=Sum("1", Rows.ALL)
     )
     drawn = ranked.rows.where(f"ahead * {one_in} < stratum_size")

@@ -16,6 +16,7 @@ from lotledger.operators.statements import LONG_TERM
 from lotledger.operators.transactions import accepted, outflows
 from lotledger.schemas import QUANTITY, TRADE
 from lotledger.sources.scratch import materialize
+from lotledger.sources.sizes import sized_like
 
 _LEG = ("account_id", "txid", "time", "asset", "amount")
 
@@ -30,14 +31,15 @@ def match_transfers(ledger: DataFrame, hours: int = 2) -> DataFrame:
     """
     moving = "(type = 'withdrawal' AND amount < 0 OR type = 'deposit' AND amount > 0)"
     entries = ledger.where(f"{moving} AND NOT {is_euro('asset')}").select(*_LEG).dropna().distinct()
+    entries = materialize(derive(entries, units="abs(amount)"), group_by=["asset", "units"])
     both_ways = derive(
-        materialize(entries).selectExpr("*", "explode(array(true, false)) AS forward"),
-        units="abs(amount)",
+        entries.selectExpr("*", "explode(array(true, false)) AS forward"),
         clock=f"if(forward, time - {EPOCH}, {EPOCH} - time)",
         is_offer="forward = (amount > 0)",
         entry="struct(account_id, txid, time)",
     )
-    lines = OrderedGroups.of(both_ways, ["asset", "units", "forward"], ["clock", "is_offer", "account_id", "txid"])
+    order = ["clock", "is_offer", "account_id", "txid"]
+    lines = OrderedGroups.of(sized_like(entries, both_ways, times=2), ["asset", "units", "forward"], order)
     lines = lines.scan(offer=Nearest("if(is_offer, entry, NULL)", Rows.AFTER))
     lines = lines.scan(after_run=Nearest("if(is_offer AND offer.account_id != account_id, offer, NULL)", Rows.AFTER))
     choices = derive(
@@ -108,8 +110,8 @@ def _trace_back(pieces: DataFrame, links: DataFrame) -> DataFrame:
         sent = pieces.where("sale IS NULL").selectExpr(*TRADE, "place", "quantity", "struct(*) AS source")
         offered = sent.join(links, list(TRADE)).selectExpr(*lot, "place AS start", "quantity", "source")
         wanted = claims.selectExpr(*lot, "lot_place AS start", "quantity", "struct(*) AS claim")
-        intervals = materialize(derive(stack(offered, wanted), stop="start + quantity"))
-        met = overlaps(OrderedGroups.of(intervals, lot, ["start"]), "claim", "source").rows.where("overlap IS NOT NULL")
+        intervals = OrderedGroups.saved(derive(stack(offered, wanted), stop="start + quantity"), lot, ["start"])
+        met = overlaps(intervals, "claim", "source").rows.where("overlap IS NOT NULL")
         traced = met.selectExpr(
             *(f"claim.{column}" for column in (*TRADE, "sale", "arrival_price")),
             *(f"source.{column}" for column in (*lot, "acquired_at", "price")),
@@ -139,7 +141,7 @@ def carry_basis_across(paired: DataFrame, book: DataFrame, transfers: DataFrame)
     """
     transactions = with_prices(accepted(paired), book, price="asset_buy")
     moves = movements_with_outflows(transactions, outflows(paired), ["price", "amount_buy"])
-    matches = match_oldest_first(materialize(moves.where(f"NOT {is_base_currency('asset')}")))
+    matches = match_oldest_first(materialize(moves.where(f"NOT {is_base_currency('asset')}"), group_by=["account_id"]))
     proceeds = f"coalesce({worth('sale.amount_buy', 'sale.price')}, 0) AS proceeds"
     sale = f"struct(sale.time, asset AS asset_sell, sale.quantity AS quantity_sold, {proceeds})"
     pieces = matches.where("sale.kind = 'sale' OR quantity IS NOT NULL").select(

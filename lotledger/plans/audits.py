@@ -65,7 +65,7 @@ def audit_balances(spark: SparkSession, folder: str) -> DataFrame:
 
 def disposal_audit_sample(spark: SparkSession, folder: str, seed: int = 0) -> DataFrame:
     """A repeatable random twentieth of the taxable disposals of every year and asset, for checking by hand."""
-    return statements.sample_disposals(Inputs(spark, folder).transactions, seed)
+    return statements.sample_disposals(transactions.build_transactions(Inputs(spark, folder).ledger), seed)
 
 
 def holdings_reconciliation(spark: SparkSession, folder: str) -> DataFrame:

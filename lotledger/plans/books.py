@@ -9,6 +9,7 @@ from lotledger.operators.matchers import TRANSACTION_DETAILS, LongHeldDearestFir
 from lotledger.operators.strategies import HIGHEST_COST_FIRST, NEWEST_FIRST, LotStrategy
 from lotledger.plans.inputs import Inputs
 from lotledger.sources.scratch import materialize
+from lotledger.sources.sizes import sized_like
 
 
 def asset_movements(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,9 +36,9 @@ def lot_balances(spark: SparkSession, folder: str) -> DataFrame:
 def fifo_with_withdrawals(spark: SparkSession, folder: str) -> DataFrame:
     """Oldest-first allocations in which withdrawals consume lots too, so coins that left cannot be sold."""
     inputs = Inputs(spark, folder)
-    paired = materialize(transactions.pair_legs(inputs.ledger))
+    paired = materialize(transactions.pair_legs(inputs.ledger), group_by=["account_id"])
     moves = lots.movements_with_outflows(transactions.accepted(paired), transactions.outflows(paired))
-    return lots.allocations(lots.match_oldest_first(moves), kind="sale.kind")
+    return lots.allocations(lots.match_oldest_first(sized_like(paired, moves, times=2)), kind="sale.kind")
 
 
 def fifo_staking_folded(spark: SparkSession, folder: str) -> DataFrame:

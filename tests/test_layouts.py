@@ -5,6 +5,7 @@ import re
 import pytest
 
 from lotledger import cli, schemas
+from lotledger.distributed import blocks
 from lotledger.distributed.ordered import OrderedGroups
 from lotledger.errors import InputError
 from lotledger.jobs import tax_run
@@ -12,6 +13,7 @@ from lotledger.jobs.outputs import ByAccount, Outputs, new_run
 from lotledger.jobs.prepared import Prepared
 from lotledger.operators import gains, inventory, lots, pricing, strategies, transactions
 from lotledger.operators.matchers import LongHeldDearestFirst
+from lotledger.plans import audits, books, flows, markets, portfolios
 from lotledger.plans.inputs import Inputs
 from lotledger.sources.buckets import BUCKET_ROWS_SETTING
 from lotledger.sources.scratch import materialize
@@ -90,6 +92,31 @@ def test_steps_over_measured_transactions_start_no_job_of_their_own(spark, input
     assert jobs_started(spark, "unknown", lambda: lots.fifo_allocations(trades.union(trades))) > 0
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        audits.audit_balances,
+        audits.disposal_audit_sample,
+        books.fifo_with_withdrawals,
+        flows.cross_account_basis_transfer,
+        flows.funding_chain_depth,
+        markets.tick_price_spikes,
+        portfolios.loss_harvest_plan,
+    ],
+)
+def test_no_ordered_step_scans_its_rows_to_learn_their_sizes(spark, sample_tables, monkeypatch, query):
+    asked = []
+
+    def known_bounds(rows, keys):
+        asked.append(keys)
+        assert size_bounds(rows, keys) is not None
+        return size_bounds(rows, keys)
+
+    monkeypatch.setattr(blocks, "size_bounds", known_bounds)
+    query(spark, sample_tables)
+    assert asked
+
+
 def test_gathered_sizes_bound_every_group_and_reveal_a_large_one(spark):
     rows = materialize(spark.range(30_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key"), group_by=["key"])
     assert 10_000 <= size_bounds(rows, ["key", "id"]).max() < 10_100 and most_rows(rows) == 30_000
