@@ -115,7 +115,8 @@ def _encode(definition: bytes, layout: TokenFormat, batches: Iterator[pa.RecordB
         for rows, texts in text_slices(batch["text"], _SLICE_BYTES):
             ids, lengths = encode(texts)
             packed = cut_bytes(ids.view(np.uint8), ids.itemsize * offsets_of(lengths)).cast(pa.binary())
-            yield pa.record_batch({**{key: batch[key][rows] for key in _ORDER}, "n_tokens": lengths, "ids": packed})
+            keys = {key: batch[key][rows] for key in ("store", *_ORDER)}
+            yield pa.record_batch({**keys, "n_tokens": lengths, "ids": packed})
 
 
 def _marks(rows: DataFrame, layout: TokenFormat) -> DataFrame:
@@ -128,7 +129,7 @@ def _marks(rows: DataFrame, layout: TokenFormat) -> DataFrame:
 def _by_file(encoded: DataFrame, marks: DataFrame) -> DataFrame:
     """A sorted partition for each file, so that all hold about as many marks."""
     if cuts := Cuts.find(marks, ["store"], _ORDER, size=_MARKS_PER_FILE):
-        ranges = cuts.place(derive(encoded, store="0")).repartitionById(cuts.blocks, F.col(BLOCK).cast("int"))
+        ranges = cuts.place(encoded).repartitionById(cuts.blocks, F.col(BLOCK).cast("int"))
     else:
         ranges = encoded.repartition(1)
     return ranges.sortWithinPartitions(*_ORDER).select("doc_id", "n_tokens", "ids")
@@ -166,8 +167,8 @@ def write_tokens(docs: DataFrame, location: str, layout: TokenFormat) -> None:
     encode, marks = partial(_encode, read_vocabulary(layout.tokenizer), layout), _marks(rows, layout)
     # Each task loads the tokenizer and meets the common words anew, so small splits are read together.
     tasks = max(spark.sparkContext.defaultParallelism, most_rows(marks) // (2 * _MARKS_PER_FILE))
-    valid = derive(rows, text="make_valid_utf8(text)").coalesce(tasks)
-    files = _by_file(valid.mapInArrow(encode, "doc_id long, digest long, n_tokens long, ids binary"), marks)
+    valid = derive(rows, store="0", text="make_valid_utf8(text)").coalesce(tasks)
+    files = _by_file(valid.mapInArrow(encode, "store int, doc_id long, digest long, n_tokens long, ids binary"), marks)
     write = partial(_write_file, layout, filesystem.uri(spark, location))
     written = materialize(files.mapInArrow(write, "part long, file string, n_documents long, n_ids long, bytes long"))
     manifest = OrderedGroups.of(derive(written, store="0"), ["store"], ["part"]).scan(start=Sum("n_ids", Rows.BEFORE))

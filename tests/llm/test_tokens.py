@@ -13,13 +13,14 @@ import zstandard
 from tokenizers import Tokenizer
 
 from lotledger.errors import InputError
-from lotledger.llm import queries
+from lotledger.llm import queries, token_store
 from lotledger.llm.plane_files import PlaneReader, PlaneWriter
 from lotledger.llm.token_counts import Crossing, count_tokens
 from lotledger.llm.token_store import TokenFormat, read_tokens, write_tokens
 from lotledger.llm.vocabularies import read_vocabulary
+from lotledger.sources.scratch import materialize
 from tests.compare import assert_same_rows
-from tests.llm.corpus import frame, odd_table, records, saved, table
+from tests.llm.corpus import frame, odd_table, plan_of, records, saved, table
 
 
 def tokenizer(file: str) -> Tokenizer:
@@ -90,11 +91,13 @@ def test_odd_rows_are_stored_in_order_and_leftovers_are_ignored(spark, odd_docs,
     assert_same_rows([(row["doc_id"], np.frombuffer(row["ids"], "<u4").tolist()) for row in rows], expected)
 
 
-def test_files_are_balanced_by_bytes_when_the_long_documents_have_neighbouring_ids(spark, output):
+def test_files_are_balanced_by_bytes_when_the_long_documents_have_neighbouring_ids(spark, output, monkeypatch):
+    plans = []
+    monkeypatch.setattr(token_store, "materialize", lambda rows, **how: plans.append(rows) or materialize(rows, **how))
     docs = spark.range(4000).selectExpr("id AS doc_id", "repeat('word ', if(id < 100, 4000, 5)) AS text")
     write_tokens(docs, output, replace(queries.TOKEN_FORMAT, file_bytes=100_000))
     files = spark.read.parquet(f"{output}/manifest").toArrow()["n_ids"].to_pylist()
-    assert max(files) < sum(files) / 12
+    assert max(files) < sum(files) / 12 and "NestedLoop" not in plan_of(plans[-1])
     assert read_tokens(spark, output).toArrow().sort_by("start")["doc_id"].to_pylist() == list(range(4000))
 
 
