@@ -1,7 +1,8 @@
 """Helpers for Python code that works on Arrow batches inside a task."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,28 @@ def whole_groups(batches: Iterable[pa.RecordBatch], first: str) -> Iterator[tupl
         yield unfinished, [range(unfinished.num_rows)]
 
 
+def streamed_groups(
+    batches: Iterable[pa.RecordBatch], first: str, most_rows: int
+) -> Iterator[Iterator[pa.RecordBatch]]:
+    """Each group as a stream of batches of at most so many rows, never gathered whole. Column `first` opens a group."""
+
+    def numbered() -> Iterator[tuple[int, pa.RecordBatch]]:
+        group = 0
+        for batch in batches:
+            starts = set(pc.indices_nonzero(batch[first]).to_pylist())
+            for start, stop in pairwise(sorted({*starts, *range(0, len(batch), most_rows), len(batch)})):
+                group += start in starts
+                yield group, batch.slice(start, stop - start)
+
+    return (map(itemgetter(1), parts) for _, parts in groupby(numbered(), itemgetter(0)))
+
+
+def padded(batch: pa.RecordBatch, schema: pa.Schema) -> pa.RecordBatch:
+    """A batch with the columns of `schema`, of which those that it lacks are null."""
+    columns = (batch[name] if name in batch.schema.names else pa.nulls(len(batch)) for name in schema.names)
+    return pa.record_batch([column.cast(kind) for column, kind in zip(columns, schema.types)], schema=schema)
+
+
 def to_list(column: pa.Array) -> list:
     """A column's Python values. Going through numpy is much faster than converting them one by one."""
     values = np.full(len(column), None, dtype=object)

@@ -1,29 +1,35 @@
 """Sweeping ordered groups with a state that cannot be known ahead of time.
 
 Groups run side by side, and those of ordinary size all finish in a single pass. A large group is first cut wherever
-the sweep needs nothing of the earlier rows, and these stretches run side by side too. Only the blocks of a stretch that
-is still large have to take turns. Each turn is a job that saves its rows and its state, so a lost executor costs one
-block. A state that keeps its bulk in a `SpillingQueue` stays the size of a block however long the stretch is.
+the sweep needs nothing of the earlier rows, and these stretches run side by side too. Only a stretch that is still
+large is swept in turns. A turn streams a fixed number of its blocks through one task and saves their results and the
+state, so a lost executor costs one turn. A state that keeps its bulk in a `SpillingQueue` stays the size of a block
+however long the stretch is.
 """
 
 import decimal
-from collections.abc import Callable, Sequence
-from dataclasses import replace
-from functools import partial
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
 from typing import Any
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from lotledger.distributed.batches import padded, streamed_groups
 from lotledger.distributed.blocks import BLOCK, block_rows, broadcast_if_small
 from lotledger.distributed.joins import lookup
 from lotledger.distributed.ordered import DECIMAL_DIGITS, OrderedGroups, Rows, Sum
 from lotledger.distributed.queues import snapshot
+from lotledger.functions.columns import derive, stack
 from lotledger.sources import filesystem
 from lotledger.sources.scratch import materialize, new_location
 
+BLOCKS_PER_TURN_SETTING = "spark.lotledger.blocksPerTurn"
+DEFAULT_BLOCKS_PER_TURN = 16
+
 # Gets sorted blocks, their row ranges and the state that each inherits, None at the start of a stretch. It returns
 # their results and leaves each block's final state in the list. States must be picklable.
 Sweep = Callable[[pa.RecordBatch, list[range], list[Any]], pa.RecordBatch]
@@ -32,46 +38,79 @@ Sweep = Callable[[pa.RecordBatch, list[range], list[Any]], pa.RecordBatch]
 MarkFresh = Callable[[OrderedGroups], OrderedGroups]
 
 _STATE_PIECE_BYTES = 1 << 20
+_NO_STATE = f"X'{cloudpickle.dumps(None).hex()}'"
+
+
+def blocks_per_turn(spark: SparkSession) -> int:
+    """How many blocks a task sweeps before it saves. More mean fewer jobs, and more work to repeat after a loss."""
+    return max(1, int(spark.conf.get(BLOCKS_PER_TURN_SETTING, str(DEFAULT_BLOCKS_PER_TURN))))
+
+
+@dataclass(frozen=True)
+class _Turn:
+    """The work of a task. Each group arrives as its state in numbered pieces, followed by its next rows in order."""
 
+    sweep: Sweep
+    keys: Sequence[str]
+    schema: pa.Schema
+    runs_folder: str
+    block_size: int
 
-def _take_turn(
-    sweep: Sweep, save: Callable, keys: Sequence[str], order: Sequence[str], rows: pa.Table, handed: pa.Table
-) -> pa.Table:
-    """One block's results, followed by its final state in numbered pieces."""
-    saved = b"".join(handed.sort_by("_piece")["_state"].to_pylist())
-    states = [cloudpickle.loads(saved) if saved else None]
-    ordered = rows.sort_by([(column, "ascending") for column in order], null_placement="at_start")
-    results = sweep(pa.concat_batches(ordered.to_batches()), [range(len(rows))], states)
-    saved = save(states[0])
-    pieces = [saved[start : start + _STATE_PIECE_BYTES] for start in range(0, len(saved), _STATE_PIECE_BYTES)]
-    group = rows.select(keys).take([0] * len(pieces)).to_struct_array()
-    state = pa.table({"_group": group, "_piece": range(len(pieces)), "_state": pieces})
-    return pa.concat_tables([pa.table(results), state], promote_options="default")
+    def take(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each group's results, followed by its new state. A group without further rows gives neither."""
+        for group in streamed_groups(batches, "_first", self.block_size):
+            for batch in self._continue(group):
+                yield padded(batch, self.schema)
+
+    def _continue(self, group: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        handed, states, unsaved = [], [], 0
+        for batch in group:
+            pieces = batch["_state"].drop_null().to_pylist()
+            handed += pieces
+            if len(pieces) == len(batch):
+                continue
+            rows, states = batch.slice(len(pieces)), states or [cloudpickle.loads(b"".join(handed))]
+            if unsaved + len(rows) > self.block_size:
+                # Queues that were made since the last snapshot start to spill only with the next one.
+                self._snapshot(states[0])
+                unsaved = 0
+            with decimal.localcontext(prec=DECIMAL_DIGITS):
+                results = self.sweep(rows, [range(len(rows))], states)
+            unsaved += len(rows)
+            yield results
+        if states:
+            yield self._hand_over(states[0], rows.select(self.keys))
+
+    def _snapshot(self, state: Any) -> bytes:
+        return snapshot(state, self.runs_folder, self.block_size // 2)
+
+    def _hand_over(self, state: Any, keys: pa.RecordBatch) -> pa.RecordBatch:
+        saved = self._snapshot(state)
+        pieces = [saved[start : start + _STATE_PIECE_BYTES] for start in range(0, len(saved), _STATE_PIECE_BYTES)]
+        group = keys.take([0] * len(pieces)).to_struct_array()
+        return pa.record_batch({"_group": group, "_piece": range(len(pieces)), "_state": pieces})
 
 
 def _in_turns(groups: OrderedGroups, sweep: Sweep, schema: StructType) -> DataFrame:
-    """Sweep the large groups. Turn n takes the n-th block of each, and all turns are saved under one folder."""
+    """Sweep the large groups. Each turn takes the next blocks of all of them, and turns are saved under one folder."""
     spark, keys, order = groups.large.sparkSession, groups.keys, groups.order
     folder = new_location(spark, "relay")
-    save = partial(snapshot, folder=filesystem.uri(spark, f"{folder}/runs"), most_items=block_rows(spark) // 2)
-
-    def take_turn(block: pa.Table, state: pa.Table) -> pa.Table:
-        with decimal.localcontext(prec=DECIMAL_DIGITS):
-            return _take_turn(sweep, save, keys, order, block, state)
-
     blocks = OrderedGroups(groups.large.select(*keys, BLOCK).distinct(), keys, [BLOCK])
-    turns = materialize(blocks.scan(_turn=Sum("1", Rows.BEFORE)).rows)
+    numbered = blocks.scan(_turn=Sum("1", Rows.BEFORE)).derive(_turn=f"_turn div {blocks_per_turn(spark)}")
+    turns = materialize(numbered.rows)
     queued = lookup(groups.large, broadcast_if_small(turns, groups.blocks), [*keys, BLOCK])
     queued = materialize(queued.drop(BLOCK).hint("rebalance", "_turn"), partition_by="_turn")
-    handed = turns.limit(0).selectExpr(f"struct({', '.join(keys)}) AS _group", "0L AS _piece", "X'' AS _state")
+    starters = turns.selectExpr(f"struct({', '.join(keys)}) AS _group").distinct()
+    handed = derive(starters, _piece="0L", _state=_NO_STATE)
     with_state = StructType([*schema, *handed.schema.toNullable()])
     reader = spark.read.schema(with_state).option("recursiveFileLookup", "true")
-    for turn in range(turns.selectExpr("max(_turn) + 1").first()[0]):
-        due = broadcast_if_small(turns.where(f"_turn = {turn}").select(*keys, "_turn"), groups.blocks)
-        states = lookup(handed.select("_group.*", "_piece", "_state"), due, keys).where("_turn IS NOT NULL")
-        pairs = queued.where(f"_turn = {turn}").drop("_turn").groupBy(*keys).cogroup(states.groupBy(*keys))
-        pairs.applyInArrow(take_turn, with_state).write.parquet(f"{folder}/turns/{turn}")
-        handed = reader.parquet(f"{folder}/turns/{turn}").where("_piece IS NOT NULL")
+    turn = _Turn(sweep, keys, to_arrow_schema(with_state), filesystem.uri(spark, f"{folder}/runs"), block_rows(spark))
+    for number in range(turns.selectExpr("max(_turn) + 1").first()[0]):
+        due = stack(queued.where(f"_turn = {number}").drop("_turn"), handed.select("_group.*", "_piece", "_state"))
+        due = derive(due, _first="_piece <=> 0", _is_row="_piece IS NULL")
+        ordered = due.repartition(*keys).sortWithinPartitions(*keys, "_is_row", "_piece", *order)
+        ordered.mapInArrow(turn.take, with_state).write.parquet(f"{folder}/turns/{number}")
+        handed = reader.parquet(f"{folder}/turns/{number}").where("_piece IS NOT NULL")
     return reader.parquet(f"{folder}/turns").where("_piece IS NULL").select(*schema.names)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotledger import schemas
 from lotledger.distributed.blocks import BLOCK_ROWS_SETTING
+from lotledger.distributed.relay import BLOCKS_PER_TURN_SETTING
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -115,6 +116,9 @@ def settings(spark: SparkSession, values: dict) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
-def blocks_of(spark: SparkSession, rows: int | None):
-    """Treat groups of more than so many rows as too large for one task; None leaves the default."""
-    return settings(spark, {BLOCK_ROWS_SETTING: rows} if rows else {})
+def blocks_of(spark: SparkSession, rows: int | None, per_turn: int = 1):
+    """Treat groups of more than so many rows as too large for one task; None leaves the default.
+
+    A sweep hands its state to another task after `per_turn` blocks, so by default as often as it can.
+    """
+    return settings(spark, {BLOCK_ROWS_SETTING: rows, BLOCKS_PER_TURN_SETTING: per_turn} if rows else {})

@@ -5,9 +5,11 @@ import pickle
 import random
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from lotledger.distributed import relay
+from lotledger.distributed.batches import streamed_groups
 from lotledger.distributed.queues import SpillingQueue, snapshot
 from lotledger.jobs.reports import priced_transactions
 from lotledger.operators import strategies, wash_sales
@@ -71,6 +73,50 @@ def test_scratch_space_grows_in_proportion_to_a_book_and_the_state_does_not(spar
     assert large < 5 * small and large_state < 1.5 * small_state
 
 
+def test_groups_are_streamed_in_short_batches_across_batch_borders():
+    rows = pa.record_batch({"n": range(12), "first": [n in (0, 1, 5, 6) for n in range(12)]})
+    batches = [rows.slice(0, 5), rows.slice(5, 0), rows.slice(5, 3), rows.slice(8)]
+    groups = [[batch["n"].to_pylist() for batch in group] for group in streamed_groups(batches, "first", 3)]
+    assert groups == [[[0]], [[1, 2], [3, 4]], [[5]], [[6, 7], [8, 9, 10], [11]]]
+
+
+def test_books_that_never_empty_share_a_few_turns_of_many_blocks(spark):
+    moves = accumulating_book(1200) + [{**move, "account_id": 2} for move in accumulating_book(300)]
+    with blocks_of(spark, 50, per_turn=10):
+        matched = strategies.allocate(purchases(spark, moves), LongHeldDearestFirst)
+    assert len({Path(file).parent for file in matched.inputFiles() if "/turns/" in file}) == 3
+    assert_same_rows(matched.select(*TAKE), brute_force.allocations(moves, brute_force.long_held_dearest))
+
+
+def test_a_turn_holds_one_block_at_a_time_and_hands_over_a_state_of_several_pieces(spark):
+    def hoard(batch: pa.RecordBatch, blocks: list[range], states: list) -> pa.RecordBatch:
+        [(queue, ballast)] = states[:] = [states[0] or (SpillingQueue(), bytes(range(251)) * 10_000)]
+        assert ballast == bytes(range(251)) * 10_000
+        earlier, held = [], []
+        for number in batch["id"].to_pylist():
+            earlier.append(len(queue))
+            queue.push(number, None)
+            held.append(max(len(batch), len(queue._items)))
+        return pa.record_batch({"id": batch["id"], "earlier": earlier, "held": held})
+
+    rows = spark.range(3000).selectExpr("id", "string(NULL) AS book")
+    schema = rows.selectExpr("id", "id AS earlier", "id AS held").schema
+    with blocks_of(spark, 100, per_turn=20):
+        swept = relay.relay(rows, ["book"], ["id"], hoard, schema)
+    assert swept.selectExpr("count_if(earlier = id)", "count(*)", "max(held) <= 100").first() == (3000, 3000, True)
+
+
+def test_wash_sales_of_a_trader_who_always_rebuys_are_settled_across_turns(spark):
+    draw = random.Random(0)
+    history = [Event(n, 1, "sell" if n % 2 else "buy", 3 - n % 2, draw.randrange(5, 20), 2) for n in range(240)]
+    simulated, priced = list(simulate_wash_sales(history)), priced_transactions(*tables(spark, history))
+    with blocks_of(spark, 20, per_turn=3):
+        restated = wash_sales.defer_wash_losses(priced)
+    assert any("/turns/1/" in file for file in restated.inputFiles())
+    columns = ("refid", "net_gain", "replaced", "basis_added", "loss_deferred", "adjusted_gain")
+    assert_same_rows(restated.select(*columns), simulated)
+
+
 def test_stretches_between_which_a_book_is_empty_run_side_by_side(spark, no_turns):
     moves = accumulating_book(600) + [movement(1, "z" * n, n, False, 999) for n in range(15, 600, 15)]
     with blocks_of(spark, 100):
