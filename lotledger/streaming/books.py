@@ -9,6 +9,7 @@ from lotledger.operators import lots
 from lotledger.operators.transactions import accepted, pair_legs
 from lotledger.schemas import ALLOCATIONS, BOOK, TRADE, struct_type
 from lotledger.sources.scratch import materialize
+from lotledger.sources.sizes import sized_like
 from lotledger.sources.store import Layout, SavedTable
 from lotledger.streaming.runner import LiveTable, start
 
@@ -37,7 +38,7 @@ def _repair(allocations: SavedTable, known: DataFrame, changed: DataFrame) -> No
     touched = materialize(having(old, changed, TRADE).unionByName(new))
     books = materialize(touched.groupBy(*BOOK).agg(*named(since="min(time)")))
     unchanged = lacking(lots.resume_books(old, allocations.read(near=books), books), changed, TRADE)
-    moves = materialize(unchanged.unionByName(new))
+    moves = materialize(unchanged.unionByName(new), group_by=BOOK)
     redone = lots.allocations(lots.match_oldest_first(moves))
     allocations.merge(redone, clear=moves.unionByName(touched).where(lots.IS_DISPOSAL))
 
@@ -50,11 +51,11 @@ def follow_allocations(entries: DataFrame, output: str, every: str | None = None
     allocations = SavedTable(spark, f"{output}/allocations", TRADE, struct_type(ALLOCATIONS), _BY_ACCOUNT)
 
     def apply(batch: DataFrame) -> None:
-        changed = materialize(batch, spark)
+        changed = materialize(batch, spark, group_by=["account_id"])
         if transactions.exists():
             _repair(allocations, transactions.read(near=changed), changed)
         else:
-            allocations.replace(lots.fifo_allocations(accepted(changed)))
+            allocations.replace(lots.fifo_allocations(sized_like(changed, accepted(changed))))
         # The transactions are saved last, so a replayed batch still sees which of them it withdraws.
         transactions.merge(accepted(changed), clear=changed.where("reason IS NOT NULL"))
 
