@@ -1,9 +1,9 @@
 """From raw documents to training input: filter, clean, deduplicate, mix and encode.
 
 Every stage takes all that the one before kept. All but the last return the columns that they were given, whatever
-these are called, with `n_chars` following a changed text. An empty table passes through as one, no text is too long,
-ids may be null, and a null source is a source of its own. Repeated rows are treated alike until only one of them
-survives deduplication. A value exactly at a limit passes.
+these are called, with `n_chars` following a changed text. An empty table passes through as one, ids may be null, and a
+null source is a source of its own. Repeated rows are treated alike until only one of them survives deduplication. A
+value exactly at a limit passes. No text is cut, so encoding needs about sixty times the longest one's size in memory.
 """
 
 import argparse
