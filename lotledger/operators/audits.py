@@ -14,6 +14,7 @@ from lotledger.operators.pricing import ENTRY_KEY, unpriced_reason
 from lotledger.operators.transactions import accepted
 from lotledger.schemas import BOOK, PRICE_KEY, TOTAL_QUANTITY, TRADE, require
 from lotledger.sources.scratch import materialize
+from lotledger.sources.sizes import sized_like
 
 _LOT = ("account_id", "refid_foundings")
 
@@ -141,7 +142,8 @@ def reconcile_holdings(ledger: DataFrame, paired: DataFrame) -> DataFrame:
     settled = distinct_entries(ledger.where("txid IS NOT NULL AND asset IS NOT NULL"))
     left_out = paired.where("buy IS NULL OR reason IS NOT NULL").selectExpr(*TRADE, "reason IS NOT NULL AS rejected")
     entries = lookup(settled.select(*TRADE, "asset", "amount", "fee"), left_out, TRADE)
-    matched = running_books(movements(accepted(paired))).rows.select(*BOOK, "side", "quantity", "funded")
+    trades = sized_like(paired, accepted(paired))
+    matched = running_books(movements(trades)).rows.select(*BOOK, "side", "quantity", "funded")
     parts = {
         "holding": BALANCE_CHANGE,
         "open_quantity": f"if({IS_LOT}, quantity, -funded)",

@@ -71,4 +71,4 @@ def disposal_audit_sample(spark: SparkSession, folder: str, seed: int = 0) -> Da
 def holdings_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Each book's open lots against what the account really holds, with the difference explained."""
     ledger = Inputs(spark, folder).ledger
-    return audits.reconcile_holdings(ledger, materialize(transactions.pair_legs(ledger)))
+    return audits.reconcile_holdings(ledger, materialize(transactions.pair_legs(ledger), group_by=["account_id"]))

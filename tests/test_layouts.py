@@ -13,7 +13,7 @@ from lotledger.jobs.outputs import ByAccount, Outputs, new_run
 from lotledger.jobs.prepared import Prepared
 from lotledger.operators import gains, inventory, lots, pricing, strategies, transactions
 from lotledger.operators.matchers import LongHeldDearestFirst
-from lotledger.plans import audits, books, flows, markets, portfolios
+from lotledger.plans import audits, books, flows, markets, portfolios, streams
 from lotledger.plans.inputs import Inputs
 from lotledger.sources.buckets import BUCKET_ROWS_SETTING
 from lotledger.sources.scratch import materialize
@@ -97,11 +97,13 @@ def test_steps_over_measured_transactions_start_no_job_of_their_own(spark, input
     [
         audits.audit_balances,
         audits.disposal_audit_sample,
+        audits.holdings_reconciliation,
         books.fifo_with_withdrawals,
         flows.cross_account_basis_transfer,
         flows.funding_chain_depth,
         markets.tick_price_spikes,
         portfolios.loss_harvest_plan,
+        streams.stream_fifo_allocations,
     ],
 )
 def test_no_ordered_step_scans_its_rows_to_learn_their_sizes(spark, sample_tables, monkeypatch, query):
