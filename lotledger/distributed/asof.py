@@ -7,34 +7,44 @@ from pyspark.sql import DataFrame
 
 from lotledger.distributed.joins import lookup
 from lotledger.distributed.ordered import Nearest, OrderedGroups, Rows
-from lotledger.functions.columns import stack, struct
+from lotledger.functions.columns import derive, named, stack, struct
 
 Direction = Literal["backward", "forward", "nearest"]
 
-_EARLIER = {"_earlier": Nearest("_quote", Rows.SO_FAR)}
-_LATER = {"_later": Nearest("_quote", Rows.FROM_HERE)}
+_EARLIER = {"_earlier": Nearest("try_element_at(_quotes, -1)", Rows.BEFORE)}
+_LATER = {"_later": Nearest("try_element_at(_quotes, 1)", Rows.AFTER)}
 
 
-def asof_join(rows: DataFrame, quotes: DataFrame, keys: Sequence[str], on: str, direction: Direction) -> DataFrame:
-    """Add the other columns of the quote with the same `keys` that is closest by `on` in the given direction.
+def asof_join(
+    rows: DataFrame, quotes: DataFrame, keys: Sequence[str], on: str, direction: Direction, span: int = 1
+) -> DataFrame:
+    """Add the other columns of the quote with the same `keys` that is closest by the number `on` in a direction.
 
     An equal `on` always matches, the distance is not limited, and `nearest` takes the earlier quote on a tie. `quotes`
-    must be unique per keys and `on`. Only the distinct points asked for are sorted among the quotes, so the search
-    does not grow with the number of rows that share a point.
+    must be unique per keys and `on`.
+
+    `on` is cut into periods of length `span`, and only these are sorted, so the search does not grow with the number of
+    rows that share a period. A row chooses among the quotes of its period and the closest one on either side. Any
+    `span` gives the same result; a good one holds some dozens of quotes at most.
     """
-    neighbours, choice = {
-        "backward": (_EARLIER, "_earlier"),
-        "forward": (_LATER, "_later"),
+    earlier, later = "coalesce(get(_quotes, _passed - 1), _earlier)", "coalesce(get(_quotes, _passed), _later)"
+    neighbours, precedes, choice = {
+        "backward": (_EARLIER, "<=", earlier),
+        "forward": (_LATER, "<", later),
         "nearest": (
             _EARLIER | _LATER,
-            f"if(_earlier IS NULL OR _later.{on} - {on} < {on} - _earlier.{on}, _later, _earlier)",
+            "<=",
+            f"if({earlier} IS NULL OR {later}.{on} - {on} < {on} - {earlier}.{on}, {later}, {earlier})",
         ),
     }[direction]
-    point = [*keys, on]
-    values = [column for column in quotes.columns if column not in point]
-    # At an equal point, the quote sorts to the side on which the search looks.
-    asked = rows.select(*point).dropna().distinct().selectExpr("*", f"{-1 if direction == 'forward' else 1} AS _tie")
-    timeline = stack(quotes.selectExpr(*point, "0 AS _tie", f"{struct([on, *values])} AS _quote"), asked)
-    scanned = OrderedGroups.saved(timeline, keys, [on, "_tie"]).scan(**neighbours).rows
-    matched = scanned.where("_tie != 0").selectExpr(*point, *(f"({choice}).{value} AS {value}" for value in values))
-    return lookup(rows, matched, point)
+    period, start = [*keys, "_period"], f"{on} - pmod({on}, {span})"
+    values = [column for column in quotes.columns if column not in (*keys, on)]
+    placed = derive(rows, _period=start)
+    offered = quotes.dropna(subset=[on]).select(*keys, *named(_period=start, _quote=struct([on, *values])))
+    timeline = stack(offered, placed.select(*period).dropna().distinct()).groupBy(*period)
+    periods = timeline.agg(*named(_quotes="sort_array(collect_list(_quote))", _asked="bool_or(_quote IS NULL)"))
+    scanned = OrderedGroups.saved(periods, keys, ["_period"]).scan(**neighbours).rows
+    candidates = scanned.where("_asked").selectExpr(*period, *neighbours, "_quotes", f"_quotes.{on} AS _places")
+    passed = f"aggregate(_places, 0, (_count, _place) -> _count + int(_place {precedes} {on}))"
+    matched = derive(lookup(placed, candidates, period), _passed=passed, _quote=choice)
+    return matched.select(*rows.columns, *(f"_quote.{value}" for value in values))

@@ -112,6 +112,27 @@ def test_asof_join(spark, direction, allowed):
     assert_same_rows(joined, [(*row.values(), by_hand(row)) for row in rows])
 
 
+@pytest.mark.parametrize("block_rows", [None, 4])
+@pytest.mark.parametrize(
+    ("direction", "allowed"), [("backward", operator.le), ("forward", operator.ge), ("nearest", lambda *_: True)]
+)
+def test_an_asof_join_sorts_periods_and_not_rows(spark, monkeypatch, direction, allowed, block_rows):
+    places, quoted = range(-100, 100), [-130, -61, -60, -57, -51, 0, 2, 9, 10, 70]
+    ordered, save = [], OrderedGroups.saved
+    monkeypatch.setattr(OrderedGroups, "saved", lambda rows, *order: ordered.append(rows) or save(rows, *order))
+    rows = spark.range(places.start, places.stop).selectExpr("'a' AS key", "id AS place")
+    quotes = spark.createDataFrame([("a", place, place) for place in quoted], "key string, place long, matched long")
+
+    def by_hand(place):
+        near = [quote for quote in quoted if allowed(quote, place)]
+        return min(near, key=lambda quote: abs(quote - place), default=None)
+
+    with blocks_of(spark, block_rows):
+        joined = asof_join(rows, quotes, ["key"], "place", direction, span=10)
+    assert_same_rows(joined, [("a", place, by_hand(place)) for place in places])
+    assert ordered[0].count() == len({place // 10 for place in (*places, *quoted)})
+
+
 def test_a_lookup_in_an_aggregate_splits_its_hot_key(spark):
     rows = spark.range(0, 200_000, 1, 8).selectExpr("if(id % 2 = 0, 0, id) AS key", "sha2(string(id), 256) AS load")
     eager = {

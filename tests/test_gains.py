@@ -12,8 +12,9 @@ from lotledger import schemas
 from lotledger.functions import exact
 from lotledger.functions.columns import derive
 from lotledger.jobs.reports import priced_transactions
-from lotledger.operators import gains, returns
+from lotledger.operators import gains, inventory, returns
 from tests.builders import day, entry, frame, price, trade
+from tests.compare import assert_same_rows
 
 LARGEST = "999999999999.9999999999"
 
@@ -58,12 +59,16 @@ CASES = {
 }
 
 
-def matches_of(spark, ledgers, days=range(1, 6)):
+def priced_of(spark, ledgers, days=range(1, 6)):
     entries = [{**row, "account_id": account} for account, rows in enumerate(ledgers) for row in rows]
     quotes = (("ZEUR", 1), ("AAA", 10))
     prices = [price(day(time), *quote, account) for account in range(len(ledgers)) for time in days for quote in quotes]
     tables = frame(spark, schemas.LEDGER, entries), frame(spark, schemas.STORED_PRICES, prices)
-    return gains.taxable_matches(priced_transactions(*tables))
+    return priced_transactions(*tables)
+
+
+def matches_of(spark, ledgers, days=range(1, 6)):
+    return gains.taxable_matches(priced_of(spark, ledgers, days))
 
 
 @pytest.fixture(scope="module")
@@ -77,6 +82,20 @@ def test_gain(results, name):
     assert results[name] == pytest.approx(CASES[name][1:])
 
 
+def test_a_cost_report_gives_the_same_gain_in_every_case(spark):
+    priced = priced_of(spark, [entries for entries, *_ in CASES.values()])
+    from_report = gains.gains_from_report(inventory.cost_report(priced))
+    assert_same_rows(from_report, gains.realized_gains(gains.taxable_matches(priced)))
+
+
+def test_only_sales_with_equal_proceeds_in_a_report_are_compared_exactly(spark, monkeypatch):
+    compared, compare = [], gains._distinct_sales
+    monkeypatch.setattr(gains, "_distinct_sales", lambda matches: compared.append(matches) or compare(matches))
+    entries = buy("A", 1, 3) + sell("X", 2, 1, 15) + sell("Y", 3, 1, 15) + sell("Z", 4, 1, 16)
+    assert gains.gains_from_report(inventory.cost_report(priced_of(spark, [entries]))).first().gain == 5 + 6
+    assert_same_rows(compared[0].select("sale.refid"), [("X",), ("Y",)])
+
+
 def test_exact_products_and_quotients_equal_fractions(spark):
     draw = random.Random(3)
 
