@@ -1,10 +1,12 @@
 """Reading many CSV files in one scan, as undecoded lines that keep their file and their number."""
 
 from collections.abc import Mapping
+from contextlib import suppress
 from dataclasses import dataclass
 from fnmatch import fnmatchcase
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from lotledger.distributed.joins import lookup
@@ -34,7 +36,9 @@ def session_for_small_files(spark: SparkSession) -> SparkSession:
     """A copy of a session in which a task lists many folders and reads many files. The caller's settings stay."""
     session = spark.newSession()
     for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
-        session.conf.set(name, value)
+        # A builder that reuses a session can leave cluster settings in it. They have no effect and cannot be set.
+        with suppress(AnalysisException):
+            session.conf.set(name, value)
     listing_tasks = _LISTING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
     session.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", listing_tasks)
     session.conf.set("spark.sql.files.openCostInBytes", _OPEN_COST_BYTES)

@@ -51,6 +51,13 @@ def test_files_are_read_under_the_caller_s_settings_without_changing_them(spark)
         assert spark.conf.get(OPEN_COST) == "4m"
 
 
+def test_a_cluster_setting_left_in_a_reused_session_does_not_stop_its_copy(spark):
+    reused = spark.newSession()
+    reused._jsparkSession.sessionState().conf().setConfString("spark.driver.memory", "3g")
+    reused.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    assert session_for_small_files(reused).conf.get("spark.sql.session.timeZone") == "Asia/Tokyo"
+
+
 @pytest.mark.parametrize("paths_per_listing", [2, 1000])
 def test_hidden_names_are_found_at_any_depth(spark, tmp_path, monkeypatch, paths_per_listing):
     monkeypatch.setattr(filesystem, "_PATHS_PER_LISTING", paths_per_listing)
