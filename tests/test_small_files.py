@@ -1,6 +1,9 @@
 """Folders of many small files. The files are made up."""
 
+import gzip
+
 import pytest
+from pyspark.sql import DataFrameReader
 
 from lotledger.sources import filesystem
 from lotledger.sources.exports import CsvReading, read_csv
@@ -45,6 +48,44 @@ def test_small_files_share_tasks_and_keep_their_owners_and_line_numbers(spark, f
     )
 
 
+def test_short_files_are_listed_once_and_need_no_line_reader(spark, folder, owners, monkeypatch):
+    load, scans = DataFrameReader.load, []
+
+    def noted_load(reader, location, file_format, **options):
+        scans.append((location, file_format))
+        return load(reader, location, file_format, **options)
+
+    monkeypatch.setattr(DataFrameReader, "load", noted_load)
+    assert read_csv(spark, folder, LEDGER_FILE, CsvReading(1)).rows.count() == 2 * len(owners)
+    assert scans == [(folder, "binaryFile")]
+
+
+@pytest.mark.parametrize("task_bytes", [100, "4m"])
+def test_short_long_and_compressed_files_give_the_same_lines(spark, tmp_path, task_bytes):
+    # The damage is made up: a byte-order mark inside the file, stray carriage returns and a cut-off character.
+    marked, stray, cut_off = line("\ufeffA"), line("B\rC") + "\r", line("D").encode() + b"\xf0"
+    content = f"\ufeff{HEADER}\r\n{marked}\n\r\n\n{stray}\r\n".encode() + cut_off + f"\n{line('5€')}\r".encode()
+    files = {"a 1+1%.csv": content, "b.TXT": content, "c": content, "d.csv.gz": gzip.compress(content)}
+    folder = write_files(tmp_path, files | {"header.csv": HEADER.encode(), "mark.csv": "\ufeff".encode()})
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": task_bytes}):
+        lines = read_csv(spark, folder, LEDGER_FILE, CsvReading(1)).lines
+    verdicts = [
+        (1, None, HEADER, None),
+        (2, None, marked, None),
+        (5, None, stray, None),
+        (6, "bad_encoding", cut_off.decode(errors="replace"), cut_off),
+        (7, None, line("5€"), None),
+    ]
+    assert_same_rows(
+        lines.selectExpr(filesystem.path_within(spark, folder, "path"), "line_no", "reason", "line", "raw"),
+        [
+            *((name, *verdict) for name in files for verdict in verdicts),
+            ("header.csv", 1, None, HEADER, None),
+            ("mark.csv", 1, "bad_header", "", None),
+        ],
+    )
+
+
 def test_files_are_read_under_the_caller_s_settings_without_changing_them(spark):
     with settings(spark, {**A_TASK_PER_FILE, "spark.sql.session.timeZone": "Asia/Tokyo"}):
         assert session_for_small_files(spark).conf.get("spark.sql.session.timeZone") == "Asia/Tokyo"
